@@ -38,6 +38,9 @@ class Rules:
     disability_roster_date: date = date(2023, 11, 29)
     monthly_file_date: date = date(2023, 12, 31)
 
+    # The partner's extract holds the rows created from this time on. It must be given.
+    extract_since: datetime | date | str | None = None
+
     @property
     def caregiver_start_ms(self) -> int:
         """Watermark of a new caregiver table: the roster covers everything up to it."""
@@ -51,8 +54,8 @@ class Source:
     Attributes:
         path: A file or folder on any file system that Spark can read.
         columns: The sender's name for each column that it names differently.
-        listing: A Parquet inventory of the deliveries, for a folder whose rows carry their
-            ``file_path`` as a column or partition. Without one the file system is asked.
+        listing: A Parquet inventory of a landing folder, to use instead of the file system's
+            times. Rows may then name their delivery in a ``file_path`` column or partition.
         multiline: Whether quoted CSV values may hold line breaks. Spark cannot split such
             files, so leave it off for very large ones.
     """
@@ -74,7 +77,6 @@ class Config:
     warehouse: str
     inputs: Mapping[str, Source] = field(default_factory=dict)
     rules: Rules = field(default_factory=Rules)
-    extract_since: datetime | date | str | None = None
 
     def source(self, name: str) -> Source:
         """The input called ``name``."""

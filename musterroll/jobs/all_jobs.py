@@ -15,7 +15,7 @@ def run(workspace: Workspace) -> DataFrame:
 
     Settings and inputs are checked first, so that a bad delivery stops the run before any write.
     """
-    parse_since(workspace.config.extract_since)
+    parse_since(workspace.rules.extract_since)
     workspace.check_inputs()
     summaries = [
         _summary("identity", identity.run(workspace)),

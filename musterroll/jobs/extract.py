@@ -11,7 +11,7 @@ EXTRACTS = {"caregiver_extract": CAREGIVER, "disability_extract": DISABILITY}
 
 def run(workspace: Workspace) -> DataFrame:
     """Write one extract per table, in that table's own columns, and return the two together."""
-    since = eligibility.parse_since(workspace.config.extract_since)
+    since = eligibility.parse_since(workspace.rules.extract_since)
     changed = {
         extract: eligibility.changed_since(workspace.table(source).read(), since)
         for extract, source in EXTRACTS.items()

@@ -15,7 +15,7 @@ DISABILITY = "disability_staging"
 
 
 class Workspace:
-    """Opens inputs and tables by configuration. Opening an input checks that it has its columns."""
+    """Opens inputs and tables by configuration. Reading an input checks its columns."""
 
     def __init__(self, spark: SparkSession, config: Config) -> None:
         self.spark = spark
@@ -28,18 +28,15 @@ class Workspace:
 
     def associations(self) -> AssociationFolder:
         """The landing folder of the association log."""
-        source = self.config.source("site_associations")
-        files.check_parquet(self.spark, source, schemas.ASSOCIATION)
-        return AssociationFolder(self.spark, source)
+        return AssociationFolder(self.spark, self.config.source("site_associations"))
 
     def institutions(self) -> DataFrame:
         """The institution code of each site."""
         source = self.config.source("institutions")
-        files.check_parquet(self.spark, source, schemas.INSTITUTION)
         return files.read_parquet(self.spark, source, schemas.INSTITUTION)
 
     def caregiver_feed(self) -> CaregiverFolder:
-        """The landing folder of the caregiver feed; each file is checked when it is read."""
+        """The landing folder of the caregiver feed."""
         return CaregiverFolder(self.spark, self.config.source("caregiver_feed"))
 
     def caregiver_roster(self) -> DataFrame:
@@ -71,11 +68,11 @@ class Workspace:
 
     def check_inputs(self) -> None:
         """Raise if any input of the five main jobs is absent or lacks a required column."""
-        self.associations()
+        self.associations().read()
         self.institutions()
         self.caregiver_feed().read()
         self.caregiver_roster()
         self.disability_roster()
-        by_position = {"rating_lines": schemas.RATING_FILE, "disability_monthly": schemas.MONTHLY_FILE}
-        for name, schema in by_position.items():
-            files.check_csv_width(self.spark, self.config.source(name), schema)
+        source = self.config.source
+        files.check_csv_width(self.spark, source("rating_lines"), schemas.RATING_FILE)
+        files.check_csv_width(self.spark, source("disability_monthly"), schemas.MONTHLY_FILE)

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -20,16 +19,11 @@ def require_columns(present: Iterable[str], required: Iterable[str], what: str)
 
 
 def conform(rows: DataFrame, schema: StructType, **values: Column) -> DataFrame:
-    """Select the columns of ``schema``, cast to its types.
+    """Select the columns of ``schema``, converted to its types as an ``INSERT`` would.
 
     A column comes from ``values``, else from the input column of that name, else it is null.
     """
-    present = {name.lower(): F.col(name) for name in rows.columns}
-
-    def value_of(name: str) -> Column:
-        return values.get(name, present.get(name.lower(), F.lit(None)))
-
-    return rows.select(*(value_of(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    return (rows.withColumns(values) if values else rows).to(schema.toNullable())
 
 
 def align(updates: DataFrame, schema: StructType) -> DataFrame:

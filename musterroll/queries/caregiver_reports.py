@@ -8,17 +8,16 @@ from musterroll.jobs.workspace import CAREGIVER
 from musterroll.plans import caregiver_reports as reports
 from musterroll.plans import caregivers, edipi
 from musterroll.queries import shared_sql as sql
-from musterroll.queries.replay import RULES
-from musterroll.sources.archive import Archive
+from musterroll.queries.replay import open_archive
 
 _EDIPI_HOLDERS = f"""(
     SELECT icn FROM {sql.EDIPI_OWNERS} WHERE edipi IS NOT NULL AND icn IS NOT NULL)"""
 
 
-def caregiver_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_feed_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """For every feed file, how many rows are usable and why the others are dropped."""
-    archive = Archive(spark, data_dir)
-    return reports.reconciliation(archive["caregiver_feed"], archive["site_associations"], RULES)
+    archive = open_archive(spark, location)
+    return reports.reconciliation(archive["caregiver_feed"], archive["site_associations"], archive.rules)
 
 
 FEED_RECONCILIATION_SQL = f"""
@@ -40,13 +39,13 @@ FEED_RECONCILIATION_SQL = f"""
     FROM fates GROUP BY file_path"""
 
 
-def caregiver_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_merge_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """The EDIPIs that several pending updates share, and whether that blocks their merge."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     folder = archive.caregiver_folder()
-    watermark = last_watermark(archive["run_history"], caregiver_job.JOB, RULES.caregiver_start_ms)
-    records = caregivers.eligible_records(folder.read(folder.backlog(watermark)), RULES)
-    updates = caregivers.updates(records, edipi.owners(archive["site_associations"], RULES))
+    watermark = last_watermark(archive["run_history"], caregiver_job.JOB, archive.rules.caregiver_start_ms)
+    records = caregivers.eligible_records(folder.read(folder.backlog(watermark)), archive.rules)
+    updates = caregivers.updates(records, edipi.owners(archive["site_associations"], archive.rules))
     return reports.merge_conflicts(updates, archive[CAREGIVER])
 
 
@@ -58,10 +57,10 @@ MERGE_CONFLICTS_SQL = f"""
     WHERE edipi IS NOT NULL GROUP BY edipi HAVING count(*) > 1"""
 
 
-def caregivers_without_edipi(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregivers_without_edipi(spark: SparkSession, location: str) -> DataFrame:
     """The eligible caregivers for whom the lookup finds no EDIPI, with the reason."""
-    archive = Archive(spark, data_dir)
-    return reports.without_edipi(archive["caregiver_feed"], archive["site_associations"], RULES)
+    archive = open_archive(spark, location)
+    return reports.without_edipi(archive["caregiver_feed"], archive["site_associations"], archive.rules)
 
 
 CAREGIVERS_WITHOUT_EDIPI_SQL = f"""
@@ -77,10 +76,10 @@ CAREGIVERS_WITHOUT_EDIPI_SQL = f"""
     WHERE {sql.PRIMARY} AND {sql.ELIGIBLE} GROUP BY icn"""
 
 
-def caregiver_missed_revocations(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_missed_revocations(spark: SparkSession, location: str) -> DataFrame:
     """The cases whose ending never reaches the caregiver table."""
-    archive = Archive(spark, data_dir)
-    return reports.missed_revocations(archive["caregiver_feed"], archive[CAREGIVER], RULES)
+    archive = open_archive(spark, location)
+    return reports.missed_revocations(archive["caregiver_feed"], archive[CAREGIVER], archive.rules)
 
 
 MISSED_REVOCATIONS_SQL = f"""
@@ -104,10 +103,10 @@ MISSED_REVOCATIONS_SQL = f"""
     WHERE created_date > last_eligible_at"""
 
 
-def caregiver_edipi_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_edipi_as_of(spark: SparkSession, location: str) -> DataFrame:
     """The EDIPI that was known when each caregiver record was created, and the latest one."""
-    archive = Archive(spark, data_dir)
-    return reports.edipi_as_of(archive["caregiver_feed"], archive["site_associations"], RULES)
+    archive = open_archive(spark, location)
+    return reports.edipi_as_of(archive["caregiver_feed"], archive["site_associations"], archive.rules)
 
 
 EDIPI_AS_OF_SQL = f"""
@@ -124,10 +123,10 @@ EDIPI_AS_OF_SQL = f"""
     LEFT JOIN newest ON newest.icn = records.icn"""
 
 
-def caregiver_eligibility_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_eligibility_spells(spark: SparkSession, location: str) -> DataFrame:
     """Each caregiver's benefit periods, over all veterans, joined into unbroken spells."""
-    archive = Archive(spark, data_dir)
-    return reports.eligibility_spells(archive["caregiver_roster"], archive["caregiver_feed"], RULES)
+    archive = open_archive(spark, location)
+    return reports.eligibility_spells(archive["caregiver_roster"], archive["caregiver_feed"], archive.rules)
 
 
 ELIGIBILITY_SPELLS_SQL = f"""
@@ -149,9 +148,9 @@ ELIGIBILITY_SPELLS_SQL = f"""
     FROM numbered GROUP BY icn, spell"""
 
 
-def caregiver_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_status_transitions(spark: SparkSession, location: str) -> DataFrame:
     """How often care cases move between two statuses, and how long they stayed in the first."""
-    return reports.status_transitions(Archive(spark, data_dir)["caregiver_feed"])
+    return reports.status_transitions(open_archive(spark, location)["caregiver_feed"])
 
 
 STATUS_TRANSITIONS_SQL = f"""

@@ -7,17 +7,17 @@ from musterroll.jobs.drill import rehearse_restarts
 from musterroll.jobs.workspace import CAREGIVER
 from musterroll.plans import caregivers, edipi
 from musterroll.queries import shared_sql as sql
-from musterroll.queries.replay import RULES, workspace_for
-from musterroll.sources.archive import Archive
+from musterroll.queries.replay import open_archive, workspace_for
 
 _INPUTS = ("site_associations", "caregiver_feed")
 _STORED = (CAREGIVER, caregiver_job.HISTORY)
 
 
-def caregiver_feed_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_feed_read(spark: SparkSession, location: str) -> DataFrame:
     """The eligible primary caregivers in the feed's CSV files, in the columns of the table."""
-    feed = workspace_for(spark, data_dir, ["caregiver_feed"]).caregiver_feed().read()
-    return caregivers.staged(caregivers.eligible_records(feed, RULES))
+    workspace = workspace_for(spark, location, ["caregiver_feed"])
+    records = caregivers.eligible_records(workspace.caregiver_feed().read(), workspace.rules)
+    return caregivers.staged(records)
 
 
 STAGED_FEED_SQL = f"""
@@ -29,9 +29,10 @@ STAGED_FEED_SQL = f"""
     FROM {sql.FEED} WHERE contains(file_path, 'csv') AND {sql.PRIMARY} AND {sql.ELIGIBLE}"""
 
 
-def caregiver_latest_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_latest_per_pair(spark: SparkSession, location: str) -> DataFrame:
     """The newest eligible records of each caregiver and veteran, with their number of copies."""
-    records = caregivers.eligible_records(Archive(spark, data_dir)["caregiver_feed"], RULES)
+    archive = open_archive(spark, location)
+    records = caregivers.eligible_records(archive["caregiver_feed"], archive.rules)
     return caregivers.latest_per_case(records)
 
 
@@ -45,20 +46,20 @@ LATEST_PER_PAIR_SQL = f"""
     GROUP BY ALL"""
 
 
-def caregiver_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_updates(spark: SparkSession, location: str) -> DataFrame:
     """The whole feed as rows to merge: each caregiver's newest records under their EDIPIs."""
-    archive = Archive(spark, data_dir)
-    records = caregivers.eligible_records(archive["caregiver_feed"], RULES)
-    return caregivers.updates(records, edipi.owners(archive["site_associations"], RULES))
+    archive = open_archive(spark, location)
+    records = caregivers.eligible_records(archive["caregiver_feed"], archive.rules)
+    return caregivers.updates(records, edipi.owners(archive["site_associations"], archive.rules))
 
 
 CAREGIVER_UPDATES_SQL = f"SELECT * FROM {sql.caregiver_updates()}"
 
 
-def caregiver_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_initial_load(spark: SparkSession, location: str) -> DataFrame:
     """The caregiver table as first loaded from the roster."""
     inputs = ["site_associations", "caregiver_roster"]
-    return caregiver_job.load_roster(workspace_for(spark, data_dir, inputs))
+    return caregiver_job.load_roster(workspace_for(spark, location, inputs))
 
 
 INITIAL_CAREGIVERS_SQL = f"""
@@ -66,10 +67,10 @@ INITIAL_CAREGIVERS_SQL = f"""
     WHERE {sql.ELIGIBLE}"""
 
 
-def caregiver_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_rebuild_job(spark: SparkSession, location: str) -> DataFrame:
     """The caregiver table as built from the roster and every feed file since the roster's date."""
     inputs = [*_INPUTS, "caregiver_roster"]
-    return caregiver_job.run(workspace_for(spark, data_dir, inputs, [caregiver_job.HISTORY]))
+    return caregiver_job.run(workspace_for(spark, location, inputs, [caregiver_job.HISTORY]))
 
 
 REBUILT_CAREGIVERS_SQL = "SELECT * FROM " + sql.merged(
@@ -78,14 +79,14 @@ REBUILT_CAREGIVERS_SQL = "SELECT * FROM " + sql.merged(
 )
 
 
-def caregiver_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_update_job(spark: SparkSession, location: str) -> DataFrame:
     """The stored caregiver table after the newly landed feed files are upserted into it."""
-    return caregiver_job.run(workspace_for(spark, data_dir, _INPUTS, _STORED))
+    return caregiver_job.run(workspace_for(spark, location, _INPUTS, _STORED))
 
 
-def caregiver_update_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_update_restart(spark: SparkSession, location: str) -> DataFrame:
     """The caregiver table after an update that is stopped twice and restarted."""
-    workspace = workspace_for(spark, data_dir, _INPUTS, _STORED)
+    workspace = workspace_for(spark, location, _INPUTS, _STORED)
     return rehearse_restarts(workspace, caregiver_job.run, *_STORED)
 
 
@@ -94,10 +95,10 @@ UPDATED_CAREGIVERS_SQL = "SELECT * FROM " + sql.merged(
 )
 
 
-def caregiver_file_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_file_replay(spark: SparkSession, location: str) -> DataFrame:
     """The stored caregiver table as if each waiting file had been merged on its own, in order."""
-    workspace = workspace_for(spark, data_dir, ["site_associations"], _STORED)
-    feed = Archive(spark, data_dir).caregiver_folder()
+    workspace = workspace_for(spark, location, ["site_associations"], _STORED)
+    feed = open_archive(spark, location).caregiver_folder()
     return caregiver_job.run(workspace, feed, file_by_file=True)
 
 
@@ -115,10 +116,10 @@ CAREGIVERS_FILE_BY_FILE_SQL = sql.merged_step_by_step(
 )
 
 
-def caregiver_merge_if_newer(spark: SparkSession, data_dir: str) -> DataFrame:
+def caregiver_merge_if_newer(spark: SparkSession, location: str) -> DataFrame:
     """The stored caregiver table after a merge in which only newer records overwrite."""
-    workspace = workspace_for(spark, data_dir, ["site_associations"], [CAREGIVER])
-    return caregiver_job.merge_if_newer(workspace, Archive(spark, data_dir)["caregiver_feed"])
+    workspace = workspace_for(spark, location, ["site_associations"], [CAREGIVER])
+    return caregiver_job.merge_if_newer(workspace, open_archive(spark, location)["caregiver_feed"])
 
 
 CAREGIVERS_MERGED_IF_NEWER_SQL = f"""

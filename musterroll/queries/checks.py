@@ -11,8 +11,7 @@ from musterroll.plans.key_audit import audit_keys
 from musterroll.queries import shared_sql as sql
 from musterroll.queries.caregivers import REBUILT_CAREGIVERS_SQL
 from musterroll.queries.disability import rebuilt_table_sql
-from musterroll.queries.replay import RULES, workspace_for
-from musterroll.sources.archive import Archive
+from musterroll.queries.replay import open_archive, workspace_for
 
 # The columns by which each stored table is merged or looked up.
 _KEY_COLUMNS = {
@@ -24,9 +23,9 @@ _KEY_COLUMNS = {
 _FLAGGED_ROWS = f"(FROM {sql.newest_versions()} WHERE {sql.LIVE} AND pow_flag = 'Y')"
 
 
-def pow_gap_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pow_gap_check_job(spark: SparkSession, location: str) -> DataFrame:
     """How many records of flagged former prisoners of war the disability table lacks."""
-    workspace = workspace_for(spark, data_dir, ["site_associations"], [IDENTITY, DISABILITY])
+    workspace = workspace_for(spark, location, ["site_associations"], [IDENTITY, DISABILITY])
     return gap_check.run(workspace)
 
 
@@ -44,9 +43,9 @@ def _gap_counts_sql(identities: str, disability: str) -> str:
 POW_GAP_COUNTS_SQL = _gap_counts_sql(IDENTITY, DISABILITY)
 
 
-def pow_gap_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def pow_gap_persons(spark: SparkSession, location: str) -> DataFrame:
     """The flagged persons whom the disability table lacks, with identifiers and a likely cause."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     return pow_gap.gap_persons(archive["site_associations"], archive[IDENTITY], archive[DISABILITY])
 
 
@@ -62,9 +61,9 @@ POW_GAP_PERSONS_SQL = f"""
     WHERE flagged.icn IS NOT NULL GROUP BY flagged.icn"""
 
 
-def changed_rows_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_rows_extract_job(spark: SparkSession, location: str) -> DataFrame:
     """The caregiver and disability rows created since 2023-11-30, as extracted for the partner."""
-    return extract.run(workspace_for(spark, data_dir, stored=[CAREGIVER, DISABILITY]))
+    return extract.run(workspace_for(spark, location, stored=[CAREGIVER, DISABILITY]))
 
 
 def _extract_sql(caregiver: str, disability: str) -> str:
@@ -83,10 +82,10 @@ def _extract_sql(caregiver: str, disability: str) -> str:
 CHANGED_ROWS_SQL = _extract_sql(CAREGIVER, DISABILITY)
 
 
-def eligibility_by_edipi(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligibility_by_edipi(spark: SparkSession, location: str) -> DataFrame:
     """The caregiver and disability tables combined into one row per EDIPI."""
-    archive = Archive(spark, data_dir)
-    return eligibility.by_edipi(archive[CAREGIVER], archive[DISABILITY], RULES)
+    archive = open_archive(spark, location)
+    return eligibility.by_edipi(archive[CAREGIVER], archive[DISABILITY], archive.rules)
 
 
 ELIGIBILITY_BY_EDIPI_SQL = f"""
@@ -116,9 +115,9 @@ ELIGIBILITY_BY_EDIPI_SQL = f"""
     FROM everyone LEFT JOIN best ON best.edipi = everyone.edipi"""
 
 
-def stored_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_key_audit(spark: SparkSession, location: str) -> DataFrame:
     """Nulls, repeats and conflicts in the key columns of the three stored tables."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     audits = (audit_keys(archive[table], table, keys) for table, keys in _KEY_COLUMNS.items())
     return reduce(DataFrame.unionByName, audits)
 
@@ -139,7 +138,7 @@ STORED_KEY_AUDIT_SQL = " UNION ALL ".join(
 )
 
 
-def all_jobs_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_jobs_entry_point(spark: SparkSession, location: str) -> DataFrame:
     """The size of each output after all five jobs have run, starting from an empty warehouse."""
     inputs = [
         "site_associations",
@@ -150,7 +149,7 @@ def all_jobs_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
         "rating_lines",
         "disability_monthly",
     ]
-    return all_jobs.run(workspace_for(spark, data_dir, inputs))
+    return all_jobs.run(workspace_for(spark, location, inputs))
 
 
 OUTPUT_SIZES_SQL = f"""

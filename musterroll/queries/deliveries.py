@@ -8,8 +8,7 @@ from musterroll.jobs import identity as identity_job
 from musterroll.jobs.history import last_watermark
 from musterroll.plans import caregivers, deliveries
 from musterroll.queries import shared_sql as sql
-from musterroll.queries.replay import RULES, workspace_for
-from musterroll.sources.archive import Archive
+from musterroll.queries.replay import open_archive, workspace_for
 from musterroll.sources.landing import LandingFolder
 
 _IS_DATA_FILE = "(folder = 'associations' OR (folder = 'caregivers' AND contains(file_path, 'csv')))"
@@ -22,9 +21,9 @@ _COUNTED_FILES = """(
     FROM landing_files listed)"""
 
 
-def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_files(spark: SparkSession, location: str) -> DataFrame:
     """The files that each incremental job has yet to read, in order, with their row counts."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
 
     def pending(job: str, folder: LandingFolder, start_ms: int | None) -> DataFrame:
         watermark = last_watermark(archive["run_history"], job, start_ms)
@@ -34,7 +33,7 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     associations = pending(identity_job.JOB, archive.association_folder(), None)
-    feed = pending(caregiver_job.JOB, archive.caregiver_folder(), RULES.caregiver_start_ms)
+    feed = pending(caregiver_job.JOB, archive.caregiver_folder(), archive.rules.caregiver_start_ms)
     return deliveries.in_read_order(associations.unionByName(feed))
 
 
@@ -51,19 +50,19 @@ PENDING_FILES_SQL = f"""
     WHERE watermark_ms IS NULL OR modification_time > watermark_ms"""
 
 
-def run_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_history_upsert(spark: SparkSession, location: str) -> DataFrame:
     """The run history after one run of each incremental job is recorded in it."""
-    archive = Archive(spark, data_dir)
-    table = workspace_for(spark, data_dir, stored=["run_history"]).table("run_history")
+    archive = open_archive(spark, location)
+    table = workspace_for(spark, location, stored=["run_history"]).table("run_history")
 
     history = identity_job.history_in(table)
     backlog = archive.association_folder().backlog(history.watermark())
-    history.record(identity_job.describe_run(backlog, RULES))
+    history.record(identity_job.describe_run(backlog, archive.rules))
 
     history, feed = caregiver_job.history_in(table), archive.caregiver_folder()
-    backlog = feed.backlog(history.watermark(RULES.caregiver_start_ms))
-    records = caregivers.eligible_records(feed.read(backlog), RULES)
-    history.record(caregiver_job.describe_run(backlog, records, RULES))
+    backlog = feed.backlog(history.watermark(archive.rules.caregiver_start_ms))
+    records = caregivers.eligible_records(feed.read(backlog), archive.rules)
+    history.record(caregiver_job.describe_run(backlog, records, archive.rules))
     return table.read()
 
 
@@ -91,9 +90,9 @@ RECORDED_RUNS_SQL = f"""
             = if(new.job = 'identity', new.run_date::VARCHAR, new.watermark_ms::VARCHAR)"""
 
 
-def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_rows_by_file(spark: SparkSession, location: str) -> DataFrame:
     """Per association file, the rows that are stale, re-sent or loaded over a day late."""
-    folder = Archive(spark, data_dir).association_folder()
+    folder = open_archive(spark, location).association_folder()
     return deliveries.late_rows(folder.read(), folder.listing())
 
 
@@ -111,13 +110,12 @@ LATE_ROWS_BY_FILE_SQL = """
     FROM listed LEFT JOIN landed ON landed.file_path = listed.file_path GROUP BY ALL"""
 
 
-def file_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_volume_anomalies(spark: SparkSession, location: str) -> DataFrame:
     """Each data file's size against the median of the 14 files before it."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
 
     def counted(folder: LandingFolder) -> DataFrame:
-        files = folder.data_files().withColumn("folder", F.lit(folder.name))
-        return deliveries.with_row_counts(files, folder.read())
+        return deliveries.with_row_counts(folder.data_files(), folder.read())
 
     files = counted(archive.association_folder()).unionByName(counted(archive.caregiver_folder()))
     return deliveries.volume_anomalies(files)

@@ -10,7 +10,7 @@ from musterroll.plans import disability
 from musterroll.plans import disability_reports as reports
 from musterroll.plans.disability_files import rating_fields
 from musterroll.queries import shared_sql as sql
-from musterroll.queries.replay import RULES, workspace_for
+from musterroll.queries.replay import open_archive, workspace_for
 from musterroll.sources.archive import Archive
 
 _ROSTER = f"(SELECT {sql.integer('ptcpnt_vet_id')} AS participant_id FROM disability_roster)"
@@ -47,31 +47,31 @@ def rebuilt_table_sql(identities: str) -> str:
 
 
 def _settled_this_month(archive: Archive) -> DataFrame:
-    fields = archive["disability_monthly"].where(F.col("file_date") == RULES.monthly_file_date)
+    fields = archive["disability_monthly"].where(F.col("file_date") == archive.rules.monthly_file_date)
     return disability.settled_ratings(disability.monthly_ratings(fields))
 
 
-def disability_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def disability_initial_load(spark: SparkSession, location: str) -> DataFrame:
     """The disability table as first loaded from the roster, with identities and ratings."""
-    workspace = workspace_for(spark, data_dir, ["disability_roster", "rating_lines"], [IDENTITY])
+    workspace = workspace_for(spark, location, ["disability_roster", "rating_lines"], [IDENTITY])
     return disability_jobs.load_roster(workspace)
 
 
 INITIAL_DISABILITY_SQL = f"SELECT * FROM {_initial_rows_sql(IDENTITY)}"
 
 
-def disability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def disability_job(spark: SparkSession, location: str) -> DataFrame:
     """The disability table as reloaded from the roster and updated from the December file."""
     inputs = ["disability_roster", "rating_lines", "disability_monthly"]
-    return disability_jobs.run(workspace_for(spark, data_dir, inputs, [IDENTITY]))
+    return disability_jobs.run(workspace_for(spark, location, inputs, [IDENTITY]))
 
 
 REBUILT_DISABILITY_SQL = f"SELECT * FROM {rebuilt_table_sql(IDENTITY)}"
 
 
-def disability_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def disability_monthly_backfill(spark: SparkSession, location: str) -> DataFrame:
     """The stored disability table after every monthly file is merged into it, oldest first."""
-    workspace = workspace_for(spark, data_dir, ["disability_monthly"], [IDENTITY, DISABILITY])
+    workspace = workspace_for(spark, location, ["disability_monthly"], [IDENTITY, DISABILITY])
     return disability_jobs.backfill(workspace)
 
 
@@ -83,18 +83,18 @@ BACKFILLED_DISABILITY_SQL = sql.merged_step_by_step(
 )
 
 
-def disability_latest_unambiguous(spark: SparkSession, data_dir: str) -> DataFrame:
+def disability_latest_unambiguous(spark: SparkSession, location: str) -> DataFrame:
     """Each participant's latest rating in each monthly file; tied ones go to a quarantine."""
-    fields = Archive(spark, data_dir)["disability_monthly"]
-    return intake.select_latest_ratings(workspace_for(spark, data_dir), fields)
+    fields = open_archive(spark, location)["disability_monthly"]
+    return intake.select_latest_ratings(workspace_for(spark, location), fields)
 
 
 LATEST_UNAMBIGUOUS_SQL = f"SELECT * FROM {sql.ACCEPTED_RATINGS}"
 
 
-def disability_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def disability_join_fanout(spark: SparkSession, location: str) -> DataFrame:
     """The participants whom the first load would multiply, or leave without identity or rating."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     return reports.join_fanout(
         disability.roster_participants(archive["disability_roster"]),
         disability.identified_participants(archive[IDENTITY]),
@@ -114,9 +114,9 @@ JOIN_FANOUT_SQL = f"""
     FROM counts WHERE roster_rows <> 1 OR identity_rows <> 1 OR rating_rows <> 1"""
 
 
-def disability_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def disability_merge_preview(spark: SparkSession, location: str) -> DataFrame:
     """What each update in the December file would do to the stored table, which stays as it is."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     identified = disability.identified_participants(archive[IDENTITY])
     return reports.merge_preview(_settled_this_month(archive), identified, archive[DISABILITY])
 
@@ -140,9 +140,9 @@ MERGE_PREVIEW_SQL = f"""
     FROM compared"""
 
 
-def disability_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def disability_rating_changes(spark: SparkSession, location: str) -> DataFrame:
     """The ratings whose percentage or indicator differs from that in the monthly file before."""
-    ratings = disability.monthly_ratings(Archive(spark, data_dir)["disability_monthly"])
+    ratings = disability.monthly_ratings(open_archive(spark, location)["disability_monthly"])
     return reports.rating_changes(disability.settled_ratings(ratings))
 
 
@@ -158,9 +158,9 @@ RATING_CHANGES_SQL = f"""
         OR new.pt_indicator IS DISTINCT FROM old.pt_indicator"""
 
 
-def disability_source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def disability_source_disagreement(spark: SparkSession, location: str) -> DataFrame:
     """The lines of the rating file that the December monthly file contradicts."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     lines = disability.file_ratings(rating_fields(archive["rating_lines"]), "line_no")
     return reports.source_disagreement(lines, _settled_this_month(archive))
 
@@ -176,9 +176,9 @@ SOURCE_DISAGREEMENT_SQL = f"""
     WHERE rated.percentage <> monthly.percentage OR rated.pt_indicator <> monthly.pt_indicator"""
 
 
-def disability_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def disability_key_repair(spark: SparkSession, location: str) -> DataFrame:
     """The stored disability table after rows without an EDIPI get the one learned since."""
-    workspace = workspace_for(spark, data_dir, stored=[IDENTITY, DISABILITY])
+    workspace = workspace_for(spark, location, stored=[IDENTITY, DISABILITY])
     return maintenance.repair_disability_keys(workspace)
 
 
@@ -197,9 +197,9 @@ KEY_REPAIR_SQL = """
     FROM judged"""
 
 
-def disability_table_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def disability_table_dedup(spark: SparkSession, location: str) -> DataFrame:
     """The stored disability table rewritten with one row per person; the rest is archived."""
-    return maintenance.deduplicate_disability(workspace_for(spark, data_dir, stored=[DISABILITY]))
+    return maintenance.deduplicate_disability(workspace_for(spark, location, stored=[DISABILITY]))
 
 
 DEDUPLICATED_DISABILITY_SQL = """

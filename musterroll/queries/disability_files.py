@@ -6,9 +6,8 @@ from pyspark.sql.types import DataType
 from musterroll.jobs import intake
 from musterroll.plans import disability_files
 from musterroll.queries import shared_sql as sql
-from musterroll.queries.replay import workspace_for
+from musterroll.queries.replay import open_archive, workspace_for
 from musterroll.schemas import DOUBLE, MONTHLY_FILE, RATING_FILE, TEXT
-from musterroll.sources.archive import Archive
 
 _DECIMAL = r"' *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *'"
 
@@ -22,9 +21,9 @@ def _typed_sql(text: str, declared: DataType) -> str:
     return sql.integer(text, declared.simpleString())
 
 
-def rating_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_file_read(spark: SparkSession, location: str) -> DataFrame:
     """Every line of the rating file in its declared types, with what those types lose."""
-    return disability_files.typed_rating_lines(Archive(spark, data_dir)["rating_lines"])
+    return disability_files.typed_rating_lines(open_archive(spark, location)["rating_lines"])
 
 
 _TYPED_RATING_FIELDS = ", ".join(
@@ -39,9 +38,9 @@ TYPED_RATING_LINES_SQL = f"""
     FROM {sql.RATING_FIELDS} WHERE trim(line, ' ') <> ''"""
 
 
-def monthly_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_file_read(spark: SparkSession, location: str) -> DataFrame:
     """The monthly CSV files, read by position and stored in their declared types."""
-    return intake.type_monthly_files(workspace_for(spark, data_dir, ["disability_monthly"]))
+    return intake.type_monthly_files(workspace_for(spark, location, ["disability_monthly"]))
 
 
 _TYPED_MONTHLY_FIELDS = ", ".join(
@@ -51,10 +50,10 @@ _TYPED_MONTHLY_FIELDS = ", ".join(
 TYPED_MONTHLY_ROWS_SQL = f"SELECT {_TYPED_MONTHLY_FIELDS}, file_date FROM disability_monthly"
 
 
-def monthly_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_file_validation(spark: SparkSession, location: str) -> DataFrame:
     """Per monthly file, how many rows are accepted and why the others are quarantined."""
-    fields = Archive(spark, data_dir)["disability_monthly"]
-    return intake.validate_monthly_files(workspace_for(spark, data_dir), fields)
+    fields = open_archive(spark, location)["disability_monthly"]
+    return intake.validate_monthly_files(workspace_for(spark, location), fields)
 
 
 MONTHLY_VERDICTS_SQL = f"""
@@ -73,9 +72,9 @@ MONTHLY_VERDICTS_SQL = f"""
     FROM parsed GROUP BY file_date, verdict"""
 
 
-def monthly_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_type_inference(spark: SparkSession, location: str) -> DataFrame:
     """The type that each field has in each monthly file, and where it drifts."""
-    return disability_files.inferred_types(Archive(spark, data_dir)["disability_monthly"])
+    return disability_files.inferred_types(open_archive(spark, location)["disability_monthly"])
 
 
 INFERRED_TYPES_SQL = f"""

@@ -5,26 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from musterroll.jobs import maintenance
 from musterroll.plans import estimates
 from musterroll.plans.links import LINK
-from musterroll.queries.replay import RULES, workspace_for
-from musterroll.sources.archive import Archive
+from musterroll.queries.replay import open_archive, workspace_for
 
 
-def approx_persons_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_persons_per_site(spark: SparkSession, location: str) -> DataFrame:
     """Distinct persons per site in each month and up to it, from stored sketches."""
-    return maintenance.sketch_persons(workspace_for(spark, data_dir, ["site_associations"]))
+    return maintenance.sketch_persons(workspace_for(spark, location, ["site_associations"]))
 
 
-def approx_ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ingestion_lag(spark: SparkSession, location: str) -> DataFrame:
     """Percentiles of the time that each site's changes take to be loaded."""
-    return estimates.ingestion_lag(Archive(spark, data_dir)["site_associations"])
+    return estimates.ingestion_lag(open_archive(spark, location)["site_associations"])
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, location: str) -> DataFrame:
     """The persons, sites and identifiers that flood the log."""
-    return estimates.hot_keys(Archive(spark, data_dir)["site_associations"], LINK)
+    return estimates.hot_keys(open_archive(spark, location)["site_associations"], LINK)
 
 
-def approx_identifier_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_identifier_coverage(spark: SparkSession, location: str) -> DataFrame:
     """The share of each site's persons whom each main identifier system knows too."""
-    log = Archive(spark, data_dir)["site_associations"]
-    return estimates.identifier_coverage(log, RULES.identity_sites)
+    archive = open_archive(spark, location)
+    log = archive["site_associations"]
+    return estimates.identifier_coverage(log, archive.rules.identity_sites)

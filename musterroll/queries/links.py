@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from musterroll.jobs import maintenance
 from musterroll.plans import edipi, links
 from musterroll.queries import shared_sql as sql
-from musterroll.queries.replay import RULES, workspace_for
+from musterroll.queries.replay import open_archive, workspace_for
 from musterroll.sources.archive import Archive
 
 
 def _identity_links(archive: Archive) -> DataFrame:
-    return links.current_links(links.at_identity_sites(archive["site_associations"], RULES))
+    return links.current_links(links.at_identity_sites(archive["site_associations"], archive.rules))
 
 
-def current_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_links(spark: SparkSession, location: str) -> DataFrame:
     """Every link whose newest version is active, with its institution code."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     current = links.current_links(archive["site_associations"])
     return links.with_institution(current, archive["institutions"])
 
@@ -23,9 +23,9 @@ def current_links(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_LINKS_SQL = f"SELECT * EXCLUDE (ambiguous) FROM {sql.current_links()}"
 
 
-def last_active_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_active_links(spark: SparkSession, location: str) -> DataFrame:
     """When each link was last active, and whether a deletion or merge has hidden it since."""
-    return links.last_active_links(Archive(spark, data_dir)["site_associations"])
+    return links.last_active_links(open_archive(spark, location)["site_associations"])
 
 
 LAST_ACTIVE_LINKS_SQL = f"""
@@ -36,9 +36,9 @@ LAST_ACTIVE_LINKS_SQL = f"""
     HAVING count(*) FILTER ({sql.LIVE}) > 0"""
 
 
-def persons_with_many_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def persons_with_many_identifiers(spark: SparkSession, location: str) -> DataFrame:
     """Persons who hold several identifiers at one of the main sites."""
-    return links.persons_with_many_identifiers(_identity_links(Archive(spark, data_dir)))
+    return links.persons_with_many_identifiers(_identity_links(open_archive(spark, location)))
 
 
 PERSONS_WITH_MANY_IDENTIFIERS_SQL = f"""
@@ -46,9 +46,9 @@ PERSONS_WITH_MANY_IDENTIFIERS_SQL = f"""
     FROM {sql.current_links(sql.AT_IDENTITY_SITES)} GROUP BY ALL HAVING count(*) > 1"""
 
 
-def identifiers_with_many_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def identifiers_with_many_persons(spark: SparkSession, location: str) -> DataFrame:
     """Identifiers at the main sites that several persons hold."""
-    return links.identifiers_with_many_persons(_identity_links(Archive(spark, data_dir)))
+    return links.identifiers_with_many_persons(_identity_links(open_archive(spark, location)))
 
 
 IDENTIFIERS_WITH_MANY_PERSONS_SQL = f"""
@@ -57,9 +57,9 @@ IDENTIFIERS_WITH_MANY_PERSONS_SQL = f"""
     FROM {sql.current_links(sql.AT_IDENTITY_SITES)} GROUP BY ALL HAVING count(*) > 1"""
 
 
-def unambiguous_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def unambiguous_links(spark: SparkSession, location: str) -> DataFrame:
     """The current links at the main sites that are one-to-one between person and identifier."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     sure = links.unambiguous(_identity_links(archive))
     return links.with_institution(sure, archive["institutions"])
 
@@ -69,9 +69,9 @@ UNAMBIGUOUS_LINKS_SQL = f"""
     WHERE NOT ambiguous"""
 
 
-def person_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_crosswalk(spark: SparkSession, location: str) -> DataFrame:
     """Each person's current identifiers at all sites, in one row."""
-    return links.crosswalk(Archive(spark, data_dir)["site_associations"])
+    return links.crosswalk(open_archive(spark, location)["site_associations"])
 
 
 PERSON_CROSSWALK_SQL = f"""
@@ -84,9 +84,9 @@ PERSON_CROSSWALK_SQL = f"""
     GROUP BY icn"""
 
 
-def association_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def association_log_compaction(spark: SparkSession, location: str) -> DataFrame:
     """The log cut down to each link's newest versions, as written to a new table."""
-    return maintenance.compact_log(workspace_for(spark, data_dir, ["site_associations"]))
+    return maintenance.compact_log(workspace_for(spark, location, ["site_associations"]))
 
 
 ASSOCIATION_LOG_COMPACTION_SQL = f"""
@@ -95,9 +95,9 @@ ASSOCIATION_LOG_COMPACTION_SQL = f"""
     FROM {sql.newest_versions()} GROUP BY ALL"""
 
 
-def link_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_validity_intervals(spark: SparkSession, location: str) -> DataFrame:
     """From when to when each link was active or inactive, as written to a history table."""
-    return maintenance.write_link_history(workspace_for(spark, data_dir, ["site_associations"]))
+    return maintenance.write_link_history(workspace_for(spark, location, ["site_associations"]))
 
 
 LINK_VALIDITY_INTERVALS_SQL = f"""
@@ -122,9 +122,9 @@ LINK_VALIDITY_INTERVALS_SQL = f"""
     FROM runs"""
 
 
-def site_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_quality_report(spark: SparkSession, location: str) -> DataFrame:
     """Per site and overall, how many links are current, ambiguous or incomplete."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     return links.site_quality(archive["site_associations"], archive["institutions"])
 
 
@@ -150,9 +150,10 @@ SITE_QUALITY_REPORT_SQL = f"""
     FROM counts LEFT JOIN institutions USING (site_sid)"""
 
 
-def edipi_owner_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def edipi_owner_ranking(spark: SparkSession, location: str) -> DataFrame:
     """The persons reported for each EDIPI, ranked by their latest load."""
-    return edipi.owner_ranking(Archive(spark, data_dir)["site_associations"], RULES)
+    archive = open_archive(spark, location)
+    return edipi.owner_ranking(archive["site_associations"], archive.rules)
 
 
 EDIPI_OWNER_RANKING_SQL = f"""
@@ -162,10 +163,10 @@ EDIPI_OWNER_RANKING_SQL = f"""
     FROM site_associations WHERE {sql.EDIPI_REPORT} GROUP BY edipi, icn"""
 
 
-def edipi_source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def edipi_source_disagreement(spark: SparkSession, location: str) -> DataFrame:
     """Persons to whom the caregiver lookup and the identity table give different EDIPIs."""
-    archive = Archive(spark, data_dir)
-    owners = edipi.owners(archive["site_associations"], RULES)
+    archive = open_archive(spark, location)
+    owners = edipi.owners(archive["site_associations"], archive.rules)
     return edipi.source_disagreement(owners, archive["identity_correlations"])
 
 

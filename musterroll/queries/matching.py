@@ -8,16 +8,16 @@ from musterroll.models import link_resolver, match_weights, rating_matcher
 from musterroll.plans.disability_files import rating_fields
 from musterroll.plans.disability_reports import duplicate_participants
 from musterroll.queries import shared_sql as sql
-from musterroll.sources.archive import Archive
+from musterroll.queries.replay import open_archive
 from musterroll.sources.scratch import Scratch
 
 # The site whose identifiers each column of the identity table holds.
 _IDENTIFIER_SITES = {"participant_id": 6061, "edipi": 5667, "profile_id": 6722}
 
 
-def duplicate_participant_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_participant_candidates(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of participants with one birth date and postal code and nearly the same name."""
-    return duplicate_participants(Archive(spark, data_dir)["disability_monthly"])
+    return duplicate_participants(open_archive(spark, location)["disability_monthly"])
 
 
 # DuckDB counts edits in bytes, so the characters of each pair are first given one byte each.
@@ -47,9 +47,9 @@ DUPLICATE_PARTICIPANTS_SQL = f"""
     FROM measured WHERE distance <= 2 GROUP BY ALL"""
 
 
-def rating_record_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_record_matching(spark: SparkSession, location: str) -> DataFrame:
     """Each rating line's participant by numbers and names; every fifth label is held out."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     return rating_matcher.match_lines(
         rating_fields(archive["rating_lines"]),
         archive["disability_monthly"],
@@ -58,9 +58,9 @@ def rating_record_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ambiguous_link_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_link_resolution(spark: SparkSession, location: str) -> DataFrame:
     """The likeliest of each person's competing identifiers; ICNs ending in 0 or 5 are held out."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     return link_resolver.resolve_links(
         archive["site_associations"],
         archive[IDENTITY],
@@ -70,6 +70,6 @@ def ambiguous_link_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_weights_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_weights_unlabelled(spark: SparkSession, location: str) -> DataFrame:
     """How strongly agreement on each field suggests that two participants are one human."""
-    return match_weights.participant_match_weights(Archive(spark, data_dir)["disability_monthly"])
+    return match_weights.participant_match_weights(open_archive(spark, location)["disability_monthly"])

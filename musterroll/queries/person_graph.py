@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from musterroll.jobs.workspace import DISABILITY
 from musterroll.plans import person_graph
 from musterroll.queries import shared_sql as sql
-from musterroll.sources.archive import Archive
+from musterroll.queries.replay import open_archive
 
 _CAN_TIE = "icn IS NOT NULL AND site_sid IS NOT NULL AND regexp_matches(site_identifier, '[1-9]')"
 _NEIGHBOURS = f"""(
@@ -15,9 +15,9 @@ _NEIGHBOURS = f"""(
     FROM ties one JOIN ties other USING (site_sid, site_identifier) WHERE one.icn <> other.icn)"""
 
 
-def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_clusters(spark: SparkSession, location: str) -> DataFrame:
     """Each ICN's group of suspected duplicates, tied by shared identifiers at any distance."""
-    return person_graph.clusters(Archive(spark, data_dir)["site_associations"])
+    return person_graph.clusters(open_archive(spark, location)["site_associations"])
 
 
 PERSON_CLUSTERS_SQL = f"""
@@ -30,9 +30,9 @@ PERSON_CLUSTERS_SQL = f"""
     FROM reached GROUP BY icn"""
 
 
-def merged_person_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_person_survivors(spark: SparkSession, location: str) -> DataFrame:
     """For each merged-away person, the ICN at the end of their chain of merges."""
-    return person_graph.merge_survivors(Archive(spark, data_dir)["site_associations"])
+    return person_graph.merge_survivors(open_archive(spark, location)["site_associations"])
 
 
 MERGE_SURVIVORS_SQL = f"""
@@ -57,9 +57,9 @@ MERGE_SURVIVORS_SQL = f"""
     LEFT JOIN (FROM walks WHERE last_icn NOT IN (SELECT icn FROM successors)) USING (icn)"""
 
 
-def pow_gap_alias_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def pow_gap_alias_distance(spark: SparkSession, location: str) -> DataFrame:
     """For each flagged person missing from the disability table, the nearest ICN that is in it."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, location)
     return person_graph.alias_distances(archive["site_associations"], archive[DISABILITY])
 
 

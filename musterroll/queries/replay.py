@@ -1,47 +1,52 @@
-"""Run the jobs and streams on an archive, in a new warehouse in the shared scratch folder."""
+"""Open the tables that a query names, and run jobs on them in a new scratch warehouse."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterroll.config import Config, Rules, Source
-from musterroll.jobs import caregiver, identity
+from musterroll.config import Config, Rules, Source, load_config
 from musterroll.jobs.workspace import Workspace
+from musterroll.queries.live import LiveArchive
 from musterroll.sources import files, storage
-from musterroll.sources.archive import TABLES, Archive
+from musterroll.sources.archive import Archive
 from musterroll.sources.scratch import Scratch
 
-# The queries describe the state of affairs on the first day of this quarter.
-RULES = Rules(run_date=date(2024, 4, 1))
-EXTRACT_SINCE = date(2023, 11, 30)
+# An archive is judged as of the day after the quarter that it covers.
+ARCHIVE_RULES = Rules(run_date=date(2024, 4, 1), extract_since=date(2023, 11, 30))
 
 # A stream gets an archive's files in this many instalments, and is restarted for each.
 INSTALMENTS = 3
 
-# Warehouse tables that an archive holds under another name.
-_ARCHIVED_AS = {identity.HISTORY: "run_history", caregiver.HISTORY: "run_history"}
+_DATED_BY = {"site_associations": "ingested_at", "caregiver_feed": "created_date"}
+
+
+def open_archive(spark: SparkSession, location: str) -> Archive:
+    """The archive in a folder, or the live inputs and tables that a ``.toml`` file configures."""
+    if str(location).endswith(".toml"):
+        return LiveArchive(Workspace(spark, load_config(location)))
+    return Archive(spark, str(location), ARCHIVE_RULES)
 
 
 def workspace_for(
-    spark: SparkSession, data_dir: str, inputs: Sequence[str] = (), stored: Sequence[str] = ()
+    spark: SparkSession, location: str, inputs: Sequence[str] = (), stored: Sequence[str] = ()
 ) -> Workspace:
     """A workspace with the archive's ``inputs`` as delivered files, and its ``stored`` tables."""
-    archive, folder = Archive(spark, data_dir), Scratch(spark, "replay").path
+    archive, folder = open_archive(spark, location), Scratch(spark, "replay").path
     sources = {name: archive.export(name, f"{folder}/landing/{name}") for name in inputs}
-    workspace = Workspace(spark, Config(f"{folder}/warehouse", sources, RULES, EXTRACT_SINCE))
+    workspace = Workspace(spark, Config(f"{folder}/warehouse", sources, archive.rules))
     for name in stored:
-        archived = _ARCHIVED_AS.get(name, name)
-        workspace.table(name).adopt(archive.path(archived), TABLES[archived])
+        archive.copy_table(name, workspace.table(name))
     return workspace
 
 
 def replay_stream(
     spark: SparkSession,
-    data_dir: str,
+    location: str,
     job: Callable[[Workspace], StreamingQuery],
     streamed: Sequence[str],
     inputs: Sequence[str] = (),
@@ -51,10 +56,10 @@ def replay_stream(
 
     Every start resumes from the checkpoint of the one before. Returns the job's workspace.
     """
-    archive, folder = Archive(spark, data_dir), Scratch(spark, "replay").path
-    config = workspace_for(spark, data_dir, inputs, stored).config
+    archive, folder = open_archive(spark, location), Scratch(spark, "replay").path
+    config = workspace_for(spark, location, inputs, stored).config
     landing = {name: Source(f"{folder}/landing/{name}", multiline=True) for name in streamed}
-    workspace = Workspace(spark, Config(config.warehouse, {**config.inputs, **landing}, RULES))
+    workspace = Workspace(spark, replace(config, inputs={**config.inputs, **landing}))
 
     months = {name: _export_by_month(archive, name, f"{folder}/outbox/{name}") for name in streamed}
     for source in landing.values():
@@ -71,14 +76,20 @@ def replay_stream(
 
 
 def _export_by_month(archive: Archive, name: str, folder: str) -> list[str]:
-    """Write all rows of an input in its sender's format, and list the subfolder of each month."""
-    rows = archive[name].drop("file_path")
-    if name == "disability_monthly":
-        files.write_csv(rows, folder, header=False, apart_by=["file_date"])
-    elif name == "caregiver_feed":
-        dated = rows.withColumn("month", F.trunc(F.to_date("created_date"), "month"))
-        files.write_csv(dated, folder, header=True, apart_by=["month"])
-    else:
-        dated = rows.withColumn("month", F.trunc(F.to_date("ingested_at"), "month"))
-        dated.write.partitionBy("month").parquet(folder)
-    return [entry for entry in storage.list_names(archive.spark, folder) if "=" in entry]
+    """Write all rows of an input in its sender's format, and list the subfolder of each month.
+
+    An input without rows is delivered as one empty file.
+    """
+    rows, month = archive[name].drop("file_path"), "file_date"
+    if name in _DATED_BY:
+        month = "month"
+        rows = rows.withColumn(month, F.trunc(F.to_date(_DATED_BY[name]), "month"))
+
+    def write(rows: DataFrame, path: str, *apart_by: str) -> list[str]:
+        if name == "site_associations":
+            rows.write.partitionBy(*apart_by).parquet(path)
+        else:
+            files.write_csv(rows, path, header=name == "caregiver_feed", apart_by=apart_by)
+        return [entry for entry in storage.list_names(archive.spark, folder) if "=" in entry]
+
+    return write(rows, folder, month) or write(rows.drop(month), f"{folder}/{month}={date.today()}")

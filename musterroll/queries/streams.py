@@ -11,27 +11,27 @@ from musterroll.streaming import changes, edipi_match, monitors, tables
 _LOG = ("site_associations",)
 
 
-def stream_identity_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_identity_table(spark: SparkSession, location: str) -> DataFrame:
     """The identity table as the association stream maintains it, deletions and clashes included."""
-    workspace = replay_stream(spark, data_dir, tables.maintain_identities, _LOG, ["institutions"])
+    workspace = replay_stream(spark, location, tables.maintain_identities, _LOG, ["institutions"])
     return workspace.table(tables.LIVE_IDENTITIES).read()
 
 
 LIVE_IDENTITIES_SQL = f"SELECT * FROM {sql.identity_table()} WHERE icn IS NOT NULL"
 
 
-def stream_caregiver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_caregiver_merge(spark: SparkSession, location: str) -> DataFrame:
     """Each EDIPI's newest eligible caregiver record, as the feed stream maintains it."""
-    workspace = replay_stream(spark, data_dir, tables.maintain_caregivers, ["caregiver_feed"], _LOG)
+    workspace = replay_stream(spark, location, tables.maintain_caregivers, ["caregiver_feed"], _LOG)
     return workspace.table(tables.LIVE_CAREGIVERS).read()
 
 
 LIVE_CAREGIVERS_SQL = f"SELECT * FROM {sql.BEST_RECORD_PER_EDIPI}"
 
 
-def stream_disability_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_disability_ratings(spark: SparkSession, location: str) -> DataFrame:
     """Each participant's current rating, as the stream of monthly files maintains it."""
-    workspace = replay_stream(spark, data_dir, tables.maintain_ratings, ["disability_monthly"])
+    workspace = replay_stream(spark, location, tables.maintain_ratings, ["disability_monthly"])
     return workspace.table(tables.LIVE_RATINGS).read()
 
 
@@ -42,18 +42,18 @@ LIVE_RATINGS_SQL = f"""
     QUALIFY {sql.is_newest("participant_id", "file_date")}"""
 
 
-def stream_association_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_association_dedup(spark: SparkSession, location: str) -> DataFrame:
     """Every distinct change in the association stream, passed on exactly once."""
-    workspace = replay_stream(spark, data_dir, changes.deduplicate, _LOG)
+    workspace = replay_stream(spark, location, changes.deduplicate, _LOG)
     return workspace.table(changes.DISTINCT_CHANGES).read()
 
 
 DISTINCT_CHANGES_SQL = "SELECT DISTINCT * EXCLUDE (ingested_at, file_path) FROM site_associations"
 
 
-def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_row_routing(spark: SparkSession, location: str) -> DataFrame:
     """The association stream by ``route``: timely changes once each, and all rows set aside."""
-    workspace = replay_stream(spark, data_dir, changes.route_late_rows, _LOG)
+    workspace = replay_stream(spark, location, changes.route_late_rows, _LOG)
     table = workspace.table(changes.TIMELY_CHANGES)
     timely = table.read().withColumn("route", F.lit(changes.ON_TIME))
     return table.read(changes.SET_ASIDE).unionByName(timely, allowMissingColumns=True)
@@ -71,9 +71,9 @@ ROUTED_CHANGES_SQL = """
     UNION ALL SELECT DISTINCT * REPLACE (NULL AS ingested_at) FROM routed WHERE route = 'on_time'"""
 
 
-def stream_site_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_activity(spark: SparkSession, location: str) -> DataFrame:
     """Inserts, updates and deletes per site and day of loading, counted from the stream."""
-    workspace = replay_stream(spark, data_dir, monitors.count_site_activity, _LOG)
+    workspace = replay_stream(spark, location, monitors.count_site_activity, _LOG)
     return workspace.table(monitors.SITE_ACTIVITY).read()
 
 
@@ -86,9 +86,9 @@ SITE_ACTIVITY_SQL = """
     FROM site_associations WHERE ingested_at IS NOT NULL GROUP BY site_sid, load_date"""
 
 
-def stream_pow_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pow_alerts(spark: SparkSession, location: str) -> DataFrame:
     """One alert per flagged person missing from the disability table, raised from the stream."""
-    workspace = replay_stream(spark, data_dir, monitors.raise_pow_alerts, _LOG, stored=[DISABILITY])
+    workspace = replay_stream(spark, location, monitors.raise_pow_alerts, _LOG, stored=[DISABILITY])
     return workspace.table(monitors.POW_ALERTS).read()
 
 
@@ -99,10 +99,10 @@ POW_ALERTS_SQL = f"""
     WHERE {sql.LIVE} AND pow_flag = 'Y' AND icn IS NOT NULL GROUP BY icn"""
 
 
-def stream_caregiver_edipi_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_caregiver_edipi_match(spark: SparkSession, location: str) -> DataFrame:
     """Caregiver records paired with the EDIPI reports within a week of them, from two streams."""
     streamed = ["caregiver_feed", *_LOG]
-    workspace = replay_stream(spark, data_dir, edipi_match.match_edipi_reports, streamed)
+    workspace = replay_stream(spark, location, edipi_match.match_edipi_reports, streamed)
     return workspace.table(edipi_match.EDIPI_MATCHES).read()
 
 

@@ -5,12 +5,14 @@ are exported to files again, row for row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterroll import schemas
-from musterroll.config import Source
+from musterroll.config import Rules, Source
 from musterroll.schemas import DATE, LONG, TEXT, as_text, extended, schema_of
 from musterroll.sources import files
 from musterroll.sources.landing import AssociationFolder, CaregiverFolder
+from musterroll.sources.stored_table import StoredTable
 
 TABLES = {
     "site_associations": extended(schemas.ASSOCIATION, file_path=TEXT),
@@ -32,15 +34,16 @@ class ArchivedCaregiverFolder(CaregiverFolder):
     """The caregiver feed as an archive holds it, already parsed."""
 
     def _read(self, narrow: files.Narrow) -> DataFrame:
-        return files.read_parquet(self.spark, self.source, TABLES["caregiver_feed"], narrow)
+        return files.read_parquet(self.spark, self.source, schemas.CAREGIVER_FEED, narrow)
 
 
 class Archive:
-    """Read-only access to the archive in ``folder``."""
+    """Read-only access to the archive in ``folder``, and the rules by which to judge it."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = folder.rstrip("/")
+        self.rules = rules
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -57,6 +60,11 @@ class Archive:
         """The caregiver feed, file by file."""
         return ArchivedCaregiverFolder(self.spark, self._listed(self.path("caregiver_feed")))
 
+    def copy_table(self, name: str, copy: StoredTable) -> None:
+        """Start ``copy`` with the rows of a stored table. All jobs share one archived history."""
+        archived = "run_history" if name.endswith("run_history") else name
+        copy.adopt([self.path(archived)], TABLES[archived])
+
     def export(self, name: str, folder: str) -> Source:
         """Provide an input in its sender's format, writing it to the new ``folder`` if need be."""
         match name:
@@ -74,7 +82,9 @@ class Archive:
                 files.write_csv(self[name], folder, header=False, apart_by=["file_date"])
                 return Source(folder, multiline=True)
             case "caregiver_feed":
-                by_file = self[name].hint("rebalance", "file_path")
+                # Tasks share the many small files, and a large file is written in several parts.
+                tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                by_file = self[name].repartition(tasks, "file_path", F.spark_partition_id())
                 files.write_csv(by_file, folder, header=True, apart_by=["file_path"])
                 return self._listed(folder, multiline=True)
         raise ValueError(f"'{name}' is not a delivered input")

@@ -1,7 +1,8 @@
 """Read and write delivered Parquet and CSV files.
 
-Readers take a ``narrow`` step that is applied to the bare file scan, where a filter on file
-names or times makes Spark skip the other files unread.
+Some readers take a ``narrow`` step. It is applied to the bare file scan, where a filter on file
+names or times makes Spark skip the other files unread. They keep a ``file_path`` column if the
+files, their partition folders or that step provide one.
 """
 
 import csv
@@ -18,8 +19,7 @@ from musterroll.config import Source
 from musterroll.functions.parsing import csv_field_count
 from musterroll.operators.conform import MissingColumnsError, require_columns
 from musterroll.operators.joins import found_in
-from musterroll.schemas import TEXT, as_text
-from musterroll.sources.literals import no_rows
+from musterroll.schemas import TEXT, as_text, extended
 
 Narrow = Callable[[DataFrame], DataFrame]
 
@@ -33,7 +33,7 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# More different header lines than this mean that the files have no header at all.
+# Each header layout becomes a scan of its own; a folder with more than this many is broken.
 MAX_LAYOUTS = 50
 
 
@@ -47,28 +47,37 @@ def as_delivered(schema: StructType, source: Source) -> StructType:
     return StructType([StructField(source.name_of(f.name), f.dataType) for f in schema])
 
 
-def with_own_names(rows: DataFrame, schema: StructType, source: Source) -> DataFrame:
-    """Select the columns of ``schema`` from rows that have the sender's names for them."""
-    return rows.select(*(F.col(f"`{source.name_of(name)}`").alias(name) for name in schema.names))
+def as_declared(delivered: DataFrame, schema: StructType, source: Source) -> DataFrame:
+    """Select the sender's columns under the names and in the types of ``schema``.
 
-
-def read_parquet(
-    spark: SparkSession, source: Source, schema: StructType, narrow: Narrow = every_file
-) -> DataFrame:
-    """Read Parquet files with a declared schema; see `check_parquet` for missing columns."""
-    scan = spark.read.schema(as_delivered(schema, source)).parquet(source.path)
-    return with_own_names(narrow(scan), schema, source)
+    Text that is no date or time becomes null.
+    """
+    columns = [F.col(f"`{source.name_of(f.name)}`").try_cast(f.dataType) for f in schema]
+    origin = ["file_path"] if "file_path" in delivered.columns else []
+    return delivered.select(*columns, *origin).toDF(*schema.names, *origin)
 
 
-def check_parquet(spark: SparkSession, source: Source, schema: StructType) -> None:
-    """Raise if the files lack a declared column, which Spark would silently read as null."""
+def parquet_columns(spark: SparkSession, source: Source, schema: StructType) -> list[str]:
+    """The columns of Parquet files. Raises if a declared one, which would read as null, is absent."""
     try:
         present = spark.read.parquet(source.path).columns
     except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return  # No file has landed yet.
+        no_file_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if no_file_yet:
+            return []
         raise
-    require_columns(present, map(source.name_of, schema.names), source.path)
+    require_columns(present, as_delivered(schema, source).names, source.path)
+    return present
+
+
+def read_parquet(
+    spark: SparkSession, source: Source, schema: StructType, narrow: Narrow = every_file
+) -> DataFrame:
+    """Read Parquet files with a declared schema, after checking that they have its columns."""
+    delivered = as_delivered(schema, source)
+    if "file_path" in parquet_columns(spark, source, schema):
+        delivered = extended(delivered, file_path=TEXT)
+    return as_declared(narrow(spark.read.schema(delivered).parquet(source.path)), schema, source)
 
 
 def read_csv_by_position(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
@@ -100,55 +109,45 @@ def read_csv_inferred(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_csv_by_name(
-    spark: SparkSession,
-    source: Source,
-    schema: StructType,
-    narrow: Narrow = every_file,
-    extra: Sequence[StructField] = (),
+    spark: SparkSession, source: Source, schema: StructType, narrow: Narrow = every_file
 ) -> DataFrame:
     """Read the declared fields from CSV files with a header, wherever each file has them.
 
     Spark alone would apply one file's column order to all. Here files are grouped by their
     header line, each layout is read on its own, and a layout that lacks a field is an error.
-    ``extra`` are columns to keep that come from partition folders or from ``narrow``.
     """
-    result = StructType([*schema.fields, *extra])
-    names = [source.name_of(name) for name in schema.names]
-    headers = _header_lines(narrow(spark.read.text(source.path)), names)
+    wanted = as_delivered(schema, source).names
+    headers = _header_lines(narrow(_with_place(spark.read.text(source.path))), wanted)
     layouts = headers.groupBy("header").agg(F.min("_file")).take(MAX_LAYOUTS + 1)
     if len(layouts) > MAX_LAYOUTS:
         raise ValueError(f"the files in {source.path} have over {MAX_LAYOUTS} different headers")
 
     parts = []
-    for header, example in layouts:
-        reader = spark.read.schema(_layout(header, example, source, schema))
-        scan = reader.options(**CSV_READ_OPTIONS).csv(
-            source.path, header=True, multiLine=source.multiline
-        )
-        rows = narrow(scan)
+    for header, example in layouts or [(",".join(wanted), source.path)]:
+        reader = spark.read.schema(_layout(header, wanted, example)).options(**CSV_READ_OPTIONS)
+        rows = narrow(_with_place(reader.csv(source.path, header=True, multiLine=source.multiline)))
         if len(layouts) > 1:
-            rows = rows.withColumn("_file", F.col("_metadata.file_path"))
             rows = found_in(rows, headers.where(F.col("header") == header), ["_file"])
-        parts.append(with_types(rows, result))
-    return reduce(DataFrame.unionByName, parts, no_rows(spark, result))
+        parts.append(as_declared(rows, schema, source))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def with_types(fields: DataFrame, schema: StructType) -> DataFrame:
-    """Select text fields in their declared types; a date or time that cannot be read is null."""
-    return fields.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
+def _with_place(scan: DataFrame) -> DataFrame:
+    return scan.withColumns(
+        {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
+    )
 
 
-def _header_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each file's first line that is not blank, or '' if that line has none of ``names``.
+def _header_lines(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Each file's first line that is not blank, or '' if that line has none of the ``wanted`` names.
 
     Blanking the other lines first keeps this a plain scan with a few groups per file.
     """
-    line = F.lower("value")
-    names_a_field = reduce(or_, (line.contains(name.lower()) for name in names))
+    names_a_field = reduce(or_, (F.lower("value").contains(name.lower()) for name in wanted))
     return (
-        lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+        lines.where((F.col("_offset") == 0) & (F.trim("value") != ""))
         .select(
-            F.col("_metadata.file_path").alias("_file"),
+            "_file",
             F.when(names_a_field, F.col("value")).otherwise("").alias("header"),
             F.monotonically_increasing_id().alias("position"),
         )
@@ -159,13 +158,13 @@ def _header_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _layout(header: str, file: str, source: Source, schema: StructType) -> StructType:
+def _layout(header: str, wanted: Sequence[str], file: str) -> StructType:
     """The untyped schema that reads a file with this header line by position."""
     names = [name.strip().lower() for name in next(csv.reader([header.lstrip("\ufeff")]))]
-    require_columns(names, map(source.name_of, schema.names), file)
-    declared = {names.index(source.name_of(name).lower()): name for name in schema.names}
+    require_columns(names, wanted, file)
+    known = {names.index(name.lower()): name for name in wanted}
     return StructType(
-        [StructField(declared.get(place, f"_unused_{place}"), TEXT) for place in range(len(names))]
+        [StructField(known.get(place, f"_unused_{place}"), TEXT) for place in range(len(names))]
     )
 
 

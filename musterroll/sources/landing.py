@@ -1,5 +1,6 @@
 """Landing folders, read incrementally by the modification times of their files."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,11 +28,11 @@ class Backlog:
     file_count: int
 
 
-class LandingFolder:
+class LandingFolder(ABC):
     """A folder in which a sender drops files. Times are epoch milliseconds.
 
-    Subclasses give the folder's ``name`` in an inventory, the ``marker`` that the name of a data
-    file contains, and the reader.
+    A file is known by its ``file_path``, the folder's ``name`` and its own. It is a data file if
+    that path contains the folder's ``marker``.
     """
 
     name: str
@@ -42,54 +43,54 @@ class LandingFolder:
         self.source = source
 
     def listing(self) -> DataFrame:
-        """``file_path`` and ``modification_time`` of every file; no file is opened."""
+        """``file_path``, ``folder`` and ``modification_time`` of every file; none is opened."""
         if self.source.listing:
             inventory = self.spark.read.schema(schemas.LISTING).parquet(self.source.listing)
-            return inventory.where(F.col("folder") == self.name).drop("folder")
+            return inventory.where(F.col("folder") == self.name)
         entries = self.spark.read.format("binaryFile").load(self.source.path)
-        return entries.select(
-            _file_name().alias("file_path"), _file_time().alias("modification_time")
+        return self._with_path(entries).select(
+            "file_path", F.lit(self.name).alias("folder"), _file_time().alias("modification_time")
         )
 
     def data_files(self, after_ms: int | None = None, until_ms: int | None = None) -> DataFrame:
         """The listing of the data files that landed in the given span."""
-        wanted = self._wanted(F.col("file_path"), F.col("modification_time"), after_ms, until_ms)
-        return self.listing().where(wanted)
+        return self.listing().where(self._wanted(F.col("modification_time"), after_ms, until_ms))
 
     def backlog(self, after_ms: int | None) -> Backlog:
         """What there is to read after a watermark; without one, everything."""
-        wanted = self._wanted(F.col("file_path"), F.col("modification_time"), after_ms, None)
-        newest, count = self.listing().agg(F.max("modification_time"), F.count_if(wanted)).first()
-        return Backlog(after_ms, newest, count)
+        time = F.col("modification_time")
+        totals = self.listing().agg(F.max(time), F.count_if(self._wanted(time, after_ms, None)))
+        return Backlog(after_ms, *totals.first())
 
     def read(self, backlog: Backlog | None = None) -> DataFrame:
         """The rows of a backlog, or else of all data files, each with its ``file_path``."""
-        if not self.source.listing:
-            span = (backlog.after_ms, backlog.until_ms) if backlog else (None, None)
-            wanted = self._wanted(_file_name(), _file_time(), *span)
-            return self._read(lambda scan: scan.where(wanted).withColumn("file_path", _file_name()))
-        if backlog is None:
-            wanted = self._wanted(F.col("file_path"), F.lit(None), None, None)
-            return self._read(lambda scan: scan.where(wanted))
-
-        pending = self.data_files(backlog.after_ms, backlog.until_ms)
-        if backlog.file_count > MAX_NAMES_IN_FILTER:
-            return self._read(lambda scan: found_in(scan, pending, ["file_path"]))
-        names = [row.file_path for row in pending.collect()]
-        return self._read(lambda scan: scan.where(F.col("file_path").isin(names)))
-
-    def _wanted(
-        self, name: Column, time: Column, after_ms: int | None, until_ms: int | None
-    ) -> Column:
-        wanted = name.contains(self.marker) if self.marker else F.lit(True)
+        span = (backlog.after_ms, backlog.until_ms) if backlog else (None, None)
+        if backlog is None or not self.source.listing:
+            wanted = self._wanted(_file_time(), *span)
+        elif backlog.file_count <= MAX_NAMES_IN_FILTER:
+            names = [row.file_path for row in self.data_files(*span).collect()]
+            wanted = F.col("file_path").isin(names)
+        else:
+            pending = self.data_files(*span)
+            return self._read(lambda scan: found_in(self._with_path(scan), pending, ["file_path"]))
+        return self._read(lambda scan: self._with_path(scan).where(wanted))
+
+    def _with_path(self, scan: DataFrame) -> DataFrame:
+        if self.source.listing and "file_path" in scan.columns:
+            return scan
+        return scan.withColumn("file_path", F.concat(F.lit(f"{self.name}/"), "_metadata.file_name"))
+
+    def _wanted(self, time: Column, after_ms: int | None, until_ms: int | None) -> Column:
+        wanted = F.col("file_path").contains(self.marker) if self.marker else F.lit(True)
         if after_ms is not None:
             wanted &= time > after_ms
         if until_ms is not None:
             wanted &= time <= until_ms
         return wanted
 
+    @abstractmethod
     def _read(self, narrow: files.Narrow) -> DataFrame:
-        raise NotImplementedError
+        """The rows of the files that ``narrow`` keeps, after a check of their columns."""
 
 
 class AssociationFolder(LandingFolder):
@@ -98,8 +99,7 @@ class AssociationFolder(LandingFolder):
     name = "associations"
 
     def _read(self, narrow: files.Narrow) -> DataFrame:
-        schema = schemas.extended(schemas.ASSOCIATION, file_path=schemas.TEXT)
-        return files.read_parquet(self.spark, self.source, schema, narrow)
+        return files.read_parquet(self.spark, self.source, schemas.ASSOCIATION, narrow)
 
 
 class CaregiverFolder(LandingFolder):
@@ -109,13 +109,7 @@ class CaregiverFolder(LandingFolder):
     marker = "csv"
 
     def _read(self, narrow: files.Narrow) -> DataFrame:
-        return files.read_csv_by_name(
-            self.spark, self.source, schemas.CAREGIVER_FEED, narrow, [schemas.LISTING["file_path"]]
-        )
-
-
-def _file_name() -> Column:
-    return F.col("_metadata.file_name")
+        return files.read_csv_by_name(self.spark, self.source, schemas.CAREGIVER_FEED, narrow)
 
 
 def _file_time() -> Column:

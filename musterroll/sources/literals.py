@@ -1,22 +1,15 @@
-"""DataFrames of a few constant rows, built without starting a Python worker."""
+"""DataFrames of a few constant rows, which Spark plans with their exact size."""
 
 from collections.abc import Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, schema: StructType, *rows: Sequence[Any]) -> DataFrame:
-    """One or more rows, each with a value for every column of ``schema``."""
-    structs = (
-        F.struct(*(F.lit(value).cast(f.dataType).alias(f.name) for f, value in zip(schema, row)))
-        for row in rows
-    )
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame that the optimiser knows to be empty."""
-    return literal_rows(spark, schema, [None] * len(schema)).where(F.lit(False))
+    """The given rows, possibly none. Unlike a Python list, Arrow needs no worker to read them."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

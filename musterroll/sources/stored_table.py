@@ -10,20 +10,23 @@ after a stop whether its work took effect. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from musterroll.sources import storage
-from musterroll.sources.literals import no_rows
+from musterroll.sources.literals import literal_rows
 
 ROWS = "rows"
 QUARANTINE = "quarantine"
 
 Parts = Mapping[str, DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """The table in the folder ``path``, which need not exist yet."""
@@ -51,17 +54,23 @@ class StoredTable:
         if entry is None:
             if or_empty is None:
                 raise FileNotFoundError(f"no {part} stored in {self.path}")
-            return no_rows(self.spark, or_empty)
-        folders = [f"{self.path}/{name}" for name in entry["folders"]] + entry.get("adopted", [])
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
+            return literal_rows(self.spark, or_empty)
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        return reader.parquet(*self._paths(entry))
+
+    def folders(self) -> list[str]:
+        """The Parquet folders that hold the current rows, for readers outside this library."""
+        return self._paths(self._current()["parts"].get(ROWS, {}))
 
-    def adopt(self, parquet_path: str, schema: StructType) -> None:
+    def adopt(
+        self, folders: Sequence[str], schema: StructType, notes: Mapping[str, Any] | None = None
+    ) -> None:
         """Start a new table as a copy of existing Parquet data, without rewriting it.
 
         The data is only ever read, and must stay in place until the rows are next replaced.
         """
-        entry = {"schema": schema.jsonValue(), "folders": [], "adopted": [parquet_path]}
-        self._publish({"number": 1, "parts": {ROWS: entry}, "notes": {}})
+        entry = {"schema": schema.jsonValue(), "folders": [], "adopted": list(folders)}
+        self._publish({"number": 1, "parts": {ROWS: entry}, "notes": dict(notes or {})})
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table's rows, which ``rows`` may be derived from, and read them back."""
@@ -94,6 +103,10 @@ class StoredTable:
             return {"number": 0, "parts": {}, "notes": {}}
         return json.loads(storage.read_text(self.spark, f"{folder}/{names[-1]}"))
 
+    def _paths(self, entry: Mapping[str, Any]) -> list[str]:
+        own = [f"{self.path}/{name}" for name in entry.get("folders", [])]
+        return own + entry.get("adopted", [])
+
     def _write(self, part: str, rows: DataFrame) -> str:
         folder = storage.OwnFolder(self.spark, self.path, part)
         self._written.append(folder)
@@ -103,6 +116,7 @@ class StoredTable:
     def _publish(self, version: dict[str, Any]) -> None:
         path = f"{self.path}/_versions/{version['number']:010d}.json"
         storage.publish_text(self.spark, path, json.dumps(version))
+        _log.info("published version %d of %s %s", version["number"], self.path, version["notes"])
 
     def _discard_superseded(self, entries: list[dict[str, Any]]) -> None:
         """Remove what this very object wrote and the last two versions no longer use."""

@@ -50,9 +50,9 @@ class Change:
 def association_stream(workspace: Workspace, pace: Pace) -> DataFrame:
     """The Parquet files of the association log, as they land."""
     source = workspace.config.source("site_associations")
-    files.check_parquet(workspace.spark, source, schemas.ASSOCIATION)
+    files.parquet_columns(workspace.spark, source, schemas.ASSOCIATION)
     reader = _reader(workspace.spark, files.as_delivered(schemas.ASSOCIATION, source), pace)
-    return files.with_own_names(reader.parquet(source.path), schemas.ASSOCIATION, source)
+    return files.as_declared(reader.parquet(source.path), schemas.ASSOCIATION, source)
 
 
 def caregiver_stream(workspace: Workspace, pace: Pace) -> DataFrame:
@@ -66,7 +66,7 @@ def caregiver_stream(workspace: Workspace, pace: Pace) -> DataFrame:
         multiLine=source.multiline,
         pathGlobFilter="*csv*",
     )
-    return files.with_types(files.with_own_names(fields, schema, source), schema)
+    return files.as_declared(fields, schema, source)
 
 
 def monthly_stream(workspace: Workspace, pace: Pace) -> DataFrame:
