@@ -1,7 +1,8 @@
-"""The command line: run a job or a stream, a named query, or SQL of your own."""
+"""Run a job, a stream, a named query or SQL of your own, and look after the stored tables."""
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 import re
@@ -24,8 +25,9 @@ from musterroll.jobs import (
     identity,
     intake,
     maintenance,
+    migration,
 )
-from musterroll.jobs.workspace import Workspace
+from musterroll.jobs.workspace import CAREGIVER, DISABILITY, Workspace
 from musterroll.queries.replay import open_archive
 from musterroll.session import build_session
 from musterroll.sources.archive import TABLES
@@ -36,13 +38,18 @@ JOBS = {
     "all": all_jobs.run,
     "identity": identity.run,
     "identity-with-deletes": partial(identity.run, with_deletes=True),
+    "identity-rebuild": partial(identity.run, rebuild=True),
     "caregiver": caregiver.run,
+    "caregiver-with-endings": partial(caregiver.run, with_endings=True),
     "caregiver-file-by-file": partial(caregiver.run, file_by_file=True),
     "caregiver-if-newer": caregiver.merge_if_newer,
+    "release-caregiver-quarantine": caregiver.release_quarantine,
     "disability": disability.run,
     "disability-backfill": disability.backfill,
     "gap-check": gap_check.run,
     "extract": extract.run,
+    "log-caregiver-changes": partial(extract.log_changes, source_name=CAREGIVER),
+    "log-disability-changes": partial(extract.log_changes, source_name=DISABILITY),
     "type-monthly-files": intake.type_monthly_files,
     "validate-monthly-files": intake.validate_monthly_files,
     "select-latest-ratings": intake.select_latest_ratings,
@@ -89,6 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="musterroll", description=__doc__)
+    parser.set_defaults(run_date=None, since=None)
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="run a batch job on the configured tables")
@@ -100,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", help="keep running, and look for files this often: '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
-    stream.set_defaults(command=_run_stream, since=None)
+    stream.set_defaults(command=_run_stream)
 
     for command in (run, stream):
         command.add_argument("config", help="a TOML configuration file")
@@ -118,6 +126,16 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("location", help="an archive folder or a TOML configuration file")
         command.add_argument("--output", help="a new Parquet folder; without it, rows are shown")
 
+    adopt = commands.add_parser("adopt", help="start a stored table from existing Parquet data")
+    adopt.add_argument("table", choices=migration.ADOPTABLE)
+    adopt.add_argument("config", help="a TOML configuration file that has the table as an input")
+    adopt.set_defaults(command=_adopt_table)
+
+    status = commands.add_parser("tables", help="describe each stored table in a line of JSON")
+    status.add_argument("config", help="a TOML configuration file")
+    status.add_argument("--keep", type=int, default=2, help="versions whose folders count as used")
+    status.set_defaults(command=_describe_tables)
+
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list_queries)
     return parser
 
@@ -153,6 +171,24 @@ def _run_sql(options: argparse.Namespace) -> None:
     _deliver(archive.spark.sql(options.statement), options.output)
 
 
+def _adopt_table(options: argparse.Namespace) -> None:
+    migration.adopt(_workspace(options), options.table)
+
+
+def _describe_tables(options: argparse.Namespace) -> None:
+    workspace = _workspace(options)
+    for name in workspace.table_names():
+        table = workspace.table(name)
+        description = {
+            "table": name,
+            "version": table.version(),
+            "notes": table.notes(),
+            "folders": table.folders(),
+            "unused_folders": table.unused_folders(options.keep),
+        }
+        print(json.dumps(description))
+
+
 def _list_queries(options: argparse.Namespace) -> None:
     for name, query in sorted(named_queries().items()):
         print(f"{name}: {inspect.getdoc(query)}")

@@ -38,6 +38,11 @@ class Rules:
     disability_roster_date: date = date(2023, 11, 29)
     monthly_file_date: date = date(2023, 12, 31)
 
+    # Updates that compete for one stored EDIPI are quarantined, unless they are to stop the job.
+    fail_on_conflict: bool = False
+    # No later merge can reach a row without an EDIPI, so such rows pile up if they are inserted.
+    insert_without_edipi: bool = True
+
     # The partner's extract holds the rows created from this time on. It must be given.
     extract_since: datetime | date | str | None = None
 

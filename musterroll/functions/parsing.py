@@ -1,4 +1,4 @@
-"""Strict readers for numbers and CSV fields. A value that does not fit is null, never an error.
+"""Strict readers for the fields of text files. A value that does not fit is null, never an error.
 
 Spark's own casts also accept tabs around a number, 'NaN' and '1d', and its CSV reader accepts
 digits of any script but no padding. Join keys must mean the same wherever they are read, so
@@ -9,10 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from musterroll.schemas import DOUBLE, INT, LONG, TEXT, as_text
+from musterroll.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, as_text
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
+_OFFSET = r":[0-9.]+ ?([+-](0[0-9]|1[0-7])(:?[0-5][0-9])?) *\z"
 
 # Types that text can be inferred to have, from narrowest to widest.
 TYPE_LADDER = ("int", "bigint", "double", "string")
@@ -39,9 +40,31 @@ def to_text(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def to_date(text: Column) -> Column:
+    """An ISO date; a time of day after it is ignored."""
+    return text.try_cast(DATE)
+
+
+def to_time(text: Column) -> Column:
+    """An ISO date and time in UTC. One that ends in an offset, such as '-05:00', is converted."""
+    as_written, offset = text.try_cast(TIME), F.regexp_extract(text, _OFFSET, 1)
+    converted = F.convert_timezone(offset, F.lit("UTC"), as_written)
+    return F.when(offset == "", as_written).otherwise(converted)
+
+
+_READERS = {
+    INT: to_int,
+    LONG: to_long,
+    DOUBLE: to_double,
+    TEXT: to_text,
+    DATE: to_date,
+    TIME: to_time,
+}
+
+
 def parse_as(text: Column, declared: DataType) -> Column:
     """Read a field as its declared type."""
-    return {INT: to_int, LONG: to_long, DOUBLE: to_double, TEXT: to_text}[declared](text)
+    return _READERS[declared](text)
 
 
 def parse_fields(schema: StructType) -> dict[str, Column]:
@@ -60,12 +83,12 @@ def type_step(text: Column) -> Column:
     )
 
 
-def is_calendar_date(yyyymmdd: Column) -> Column:
-    """Whether an integer has eight digits that form a real date. Never null."""
+def calendar_date(yyyymmdd: Column) -> Column:
+    """The date that an integer's eight digits form, or null if they form no real one."""
     year, month, day = F.floor(yyyymmdd / 10_000), F.floor(yyyymmdd / 100) % 100, yyyymmdd % 100
     zero = F.lit(0)
-    moment = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return moment.isNotNull() & year.between(1000, 9999)
+    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
+    return F.when(year.between(1000, 9999), midnight.cast(DATE))
 
 
 def csv_fields(line: Column, schema: StructType) -> Column:

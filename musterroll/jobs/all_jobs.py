@@ -1,13 +1,18 @@
-"""The five main jobs in the order that their tables depend on each other."""
+"""The five main jobs in the order that their tables depend on each other.
 
-from functools import reduce
+The disability job needs the identity table. The caregiver job needs neither, so it runs beside
+them. The gap check and the extract come last, when all three tables are written.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.jobs import caregiver, disability, extract, gap_check, identity
-from musterroll.jobs.workspace import Workspace
+from musterroll.jobs.workspace import CAREGIVER, DISABILITY, IDENTITY, Workspace
 from musterroll.plans.eligibility import parse_since
+from musterroll.session import concurrently
 
 
 def run(workspace: Workspace) -> DataFrame:
@@ -16,17 +21,27 @@ def run(workspace: Workspace) -> DataFrame:
     Settings and inputs are checked first, so that a bad delivery stops the run before any write.
     """
     parse_since(workspace.rules.extract_since)
-    workspace.check_inputs()
+    checks = (job.check_inputs for job in (identity, caregiver, disability))
+    concurrently(workspace.spark, (partial(check, workspace) for check in checks))
+
+    branches = (_identity_then_disability, caregiver.run)
+    concurrently(workspace.spark, (partial(branch, workspace) for branch in branches))
+
     summaries = [
-        _summary("identity", identity.run(workspace)),
-        _summary("caregiver", caregiver.run(workspace)),
-        _summary("disability", disability.run(workspace)),
+        _summary("identity", workspace.table(IDENTITY).read()),
+        _summary("caregiver", workspace.table(CAREGIVER).read()),
+        _summary("disability", workspace.table(DISABILITY).read()),
         gap_check.run(workspace).select(F.lit("pow_gap"), "missing_rows", "missing_persons"),
         _summary("extract", extract.run(workspace)),
     ]
     return reduce(DataFrame.union, summaries)
 
 
+def _identity_then_disability(workspace: Workspace) -> None:
+    identity.run(workspace)
+    disability.run(workspace)
+
+
 def _summary(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(
         F.lit(name).alias("output_name"),

@@ -1,20 +1,28 @@
 """The caregiver job: start the table from the roster, then upsert the feed as it lands."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from musterroll.config import Rules
 from musterroll.jobs.history import Run, RunHistory
+from musterroll.jobs.merging import KEY, merge_by_edipi
 from musterroll.jobs.workspace import CAREGIVER, Workspace
-from musterroll.operators.merge import upsert, upsert_if_newer, upsert_in_order
+from musterroll.operators.merge import upsert_if_newer
 from musterroll.plans import caregivers, edipi
-from musterroll.schemas import EVENT_TIME
+from musterroll.schemas import CAREGIVER_TABLE, EVENT_TIME
+from musterroll.session import concurrently
 from musterroll.sources.landing import Backlog, CaregiverFolder
-from musterroll.sources.scratch import Scratch, materialize
-from musterroll.sources.stored_table import ROWS, StoredTable
+from musterroll.sources.scratch import Scratch
+from musterroll.sources.stored_table import QUARANTINE, ROWS, StoredTable
 
 JOB = "caregiver"
 HISTORY = "caregiver_run_history"
 
+# The part of the table that keeps the updates which have left the quarantine.
+RELEASED = "released"
+
 
 def history_in(table: StoredTable) -> RunHistory:
     """The job's history, which has one record per watermark."""
@@ -22,7 +30,7 @@ def history_in(table: StoredTable) -> RunHistory:
 
 
 def describe_run(backlog: Backlog, records: DataFrame, rules: Rules) -> Run:
-    """The record of a run over ``backlog``, which holds the eligible ``records``."""
+    """The record of a run that took ``records`` from the files of ``backlog``."""
     counts = records.count(), caregivers.latest_per_case(records).count()
     return Run(JOB, rules.run_date, backlog.until_ms, backlog.file_count, *counts)
 
@@ -32,6 +40,14 @@ def edipi_owners(workspace: Workspace) -> DataFrame:
     return edipi.owners(workspace.associations().read(), workspace.rules)
 
 
+def check_inputs(workspace: Workspace) -> None:
+    """Raise if a roster or feed file that the next `run` would read lacks a column."""
+    if not workspace.table(CAREGIVER).exists():
+        workspace.caregiver_roster()
+    feed = workspace.caregiver_feed()
+    feed.read(_backlog(workspace, feed))
+
+
 def load_roster(workspace: Workspace, owners: DataFrame | None = None) -> DataFrame:
     """Overwrite the table with the roster's eligible cases. Returns the table.
 
@@ -46,36 +62,45 @@ def load_roster(workspace: Workspace, owners: DataFrame | None = None) -> DataFr
 
 
 def run(
-    workspace: Workspace, feed: CaregiverFolder | None = None, *, file_by_file: bool = False
+    workspace: Workspace,
+    feed: CaregiverFolder | None = None,
+    *,
+    file_by_file: bool = False,
+    with_endings: bool = False,
 ) -> DataFrame:
     """Load the roster if the table is missing, then upsert the new feed files. Returns the table.
 
-    Updates that compete for one stored EDIPI go to the table's quarantine. ``file_by_file``
-    gives the table that one run per file would have left, still in a single write. ``feed``
-    stands in for the configured landing folder.
+    Updates that compete for one stored EDIPI go to the table's quarantine.
+
+    Args:
+        feed: Stands in for the configured landing folder.
+        file_by_file: Give the table that one run per file would have left, in a single write.
+        with_endings: Take ended cases too, so that a revocation overwrites the approval before it.
     """
     rules, feed = workspace.rules, feed or workspace.caregiver_feed()
     table, history = workspace.table(CAREGIVER), history_in(workspace.table(HISTORY))
 
     history.catch_up(table)
-    from_roster = not table.exists() or (JOB, None) in table.notes().items()
-    start_ms = rules.caregiver_start_ms
-    backlog = feed.backlog(start_ms if from_roster else history.watermark(start_ms))
-    if not from_roster and backlog.file_count == 0:
+    backlog = _backlog(workspace, feed)
+    if backlog.file_count == 0 and not _starts_from_roster(table):
         return table.read()
 
+    choose = caregivers.primary_records if with_endings else caregivers.eligible_records
     with Scratch(workspace.spark, JOB) as scratch:
-        records = scratch.save(caregivers.eligible_records(feed.read(backlog), rules))
+        records = scratch.save(choose(feed.read(backlog), rules))
         owners = edipi_owners(workspace)
         if not table.exists():
             owners = scratch.save(owners)
             load_roster(workspace, owners)
         if file_by_file:
-            updates = scratch.save(caregivers.updates_by_file(records, owners, feed.listing()))
-            merge = upsert_in_order(table.read(), updates, "edipi", batch="landed")
+            updates, batch = caregivers.updates_by_file(records, owners, feed.listing()), "landed"
         else:
-            merge = upsert(table.read(), scratch.save(caregivers.updates(records, owners)), "edipi")
-        history.commit_run(table, describe_run(backlog, records, rules), merge.rows, merge.conflicts)
+            updates, batch = caregivers.updates(records, owners), None
+
+        decide = partial(merge_by_edipi, table.read(), updates, rules, scratch, batch)
+        count = partial(describe_run, backlog, records, rules)
+        merge, this_run = concurrently(workspace.spark, [decide, count])
+        history.commit_run(table, this_run, merge.rows, merge.conflicts)
     return table.read()
 
 
@@ -90,6 +115,33 @@ def merge_if_newer(workspace: Workspace, feed: DataFrame | None = None) -> DataF
     records = caregivers.eligible_records(feed, workspace.rules)
     with Scratch(workspace.spark, JOB) as scratch:
         updates = scratch.save(caregivers.resolved_updates(records, edipi_owners(workspace)))
-        merged = materialize(upsert_if_newer(table.read(), updates, "edipi", EVENT_TIME), JOB)
-    table.overwrite(merged.drop("outcome"))
-    return merged
+        merged = upsert_if_newer(table.read(), updates, KEY, EVENT_TIME)
+        return table.overwrite(merged, remarks=["outcome"])
+
+
+def release_quarantine(workspace: Workspace) -> DataFrame:
+    """Settle each quarantined EDIPI by `caregivers.PRECEDENCE`, and empty the quarantine.
+
+    The winner overwrites only older rows, since later runs may have moved on. All that was
+    quarantined is kept in the part `RELEASED`. Returns the table.
+    """
+    table = workspace.table(CAREGIVER)
+    held_back = table.read(QUARANTINE, or_empty=CAREGIVER_TABLE)
+    merged = upsert_if_newer(table.read(), caregivers.one_per_edipi(held_back), KEY, EVENT_TIME)
+    table.commit(
+        replace={ROWS: merged.drop("outcome"), QUARANTINE: held_back.where(F.lit(False))},
+        append={RELEASED: held_back},
+    )
+    return table.read()
+
+
+def _starts_from_roster(table: StoredTable) -> bool:
+    """Whether the table is missing, or has had nothing merged into it since `load_roster`."""
+    return not table.exists() or (JOB, None) in table.notes().items()
+
+
+def _backlog(workspace: Workspace, feed: CaregiverFolder) -> Backlog:
+    start_ms = workspace.rules.caregiver_start_ms
+    if _starts_from_roster(workspace.table(CAREGIVER)):
+        return feed.backlog(start_ms)
+    return feed.backlog(history_in(workspace.table(HISTORY)).watermark(start_ms))

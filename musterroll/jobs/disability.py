@@ -1,19 +1,32 @@
 """The disability job: load the table from the roster and ratings, then upsert monthly files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterroll.jobs.merging import merge_by_edipi
 from musterroll.jobs.workspace import DISABILITY, IDENTITY, Workspace
-from musterroll.operators.merge import upsert, upsert_in_order
 from musterroll.plans import disability
-from musterroll.schemas import EVENT_TIME
+from musterroll.schemas import EVENT_TIME, MONTHLY_FILE, RATING_FILE
+from musterroll.session import concurrently
+from musterroll.sources import files
 from musterroll.sources.scratch import Scratch
 from musterroll.sources.stored_table import QUARANTINE, ROWS
 
+JOB = "disability"
+
 # The table's note of the newest monthly file that it contains.
 MERGED_UNTIL = "merged_until"
 
 
+def check_inputs(workspace: Workspace) -> None:
+    """Raise if the roster lacks its column, or the rating or monthly file has too few fields."""
+    workspace.disability_roster()
+    for name, schema in {"rating_lines": RATING_FILE, "disability_monthly": MONTHLY_FILE}.items():
+        files.check_csv_width(workspace.spark, workspace.config.source(name), schema)
+
+
 def run(workspace: Workspace) -> DataFrame:
     """Reload the table and upsert the configured month. Returns the table.
 
@@ -21,9 +34,12 @@ def run(workspace: Workspace) -> DataFrame:
     """
     table, month = workspace.table(DISABILITY), workspace.rules.monthly_file_date
     fields = workspace.monthly_fields().where(F.col("file_date") == month)
-    with Scratch(workspace.spark, "disability") as scratch:
-        updates = scratch.save(_updates(workspace, fields, scratch))
-        merge = upsert(load_roster(workspace), updates, "edipi")
+    with Scratch(workspace.spark, JOB) as scratch:
+        parse_month = partial(scratch.save, disability.monthly_ratings(fields))
+        reload = partial(load_roster, workspace)
+        ratings, initial_rows = concurrently(workspace.spark, [parse_month, reload])
+
+        merge = merge_by_edipi(initial_rows, _updates(workspace, ratings), workspace.rules, scratch)
         parts = {ROWS: merge.rows, QUARANTINE: merge.conflicts}
         table.commit(replace=parts, notes={MERGED_UNTIL: month.isoformat()})
     return table.read()
@@ -32,7 +48,7 @@ def run(workspace: Workspace) -> DataFrame:
 def load_roster(workspace: Workspace) -> DataFrame:
     """Overwrite the table with the roster's participants, identified and rated. Returns it."""
     table = workspace.table(DISABILITY)
-    with Scratch(workspace.spark, "disability") as scratch:
+    with Scratch(workspace.spark, JOB) as scratch:
         rows = disability.initial_rows(
             disability.roster_participants(workspace.disability_roster()),
             _identified(workspace),
@@ -51,13 +67,13 @@ def backfill(workspace: Workspace) -> DataFrame:
     table, fields = workspace.table(DISABILITY), workspace.monthly_fields()
     if merged_until := table.notes().get(MERGED_UNTIL):
         fields = fields.where(F.col("file_date") > merged_until)
-    with Scratch(workspace.spark, "disability") as scratch:
-        updates, totals = scratch.save_measured(
-            _updates(workspace, fields, scratch),
-            last_month=F.max(EVENT_TIME).cast("date").cast("string"),
+    with Scratch(workspace.spark, JOB) as scratch:
+        ratings, totals = scratch.save_measured(
+            disability.monthly_ratings(fields), last_month=F.max("file_date").cast("string")
         )
         if totals["last_month"]:
-            merge = upsert_in_order(table.read(), updates, "edipi", batch=EVENT_TIME)
+            updates = _updates(workspace, ratings)
+            merge = merge_by_edipi(table.read(), updates, workspace.rules, scratch, EVENT_TIME)
             table.commit(
                 replace={ROWS: merge.rows},
                 append={QUARANTINE: merge.conflicts},
@@ -70,7 +86,5 @@ def _identified(workspace: Workspace) -> DataFrame:
     return disability.identified_participants(workspace.table(IDENTITY).read())
 
 
-def _updates(workspace: Workspace, fields: DataFrame, scratch: Scratch) -> DataFrame:
-    """The updates in monthly files, which are parsed once."""
-    ratings = scratch.save(disability.monthly_ratings(fields))
+def _updates(workspace: Workspace, ratings: DataFrame) -> DataFrame:
     return disability.updates(disability.accepted_ratings(ratings), _identified(workspace))

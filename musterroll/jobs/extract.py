@@ -1,16 +1,23 @@
-"""The extract job: hand the partner the caregiver and disability rows created since some time."""
+"""The extract jobs, which hand the partner what is new in the caregiver and disability tables."""
 
 from pyspark.sql import DataFrame
 
 from musterroll.jobs.workspace import CAREGIVER, DISABILITY, Workspace
 from musterroll.plans import eligibility
+from musterroll.sources.stored_table import ROWS
 
 # The table that each extract is taken from.
 EXTRACTS = {"caregiver_extract": CAREGIVER, "disability_extract": DISABILITY}
 
+# The note on a table of changes that says which version of its source it has reached.
+_REACHED = "source_version"
+
 
 def run(workspace: Workspace) -> DataFrame:
-    """Write one extract per table, in that table's own columns, and return the two together."""
+    """Extract the rows created since the configured time, and return both extracts together.
+
+    Each is written in the columns and types of its own table.
+    """
     since = eligibility.parse_since(workspace.rules.extract_since)
     changed = {
         extract: eligibility.changed_since(workspace.table(source).read(), since)
@@ -18,3 +25,20 @@ def run(workspace: Workspace) -> DataFrame:
     }
     written = (workspace.table(extract).overwrite(rows) for extract, rows in changed.items())
     return eligibility.combined_extract(*written)
+
+
+def log_changes(workspace: Workspace, source_name: str, first_after: int = 0) -> DataFrame:
+    """Append what a table gained and lost since the last call to ``<source_name>_changes``.
+
+    An extract by creation time cannot show a removed row, or one that a late, older record
+    overwrote. This compares versions of the table instead. The first call starts after version
+    ``first_after``, by default with the whole table. Returns all changes logged so far.
+    """
+    source, log = workspace.table(source_name), workspace.table(f"{source_name}_changes")
+    reached, version = log.notes().get(_REACHED, first_after), source.version()
+    if version > reached or not log.exists():
+        after = source.read(version=version)
+        before = source.read(version=reached, or_empty=after.schema)
+        changes = eligibility.changes_between(before, after, version)
+        log.commit(append={ROWS: changes}, notes={_REACHED: version})
+    return log.read()

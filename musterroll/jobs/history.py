@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterroll.operators.merge import upsert
 from musterroll.schemas import RUN_HISTORY
 from musterroll.sources.literals import literal_rows
 from musterroll.sources.stored_table import QUARANTINE, ROWS, StoredTable
@@ -58,12 +57,16 @@ class RunHistory:
         """Upsert a run, creating the table if need be. A run on an empty folder is no news."""
         if run.watermark_ms is None:
             return
-        row = literal_rows(self.table.spark, RUN_HISTORY, astuple(run))
-        recorded, new = (
-            rows.withColumn("run", F.struct("job", self.key)) for rows in (self.read(), row)
+        recorded, values = self.read(), asdict(run)
+        same_run = (F.col("job") == self.job) & (F.col(self.key) == values[self.key])
+        overwritten = recorded.withColumns(
+            {name: F.when(same_run, value).otherwise(F.col(name)) for name, value in values.items()}
         )
-        merged = upsert(recorded, new, "run").rows.drop("run")
-        self.table.commit(replace={ROWS: merged.coalesce(1)}, notes={self.job: run.to_note()})
+        record = literal_rows(self.table.spark, RUN_HISTORY, astuple(run))
+        inserted = record.join(recorded.where(same_run), "job", "left_anti")
+        # With one row per run, a single file is plenty.
+        rows = overwritten.unionByName(inserted).coalesce(1)
+        self.table.commit(replace={ROWS: rows}, notes={self.job: run.to_note()})
 
     def commit_run(
         self, target: StoredTable, run: Run, rows: DataFrame, conflicts: DataFrame | None = None
@@ -82,5 +85,5 @@ class RunHistory:
 
 def last_watermark(runs: DataFrame, job: str, default: int | None = None) -> int | None:
     """The greatest watermark among the job's ``runs``, or ``default`` if it has none."""
-    [watermark] = runs.where(F.col("job") == job).agg(F.max("watermark_ms")).first()
-    return default if watermark is None else watermark
+    last = runs.where(F.col("job") == job).orderBy(F.desc("watermark_ms")).first()
+    return last.watermark_ms if last else default

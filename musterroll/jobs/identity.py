@@ -24,35 +24,43 @@ def describe_run(backlog: Backlog, rules: Rules) -> Run:
     return Run(JOB, rules.run_date, backlog.until_ms, backlog.file_count)
 
 
-def run(workspace: Workspace, *, with_deletes: bool = False) -> DataFrame:
+def check_inputs(workspace: Workspace) -> None:
+    """Raise if the log or the institutions lack a column, or two sites share a code."""
+    workspace.associations().read()
+    identity.identifier_sites(workspace.institutions(), workspace.rules)
+
+
+def run(workspace: Workspace, *, with_deletes: bool = False, rebuild: bool = False) -> DataFrame:
     """Build the table if it is missing, else apply the newly landed files. Returns the table.
 
     The plain update reads the new files only. It is cheap, but it never clears an identifier
-    and cannot see a clash with an older link. ``with_deletes`` reads the whole log instead, and
-    gives every person whom the new files touch the row that a rebuild would.
+    and cannot see a clash with an older link.
+
+    Args:
+        with_deletes: Read the whole log, and give every person whom the new files touch the row
+            that a rebuild would.
+        rebuild: Build the table anew even though it exists.
     """
     rules, folder = workspace.rules, workspace.associations()
     table, history = workspace.table(IDENTITY), history_in(workspace.table(HISTORY))
     sites = identity.identifier_sites(workspace.institutions(), rules)
 
-    def read(backlog: Backlog | None = None) -> DataFrame:
-        return links.at_identity_sites(folder.read(backlog), rules)
-
     history.catch_up(table)
-    rebuild = not table.exists()
+    rebuild = rebuild or not table.exists()
     backlog = folder.backlog(None if rebuild else history.watermark())
     if not rebuild and backlog.file_count == 0:
         return table.read()
 
+    landed = folder.read_all(backlog) if rebuild else folder.read(backlog)
+    landed = links.at_identity_sites(landed, rules)
     with Scratch(workspace.spark, JOB) as scratch:
         if rebuild:
-            rows = identity.identity_table(links.current_links(read()), sites)
+            rows = identity.identity_table(links.current_links(landed), sites)
         elif with_deletes:
-            states = scratch.save(links.link_states(read()))
-            persons = scratch.save(identity.touched_persons(states, read(backlog)))
-            rows = identity.refresh_persons(table.read(), states, persons, sites)
+            states = scratch.save(links.link_states(links.at_identity_sites(folder.read(), rules)))
+            rows = identity.refresh_persons(table.read(), states, landed, sites, scratch)
         else:
-            new_links = scratch.save(links.unambiguous(links.current_links(read(backlog))))
+            new_links = scratch.save(links.unambiguous(links.current_links(landed)))
             rows = identity.merge_identifiers(table.read(), new_links, sites)
         history.commit_run(table, describe_run(backlog, rules), rows)
     return table.read()

@@ -1,11 +1,10 @@
 """Occasional jobs that mend the stored tables or derive smaller forms of the association log."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from musterroll.jobs.workspace import DISABILITY, IDENTITY, Workspace
+from musterroll.operators.merge import row_changes
 from musterroll.plans import disability, estimates, links
-from musterroll.sources.scratch import materialize
 from musterroll.sources.stored_table import ROWS
 
 COMPACTED_LOG = "compacted_associations"
@@ -29,39 +28,36 @@ def write_link_history(workspace: Workspace) -> DataFrame:
 
 
 def sketch_persons(workspace: Workspace) -> DataFrame:
-    """Bring the person sketches per site and month up to date, and return their estimates.
+    """Add sketches of the persons in newly landed files, and return the estimates from all.
 
-    Months before the newest stored one are complete and are not summarised again.
+    Sketches combine, so no file is read twice and a late one still counts towards its month.
     """
-    table, log = workspace.table(PERSON_SKETCHES), workspace.associations().read()
-    [open_month] = table.read().agg(F.max("load_month")).first() if table.exists() else [None]
-    if open_month is None:
-        sketches = estimates.person_sketches(log)
-    else:
-        recent = estimates.person_sketches(log.where(F.col("ingested_at") >= open_month))
-        sketches = table.read().where(F.col("load_month") < open_month).unionByName(recent)
-    return estimates.persons_per_site(table.overwrite(sketches))
+    table, folder = workspace.table(PERSON_SKETCHES), workspace.associations()
+    backlog = folder.backlog(table.notes().get("watermark_ms"))
+    if backlog.file_count or not table.exists():
+        landed = folder.read(backlog) if table.exists() else folder.read_all(backlog)
+        sketches = estimates.person_sketches(landed)
+        table.commit(append={ROWS: sketches}, notes={"watermark_ms": backlog.until_ms})
+    return estimates.persons_per_site(table.read())
 
 
 def repair_disability_keys(workspace: Workspace) -> DataFrame:
     """Give stored disability rows the EDIPIs learned since. Returns them with their ``outcome``."""
     table = workspace.table(DISABILITY)
     repaired = disability.repair_keys(table.read(), workspace.table(IDENTITY).read())
-    repaired = materialize(repaired, "key-repair")
-    table.overwrite(repaired.drop("outcome"))
-    return repaired
+    return table.overwrite(repaired, remarks=["outcome"])
 
 
 def deduplicate_disability(workspace: Workspace) -> DataFrame:
-    """Keep one disability row per person and archive the rest in the same commit.
+    """Keep one disability row per person, and archive the rest in the same commit.
 
-    Returns the kept rows, each with the number of its ``removed_rows``.
+    The archive has each distinct row with its ``removed_copies``. Returns the kept rows, each
+    with the number of its ``removed_rows``.
     """
     table = workspace.table(DISABILITY)
     rows = table.read()
-    kept = materialize(disability.deduplicate(rows), "deduplication")
-    table.commit(
-        replace={ROWS: kept.drop("removed_rows")},
-        append={REMOVED: disability.removed_rows(rows, kept)},
-    )
-    return kept
+    counted = table.draft(disability.deduplicate(rows))
+    kept = counted.without("removed_rows")
+    removed = row_changes(kept.rows, rows, "removed_copies")
+    table.commit(replace={ROWS: kept}, append={REMOVED: removed})
+    return counted.rows

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from musterroll import schemas
 from musterroll.config import Config
-from musterroll.sources import files
+from musterroll.sources import files, storage
 from musterroll.sources.landing import AssociationFolder, CaregiverFolder
 from musterroll.sources.stored_table import StoredTable
 
@@ -26,6 +26,11 @@ class Workspace:
         """A table of the warehouse, which need not exist yet."""
         return StoredTable(self.spark, f"{self.config.warehouse}/{name}")
 
+    def table_names(self) -> list[str]:
+        """The tables that the warehouse has."""
+        names = storage.list_names(self.spark, self.config.warehouse)
+        return [name for name in names if self.table(name).exists()]
+
     def associations(self) -> AssociationFolder:
         """The landing folder of the association log."""
         return AssociationFolder(self.spark, self.config.source("site_associations"))
@@ -65,14 +70,3 @@ class Workspace:
         if "file_date" in fields.columns:
             return fields.withColumn("file_date", F.col("file_date").cast(schemas.DATE))
         return fields.withColumn("file_date", F.lit(self.rules.monthly_file_date))
-
-    def check_inputs(self) -> None:
-        """Raise if any input of the five main jobs is absent or lacks a required column."""
-        self.associations().read()
-        self.institutions()
-        self.caregiver_feed().read()
-        self.caregiver_roster()
-        self.disability_roster()
-        source = self.config.source
-        files.check_csv_width(self.spark, source("rating_lines"), schemas.RATING_FILE)
-        files.check_csv_width(self.spark, source("disability_monthly"), schemas.MONTHLY_FILE)

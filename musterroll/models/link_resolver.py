@@ -60,15 +60,16 @@ def _with_rivals(links: DataFrame) -> DataFrame:
 
 def _clues() -> classifier.Clues:
     start, changed = F.col("first_modified"), F.col("last_modified")
-    far_apart = seconds_between(F.col("earliest_start"), F.col("latest_start")) > _LONG_AFTER_SECONDS
+    earliest_start, latest_start = F.col("earliest_start"), F.col("latest_start")
+    far_apart = seconds_between(earliest_start, latest_start) > _LONG_AFTER_SECONDS
     return {
         "plausible": _is_plausible(),
         "only_plausible": _is_plausible() & (F.col("plausible_links") == 1),
         "none_plausible": F.col("plausible_links") == 0,
         "newest_plausible": _is_plausible() & (start == F.col("latest_plausible_start")),
-        "started_last": start == F.col("latest_start"),
-        "started_long_before": far_apart & (start == F.col("earliest_start")),
-        "started_long_after": far_apart & (start == F.col("latest_start")),
+        "started_last": start == latest_start,
+        "started_long_before": far_apart & (start == earliest_start),
+        "started_long_after": far_apart & (start == latest_start),
         "changed_last": changed == F.col("latest_change"),
         "changed_since_start": changed > start,
         "ever_shared": F.col("holders") > 1,
@@ -85,7 +86,8 @@ def _labelled(links: DataFrame, identities: DataFrame, sites: Sites) -> DataFram
         F.struct(F.lit(site).cast("long").alias("site_sid"), F.col(column).alias("site_identifier"))
         for column, site in sites.items()
     )
-    marked = mark_found(links, identities.select("icn", F.inline(F.array(*named))), LINK, "is_right")
+    stored_links = identities.select("icn", F.inline(F.array(*named)))
+    marked = mark_found(links, stored_links, LINK, "is_right")
     groups = marked.groupBy(*PERSON_AT_SITE).agg((F.count_if("is_right") == 1).alias("labelled"))
     return found_in(marked, groups.where("labelled"), PERSON_AT_SITE, null_safe=True)
 

@@ -101,9 +101,8 @@ def participant_match_weights(monthly_fields: DataFrame) -> DataFrame:
     counts = pattern_counts(records, BLOCK, COMPARED)
     fit = fit_mixture(counts, len(COMPARED))
     agree_counts = np.array(counts) @ _agreements(len(COMPARED))
-    per_field = zip(COMPARED, agree_counts.tolist(), fit.m.tolist(), fit.u.tolist())
-    return literal_rows(
-        monthly_fields.sparkSession,
-        _WEIGHTS,
-        *((name, sum(counts), agreeing, m, u, fit.match_share) for name, agreeing, m, u in per_field),
+    weights = (
+        (name, sum(counts), agree_counts[place], fit.m[place], fit.u[place], fit.match_share)
+        for place, name in enumerate(COMPARED)
     )
+    return literal_rows(monthly_fields.sparkSession, _WEIGHTS, *weights)

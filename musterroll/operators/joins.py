@@ -6,6 +6,12 @@ shape here, rows joined to an aggregate by the same key, fails that test, and th
 land in one task. `join_on` adds a hash of the key to the join condition: the result is the same,
 but the join gets shuffles of its own and can always be split. Nothing is broadcast by hint;
 Spark broadcasts a side only when its size is under the session's threshold.
+
+Two aggregates by the same key need none of this, and are joined plainly to save the shuffles.
+
+A join that is not null-safe makes Spark filter null keys at the scan. Where one aggregate feeds
+two branches of a plan, that filter can reach one branch only, and the input is then read and
+shuffled twice. Such joins are made null-safe even if they never meet a null key.
 """
 
 from collections.abc import Sequence
@@ -38,10 +44,8 @@ def join_on(
 
     route = F.xxhash64(*keys).alias("_route")
     twins = {name: f"_right_{name}" for name in ("_route", *keys)}
-    condition = [
-        F.col(name).eqNullSafe(F.col(twin)) if null_safe else F.col(name) == F.col(twin)
-        for name, twin in twins.items()
-    ]
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(" AND ".join(f"`{name}` {equals} `{twin}`" for name, twin in twins.items()))
     right = right.select("*", route).withColumnsRenamed(twins)
     return left.select("*", route).join(right, condition, how).drop("_route", *twins.values())
 

@@ -1,4 +1,4 @@
-"""Ways to choose the latest rows per key. Null keys form one group, and null values rank lowest.
+"""Ways to choose the latest or the new rows. Null keys form one group; null values rank lowest.
 
 All of them aggregate instead of ranking in a window, so a hot key is reduced on the map side.
 """
@@ -57,3 +57,10 @@ def latest_tied(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     sizes = collapse_copies(rows.select(*keys, order), "_rows")
     tied = greatest_row(sizes, keys, [order, "_rows"]).where(F.col("_rows") > 1)
     return join_on(rows, tied, [*keys, order], "left_semi", null_safe=True)
+
+
+def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that are not among ``seen``, nulls equal, in one balanced shuffle."""
+    marked = rows.unionByName(seen.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
+    sightings = marked.groupBy(*rows.columns).agg(F.count("_seen").alias("_seen"))
+    return sightings.where(F.col("_seen") == 0).drop("_seen")

@@ -3,7 +3,7 @@
 They follow SQL's ``MERGE``: a null key matches nothing, an update reaches every stored row with
 its key, and all unmatched updates are inserted. Each is a left join plus the inserts instead of
 a full outer join, which Spark can neither split on a hot key nor run as a broadcast. So a small
-batch of updates does not shuffle the rows of a large table.
+batch of updates shuffles the keys of a large table but not its rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,65 +12,75 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterroll.operators.ambiguity import shared_keys
 from musterroll.operators.conform import align, conform
-from musterroll.operators.joins import found_in, lookup, missing_from
+from musterroll.operators.joins import join_on, lookup, missing_from
+from musterroll.operators.latest import collapse_copies
 from musterroll.schemas import extended
 
-_CONFLICTS_SHOWN = 5
-
-
-class MergeConflictError(ValueError):
-    """Several updates compete for one stored row."""
+# What becomes of an update. A superseded one would overwrite, but a later batch does so again.
+INSERT, OVERWRITE, CONFLICT, SUPERSEDED = FATES = ("insert", "overwrite", "conflict", "superseded")
 
 
 @dataclass(frozen=True)
 class Merge:
-    """The table after an upsert, and the updates held back because they compete for a key."""
+    """An upsert that is decided but not yet carried out.
+
+    Attributes:
+        table: The stored rows.
+        updates: The updates in the table's columns, each with its ``fate``. Both results below
+            read them, so save them first if they are costly.
+        key: The column by which they are matched.
+    """
 
-    rows: DataFrame
-    conflicts: DataFrame
+    table: DataFrame
+    updates: DataFrame
     key: str
 
-    def rows_or_raise(self) -> DataFrame:
-        """The merged table, for callers that would sooner fail than hold updates back."""
-        examples = self.conflicts.select(self.key).distinct().take(_CONFLICTS_SHOWN)
-        if examples:
-            keys = ", ".join(str(row[0]) for row in examples)
-            raise MergeConflictError(f"several updates match one stored {self.key}: {keys}")
-        return self.rows
+    @property
+    def rows(self) -> DataFrame:
+        """The table after the upsert."""
+        grown = self.table.unionByName(self._updates_with(INSERT))
+        matched = _with_update(grown, self._updates_with(OVERWRITE), self.key)
+        return matched.select(*_overwritten(grown.columns, F.col("_update").isNotNull()))
 
+    @property
+    def conflicts(self) -> DataFrame:
+        """The updates that are held back because they compete for a stored key."""
+        return self._updates_with(CONFLICT)
 
-def _overwritten(columns: Sequence[str], applies: Column) -> list[Column]:
-    """Each column taken from the struct ``_update`` where it applies, else as stored."""
-    return [
-        F.when(applies, F.col("_update")[name]).otherwise(F.col(name)).alias(name)
-        for name in columns
-    ]
+    def _updates_with(self, fate: str) -> DataFrame:
+        return self.updates.where(F.col("fate") == fate).drop("fate")
+
+
+def _with_update(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Add the only update for each row's key, if there is one, as the struct ``_update``."""
+    return lookup(rows, updates.select(key, F.struct("*").alias("_update")), [key])
 
 
-def _overwrite(rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
-    """Overwrite each row with the ``_update`` that ``winners`` has for its key, if any."""
-    matched = lookup(rows, winners.select(key, "_update"), [key])
-    return matched.select(*_overwritten(rows.columns, F.col("_update").isNotNull()))
+def _overwritten(columns: Sequence[str], applies: Column) -> list[Column]:
+    """Each column taken from the struct ``_update`` where it applies, else as stored."""
+    update = F.col("_update")
+    return [F.when(applies, update[name]).otherwise(F.col(name)).alias(name) for name in columns]
 
 
-def _tally(updates: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group, its only update as the struct ``_update``; null if several compete."""
-    only = F.when(F.count("*") == 1, F.first(F.struct(*columns)))
-    return updates.groupBy(*by).agg(only.alias("_update"))
+def _with_stored_keys(claims: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``claims`` followed by the key of every stored row, which is marked ``_stored``."""
+    stored = table.select(key, F.lit(True).alias("_stored"))
+    return claims.unionByName(stored, allowMissingColumns=True)
 
 
 def upsert(table: DataFrame, updates: DataFrame, key: str) -> Merge:
     """Overwrite whole rows by ``key``. Several updates for one stored key are all held back."""
     updates = align(updates, table.schema)
-    stored = _overwrite(table, _tally(updates, [key], table.columns), key)
-    contested = found_in(shared_keys(updates, [key]), table, [key])
-    return Merge(
-        rows=stored.unionByName(missing_from(updates, table, [key])),
-        conflicts=found_in(updates, contested, [key]),
-        key=key,
+    stored, offered = F.count("_stored"), F.count("*") - F.count("_stored")
+    fate = F.when(offered == 1, OVERWRITE).when(offered > 1, CONFLICT)
+    matched_keys = (
+        _with_stored_keys(updates.select(key), table, key)
+        .groupBy(key)
+        .agg(F.when(stored > 0, fate).alias("fate"))
+        .dropna()
     )
+    return Merge(table, lookup(updates, matched_keys, [key]).fillna(INSERT, "fate"), key)
 
 
 def upsert_in_order(table: DataFrame, updates: DataFrame, key: str, batch: str) -> Merge:
@@ -82,21 +92,27 @@ def upsert_in_order(table: DataFrame, updates: DataFrame, key: str, batch: str)
     """
     schema = extended(table.schema, _batch=updates.schema[batch].dataType)
     updates = align(updates.withColumn("_batch", F.col(batch)), schema)
-    in_batch, contested = [key, "_batch"], F.isnull("_update")
+    this_batch, single = F.col("_batch"), F.col("_offered") == 1
 
-    tallies = _tally(updates.dropna(subset=key), in_batch, table.columns)
-    per_key = tallies.groupBy(key).agg(
-        F.min("_batch").alias("_batch"),
-        F.max_by("_update", F.when(~contested, F.col("_batch"))).alias("_update"),
+    tallies = collapse_copies(updates.select(key, "_batch").dropna(), "_offered")
+    decisive_batches = (
+        _with_stored_keys(tallies, table, key)
+        .groupBy(key)
+        .agg(
+            F.when(F.count("_stored") == 0, F.min(this_batch)).alias("_inserting"),
+            F.max(F.when(single, this_batch)).alias("_overwriting"),
+        )
+        .dropna(how="all", subset=["_inserting", "_overwriting"])
     )
-    first_arrivals = missing_from(per_key, table, [key])
-    inserts = found_in(updates, first_arrivals, in_batch).unionByName(updates.where(F.isnull(key)))
-    held_back = missing_from(tallies.where(contested), first_arrivals, in_batch)
-    return Merge(
-        rows=_overwrite(table.unionByName(inserts.drop("_batch")), per_key, key),
-        conflicts=found_in(updates, held_back, in_batch).drop("_batch"),
-        key=key,
+    fate = (
+        F.when(this_batch == F.col("_inserting"), INSERT)
+        .when(this_batch == F.col("_overwriting"), OVERWRITE)
+        .when(single, SUPERSEDED)
+        .otherwise(CONFLICT)
     )
+    fates = lookup(tallies, decisive_batches, [key], null_safe=True).withColumn("fate", fate)
+    judged = lookup(updates, fates.select(key, "_batch", "fate"), [key, "_batch"])
+    return Merge(table, judged.drop("_batch").fillna(INSERT, "fate"), key)
 
 
 def upsert_if_newer(table: DataFrame, updates: DataFrame, key: str, time: str) -> DataFrame:
@@ -107,8 +123,7 @@ def upsert_if_newer(table: DataFrame, updates: DataFrame, key: str, time: str) -
     updates = align(updates, table.schema)
     offered = F.col("_update")[time]
     newer = offered.isNotNull() & (F.col(time).isNull() | (F.col(time) < offered))
-    matched = lookup(table, updates.select(key, F.struct("*").alias("_update")), [key])
-    stored = matched.select(
+    stored = _with_update(table, updates, key).select(
         *_overwritten(table.columns, newer),
         F.when(newer, "updated").otherwise("kept").alias("outcome"),
     )
@@ -129,7 +144,7 @@ def upsert_columns(
         key, *(F.when(meant, F.struct(value)).alias(f"_{name}") for name, meant in targets.items())
     ).dropna(how="all", subset=[f"_{name}" for name in targets])
     per_key = (
-        cells.dropna(subset=key)
+        cells.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(*(F.max(f"_{name}").alias(f"_{name}") for name in targets))
     )
@@ -139,7 +154,8 @@ def upsert_columns(
         for name in targets
     }
     stored = conform(lookup(table, per_key, [key]), table.schema, **patched)
-    inserts = missing_from(per_key, table, [key]).unionByName(cells.where(F.col(key).isNull()))
+    new_keys = per_key.join(table.select(key).distinct(), key, "left_anti")
+    inserts = new_keys.unionByName(cells.where(F.col(key).isNull()))
     return stored.unionByName(conform(inserts, table.schema, **written))
 
 
@@ -149,6 +165,17 @@ def replace_keys(
     """Remove the stored rows of all touched keys (nulls equal) and add ``replacements``.
 
     By default the touched keys are those of ``replacements``; naming more deletes the others.
+    Either way there must be only a few rows per touched key.
     """
-    kept = missing_from(table, replacements if touched is None else touched, keys, null_safe=True)
+    touched = replacements if touched is None else touched
+    kept = join_on(table, touched, keys, "left_anti", null_safe=True)
     return kept.unionByName(align(replacements, table.schema))
+
+
+def row_changes(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
+    """The distinct rows that ``after`` has more or fewer times than ``before``, nulls equal.
+
+    Column ``name`` is the number of copies gained, or lost if it is negative.
+    """
+    balance = after.withColumn(name, F.lit(1)).unionByName(before.withColumn(name, F.lit(-1)))
+    return balance.groupBy(*after.columns).agg(F.sum(name).alias(name)).where(F.col(name) != 0)

@@ -62,7 +62,9 @@ def _signatures(
     )
 
 
-def near_pairs(rows: DataFrame, owner: str, block: Sequence[str], texts: Sequence[str]) -> DataFrame:
+def near_pairs(
+    rows: DataFrame, owner: str, block: Sequence[str], texts: Sequence[str]
+) -> DataFrame:
     """Pairs of rows of different owners, in one block, whose ``texts`` nearly agree.
 
     They nearly agree if their edit distances add up to at most `MAX_EDITS`. Returns the rows as

@@ -105,9 +105,10 @@ def state_runs(
     null for the last), ``next_state`` and ``run_length`` (the number of points).
     """
     pieces = _runs_within_slices(points, keys, time, state, width)
-    at_edge = F.col("_opens_slice") | F.col("run_end").isNull()
-    joined = _join_across_slices(pieces.where(at_edge), keys, state)
-    return joined.unionByName(pieces.where(~at_edge).drop("_opens_slice"))
+    # A piece in the middle of its slice is complete, so it stays apart from all others.
+    complete = ~F.col("_opens_slice") & F.col("run_end").isNotNull()
+    pieces = pieces.withColumn("_apart", F.when(complete, F.col("run_start")))
+    return _join_across_slices(pieces, [*keys, "_apart"], state).drop("_apart")
 
 
 def _runs_within_slices(

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from musterroll.config import Rules
 from musterroll.functions.records import is_eligible, is_primary, is_true, is_well_formed_icn
 from musterroll.functions.times import seconds_between
-from musterroll.operators.ambiguity import duplicates
 from musterroll.operators.joins import found_in, join_on, lookup, mark_found, missing_from
-from musterroll.operators.latest import collapse_copies, greatest_row, latest
+from musterroll.operators.latest import collapse_copies, latest
 from musterroll.operators.timeline import as_of, state_runs
 from musterroll.plans import edipi
 from musterroll.plans.caregivers import CASE, CREATED, eligible_records, feed_cases, roster_cases
@@ -41,26 +40,25 @@ def reconciliation(feed: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
     }
     fate = F.coalesce(*(F.when(applies, name) for name, applies in fates.items()))
     counts = (F.count_if(F.col("fate") == name).alias(name) for name in fates)
-    return rows.withColumn("fate", fate).groupBy("file_path").agg(
-        F.count("*").alias("row_count"), *counts
-    )
+    by_file = rows.withColumn("fate", fate).groupBy("file_path")
+    return by_file.agg(F.count("*").alias("row_count"), *counts)
 
 
 def merge_conflicts(updates: DataFrame, table: DataFrame) -> DataFrame:
     """The EDIPIs with several updates. Stored ones block the merge; new ones would repeat."""
-    caregivers = F.count_distinct("icn").alias("caregiver_count")
-    shared = duplicates(updates.dropna(subset="edipi"), ["edipi"], "update_count", caregivers)
-    stored = collapse_copies(table.select("edipi"), "stored_rows")
-    counted = lookup(shared, stored, ["edipi"]).fillna(0, "stored_rows")
-    return counted.withColumn("blocks_merge", F.col("stored_rows") > 0)
+    offered = updates.groupBy("edipi").agg(
+        F.count("edipi").alias("update_count"), F.count_distinct("icn").alias("caregiver_count")
+    )
+    return (
+        offered.where(F.col("update_count") > 1)
+        .join(collapse_copies(table.select("edipi"), "stored_rows"), "edipi", "left")
+        .fillna(0, "stored_rows")
+        .withColumn("blocks_merge", F.col("stored_rows") > 0)
+    )
 
 
 def without_edipi(feed: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
     """The eligible caregivers who never reach the table for want of an EDIPI, and why."""
-    caregivers = eligible_records(feed, rules).groupBy("icn").agg(
-        F.count("*").alias("row_count"), F.max(CREATED).alias("last_created")
-    )
-    unmatched = missing_from(caregivers, _edipi_holders(log, rules), ["icn"], null_safe=True)
     reported = is_true(edipi.is_report(rules) & F.col("edipi").isNotNull())
     persons = log.groupBy("icn").agg(F.bool_or(reported).alias("was_reported"))
     reason = (
@@ -69,9 +67,14 @@ def without_edipi(feed: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
         .when(F.col("was_reported"), "edipi_taken")
         .otherwise("no_edipi")
     )
-    return lookup(unmatched, persons, ["icn"]).select(
-        "icn", reason.alias("reason"), "row_count", "last_created"
+    caregivers = (
+        eligible_records(feed, rules)
+        .groupBy("icn")
+        .agg(F.count("*").alias("row_count"), F.max(CREATED).alias("last_created"))
+        .join(persons, "icn", "left")
+        .select("icn", reason.alias("reason"), "row_count", "last_created")
     )
+    return missing_from(caregivers, _edipi_holders(log, rules), ["icn"], null_safe=True)
 
 
 def missed_revocations(feed: DataFrame, table: DataFrame, rules: Rules) -> DataFrame:

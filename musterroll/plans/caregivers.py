@@ -11,7 +11,7 @@ from musterroll.functions.times import moment
 from musterroll.operators.conform import conform
 from musterroll.operators.joins import join_on
 from musterroll.operators.latest import collapse_copies, greatest_row, latest
-from musterroll.schemas import CAREGIVER_TABLE, DATE, EVENT_TIME, INT, TEXT, TIME, extended, schema_of
+from musterroll.schemas import CAREGIVER_RECORD, CAREGIVER_TABLE, EVENT_TIME, extended
 
 # Marks the rows of the caregiver table for the partner.
 BATCH_CODE = "CG"
@@ -23,20 +23,6 @@ CREATED = "event_created_date"
 # Where one row per EDIPI is needed, the greatest by these columns wins.
 PRECEDENCE = (EVENT_TIME, "icn", *STATE)
 
-STAGED_RECORD = schema_of(
-    icn=TEXT,
-    veteran_icn=TEXT,
-    batch_cd=TEXT,
-    sc_combined_disability_percentage=INT,
-    pt_indicator=TEXT,
-    individual_unemployability=TEXT,
-    status_last_update=TEXT,
-    status_begin_date=DATE,
-    status_termination_date=DATE,
-    status=TEXT,
-    event_created_date=TIME,
-)
-
 
 def feed_cases(feed: DataFrame) -> DataFrame:
     """All feed rows under the table's column names, with the check digits cut off both ICNs."""
@@ -57,18 +43,23 @@ def roster_cases(roster: DataFrame, rules: Rules) -> DataFrame:
     return feed_cases(roster.withColumn("created_date", moment(rules.caregiver_roster_date)))
 
 
+def primary_records(feed: DataFrame, rules: Rules) -> DataFrame:
+    """The feed's cases of primary caregivers, whether they have ended or not."""
+    return feed_cases(feed).where(is_primary(rules))
+
+
 def eligible_records(feed: DataFrame, rules: Rules) -> DataFrame:
-    """The feed's eligible cases of primary caregivers, the only ones that update the table.
+    """The feed's eligible cases of primary caregivers, by default all that updates the table.
 
     This filter comes before the choice of the latest record, so an ending can go unnoticed;
     `caregiver_reports.missed_revocations` lists where it did.
     """
-    return feed_cases(feed).where(is_primary(rules) & is_eligible(rules))
+    return primary_records(feed, rules).where(is_eligible(rules))
 
 
 def staged(records: DataFrame) -> DataFrame:
     """Records in the columns of the table, before an EDIPI has been looked up for them."""
-    return conform(records, STAGED_RECORD, batch_cd=F.lit(BATCH_CODE))
+    return conform(records, CAREGIVER_RECORD, batch_cd=F.lit(BATCH_CODE))
 
 
 def latest_per_case(records: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ Windows here run over at most one row per file, after the rows of each file have
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from musterroll.functions.times import seconds_between
+from musterroll.operators.conform import require_columns
 from musterroll.operators.joins import join_on, lookup
 from musterroll.operators.latest import collapse_copies
 from musterroll.plans.links import LINK
@@ -92,3 +94,23 @@ def late_rows(log: DataFrame, files: DataFrame) -> DataFrame:
         .agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
     )
     return files.select("file_path").join(counts, "file_path", "left").fillna(0)
+
+
+def field_profile(delivered: DataFrame, declared: StructType) -> DataFrame:
+    """Per declared field, the type that it was inferred to have and its number of values.
+
+    A field that comes out as a string instead of a date has values that the jobs read as null.
+    """
+    require_columns(delivered.columns, declared.names, "the delivery")
+    inferred = {name.lower(): kind for name, kind in delivered.dtypes}
+    profiles = (
+        F.struct(
+            F.lit(field.name).alias("field_name"),
+            F.lit(field.dataType.simpleString()).alias("declared_type"),
+            F.lit(inferred[field.name.lower()]).alias("inferred_type"),
+            F.count(f"`{field.name}`").alias("filled_count"),
+            F.count("*").alias("row_count"),
+        )
+        for field in declared
+    )
+    return delivered.agg(F.array(*profiles).alias("fields")).select(F.inline("fields"))

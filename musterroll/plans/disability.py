@@ -27,7 +27,7 @@ from musterroll.schemas import DISABILITY_TABLE, EVENT_TIME, PERCENTAGE
 BATCH_CODE = "SCD"
 
 PARTICIPANT = "participant_id"
-RATING_KEY = ("file_date", PARTICIPANT)
+RATING_KEY = (PARTICIPANT, "file_date")
 
 # Of several stored rows for one person, the greatest by these columns is kept.
 _PRECEDENCE = (
@@ -148,12 +148,3 @@ def deduplicate(table: DataFrame) -> DataFrame:
     removed = (F.count("*") - 1).alias("removed_rows")
     kept = greatest_row(table.withColumn("person", person), ["person"], _PRECEDENCE, removed)
     return kept.select(*table.columns, "removed_rows")
-
-
-def removed_rows(table: DataFrame, kept: DataFrame) -> DataFrame:
-    """What `deduplicate` took out of the table: each distinct row with its ``removed_copies``."""
-    balance = table.withColumn("copies", F.lit(1)).unionByName(
-        kept.select(*table.columns, F.lit(-1).alias("copies"))
-    )
-    removed = balance.groupBy(*table.columns).agg(F.sum("copies").alias("removed_copies"))
-    return removed.where(F.col("removed_copies") > 0)

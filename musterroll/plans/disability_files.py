@@ -49,11 +49,12 @@ def _is_header() -> Column:
 def with_verdict(fields: DataFrame) -> DataFrame:
     """Add to each monthly row the first reason why it cannot be merged, or `ACCEPTED`."""
     percentage = parsing.to_int(F.col("cmbned_degree_dsblty"))
+    rating_date = parsing.calendar_date(parsing.to_int(F.col("dsbl_dtr_dt")))
     verdict = (
         F.when(_is_header(), "header")
         .when(parsing.to_long(F.col("ptcpnt_id")).isNull(), "bad_participant")
         .when(~is_true(percentage.between(0, 100)), "bad_percentage")
-        .when(~parsing.is_calendar_date(parsing.to_int(F.col("dsbl_dtr_dt"))), "bad_rating_date")
+        .when(rating_date.isNull(), "bad_rating_date")
         .otherwise(ACCEPTED)
     )
     return fields.withColumn("verdict", verdict)

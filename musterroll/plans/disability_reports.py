@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterroll.functions.parsing import to_long
+from musterroll.functions.parsing import calendar_date, to_int, to_long
 from musterroll.functions.records import is_true, pad_percentage
 from musterroll.operators.joins import fan_out, found_in, join_on, lookup
-from musterroll.operators.latest import collapse_copies
+from musterroll.operators.latest import collapse_copies, greatest_row
 from musterroll.operators.similarity import near_pairs
 from musterroll.plans.disability import PARTICIPANT
 from musterroll.schemas import PERCENTAGE
@@ -109,6 +109,19 @@ def source_disagreement(rating_lines: DataFrame, settled: DataFrame) -> DataFram
     )
 
 
+def listed_deceased(fields: DataFrame, identified: DataFrame, table: DataFrame) -> DataFrame:
+    """The participants who have died, by the newest file that has them, yet are in the table."""
+    reports = fields.select(
+        to_long(F.col("ptcpnt_id")).alias(PARTICIPANT),
+        "file_date",
+        calendar_date(to_int(F.col("date_of_death"))).alias("date_of_death"),
+    )
+    newest = greatest_row(reports, [PARTICIPANT], ["file_date", "date_of_death"])
+    persons = identified.select(PARTICIPANT, "icn").distinct()
+    deceased = join_on(persons, newest.dropna(), [PARTICIPANT])
+    return join_on(deceased, collapse_copies(table.select("icn"), "stored_rows"), ["icn"])
+
+
 def duplicate_participants(fields: DataFrame) -> DataFrame:
     """Pairs of participants with one birth date and postal code and nearly the same name."""
     block, names = ["date_of_birth", "addrs_zip_prefix_nbr"], ["last_nm", "first_nm"]

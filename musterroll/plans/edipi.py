@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from musterroll.config import Rules
 from musterroll.functions.records import is_active
-from musterroll.operators.joins import lookup
-from musterroll.operators.latest import latest
+from musterroll.operators.joins import lookup, missing_from
+from musterroll.operators.latest import collapse_copies, latest
 from musterroll.operators.timeline import rank_by_recency
 
 
@@ -79,3 +79,17 @@ def source_disagreement(owned: DataFrame, identities: DataFrame) -> DataFrame:
         )
         .select("icn", "edipi", "found_in", "other.*")
     )
+
+
+def stale_pairs(table: DataFrame, source: DataFrame) -> DataFrame:
+    """The stored pairs of EDIPI and person that the table's ``source`` of EDIPIs no longer has.
+
+    Merges go by EDIPI and never delete, so such rows stay for good. Each pair comes with the least
+    person who has the EDIPI now and the least EDIPI that the person has now, if there is one.
+    """
+    pair = ["edipi", "icn"]
+    stored = collapse_copies(table.select(*pair).dropna(), "stored_rows")
+    owners_now = source.groupBy("edipi").agg(F.min("icn").alias("current_owner"))
+    edipis_now = source.groupBy("icn").agg(F.min("edipi").alias("current_edipi"))
+    stale = missing_from(stored, source, pair)
+    return lookup(lookup(stale, owners_now, ["edipi"]), edipis_now, ["icn"])

@@ -10,6 +10,7 @@ from musterroll.functions.records import is_eligible, is_true
 from musterroll.functions.times import moment
 from musterroll.operators.conform import conform
 from musterroll.operators.latest import latest
+from musterroll.operators.merge import row_changes
 from musterroll.schemas import DISABILITY_TABLE, EVENT_TIME, PERCENTAGE, TEXT, extended
 
 
@@ -26,6 +27,17 @@ def changed_since(table: DataFrame, since: datetime) -> DataFrame:
     return table.where(F.col(EVENT_TIME) >= moment(since))
 
 
+def changes_between(before: DataFrame, after: DataFrame, version: int) -> DataFrame:
+    """Each distinct row that a table's ``version`` 'added' or 'removed', and its ``copies``."""
+    copies = F.col("copies")
+    return row_changes(before, after, "copies").select(
+        F.lit(version).cast("long").alias("version"),
+        F.when(copies > 0, "added").otherwise("removed").alias("change"),
+        F.abs(copies).alias("copies"),
+        *after.columns,
+    )
+
+
 def combined_extract(caregiver: DataFrame, disability: DataFrame) -> DataFrame:
     """Both extracts in the text columns of the disability table, marked by ``source_table``."""
     schema = extended(DISABILITY_TABLE, status=TEXT)

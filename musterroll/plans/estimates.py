@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterroll.functions.times import seconds_between
@@ -19,6 +19,9 @@ _QUANTILE_ACCURACY = 2_000
 # Counters per column. A count is off by at most 3.5 / 16384 of the rows, about 0.02%.
 _TRACKED_VALUES = 16_384
 
+# The tasks' counters are first combined in this many groups, so that no task has to read all.
+_SKETCH_GROUPS = 512
+
 # With about this many persons drawn per site, a share has a standard error below 0.008.
 _PERSONS_PER_SITE = 4_096
 
@@ -37,7 +40,7 @@ def person_sketches(log: DataFrame) -> DataFrame:
 
 
 def persons_per_site(sketches: DataFrame) -> DataFrame:
-    """Distinct persons per site in each month and up to it, from any number of `person_sketches`."""
+    """Distinct persons per site in each month and up to it, from all `person_sketches` so far."""
     months = sketches.groupBy("site_sid", "load_month").agg(
         F.sum("row_count").alias("row_count"), F.hll_union_agg("persons").alias("persons")
     )
@@ -73,18 +76,24 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.0015) ->
     Each task keeps a fixed number of counters per column, so no value is ever shuffled. At
     most ``1 / share`` values can be that frequent, and the sketch reports as many.
     """
-    reported = ceil(1 / share) + 1
-    sketches = {
-        name: F.call_function(
-            "approx_top_k", F.col(name).cast("string"), F.lit(reported), F.lit(_TRACKED_VALUES)
-        )
-        for name in columns
-    }
-    summary = rows.agg(
-        F.count("*").alias("total_rows"), *(top.alias(name) for name, top in sketches.items())
-    )
+    tracked, reported = F.lit(_TRACKED_VALUES), F.lit(ceil(1 / share) + 1)
+
+    def sketch(name: str) -> Column:
+        values = F.col(name).cast("string")
+        return F.call_function("approx_top_k_accumulate", values, tracked).alias(name)
+
+    def most_frequent(name: str) -> Column:
+        combined = F.call_function("approx_top_k_combine", F.col(name), tracked)
+        return F.call_function("approx_top_k_estimate", combined, reported).alias(name)
+
     return (
-        summary.unpivot("total_rows", list(columns), "key_name", "top")
+        rows.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("total_rows"), *map(sketch, columns))
+        # Without a grouping, a task with no sketches would have to combine nothing, and fail.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("total_rows").alias("total_rows"), *map(most_frequent, columns))
+        .unpivot("total_rows", list(columns), "key_name", "top")
         .select("key_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
         .dropna(subset="key_value")
         .where(F.col("estimated_rows") >= share * F.col("total_rows"))

@@ -16,8 +16,9 @@ from musterroll.functions.records import is_live, is_true
 from musterroll.functions.times import moment
 from musterroll.operators.joins import found_in, lookup, missing_from
 from musterroll.operators.merge import replace_keys, upsert_columns
-from musterroll.plans.links import IDENTIFIER_AT_SITE, LINK, holds_at_newest
+from musterroll.plans.links import IDENTIFIER_AT_SITE, LINK, combine_states, holds_at_newest
 from musterroll.schemas import IDENTITY_TABLE, TEXT
+from musterroll.sources.scratch import Scratch
 
 IDENTIFIERS = tuple(name for name in IDENTITY_TABLE.names if name != "icn")
 
@@ -44,7 +45,7 @@ def identifier_sites(institutions: DataFrame, rules: Rules) -> Sites:
 
 
 def _identifiers(sites: Sites, held: Column, unshared: Column) -> Iterator[Column]:
-    """Aggregates per person: their ``unshared`` identifier at each site where one only is ``held``."""
+    """Aggregates per person: their ``unshared`` identifier at each site where one is ``held``."""
     for name in IDENTIFIERS:
         here = F.col("site_sid") == F.lit(sites.get(name))
         single = F.col("icn").isNotNull() & (F.count_if(here & held) == 1)
@@ -75,37 +76,44 @@ def merge_identifiers(table: DataFrame, links: DataFrame, sites: Sites) -> DataF
     return upsert_columns(table, links, "icn", "site_identifier", targets)
 
 
-def touched_persons(states: DataFrame, changed: DataFrame) -> DataFrame:
-    """The persons whose row the ``changed`` links can alter.
+def refresh_persons(
+    table: DataFrame, states: DataFrame, changed: DataFrame, sites: Sites, scratch: Scratch
+) -> DataFrame:
+    """Give the persons whom the ``changed`` links touch the rows that a rebuild would, or none.
 
     They are the holders of those links, and everyone who has or had one of their identifiers.
+    ``states`` are the link states of the whole log, changes included, in any number of parts.
     """
-    sharing = found_in(states, changed, IDENTIFIER_AT_SITE)
-    return changed.select("icn").unionByName(sharing.select("icn")).dropna().distinct()
 
+    def current_links_of(wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return combine_states(found_in(states, wanted, keys)).where("is_current").select(*LINK)
 
-def refresh_persons(
-    table: DataFrame, states: DataFrame, persons: DataFrame, sites: Sites
-) -> DataFrame:
-    """Give ``persons`` the rows that a rebuild from the link ``states`` would, or none."""
-    current = states.where("is_current")
-    own = found_in(current, persons, ["icn"])
-    fresh = identity_table(own, sites, rivals=found_in(current, own, IDENTIFIER_AT_SITE))
+    sharing = found_in(states, changed, IDENTIFIER_AT_SITE)
+    persons = scratch.save(changed.select("icn").union(sharing.select("icn")).dropna().distinct())
+    own = scratch.save(current_links_of(persons, ["icn"]))
+    fresh = identity_table(own, sites, rivals=current_links_of(own, IDENTIFIER_AT_SITE))
     return replace_keys(table, fresh, ["icn"], touched=persons)
 
 
+def known_persons(table: DataFrame) -> DataFrame:
+    """A built table without the all-null row that stands for the links without a person."""
+    return table.dropna(how="all")
+
+
 def drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The stored rows that are 'changed' or 'obsolete' next to a rebuild, and those 'missing'."""
     stored_names = {name: f"stored_{name}" for name in IDENTIFIERS}
     stored = stored.dropna(subset="icn").withColumnsRenamed(stored_names)
-    fresh = fresh.dropna(subset="icn")
+    fresh = known_persons(fresh)
 
-    compared = lookup(stored, fresh.withColumn("drift", F.lit("changed")), ["icn"])
+    compared = lookup(stored, fresh.withColumn("drift", F.lit("changed")), ["icn"], null_safe=True)
     differs = F.array(*stored_names.values()) != F.array(*IDENTIFIERS)
     outdated = compared.where(F.isnull("drift") | differs).fillna("obsolete", "drift").distinct()
-    missing = missing_from(fresh, stored, ["icn"]).withColumn("drift", F.lit("missing"))
-    return outdated.unionByName(missing, allowMissingColumns=True).select(
-        "icn", "drift", *stored_names.values(), *IDENTIFIERS
+    missing = missing_from(fresh, stored, ["icn"], null_safe=True)
+    return (
+        outdated.unionByName(missing, allowMissingColumns=True)
+        .fillna("missing", "drift")
+        .select("icn", "drift", *stored_names.values(), *IDENTIFIERS)
     )
 
 

@@ -8,7 +8,6 @@ a deletion hides all earlier active versions. If versions tie, one active versio
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterroll import schemas
 from musterroll.config import Rules
 from musterroll.functions.records import is_live, is_true
 from musterroll.operators.ambiguity import drop_ambiguous, duplicates, shared_keys
@@ -17,9 +16,10 @@ from musterroll.operators.latest import latest
 from musterroll.operators.timeline import state_runs
 from musterroll.sources.scratch import materialize
 
+# Spark sorts fastest when the first column tells most rows apart, so the site never leads.
 LINK = ("icn", "site_sid", "site_identifier")
 PERSON_AT_SITE = ("icn", "site_sid")
-IDENTIFIER_AT_SITE = ("site_sid", "site_identifier")
+IDENTIFIER_AT_SITE = ("site_identifier", "site_sid")
 
 
 def at_identity_sites(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -36,7 +36,7 @@ def holds_at_newest(condition: Column, among: Column | None = None) -> Column:
     among = F.lit(True) if among is None else among
     meets = is_true(among & condition)
     newest, newest_meeting = (F.max(F.when(rows, F.col("modified_at"))) for rows in (among, meets))
-    return F.bool_or(meets) & newest.eqNullSafe(newest_meeting)
+    return newest.eqNullSafe(newest_meeting) & F.bool_or(meets)
 
 
 def link_states(log: DataFrame, *more: Column) -> DataFrame:
@@ -94,7 +94,7 @@ def persons_with_many_identifiers(links: DataFrame) -> DataFrame:
 def identifiers_with_many_persons(links: DataFrame) -> DataFrame:
     """Identifiers with several links at one site, and the range of their holders."""
     holders = F.min("icn").alias("min_icn"), F.max("icn").alias("max_icn")
-    return duplicates(links, IDENTIFIER_AT_SITE, "link_count", *holders)
+    return duplicates(links, ["site_sid", "site_identifier"], "link_count", *holders)
 
 
 def crosswalk(log: DataFrame) -> DataFrame:
@@ -132,19 +132,10 @@ def compacted(log: DataFrame) -> DataFrame:
 
     Deletions are kept, so every link has the same state as in the full log.
     """
-    version = [name for name in schemas.ASSOCIATION.names if name != "ingested_at"]
-    kept = latest(log, LINK, "modified_at").groupBy(*version)
-    return kept.agg(
-        F.max("ingested_at").alias("ingested_at"), F.count("*").alias("delivery_count")
-    ).select(
-        *LINK,
-        "active_code",
-        "op_code",
-        "pow_flag",
-        "edipi",
-        "modified_at",
-        "ingested_at",
-        "delivery_count",
+    return (
+        latest(log, LINK, "modified_at")
+        .groupBy(*LINK, "active_code", "op_code", "pow_flag", "edipi", "modified_at")
+        .agg(F.max("ingested_at").alias("ingested_at"), F.count("*").alias("delivery_count"))
     )
 
 
@@ -166,25 +157,40 @@ def validity_intervals(log: DataFrame) -> DataFrame:
 
 def site_quality(log: DataFrame, institutions: DataFrame) -> DataFrame:
     """Per site and in total, the numbers of rows, links, doubtful links and persons."""
+    per_person = _link_counts_per_person(log)
+    sums = [
+        F.coalesce(F.sum(name), F.lit(0)).alias(name)
+        for name in per_person.columns
+        if name not in PERSON_AT_SITE
+    ]
+    person = F.when(F.col("current_links") > 0, F.col("icn"))
+    sites = per_person.groupBy("site_sid").agg(*sums, F.count(person).alias("person_count"))
+    overall = per_person.agg(*sums, F.count_distinct(person).alias("person_count"))
+    return (
+        sites.join(institutions, "site_sid", "left")
+        .select(F.lit(False).alias("is_total"), "site_sid", "institution_code", *overall.columns)
+        .unionByName(overall.withColumn("is_total", F.lit(True)), allowMissingColumns=True)
+    )
+
+
+def _link_counts_per_person(log: DataFrame) -> DataFrame:
     states = link_states(log, F.count("*").alias("row_count")).drop("last_modified")
     states = materialize(states, "link-states")
     current = F.col("is_current")
-    marked = states
-    for name, keys in {"by_identifier": IDENTIFIER_AT_SITE, "by_person": PERSON_AT_SITE}.items():
-        marked = mark_found(marked, shared_keys(states.where(current), keys), keys, name)
-
-    incomplete = F.isnull("icn") | F.isnull("site_sid") | F.isnull("site_identifier")
-    counts = {
-        "row_count": F.sum("row_count"),
-        "link_count": F.count("*"),
-        "current_links": F.count_if(current),
-        "ambiguous_links": F.count_if(current & (F.col("by_identifier") | F.col("by_person"))),
-        "incomplete_links": F.count_if(current & incomplete),
-        "person_count": F.count_distinct(F.when(current, F.col("icn"))),
-    }
-    totals = [F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()]
-    sites = lookup(marked.groupBy("site_sid").agg(*totals), institutions, ["site_sid"])
-    overall = marked.agg(*totals, F.lit(True).alias("is_total"))
-    return sites.select(
-        F.lit(False).alias("is_total"), "site_sid", "institution_code", *counts
-    ).unionByName(overall, allowMissingColumns=True)
+    shared = shared_keys(states.where(current), IDENTIFIER_AT_SITE)
+
+    person_known = F.col("icn").isNotNull() & F.col("site_sid").isNotNull()
+    held, held_with_others = F.count_if(current), F.count_if(current & F.col("shared"))
+    ambiguous = F.when(person_known & (held > 1), held).otherwise(held_with_others)
+    incomplete = current & (~person_known | F.isnull("site_identifier"))
+    return (
+        mark_found(states, shared, IDENTIFIER_AT_SITE, "shared")
+        .groupBy(*PERSON_AT_SITE)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("link_count"),
+            held.alias("current_links"),
+            ambiguous.alias("ambiguous_links"),
+            F.count_if(incomplete).alias("incomplete_links"),
+        )
+    )

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from musterroll.functions.records import FORMER_POW, MERGED, is_real_identifier
 from musterroll.operators import graph
-from musterroll.operators.joins import join_on, lookup, mark_found, missing_from
+from musterroll.operators.ambiguity import shared_keys
+from musterroll.operators.joins import join_on, lookup, mark_found
 from musterroll.operators.latest import collapse_copies
 from musterroll.plans.links import IDENTIFIER_AT_SITE, LINK, holds_at_newest, link_states
+from musterroll.sources.scratch import Scratch
 
 
 def _tying_rows(log: DataFrame) -> DataFrame:
@@ -16,15 +18,10 @@ def _tying_rows(log: DataFrame) -> DataFrame:
 
 
 def _co_holders(log: DataFrame) -> DataFrame:
-    """The links whose identifier several persons ever held, with the least as ``first_holder``."""
-    rows = _tying_rows(log).select(*LINK)
-    shared = (
-        rows.groupBy(*IDENTIFIER_AT_SITE)
-        .agg(F.min("icn").alias("first_holder"), F.max("icn").alias("last_holder"))
-        .where(F.col("first_holder") < F.col("last_holder"))
-        .drop("last_holder")
-    )
-    return join_on(rows, shared, IDENTIFIER_AT_SITE)
+    """The links whose identifier several persons ever held, each once."""
+    links = _tying_rows(log).select(*LINK).distinct()
+    shared = shared_keys(links, IDENTIFIER_AT_SITE)
+    return join_on(links, shared, IDENTIFIER_AT_SITE, null_safe=True)
 
 
 def clusters(log: DataFrame) -> DataFrame:
@@ -32,10 +29,16 @@ def clusters(log: DataFrame) -> DataFrame:
 
     Each holder of an identifier is tied to its first holder only, not to all the others.
     """
-    members = graph.connected_components(_co_holders(log).select("icn", "first_holder"))
+    with Scratch(log.sparkSession, "co-holders") as scratch:
+        links = scratch.save(_co_holders(log))
+        first_holders = links.groupBy(*IDENTIFIER_AT_SITE).agg(F.min("icn").alias("first_holder"))
+        ties = join_on(links, first_holders, IDENTIFIER_AT_SITE).select("icn", "first_holder")
+        members = graph.connected_components(ties)
+
     sizes = collapse_copies(members.select("root"), "size")
     grouped = lookup(members, sizes, ["root"]).withColumnRenamed("node", "icn")
-    return lookup(log.select("icn").dropna().distinct(), grouped, ["icn"]).select(
+    persons = log.select("icn").dropna().distinct()
+    return persons.join(grouped, "icn", "left").select(
         "icn",
         F.coalesce("root", "icn").alias("cluster_icn"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
@@ -74,10 +77,10 @@ def merge_survivors(log: DataFrame) -> DataFrame:
 
 def alias_distances(log: DataFrame, disability: DataFrame) -> DataFrame:
     """For each flagged person missing from the disability table, the nearest ICN that is in it."""
-    flagged = log.where(F.col("pow_flag") == FORMER_POW).select("icn").dropna()
-    missing = missing_from(flagged, disability, ["icn"]).distinct()
+    flagged = log.where(F.col("pow_flag") == FORMER_POW).select("icn").dropna().distinct()
+    missing = flagged.join(disability.select("icn").distinct(), "icn", "left_anti")
 
-    members = _co_holders(log).select("icn", F.struct(*IDENTIFIER_AT_SITE).alias("hub")).distinct()
+    members = _co_holders(log).select("icn", F.struct(*IDENTIFIER_AT_SITE).alias("hub"))
     members = mark_found(members, disability, ["icn"], "is_source")
     members = mark_found(members, flagged, ["icn"], "is_wanted")
     nearest = graph.nearest_source(members.withColumnRenamed("icn", "node"))

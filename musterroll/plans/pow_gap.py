@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.functions.records import is_flagged
-from musterroll.operators.joins import join_on, lookup, missing_from
+from musterroll.operators.joins import join_on
 from musterroll.operators.latest import collapse_copies
 from musterroll.plans.links import LINK
 
@@ -30,11 +30,12 @@ def gap_counts(log: DataFrame, identities: DataFrame, disability: DataFrame) ->
     ``missing_rows_strict`` has the meaning of SQL's ``NOT IN``: a single null ICN in the table
     makes it 0, which is why ``missing_rows`` is the figure to act on.
     """
+    one = F.lit(1)
     persons = (
         flagged_links(log)
         .select("icn", "flagged_rows")
-        .unionByName(identities.select("icn", F.lit(1).alias("identity")), True)
-        .unionByName(disability.select("icn", F.lit(1).alias("listed")), True)
+        .unionByName(identities.select("icn", one.alias("identity")), allowMissingColumns=True)
+        .unionByName(disability.select("icn", one.alias("listed")), allowMissingColumns=True)
         .groupBy("icn")
         .agg(
             F.sum("flagged_rows").alias("flagged_rows"),
@@ -43,7 +44,7 @@ def gap_counts(log: DataFrame, identities: DataFrame, disability: DataFrame) ->
         )
     )
     known, listed = F.col("icn").isNotNull(), F.col("listed")
-    records = F.col("flagged_rows") * F.greatest(F.when(known, F.col("identities")), F.lit(1))
+    records = F.col("flagged_rows") * F.greatest(F.when(known, F.col("identities")), one)
 
     def total(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, records)), F.lit(0))
@@ -63,8 +64,10 @@ def gap_counts(log: DataFrame, identities: DataFrame, disability: DataFrame) ->
 
 def gap_persons(log: DataFrame, identities: DataFrame, disability: DataFrame) -> DataFrame:
     """The missing persons, with their identifiers and the step at which they were lost."""
-    flagged = flagged_links(log.dropna(subset="icn")).groupBy("icn").agg(
-        F.count("*").alias("flagged_links"), F.max("modified_at").alias("last_modified")
+    flagged = (
+        flagged_links(log.dropna(subset="icn"))
+        .groupBy("icn")
+        .agg(F.count("*").alias("flagged_links"), F.max("modified_at").alias("last_modified"))
     )
     reason = F.when(F.count("participant_id") == 0, "no_participant_id").otherwise("not_loaded")
     identified = identities.groupBy("icn").agg(
@@ -72,5 +75,5 @@ def gap_persons(log: DataFrame, identities: DataFrame, disability: DataFrame) ->
         F.min("edipi").alias("edipi"),
         reason.alias("reason"),
     )
-    missing = missing_from(flagged, disability, ["icn"])
-    return lookup(missing, identified, ["icn"]).fillna("no_identity", "reason")
+    missing = flagged.join(disability.select("icn").distinct(), "icn", "left_anti")
+    return missing.join(identified, "icn", "left").fillna("no_identity", "reason")

@@ -17,7 +17,8 @@ _EDIPI_HOLDERS = f"""(
 def caregiver_feed_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """For every feed file, how many rows are usable and why the others are dropped."""
     archive = open_archive(spark, location)
-    return reports.reconciliation(archive["caregiver_feed"], archive["site_associations"], archive.rules)
+    feed, log = archive["caregiver_feed"], archive["site_associations"]
+    return reports.reconciliation(feed, log, archive.rules)
 
 
 FEED_RECONCILIATION_SQL = f"""
@@ -42,10 +43,10 @@ FEED_RECONCILIATION_SQL = f"""
 def caregiver_merge_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """The EDIPIs that several pending updates share, and whether that blocks their merge."""
     archive = open_archive(spark, location)
-    folder = archive.caregiver_folder()
-    watermark = last_watermark(archive["run_history"], caregiver_job.JOB, archive.rules.caregiver_start_ms)
-    records = caregivers.eligible_records(folder.read(folder.backlog(watermark)), archive.rules)
-    updates = caregivers.updates(records, edipi.owners(archive["site_associations"], archive.rules))
+    folder, rules = archive.caregiver_folder(), archive.rules
+    watermark = last_watermark(archive["run_history"], caregiver_job.JOB, rules.caregiver_start_ms)
+    records = caregivers.eligible_records(folder.read(folder.backlog(watermark)), rules)
+    updates = caregivers.updates(records, edipi.owners(archive["site_associations"], rules))
     return reports.merge_conflicts(updates, archive[CAREGIVER])
 
 
@@ -60,7 +61,8 @@ MERGE_CONFLICTS_SQL = f"""
 def caregivers_without_edipi(spark: SparkSession, location: str) -> DataFrame:
     """The eligible caregivers for whom the lookup finds no EDIPI, with the reason."""
     archive = open_archive(spark, location)
-    return reports.without_edipi(archive["caregiver_feed"], archive["site_associations"], archive.rules)
+    feed, log = archive["caregiver_feed"], archive["site_associations"]
+    return reports.without_edipi(feed, log, archive.rules)
 
 
 CAREGIVERS_WITHOUT_EDIPI_SQL = f"""
@@ -106,7 +108,8 @@ MISSED_REVOCATIONS_SQL = f"""
 def caregiver_edipi_as_of(spark: SparkSession, location: str) -> DataFrame:
     """The EDIPI that was known when each caregiver record was created, and the latest one."""
     archive = open_archive(spark, location)
-    return reports.edipi_as_of(archive["caregiver_feed"], archive["site_associations"], archive.rules)
+    feed, log = archive["caregiver_feed"], archive["site_associations"]
+    return reports.edipi_as_of(feed, log, archive.rules)
 
 
 EDIPI_AS_OF_SQL = f"""
@@ -126,7 +129,8 @@ EDIPI_AS_OF_SQL = f"""
 def caregiver_eligibility_spells(spark: SparkSession, location: str) -> DataFrame:
     """Each caregiver's benefit periods, over all veterans, joined into unbroken spells."""
     archive = open_archive(spark, location)
-    return reports.eligibility_spells(archive["caregiver_roster"], archive["caregiver_feed"], archive.rules)
+    roster, feed = archive["caregiver_roster"], archive["caregiver_feed"]
+    return reports.eligibility_spells(roster, feed, archive.rules)
 
 
 ELIGIBILITY_SPELLS_SQL = f"""

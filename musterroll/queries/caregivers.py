@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from musterroll.jobs import caregiver as caregiver_job
+from musterroll.jobs import extract
 from musterroll.jobs.drill import rehearse_restarts
-from musterroll.jobs.workspace import CAREGIVER
+from musterroll.jobs.workspace import CAREGIVER, Workspace
 from musterroll.plans import caregivers, edipi
 from musterroll.queries import shared_sql as sql
 from musterroll.queries.replay import open_archive, workspace_for
@@ -90,16 +91,22 @@ def caregiver_update_restart(spark: SparkSession, location: str) -> DataFrame:
     return rehearse_restarts(workspace, caregiver_job.run, *_STORED)
 
 
-UPDATED_CAREGIVERS_SQL = "SELECT * FROM " + sql.merged(
-    "caregiver_staging", sql.caregiver_updates(sql.in_feed_file_after(sql.CAREGIVER_WATERMARK))
-)
+_IN_PENDING_FILE = sql.in_feed_file_after(sql.CAREGIVER_WATERMARK)
+_PENDING_UPDATES = sql.caregiver_updates(_IN_PENDING_FILE)
+
+UPDATED_CAREGIVERS_SQL = f"SELECT * FROM {sql.merged(CAREGIVER, _PENDING_UPDATES)}"
+
+
+def _updated_from_parsed_feed(spark: SparkSession, location: str, **options: bool) -> Workspace:
+    """A workspace after one update, for the queries that are not about reading CSV."""
+    workspace = workspace_for(spark, location, ["site_associations"], _STORED)
+    caregiver_job.run(workspace, open_archive(spark, location).caregiver_folder(), **options)
+    return workspace
 
 
 def caregiver_file_replay(spark: SparkSession, location: str) -> DataFrame:
     """The stored caregiver table as if each waiting file had been merged on its own, in order."""
-    workspace = workspace_for(spark, location, ["site_associations"], _STORED)
-    feed = open_archive(spark, location).caregiver_folder()
-    return caregiver_job.run(workspace, feed, file_by_file=True)
+    return _updated_from_parsed_feed(spark, location, file_by_file=True).table(CAREGIVER).read()
 
 
 CAREGIVERS_FILE_BY_FILE_SQL = sql.merged_step_by_step(
@@ -109,8 +116,7 @@ CAREGIVERS_FILE_BY_FILE_SQL = sql.merged_step_by_step(
         {sql.CAREGIVER_COLUMNS}
     FROM (
         SELECT DISTINCT * EXCLUDE (caregiver_icn) FROM {sql.FEED}
-        WHERE {sql.PRIMARY} AND {sql.ELIGIBLE}
-            AND {sql.in_feed_file_after(sql.CAREGIVER_WATERMARK)}
+        WHERE {sql.PRIMARY} AND {sql.ELIGIBLE} AND {_IN_PENDING_FILE}
         QUALIFY {sql.is_newest("file_path, icn", "created_date")})
     JOIN landing_files USING (file_path) JOIN {sql.EDIPI_OWNERS} USING (icn))""",
 )
@@ -122,13 +128,59 @@ def caregiver_merge_if_newer(spark: SparkSession, location: str) -> DataFrame:
     return caregiver_job.merge_if_newer(workspace, open_archive(spark, location)["caregiver_feed"])
 
 
-CAREGIVERS_MERGED_IF_NEWER_SQL = f"""
-    WITH new AS {sql.BEST_RECORD_PER_EDIPI},
-    compared AS (
-        SELECT old, new,
-            coalesce(new.sdp_event_created_timestamp, '-infinity')
-                > coalesce(old.sdp_event_created_timestamp, '-infinity') AS newer
-        FROM caregiver_staging old LEFT JOIN new ON old.edipi = new.edipi)
-    SELECT unnest(old), 'kept' AS outcome FROM compared WHERE NOT newer
-    UNION ALL SELECT unnest(compared.new), 'updated' FROM compared WHERE newer
-    UNION ALL SELECT new.*, 'inserted' FROM new ANTI JOIN caregiver_staging USING (edipi)"""
+def _merged_if_newer_sql(table: str, updates: str) -> str:
+    return f"""
+        WITH stored AS (FROM {table}), offered AS (FROM {updates}),
+        compared AS (
+            SELECT old, new,
+                coalesce(new.sdp_event_created_timestamp, '-infinity')
+                    > coalesce(old.sdp_event_created_timestamp, '-infinity') AS newer
+            FROM stored old LEFT JOIN offered new ON old.edipi = new.edipi)
+        SELECT unnest(old), 'kept' AS outcome FROM compared WHERE NOT newer
+        UNION ALL SELECT unnest(compared.new), 'updated' FROM compared WHERE newer
+        UNION ALL SELECT offered.*, 'inserted' FROM offered ANTI JOIN stored USING (edipi)"""
+
+
+CAREGIVERS_MERGED_IF_NEWER_SQL = _merged_if_newer_sql(CAREGIVER, sql.BEST_RECORD_PER_EDIPI)
+
+
+def caregiver_update_with_endings(spark: SparkSession, location: str) -> DataFrame:
+    """The stored caregiver table after an update that lets revocations and discharges through."""
+    return _updated_from_parsed_feed(spark, location, with_endings=True).table(CAREGIVER).read()
+
+
+CAREGIVERS_WITH_ENDINGS_SQL = "SELECT * FROM " + sql.merged(
+    CAREGIVER, sql.caregiver_updates(_IN_PENDING_FILE, cases="true")
+)
+
+
+def caregiver_quarantine_release(spark: SparkSession, location: str) -> DataFrame:
+    """The caregiver table after an update whose quarantined conflicts are then settled by rule."""
+    return caregiver_job.release_quarantine(_updated_from_parsed_feed(spark, location))
+
+
+_QUARANTINE_WINNERS = f"""(
+    FROM {_PENDING_UPDATES} SEMI JOIN caregiver_staging USING (edipi)
+    QUALIFY count(*) OVER (PARTITION BY edipi) > 1 AND row_number() OVER (
+        PARTITION BY edipi
+        ORDER BY sdp_event_created_timestamp DESC, icn DESC, status DESC, status_begin_date DESC,
+            status_termination_date DESC) = 1)"""
+
+RELEASED_CAREGIVERS_SQL = f"""
+    SELECT * EXCLUDE (outcome)
+    FROM ({_merged_if_newer_sql(f"({UPDATED_CAREGIVERS_SQL})", _QUARANTINE_WINNERS)})"""
+
+
+def caregiver_change_log(spark: SparkSession, location: str) -> DataFrame:
+    """The rows that an update adds to and removes from the stored caregiver table."""
+    workspace = _updated_from_parsed_feed(spark, location)
+    return extract.log_changes(workspace, CAREGIVER, first_after=1).drop("version")
+
+
+CAREGIVER_CHANGES_SQL = f"""
+    WITH updated AS MATERIALIZED ({UPDATED_CAREGIVERS_SQL})
+    SELECT change, count(*) AS copies, * EXCLUDE (change)
+    FROM (
+        SELECT 'added' AS change, * FROM (FROM updated EXCEPT ALL FROM caregiver_staging)
+        UNION ALL SELECT 'removed', * FROM (FROM caregiver_staging EXCEPT ALL FROM updated))
+    GROUP BY ALL"""

@@ -3,15 +3,17 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterroll.jobs import all_jobs, extract, gap_check
 from musterroll.jobs.workspace import CAREGIVER, DISABILITY, IDENTITY
-from musterroll.plans import eligibility, pow_gap
+from musterroll.plans import edipi, eligibility, pow_gap
 from musterroll.plans.key_audit import audit_keys
 from musterroll.queries import shared_sql as sql
 from musterroll.queries.caregivers import REBUILT_CAREGIVERS_SQL
 from musterroll.queries.disability import rebuilt_table_sql
 from musterroll.queries.replay import open_archive, workspace_for
+from musterroll.sources.scratch import materialize
 
 # The columns by which each stored table is merged or looked up.
 _KEY_COLUMNS = {
@@ -62,7 +64,7 @@ POW_GAP_PERSONS_SQL = f"""
 
 
 def changed_rows_extract_job(spark: SparkSession, location: str) -> DataFrame:
-    """The caregiver and disability rows created since 2023-11-30, as extracted for the partner."""
+    """The caregiver and disability rows created since a given time, extracted for the partner."""
     return extract.run(workspace_for(spark, location, stored=[CAREGIVER, DISABILITY]))
 
 
@@ -138,6 +140,29 @@ STORED_KEY_AUDIT_SQL = " UNION ALL ".join(
 )
 
 
+def stale_edipis(spark: SparkSession, location: str) -> DataFrame:
+    """Stored eligibility rows that are filed under an EDIPI which is no longer that person's."""
+    archive = open_archive(spark, location)
+    owners = materialize(edipi.owners(archive["site_associations"], archive.rules), "edipi-owners")
+    caregivers, disabled = (
+        edipi.stale_pairs(archive[table], source).select(F.lit(table).alias("table_name"), "*")
+        for table, source in {CAREGIVER: owners, DISABILITY: archive[IDENTITY]}.items()
+    )
+    return caregivers.unionByName(disabled)
+
+
+STALE_EDIPIS_SQL = " UNION ALL ".join(
+    f"""(
+    WITH source AS (FROM {source})
+    SELECT '{table}' AS table_name, edipi, icn, count(*) AS stored_rows,
+        (SELECT min(icn) FROM source WHERE source.edipi = old.edipi) AS current_owner,
+        (SELECT min(edipi) FROM source WHERE source.icn = old.icn) AS current_edipi
+    FROM {table} old ANTI JOIN source USING (edipi, icn)
+    WHERE edipi IS NOT NULL AND icn IS NOT NULL GROUP BY edipi, icn)"""
+    for table, source in {CAREGIVER: sql.EDIPI_OWNERS, DISABILITY: IDENTITY}.items()
+)
+
+
 def all_jobs_entry_point(spark: SparkSession, location: str) -> DataFrame:
     """The size of each output after all five jobs have run, starting from an empty warehouse."""
     inputs = [

@@ -9,9 +9,12 @@ from musterroll.jobs.history import last_watermark
 from musterroll.plans import caregivers, deliveries
 from musterroll.queries import shared_sql as sql
 from musterroll.queries.replay import open_archive, workspace_for
+from musterroll.schemas import CAREGIVER_FEED
+from musterroll.sources.files import as_delivered
 from musterroll.sources.landing import LandingFolder
 
-_IS_DATA_FILE = "(folder = 'associations' OR (folder = 'caregivers' AND contains(file_path, 'csv')))"
+_IS_DATA_FILE = """(
+    folder = 'associations' OR (folder = 'caregivers' AND contains(file_path, 'csv')))"""
 _COUNTED_FILES = """(
     SELECT *, if(
         folder = 'associations',
@@ -117,8 +120,8 @@ def file_volume_anomalies(spark: SparkSession, location: str) -> DataFrame:
     def counted(folder: LandingFolder) -> DataFrame:
         return deliveries.with_row_counts(folder.data_files(), folder.read())
 
-    files = counted(archive.association_folder()).unionByName(counted(archive.caregiver_folder()))
-    return deliveries.volume_anomalies(files)
+    sizes = counted(archive.association_folder()).unionByName(counted(archive.caregiver_folder()))
+    return deliveries.volume_anomalies(sizes)
 
 
 FILE_VOLUME_ANOMALIES_SQL = f"""
@@ -132,3 +135,9 @@ FILE_VOLUME_ANOMALIES_SQL = f"""
         WINDOW recent AS (
             PARTITION BY folder ORDER BY modification_time, file_path
             ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING))"""
+
+
+def caregiver_feed_profile(spark: SparkSession, location: str) -> DataFrame:
+    """The type that Spark infers for each field of the feed's CSV files, next to the declared."""
+    feed = workspace_for(spark, location, ["caregiver_feed"]).caregiver_feed()
+    return deliveries.field_profile(feed.read_inferred(), as_delivered(CAREGIVER_FEED, feed.source))

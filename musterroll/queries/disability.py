@@ -15,7 +15,8 @@ from musterroll.sources.archive import Archive
 
 _ROSTER = f"(SELECT {sql.integer('ptcpnt_vet_id')} AS participant_id FROM disability_roster)"
 _DECEMBER_RATINGS = f"""(
-    FROM {sql.ACCEPTED_RATINGS} WHERE file_date = DATE '2023-12-31' AND participant_id IS NOT NULL)"""
+    FROM {sql.ACCEPTED_RATINGS}
+    WHERE file_date = DATE '2023-12-31' AND participant_id IS NOT NULL)"""
 
 
 def _columns_sql(last_update: str, event_time: str) -> str:
@@ -47,8 +48,9 @@ def rebuilt_table_sql(identities: str) -> str:
 
 
 def _settled_this_month(archive: Archive) -> DataFrame:
-    fields = archive["disability_monthly"].where(F.col("file_date") == archive.rules.monthly_file_date)
-    return disability.settled_ratings(disability.monthly_ratings(fields))
+    this_month = F.col("file_date") == archive.rules.monthly_file_date
+    ratings = disability.monthly_ratings(archive["disability_monthly"].where(this_month))
+    return disability.settled_ratings(ratings)
 
 
 def disability_initial_load(spark: SparkSession, location: str) -> DataFrame:
@@ -176,6 +178,29 @@ SOURCE_DISAGREEMENT_SQL = f"""
     WHERE rated.percentage <> monthly.percentage OR rated.pt_indicator <> monthly.pt_indicator"""
 
 
+def deceased_participants_listed(spark: SparkSession, location: str) -> DataFrame:
+    """The participants whom the monthly files report dead but the disability table still lists."""
+    archive = open_archive(spark, location)
+    identified = disability.identified_participants(archive[IDENTITY])
+    return reports.listed_deceased(archive["disability_monthly"], identified, archive[DISABILITY])
+
+
+LISTED_DECEASED_SQL = f"""
+    WITH reports AS (
+        SELECT {sql.integer("ptcpnt_id")} AS participant_id, file_date,
+            ({sql.integer("date_of_death", "INTEGER")})::VARCHAR AS digits,
+            if(length(digits) = 8, try_strptime(digits, '%Y%m%d')::DATE, NULL) AS died_on
+        FROM disability_monthly),
+    newest AS (
+        FROM reports QUALIFY row_number() OVER (
+            PARTITION BY participant_id ORDER BY file_date DESC, died_on DESC NULLS LAST) = 1)
+    SELECT participant_id, icn, file_date, died_on AS date_of_death, count(*) AS stored_rows
+    FROM newest
+    JOIN (SELECT DISTINCT participant_id, icn FROM {sql.identified()}) USING (participant_id)
+    JOIN disability_staging USING (icn)
+    WHERE died_on IS NOT NULL GROUP BY ALL"""
+
+
 def disability_key_repair(spark: SparkSession, location: str) -> DataFrame:
     """The stored disability table after rows without an EDIPI get the one learned since."""
     workspace = workspace_for(spark, location, stored=[IDENTITY, DISABILITY])

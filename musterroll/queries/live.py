@@ -56,7 +56,8 @@ class LiveArchive(Archive):
 
     def _run_history(self) -> DataFrame:
         identity_runs, caregiver_runs = (
-            job.history_in(self._workspace.table(job.HISTORY)).read() for job in (identity, caregiver)
+            job.history_in(self._workspace.table(job.HISTORY)).read()
+            for job in (identity, caregiver)
         )
         return identity_runs.union(caregiver_runs)
 

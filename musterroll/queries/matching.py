@@ -72,4 +72,5 @@ def ambiguous_link_resolution(spark: SparkSession, location: str) -> DataFrame:
 
 def match_weights_unlabelled(spark: SparkSession, location: str) -> DataFrame:
     """How strongly agreement on each field suggests that two participants are one human."""
-    return match_weights.participant_match_weights(open_archive(spark, location)["disability_monthly"])
+    fields = open_archive(spark, location)["disability_monthly"]
+    return match_weights.participant_match_weights(fields)

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
-from math import ceil
+from functools import partial
 
+from numpy import array_split
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from musterroll.config import Config, Rules, Source, load_config
 from musterroll.jobs.workspace import Workspace
 from musterroll.queries.live import LiveArchive
+from musterroll.session import concurrently
 from musterroll.sources import files, storage
 from musterroll.sources.archive import Archive
 from musterroll.sources.scratch import Scratch
@@ -37,7 +39,8 @@ def workspace_for(
 ) -> Workspace:
     """A workspace with the archive's ``inputs`` as delivered files, and its ``stored`` tables."""
     archive, folder = open_archive(spark, location), Scratch(spark, "replay").path
-    sources = {name: archive.export(name, f"{folder}/landing/{name}") for name in inputs}
+    exports = (partial(archive.export, name, f"{folder}/landing/{name}") for name in inputs)
+    sources = dict(zip(inputs, concurrently(spark, exports), strict=True))
     workspace = Workspace(spark, Config(f"{folder}/warehouse", sources, archive.rules))
     for name in stored:
         archive.copy_table(name, workspace.table(name))
@@ -61,16 +64,13 @@ def replay_stream(
     landing = {name: Source(f"{folder}/landing/{name}", multiline=True) for name in streamed}
     workspace = Workspace(spark, replace(config, inputs={**config.inputs, **landing}))
 
-    months = {name: _export_by_month(archive, name, f"{folder}/outbox/{name}") for name in streamed}
-    for source in landing.values():
-        storage.make_folder(spark, source.path)
+    outbox = {name: f"{folder}/outbox/{name}" for name in streamed}
+    exports = (partial(_export_by_month, archive, name, path) for name, path in outbox.items())
+    months = dict(zip(streamed, concurrently(spark, exports), strict=True))
     for instalment in range(INSTALMENTS):
         for name, waiting in months.items():
-            size = ceil(len(waiting) / INSTALMENTS)
-            for month in waiting[instalment * size : (instalment + 1) * size]:
-                storage.publish(
-                    spark, f"{folder}/outbox/{name}/{month}", f"{landing[name].path}/{month}"
-                )
+            for month in array_split(waiting, INSTALMENTS)[instalment]:
+                storage.publish(spark, f"{outbox[name]}/{month}", f"{landing[name].path}/{month}")
         job(workspace).awaitTermination()
     return workspace
 

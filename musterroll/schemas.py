@@ -133,6 +133,21 @@ MONTHLY_FILE = schema_of(
 
 IDENTITY_TABLE = schema_of(icn=TEXT, participant_id=TEXT, edipi=TEXT, profile_id=TEXT)
 
+# A feed row in the terms of the caregiver table, before it has an EDIPI.
+CAREGIVER_RECORD = schema_of(
+    icn=TEXT,
+    veteran_icn=TEXT,
+    batch_cd=TEXT,
+    sc_combined_disability_percentage=INT,
+    pt_indicator=TEXT,
+    individual_unemployability=TEXT,
+    status_last_update=TEXT,
+    status_begin_date=DATE,
+    status_termination_date=DATE,
+    status=TEXT,
+    event_created_date=TIME,
+)
+
 CAREGIVER_TABLE = schema_of(
     edipi=TEXT,
     icn=TEXT,

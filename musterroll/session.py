@@ -1,7 +1,9 @@
-"""A Spark session with the settings that the library is tuned for."""
+"""A Spark session with the settings that the library is tuned for, and ways to share one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -10,8 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Noting the Python line of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A job has more generated classes than the default cache holds, and streams reuse them.
+    # A job has more generated classes than the default cache holds. The library adds no
+    # artifacts, so streams can share one class loader and with it those classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -21,3 +25,17 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     """Start or reuse a session. Master, memory and parallelism are left to ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, so that none waits for another's last task.
+
+    Each keeps the caller's job group and scheduler pool. If one fails, the others still run to
+    their end before its error is raised, so no write is left going on in the background.
+    """
+    steps = list(steps)
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -11,12 +11,12 @@ from functools import reduce
 from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from musterroll.config import Source
-from musterroll.functions.parsing import csv_field_count
+from musterroll.functions.parsing import csv_field_count, parse_as
 from musterroll.operators.conform import MissingColumnsError, require_columns
 from musterroll.operators.joins import found_in
 from musterroll.schemas import TEXT, as_text, extended
@@ -52,13 +52,21 @@ def as_declared(delivered: DataFrame, schema: StructType, source: Source) -> Dat
 
     Text that is no date or time becomes null.
     """
-    columns = [F.col(f"`{source.name_of(f.name)}`").try_cast(f.dataType) for f in schema]
+
+    def declared(field: StructField) -> Column:
+        name = source.name_of(field.name)
+        column = F.col(f"`{name}`")
+        if delivered.schema[name].dataType != field.dataType:
+            return parse_as(column, field.dataType).alias(field.name)
+        # A needless alias survives in one branch of a union, which keeps Spark from sharing scans.
+        return column if name == field.name else column.alias(field.name)
+
     origin = ["file_path"] if "file_path" in delivered.columns else []
-    return delivered.select(*columns, *origin).toDF(*schema.names, *origin)
+    return delivered.select(*map(declared, schema), *origin)
 
 
 def parquet_columns(spark: SparkSession, source: Source, schema: StructType) -> list[str]:
-    """The columns of Parquet files. Raises if a declared one, which would read as null, is absent."""
+    """The columns of Parquet files. Raises if a declared one is absent: it would read as null."""
     try:
         present = spark.read.parquet(source.path).columns
     except AnalysisException as error:
@@ -98,14 +106,14 @@ def check_csv_width(spark: SparkSession, source: Source, schema: StructType) ->
         raise MissingColumnsError(f"no line of {source.path} has {len(schema)} fields")
 
 
-def read_csv_inferred(spark: SparkSession, source: Source) -> DataFrame:
-    """Read CSV files with a header and let Spark infer the types, for a first look at a sender.
+def read_csv_inferred(spark: SparkSession, source: Source, names: str = "*") -> DataFrame:
+    """Read the CSV files whose names match a pattern by their header, with inferred types.
 
-    It costs an extra pass and the types may change between deliveries, so no job relies on it.
+    It is for a first look at a sender. Inference costs an extra pass, and the types may change
+    between deliveries, so no job relies on it.
     """
-    return spark.read.csv(
-        source.path, header=True, inferSchema=True, escape='"', multiLine=source.multiline
-    )
+    reader = spark.read.options(header=True, inferSchema=True, escape='"', pathGlobFilter=names)
+    return reader.csv(source.path, multiLine=source.multiline)
 
 
 def read_csv_by_name(
@@ -139,13 +147,15 @@ def _with_place(scan: DataFrame) -> DataFrame:
 
 
 def _header_lines(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Each file's first line that is not blank, or '' if that line has none of the ``wanted`` names.
+    """Each file's first line that is not blank, or '' if it has none of the ``wanted`` names.
 
     Blanking the other lines first keeps this a plain scan with a few groups per file.
     """
-    names_a_field = reduce(or_, (F.lower("value").contains(name.lower()) for name in wanted))
+    lowered = F.col("lowered")
+    names_a_field = reduce(or_, (lowered.contains(name.lower()) for name in wanted))
     return (
         lines.where((F.col("_offset") == 0) & (F.trim("value") != ""))
+        .withColumn("lowered", F.lower("value"))
         .select(
             "_file",
             F.when(names_a_field, F.col("value")).otherwise("").alias("header"),

@@ -75,6 +75,10 @@ class LandingFolder(ABC):
             return self._read(lambda scan: found_in(self._with_path(scan), pending, ["file_path"]))
         return self._read(lambda scan: self._with_path(scan).where(wanted))
 
+    def read_all(self, backlog: Backlog) -> DataFrame:
+        """The rows of a first backlog, together with those of files that an inventory omits."""
+        return self.read(None if self.source.listing else backlog)
+
     def _with_path(self, scan: DataFrame) -> DataFrame:
         if self.source.listing and "file_path" in scan.columns:
             return scan
@@ -108,6 +112,11 @@ class CaregiverFolder(LandingFolder):
     name = "caregivers"
     marker = "csv"
 
+    def read_inferred(self) -> DataFrame:
+        """All data files under the sender's column names, in the types that Spark infers."""
+        scan = files.read_csv_inferred(self.spark, self.source, f"*{self.marker}*")
+        return self._with_path(scan).where(F.col("file_path").contains(self.marker))
+
     def _read(self, narrow: files.Narrow) -> DataFrame:
         return files.read_csv_by_name(self.spark, self.source, schemas.CAREGIVER_FEED, narrow)
 

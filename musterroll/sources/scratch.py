@@ -6,6 +6,7 @@ the planner a true size for its choice of join.
 
 import re
 import tempfile
+from itertools import count
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,7 +34,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), label)
-        self._saved = 0
+        self._numbers = count(1)
         self.path = self._folder.path
 
     def __enter__(self) -> Self:
@@ -44,16 +45,21 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read from storage."""
-        self._saved += 1
-        path = f"{self.path}/{self._saved}"
+        path = f"{self.path}/{next(self._numbers)}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_measured(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like `save`, and also return the aggregates ``totals``, taken during the write."""
-        observation = Observation()
-        observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-        return self.save(observed), observation.get
+        rows, observation = measured(rows, **totals)
+        return self.save(rows), observation.get
+
+
+def measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on ``rows`` take the aggregates ``totals`` on the way."""
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    return rows.observe(observation, *named), observation
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -22,10 +22,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents unless they exist."""
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the entries that match a glob pattern, if there is any."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

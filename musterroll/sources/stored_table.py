@@ -12,22 +12,40 @@ after a stop whether its work took effect. A table has one writer at a time.
 import json
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from musterroll.session import concurrently
 from musterroll.sources import storage
 from musterroll.sources.literals import literal_rows
 
 ROWS = "rows"
 QUARANTINE = "quarantine"
 
-Parts = Mapping[str, DataFrame]
+_DATA_LABEL = "data"
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written to a table's folder but are not yet part of the table."""
+
+    folder: str
+    rows: DataFrame
+
+    def without(self, *columns: str) -> "Draft":
+        """The same files, with some of their columns hidden from the table's readers."""
+        return Draft(self.folder, self.rows.drop(*columns))
+
+
+Parts = Mapping[str, DataFrame | Draft]
+
+
 class StoredTable:
     """The table in the folder ``path``, which need not exist yet."""
 
@@ -42,15 +60,21 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of the current version, counting from 1; 0 if there is none."""
-        return self._current()["number"]
+        newest = storage.last_match(self.spark, f"{self.path}/_versions/*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def notes(self) -> dict[str, Any]:
         """The notes of all commits so far, later ones taking precedence."""
-        return self._current()["notes"]
+        return self._contents()["notes"]
 
-    def read(self, part: str = ROWS, *, or_empty: StructType | None = None) -> DataFrame:
-        """The current rows of a part. If it was never written, ``or_empty`` gives its schema."""
-        entry = self._current()["parts"].get(part)
+    def read(
+        self, part: str = ROWS, *, or_empty: StructType | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The rows of a part, as they are now or were in a ``version`` whose files are still there.
+
+        If the part had not been written, that is an error unless ``or_empty`` gives its schema.
+        """
+        entry = self._contents(version)["parts"].get(part)
         if entry is None:
             if or_empty is None:
                 raise FileNotFoundError(f"no {part} stored in {self.path}")
@@ -60,7 +84,24 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The Parquet folders that hold the current rows, for readers outside this library."""
-        return self._paths(self._current()["parts"].get(ROWS, {}))
+        return self._paths(self._contents()["parts"].get(ROWS, {}))
+
+    def unused_folders(self, versions_kept: int) -> list[str]:
+        """The data folders that the newest ``versions_kept`` versions do not need.
+
+        Earlier runs and stopped writes leave them behind. Removing them is up to the table's
+        owner, at a time when no job is writing.
+        """
+        if versions_kept < 1:
+            raise ValueError("the current version is always needed")
+        newest = self.version()
+        kept = range(newest, max(newest - versions_kept, 0), -1)
+        in_use = _folders_of(*map(self._contents, kept))
+        return [
+            f"{self.path}/{name}"
+            for name in storage.list_names(self.spark, self.path)
+            if name.startswith(_DATA_LABEL) and name not in in_use
+        ]
 
     def adopt(
         self, folders: Sequence[str], schema: StructType, notes: Mapping[str, Any] | None = None
@@ -72,10 +113,21 @@ class StoredTable:
         entry = {"schema": schema.jsonValue(), "folders": [], "adopted": list(folders)}
         self._publish({"number": 1, "parts": {ROWS: entry}, "notes": dict(notes or {})})
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the table's rows, which ``rows`` may be derived from, and read them back."""
-        self.commit(replace={ROWS: rows})
-        return self.read()
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows for a later `commit`, so that other parts can be derived from them first."""
+        folder = storage.OwnFolder(self.spark, self.path, _DATA_LABEL)
+        self._written.append(folder)
+        rows.write.parquet(folder.path)
+        return Draft(folder.name, self.spark.read.schema(rows.schema).parquet(folder.path))
+
+    def overwrite(self, rows: DataFrame, remarks: Sequence[str] = ()) -> DataFrame:
+        """Replace the table's rows, which ``rows`` may be derived from, and read them back.
+
+        ``remarks`` are columns about this change. They come back but are no part of the table.
+        """
+        draft = self.draft(rows)
+        self.commit(replace={ROWS: draft.without(*remarks)})
+        return draft.rows
 
     def commit(
         self,
@@ -85,43 +137,48 @@ class StoredTable:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Replace some parts, append to others and update the notes, all in one step."""
-        previous = self._current()
-        parts = dict(previous["parts"])
-        for part, rows in (replace or {}).items():
-            parts[part] = {"schema": rows.schema.jsonValue(), "folders": [self._write(part, rows)]}
-        for part, rows in (append or {}).items():
-            entry = parts.get(part, {"schema": rows.schema.jsonValue(), "folders": []})
-            parts[part] = {**entry, "folders": [*entry["folders"], self._write(part, rows)]}
+        replace, append = replace or {}, append or {}
+        previous, changes = self._contents(), {**replace, **append}
+        drafts = concurrently(self.spark, (partial(self._drafted, c) for c in changes.values()))
+
+        parts = {part: entry for part, entry in previous["parts"].items() if part not in replace}
+        for part, draft in zip(changes, drafts, strict=True):
+            entry = parts.get(part, {"schema": draft.rows.schema.jsonValue(), "folders": []})
+            parts[part] = {**entry, "folders": [*entry["folders"], draft.folder]}
         notes = {**previous["notes"], **(notes or {})}
-        self._publish({"number": previous["number"] + 1, "parts": parts, "notes": notes})
-        self._discard_superseded([*previous["parts"].values(), *parts.values()])
+        current = {"number": previous["number"] + 1, "parts": parts, "notes": notes}
+        self._publish(current)
+        self._discard_own_folders(keep=_folders_of(previous, current))
+
+    def _drafted(self, change: DataFrame | Draft) -> Draft:
+        return change if isinstance(change, Draft) else self.draft(change)
 
-    def _current(self) -> dict[str, Any]:
-        folder = f"{self.path}/_versions"
-        names = [name for name in storage.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+    def _contents(self, version: int | None = None) -> dict[str, Any]:
+        version = self.version() if version is None else version
+        if version == 0:
             return {"number": 0, "parts": {}, "notes": {}}
-        return json.loads(storage.read_text(self.spark, f"{folder}/{names[-1]}"))
+        return json.loads(storage.read_text(self.spark, self._version_path(version)))
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}.json"
 
     def _paths(self, entry: Mapping[str, Any]) -> list[str]:
         own = [f"{self.path}/{name}" for name in entry.get("folders", [])]
         return own + entry.get("adopted", [])
 
-    def _write(self, part: str, rows: DataFrame) -> str:
-        folder = storage.OwnFolder(self.spark, self.path, part)
-        self._written.append(folder)
-        rows.write.parquet(folder.path)
-        return folder.name
-
-    def _publish(self, version: dict[str, Any]) -> None:
-        path = f"{self.path}/_versions/{version['number']:010d}.json"
-        storage.publish_text(self.spark, path, json.dumps(version))
-        _log.info("published version %d of %s %s", version["number"], self.path, version["notes"])
+    def _publish(self, contents: dict[str, Any]) -> None:
+        version = contents["number"]
+        storage.publish_text(self.spark, self._version_path(version), json.dumps(contents))
+        _log.info("published version %d of %s %s", version, self.path, contents["notes"])
 
-    def _discard_superseded(self, entries: list[dict[str, Any]]) -> None:
-        """Remove what this very object wrote and the last two versions no longer use."""
-        in_use = {name for entry in entries for name in entry["folders"]}
+    def _discard_own_folders(self, keep: set[str]) -> None:
+        """Remove what this very object wrote and has replaced, so that a stream leaves no trail."""
         for folder in self._written:
-            if folder.name not in in_use:
+            if folder.name not in keep:
                 folder.discard()
-        self._written = [folder for folder in self._written if folder.name in in_use]
+        self._written = [folder for folder in self._written if folder.name in keep]
+
+
+def _folders_of(*versions: Mapping[str, Any]) -> set[str]:
+    entries = (entry for contents in versions for entry in contents["parts"].values())
+    return {name for entry in entries for name in entry["folders"]}

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from musterroll.functions.times import duration, moment
 from musterroll.jobs.workspace import Workspace
-from musterroll.operators.joins import missing_from
+from musterroll.operators.latest import unseen
 from musterroll.schemas import ASSOCIATION
-from musterroll.sources.scratch import Scratch
+from musterroll.sources.scratch import Scratch, measured
 from musterroll.sources.stored_table import ROWS
 from musterroll.streaming import runner
 from musterroll.streaming.runner import Change, Pace
@@ -64,19 +64,18 @@ def route_late_rows(
             .when(modified > loaded + limit, "postdated")
             .otherwise(ON_TIME)
         )
-        on_time = F.col("route") == ON_TIME
+        routed, on_time = batch.withColumn("route", route), F.col("route") == ON_TIME
         credible = on_time & (loaded <= moment(datetime.now(UTC).replace(tzinfo=None)))
-        routed, totals = scratch.save_measured(
-            batch.withColumn("route", route), last_load=F.max(F.when(credible, loaded))
-        )
-        last_load = max(last_load, totals["last_load"] or last_load)
+        observed, totals = measured(routed, last_load=F.max(F.when(credible, loaded)))
+        set_aside = table.draft(observed.where(~on_time))
+        last_load = max(last_load, totals.get["last_load"] or last_load)
 
-        changes = routed.where(on_time).select(*CHANGE).distinct()
+        changes = routed.where(on_time).select(*CHANGE)
         recent = table.read(RECENT, or_empty=changes.schema)
-        new = missing_from(changes, recent, CHANGE, null_safe=True)
+        new = table.draft(unseen(changes, recent))
         return Change(
-            replace={RECENT: recent.union(new).where(modified >= moment(last_load) - limit)},
-            append={ROWS: new, SET_ASIDE: routed.where(~on_time)},
+            replace={RECENT: recent.union(new.rows).where(modified >= moment(last_load) - limit)},
+            append={ROWS: new, SET_ASIDE: set_aside},
             notes={"last_load": last_load.isoformat()},
         )
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterroll.functions.records import is_primary
 from musterroll.functions.times import duration, moment
 from musterroll.jobs.workspace import Workspace
-from musterroll.operators.joins import join_within, missing_from
+from musterroll.operators.joins import join_within
+from musterroll.operators.latest import unseen
 from musterroll.plans import caregivers, edipi
 from musterroll.sources.scratch import Scratch
 from musterroll.sources.stored_table import ROWS
@@ -18,6 +18,9 @@ from musterroll.streaming.runner import Change, Pace
 
 EDIPI_MATCHES = "edipi_matches"
 
+# The part of that table that holds every distinct record and report so far.
+EVENTS = "events"
+
 
 def match_edipi_reports(
     workspace: Workspace, pace: Pace = Pace(), tolerance: timedelta = timedelta(days=7)
@@ -29,7 +32,7 @@ def match_edipi_reports(
     are stored beside the matches instead, and each batch is joined with those near it in time.
     """
     rules, table = workspace.rules, workspace.table(EDIPI_MATCHES)
-    cases = caregivers.feed_cases(runner.caregiver_stream(workspace, pace)).where(is_primary(rules))
+    cases = caregivers.primary_records(runner.caregiver_stream(workspace, pace), rules)
     records = cases.select("icn", F.col(caregivers.CREATED).alias("time"))
     reports = edipi.reports(runner.association_stream(workspace, pace), rules)
     events = records.dropna().unionByName(
@@ -37,17 +40,16 @@ def match_edipi_reports(
     )
 
     def change_for(batch: DataFrame, scratch: Scratch) -> Change:
-        arrived, span = scratch.save_measured(
-            batch.distinct(), start=F.min("time"), end=F.max("time")
-        )
+        arrived, span = scratch.save_measured(batch, start=F.min("time"), end=F.max("time"))
         near = F.lit(False)
         if span["start"] is not None:
             reach = duration(tolerance)
             near = F.col("time").between(moment(span["start"]) - reach, moment(span["end"]) + reach)
-        known = table.read("events", or_empty=arrived.schema).where(near)
-        new = scratch.save(missing_from(arrived, known, arrived.columns, null_safe=True))
-        pairs = _pairs(new, known.union(new), tolerance).union(_pairs(known, new, tolerance))
-        return Change(append={ROWS: pairs, "events": new})
+        known = table.read(EVENTS, or_empty=arrived.schema).where(near)
+        new = table.draft(unseen(arrived, known))
+        of_new_records = _pairs(new.rows, known.union(new.rows), tolerance)
+        of_known_records = _pairs(known, new.rows, tolerance)
+        return Change(append={ROWS: of_new_records.union(of_known_records), EVENTS: new})
 
     return runner.start(events, table, change_for, pace)
 

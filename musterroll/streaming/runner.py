@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,11 @@ from musterroll.sources import files
 from musterroll.sources.scratch import Scratch
 from musterroll.sources.stored_table import Parts, StoredTable
 
-# State lives on disk, so it may outgrow the executors' memory; only its changes are checkpointed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Held while a stream starts, since that briefly changes settings of the shared session.
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -110,10 +109,23 @@ def start(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with _settings(table.spark, _STATE_SETTINGS):
+    with _starting, _settings(table.spark, _state_settings(pace)):
         return writer.start(checkpointLocation=f"{table.path}/_stream")
 
 
+def _state_settings(pace: Pace) -> dict[str, str]:
+    """State lives on disk, so that it may outgrow the executors' memory.
+
+    A stream that keeps running checkpoints only its changes. One that stops when it has caught
+    up checkpoints its state files instead, or every start would have to replay those changes.
+    """
+    return {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if pace.every else "false",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }
+
+
 @contextmanager
 def _settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the user has left unset; a query keeps those it was started with."""

@@ -11,13 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from musterroll.functions.records import pad_percentage
 from musterroll.jobs.caregiver import edipi_owners
 from musterroll.jobs.workspace import Workspace
-from musterroll.operators.joins import found_in
+from musterroll.operators.joins import join_on
 from musterroll.operators.latest import greatest_row
 from musterroll.operators.merge import replace_keys
 from musterroll.plans import caregivers, disability, identity, links
 from musterroll.plans.disability import PARTICIPANT, RATING_KEY
-from musterroll.plans.links import LINK
-from musterroll.schemas import CAREGIVER_TABLE, IDENTITY_TABLE, PERCENTAGE
+from musterroll.schemas import CAREGIVER_TABLE, PERCENTAGE
 from musterroll.sources.scratch import Scratch, materialize
 from musterroll.sources.stored_table import ROWS
 from musterroll.streaming import runner
@@ -27,25 +26,37 @@ LIVE_IDENTITIES = "live_identities"
 LIVE_CAREGIVERS = "live_caregivers"
 LIVE_RATINGS = "live_ratings"
 
+# What the identity and the rating stream remember, as parts of their tables.
+LINK_STATES, LEADERS = "link_states", "leaders"
+
+# How many link states may be appended per combined one before they are combined again.
+REBUILD_SHARE = 0.2
+
 
 def maintain_identities(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Keep an identity table equal to a rebuild from all rows so far.
 
-    The state of every link is stored beside it, and only the persons whom a batch touches are
-    worked out again.
+    The link states of each batch are appended beside the table, and only the persons whom they
+    touch are worked out again. When the appended states reach `REBUILD_SHARE`, all states are
+    combined into one per link and the table is rebuilt from them, which by then is cheaper.
     """
     table = workspace.table(LIVE_IDENTITIES)
     sites = identity.identifier_sites(workspace.institutions(), workspace.rules)
 
     def change_for(batch: DataFrame, scratch: Scratch) -> Change:
-        changed = scratch.save(links.link_states(batch))
-        stored = table.read("links", or_empty=changed.schema)
-        before = found_in(stored, changed, LINK, null_safe=True)
-        after = links.combine_states(before.unionByName(changed))
-        states = scratch.save(replace_keys(stored, after, LINK, touched=changed))
-        persons = scratch.save(identity.touched_persons(states, changed))
-        rows = identity.refresh_persons(table.read(or_empty=IDENTITY_TABLE), states, persons, sites)
-        return Change(replace={ROWS: rows, "links": states})
+        changed, notes = table.draft(links.link_states(batch)), table.notes()
+        states = table.read(LINK_STATES, or_empty=changed.rows.schema).unionByName(changed.rows)
+        appended = notes.get("appended", 0) + changed.rows.count()
+        if appended < REBUILD_SHARE * notes.get("combined", 0):
+            rows = identity.refresh_persons(table.read(), states, changed.rows, sites, scratch)
+            return Change({ROWS: rows}, append={LINK_STATES: changed}, notes={"appended": appended})
+
+        combined = table.draft(links.combine_states(states)) if table.exists() else changed
+        rows = identity.identity_table(combined.rows.where("is_current"), sites)
+        return Change(
+            replace={ROWS: identity.known_persons(rows), LINK_STATES: combined},
+            notes={"appended": 0, "combined": combined.rows.count()},
+        )
 
     log = links.at_identity_sites(runner.association_stream(workspace, pace), workspace.rules)
     return runner.start(log, table, change_for, pace)
@@ -59,7 +70,8 @@ def maintain_caregivers(workspace: Workspace, pace: Pace = Pace()) -> StreamingQ
     def change_for(batch: DataFrame, scratch: Scratch) -> Change:
         offered = scratch.save(caregivers.resolved_updates(batch, owners))
         stored = table.read(or_empty=CAREGIVER_TABLE)
-        winners = caregivers.one_per_edipi(found_in(stored, offered, ["edipi"]).union(offered))
+        challenged = join_on(stored, offered, ["edipi"], "left_semi")
+        winners = caregivers.one_per_edipi(challenged.unionByName(offered))
         return Change(replace={ROWS: replace_keys(stored, winners, ["edipi"], touched=offered)})
 
     records = caregivers.eligible_records(runner.caregiver_stream(workspace, pace), workspace.rules)
@@ -75,18 +87,13 @@ def maintain_ratings(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuer
     table = workspace.table(LIVE_RATINGS)
 
     def change_for(batch: DataFrame, scratch: Scratch) -> Change:
-        arrived = scratch.save(batch.withColumn("ties", F.lit(1).cast("long")))
-        stored = table.read("leaders", or_empty=arrived.schema)
-        contenders = found_in(stored, arrived, [PARTICIPANT]).unionByName(arrived)
-        leaders = scratch.save(_leading_ratings(contenders))
-        current = _current_ratings(leaders)
-        rows = table.read(or_empty=current.schema)
-        return Change(
-            replace={
-                ROWS: replace_keys(rows, current, [PARTICIPANT], touched=leaders),
-                "leaders": replace_keys(stored, leaders, [PARTICIPANT]),
-            }
-        )
+        arrived = table.draft(_leading_ratings(batch.withColumn("ties", F.lit(1))))
+        earlier = table.read(LEADERS, or_empty=arrived.rows.schema)
+        challenged = join_on(earlier, arrived.rows, [PARTICIPANT], "left_semi")
+        current = _current_ratings(_leading_ratings(challenged.unionByName(arrived.rows)))
+        stored = table.read(or_empty=current.schema)
+        rows = replace_keys(stored, current, [PARTICIPANT], touched=arrived.rows)
+        return Change(replace={ROWS: rows}, append={LEADERS: arrived})
 
     ratings = disability.monthly_ratings(runner.monthly_stream(workspace, pace))
     return runner.start(ratings.dropna(subset=PARTICIPANT), table, change_for, pace)

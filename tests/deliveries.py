@@ -74,13 +74,18 @@ class Deliveries:
         self.config_file = str(root / "config.toml")
         lines = [f"warehouse = '{root}/warehouse'"]
         lines += ["[rules]", "run_date = 2024-04-01", "extract_since = 2023-12-01"]
+        Path(self.config_file).write_text("\n".join(lines))
         for name in INPUTS:
             (root / name).mkdir()
-            lines += [f"[inputs.{name}]", f"path = '{root / name}'"]
-        Path(self.config_file).write_text("\n".join(lines))
+            self.add_input(name)
         self.workspace = Workspace(spark, load_config(self.config_file))
         self.institutions({DEFENCE: "200DOD", BENEFITS: "200CORP", PROFILES: "200VETS"})
 
+    def add_input(self, name: str, *settings: str) -> None:
+        lines = [f"[inputs.{name}]", f"path = '{self.root / name}'", *settings]
+        with open(self.config_file, "a") as file:
+            file.writelines(f"\n{line}" for line in lines)
+
     def institutions(self, codes: dict[int, str]) -> None:
         rows = [{"site_sid": site, "institution_code": code} for site, code in codes.items()]
         write_parquet(self.root / "institutions/all.parquet", schemas.INSTITUTION, rows)
@@ -100,8 +105,8 @@ class Deliveries:
     def disability_roster(self, percentages: dict[str, int]) -> None:
         """The roster and the rating file, for participants with the given percentages."""
         rows = [
-            {"ptcpnt_vet_id": participant, "participant_id": participant, "combnd_degree_pct": value}
-            for participant, value in percentages.items()
+            {"ptcpnt_vet_id": number, "participant_id": number, "combnd_degree_pct": percentage}
+            for number, percentage in percentages.items()
         ]
         self.csv("disability_roster/all.csv", schemas.DISABILITY_ROSTER.names, rows)
         self.csv("rating_lines/all.csv", schemas.RATING_FILE.names, rows)

@@ -2,7 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,23 @@ def run_sql(archive: str, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def _explained(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def planned(rows: DataFrame) -> str:
+    """The physical plan without adaptive execution, which shows reused shuffles before a run."""
+    static = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}
+    with settings(rows.sparkSession, static):
+        return _explained(rows)
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return _explained(rows).split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -179,6 +179,7 @@ class _Draw(Random):
             "sta_nbr": self.mostly("1", ["3000000000", "9" * 20, " "], 0.97),
             "branch_of_serv": self.choice(["A", "N", None]),
             "date_of_birth": self.choice(["19500101", "19600101", "19700101", None]),
+            "date_of_death": self.choice(["20231105", " 20240229", "20230229", "0", None, None]),
             "vet_ssn_nbr": self.choice(["900000001", "900000002", "900000003", None]),
             "addrs_one_text": self.choice(STATUSES),
             "addrs_st_cd": self.choice(["QA", "QB", None]),

@@ -1,15 +1,18 @@
+import json
 from dataclasses import asdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from musterroll import cli
 from musterroll.config import Rules, load_config
+from musterroll.jobs.identity import HISTORY
 from musterroll.jobs.workspace import IDENTITY
 from musterroll.queries.replay import open_archive
 from musterroll.sources.archive import TABLES
 from musterroll.streaming import monitors
-from tests.deliveries import DEFENCE, link
+from tests.deliveries import DEFENCE, day, link, millis
 from tests.support import bag
 
 PROJECT = Path(__file__).parent.parent
@@ -41,6 +44,30 @@ def test_a_stream_takes_the_waiting_files_and_ends(deliver):
     assert deliver.workspace.table(monitors.SITE_ACTIVITY).read().count() == 1
 
 
+def test_a_job_carries_on_from_adopted_tables(deliver, frame, capsys):
+    earlier = {
+        IDENTITY: frame("Person string, participant_id long, edipi string", ("ann", 7, "e1")),
+        HISTORY: frame("run_date date, watermark_ms long", (day(1).date(), millis(day(1)))),
+    }
+    for name, rows in earlier.items():
+        rows.withColumn("profile_id", F.lit("v1")).write.parquet(f"{deliver.root}/{name}")
+        deliver.add_input(name, "columns = { icn = 'Person' }")
+        cli.main(["adopt", name, deliver.config_file])
+    deliver.associations(1, link("read by the earlier system", DEFENCE, "e9"))
+    deliver.associations(2, link("bob", DEFENCE, "e2"))
+
+    cli.main(["run", "identity", deliver.config_file])
+    cli.main(["tables", deliver.config_file, "--keep", "1"])
+
+    table = deliver.workspace.table(IDENTITY)
+    assert bag(table.read()) == bag([("ann", "7", "e1", "v1"), ("bob", None, "e2", None)])
+    described = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert {entry["table"]: entry["version"] for entry in described} == {IDENTITY: 2, HISTORY: 2}
+    assert described[0]["folders"] == table.folders() and len(described[0]["unused_folders"]) == 1
+    with pytest.raises(FileExistsError):
+        cli.main(["adopt", IDENTITY, deliver.config_file])
+
+
 def test_a_blank_since_is_refused_even_if_the_configuration_has_one(deliver):
     with pytest.raises(ValueError, match="since"):
         cli.main(["run", "extract", deliver.config_file, "--since", ""])

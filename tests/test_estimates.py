@@ -48,24 +48,32 @@ def test_person_counts_are_within_five_percent(spark, log, archive):
 
     assert sorted(row[:2] for row in rows) == sorted(persons)
     for site, month, row_count, in_month, to_date in rows:
-        so_far = {icn for (s, m), icns in persons.items() if s == site and m <= month for icn in icns}
+        months_so_far = [icns for (s, m), icns in persons.items() if s == site and m <= month]
+        so_far = set().union(*months_so_far)
         assert row_count == len(persons[site, month])
         assert in_month == pytest.approx(len(set(persons[site, month])), rel=0.05, abs=2)
         assert to_date == pytest.approx(len(so_far), rel=0.05, abs=2)
 
 
-def test_sketches_of_finished_months_outlive_their_rows(deliver):
+def test_sketches_outlive_their_rows_and_late_files_count_towards_their_month(deliver):
+    def estimated():
+        return bag(maintenance.sketch_persons(deliver.workspace).drop("site_sid"))
+
     january, february = datetime(2024, 1, 5), datetime(2024, 2, 5)
     deliver.associations(1, link("ann", 1, "x"), link("bob", 1, "y"))
     deliver.associations(2, link("ann", 1, "x", ingested_at=january))
     maintenance.sketch_persons(deliver.workspace)
     deliver.associations(1)
     deliver.associations(3, *(link("cy", 1, "z", ingested_at=time) for time in (january, february)))
-
-    assert bag(maintenance.sketch_persons(deliver.workspace).drop("site_sid")) == bag(
+    assert estimated() == bag(
         [(date(2023, 12, 1), 2, 2, 2), (date(2024, 1, 1), 2, 2, 3), (date(2024, 2, 1), 1, 1, 3)]
     )
 
+    deliver.associations(4, link("dee", 1, "w"))
+    assert estimated() == bag(
+        [(date(2023, 12, 1), 3, 3, 3), (date(2024, 1, 1), 2, 2, 4), (date(2024, 2, 1), 1, 1, 4)]
+    )
+
 
 def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, log, archive):
     lags = defaultdict(list)
@@ -86,7 +94,7 @@ def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, log, arc
 
 
 def test_all_heavy_values_and_no_light_ones_are_reported(spark, log, archive):
-    counts = Counter((name, str(row[name])) for row in log for name in LINK if row[name] is not None)
+    counts = Counter((name, str(value)) for name in LINK for [value] in filled(log, name))
 
     rows = estimates.approx_hot_keys(spark, archive).collect()
 
@@ -112,3 +120,16 @@ def test_coverage_is_as_good_for_small_sites_as_for_large(spark, log, archive):
     shares = {row[:2]: row.covered_share for row in rows}
     assert shares == pytest.approx(exact, abs=0.03)
     assert shares[DEFENCE, DEFENCE] == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        estimates.approx_persons_per_site,
+        estimates.approx_ingestion_lag,
+        estimates.approx_hot_keys,
+        estimates.approx_identifier_coverage,
+    ],
+)
+def test_an_empty_log_has_nothing_to_estimate(spark, empty, query):
+    assert query(spark, empty).collect() == []

@@ -6,11 +6,12 @@ import pytest
 from musterroll import schemas
 from musterroll.config import Source
 from musterroll.operators.conform import MissingColumnsError
+from musterroll.queries.deliveries import caregiver_feed_profile
 from musterroll.schemas import DATE, INT, TEXT, TIME, schema_of
 from musterroll.sources import files, landing
 from musterroll.sources.landing import AssociationFolder, Backlog
 from tests.deliveries import DEFENCE, case, day, link, millis, set_landing_day
-from tests.support import bag, settings
+from tests.support import bag, run_sql, settings
 from tests.tangled import write_parquet
 
 PERSON = schema_of(name=TEXT, born=DATE)
@@ -25,6 +26,7 @@ def folder_with(tmp_path, **texts):
 def test_csv_round_trip_keeps_every_character_and_microsecond(spark, frame, tmp_path):
     schema = schema_of(text=TEXT, day=DATE, time=TIME)
     texts = [None, "", " a ", 'a,"b"', '"', "back\\slash\\", "two\nlines", "#é𠀀", "x" * 100_000]
+    texts += ["two\r\nlines", "carriage\rreturn", "\t", "nul\x00"]
     rows = [(text, date(1, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 1)) for text in texts]
     rows.append((None, None, None))
     source = Source(str(tmp_path / "out"), multiline=True)
@@ -37,7 +39,8 @@ def test_csv_round_trip_keeps_every_character_and_microsecond(spark, frame, tmp_
 def test_blank_rows_of_a_single_column_survive_a_round_trip(spark, frame, tmp_path):
     schema, source = schema_of(id=TEXT), Source(str(tmp_path / "out"))
     files.write_csv(frame(schema, (None,), ("  ",), ("7",)), source.path, header=True)
-    assert bag(files.read_csv_by_name(spark, source, schema).fillna("")) == bag([("",), ("  ",), ("7",)])
+    rows = files.read_csv_by_name(spark, source, schema)
+    assert bag(rows.fillna("")) == bag([("",), ("  ",), ("7",)])
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -55,7 +58,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 def test_the_header_of_a_file_that_is_read_in_several_splits_is_its_first_line(spark, tmp_path):
     source = folder_with(tmp_path, large="born,name\n" + "2001-01-01,name\n" * 200)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert bag(files.read_csv_by_name(spark, source, PERSON)) == {("name", date(2001, 1, 1)): 200}
+        rows = files.read_csv_by_name(spark, source, PERSON)
+        assert bag(rows) == {("name", date(2001, 1, 1)): 200}
 
 
 @pytest.mark.parametrize("text", ["name\nbob\n", "bob,2002-02-02\nname,born\n"])
@@ -82,6 +86,37 @@ def test_types_can_be_left_to_inference(spark, tmp_path):
     assert rows.dtypes == [("id", "int"), ("pay", "double"), ("note", "string")]
 
 
+@pytest.mark.parametrize("archive_name", ["sample", "tangled"])
+def test_inference_finds_the_declared_types_and_every_value(spark, request, archive_name):
+    archive, fields = request.getfixturevalue(archive_name), schemas.CAREGIVER_FEED
+    counts = ", ".join(f"count(nullif({name}::VARCHAR, ''))" for name in fields.names)
+    sql = f"SELECT count(*), {counts} FROM caregiver_feed WHERE contains(file_path, 'csv')"
+    [(total, *filled)] = run_sql(archive, sql)[1]
+
+    profile = caregiver_feed_profile(spark, archive)
+
+    types = [field.dataType.simpleString() for field in fields]
+    assert bag(profile) == bag(
+        (name, kind, kind.removesuffix("_ntz"), count, total)
+        for name, kind, count in zip(fields.names, types, filled, strict=True)
+    )
+
+
+def test_the_profile_shows_a_field_with_values_that_the_jobs_would_lose(spark, deliver):
+    deliver.feed(1, case("ann", benefits_end_date="open"), case("bob"))
+    profile = caregiver_feed_profile(spark, deliver.config_file)
+    assert ("benefits_end_date", "date", "string", 1, 2) in bag(profile)
+
+
+@pytest.mark.parametrize("encoding", ["INT96", "TIMESTAMP_MICROS", "TIMESTAMP_MILLIS"])
+def test_parquet_times_with_a_zone_are_read_as_utc(spark, tmp_path, encoding):
+    source = Source(str(tmp_path / "out"))
+    with settings(spark, {"spark.sql.parquet.outputTimestampType": encoding}):
+        spark.sql("SELECT TIMESTAMP '2024-03-10 04:30:00+02:00' AS time").write.parquet(source.path)
+    rows = files.read_parquet(spark, source, schema_of(time=TIME))
+    assert bag(rows) == {(datetime(2024, 3, 10, 2, 30),): 1}
+
+
 def test_parquet_columns_are_renamed_widened_and_required(spark, tmp_path):
     write_parquet(tmp_path / "a.parquet", schema_of(SID=INT, Code=TEXT), [{"SID": 1, "Code": "x"}])
     source = Source(str(tmp_path), {"site_sid": "SID", "institution_code": "Code"})
@@ -143,7 +178,7 @@ def test_an_inventory_overrules_file_times(spark, deliver, monkeypatch, names_in
         for n, t in [(1, 20), (2, 10)]
     ]
     write_parquet(deliver.root / "inventory.parquet", schemas.LISTING, inventory)
-    source = Source(f"{deliver.root}/site_associations", listing=f"{deliver.root}/inventory.parquet")
-    folder = AssociationFolder(spark, source)
+    source = deliver.workspace.config.source("site_associations")
+    folder = AssociationFolder(spark, replace(source, listing=f"{deliver.root}/inventory.parquet"))
 
     assert bag(folder.read(folder.backlog(10)).select("icn")) == {("day 1",): 1}

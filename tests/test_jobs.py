@@ -8,6 +8,7 @@ import pytest
 from musterroll.jobs import all_jobs, caregiver, disability, extract, identity, intake, maintenance
 from musterroll.jobs.drill import DrillStopError, StoppingWorkspace
 from musterroll.jobs.history import Run
+from musterroll.jobs.merging import MergeConflictError
 from musterroll.jobs.workspace import CAREGIVER, DISABILITY, IDENTITY, Workspace
 from musterroll.operators.conform import MissingColumnsError
 from musterroll.plans import links
@@ -91,6 +92,11 @@ class TestIdentityJob:
         assert bag(identity.run(workspace, with_deletes=True)) == expected
         assert workspace.table(IDENTITY).version() == 3
 
+    def test_a_rebuild_can_be_asked_for_and_moves_the_watermark(self, workspace):
+        expected = [("ann", None, "e1", "v1"), ("cy", None, None, None), (None, None, None, None)]
+        assert bag(identity.run(workspace, rebuild=True)) == bag(expected)
+        assert identity.history_in(workspace.table(identity.HISTORY)).watermark() == millis(day(2))
+
     def test_two_sites_with_one_code_stop_the_job_before_it_writes(self, deliver):
         deliver.institutions({DEFENCE: "200CORP", BENEFITS: "200CORP"})
         with pytest.raises(SharedInstitutionCodeError, match="200CORP"):
@@ -117,7 +123,9 @@ class TestCaregiverJob:
         deliver.feed(2, case("ann", "new", on=2), case("dee", "one"), case("dee", "other"))
         return deliver.workspace
 
-    MERGED = bag([("e1", "new"), ("e2", "roster"), (None, "Approved"), ("e4", "one"), ("e4", "other")])
+    MERGED = bag(
+        [("e1", "new"), ("e2", "roster"), (None, "Approved"), ("e4", "one"), ("e4", "other")]
+    )
 
     def test_every_file_takes_effect_once_wherever_the_job_stops(self, workspace):
         stop(caregiver.run, workspace, at=CAREGIVER)
@@ -141,6 +149,26 @@ class TestCaregiverJob:
         assert bag(caregiver.run(workspace).select("edipi", "status")) == self.MERGED
         assert bag(history.read().select("run_date", "file_count")) == {(RUN_DATE, 2): 1}
 
+    def test_a_conflict_can_be_made_to_stop_the_job_before_it_merges(self, workspace):
+        with pytest.raises(MergeConflictError, match="2 updates"):
+            caregiver.run(with_rules(workspace, fail_on_conflict=True))
+
+        assert bag(workspace.table(CAREGIVER).read().select("status")) == {("roster",): 2}
+        assert not workspace.table(caregiver.HISTORY).exists()
+
+    def test_updates_without_an_edipi_can_be_left_out(self, workspace):
+        table = caregiver.run(with_rules(workspace, insert_without_edipi=False))
+        assert bag(table.select("edipi", "status")) == self.MERGED - bag([(None, "Approved")])
+
+    def test_a_release_settles_and_archives_the_quarantine_once(self, workspace):
+        caregiver.run(workspace)
+        table = workspace.table(CAREGIVER)
+        for _ in range(2):
+            settled = caregiver.release_quarantine(workspace).where("edipi = 'e2'")
+            assert bag(settled.select("status")) == {("other",): 1}
+            assert table.read(QUARANTINE).isEmpty()
+            assert table.read(caregiver.RELEASED).count() == 2
+
     def test_merging_the_same_feed_again_if_newer_keeps_every_row(self, workspace):
         caregiver.load_roster(workspace)
         first, second = caregiver.merge_if_newer(workspace), caregiver.merge_if_newer(workspace)
@@ -208,13 +236,30 @@ def test_an_extract_refuses_to_guess_its_start(deliver, since):
         extract.run(with_rules(deliver.workspace, extract_since=since))
 
 
+def test_the_change_log_has_each_gain_and_loss_of_a_table_once(deliver, frame):
+    def a_run_writes(*edipis):
+        deliver.workspace.table(CAREGIVER).overwrite(frame("edipi string", *zip(edipis)))
+
+    a_run_writes("a", None, None, None)
+    first = [(1, "added", 1, "a"), (1, "added", 3, None)]
+    assert bag(extract.log_changes(deliver.workspace, CAREGIVER)) == bag(first)
+
+    a_run_writes("never logged")
+    a_run_writes("a", "b", None)
+
+    for _ in range(2):
+        logged = extract.log_changes(deliver.workspace, CAREGIVER)
+        assert bag(logged) == bag([*first, (3, "added", 1, "b"), (3, "removed", 2, None)])
+
+
 def test_the_start_of_an_extract_is_converted_to_utc():
     assert parse_since("2023-11-30T01:00:00+02:00") == datetime(2023, 11, 29, 23)
     assert parse_since(date(2023, 11, 30)) == datetime(2023, 11, 30)
 
 
 def test_validation_stores_every_row_unchanged_on_one_side_or_the_other(spark, tangled):
-    workspace, fields = workspace_for(spark, tangled), open_archive(spark, tangled)["disability_monthly"]
+    workspace = workspace_for(spark, tangled)
+    fields = open_archive(spark, tangled)["disability_monthly"]
     intake.validate_monthly_files(workspace, fields)
 
     table = workspace.table(intake.VALIDATED)

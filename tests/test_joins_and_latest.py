@@ -14,7 +14,7 @@ from musterroll.operators.joins import (
     missing_from,
     not_in,
 )
-from musterroll.operators.latest import greatest_row, latest, latest_tied, latest_untied
+from musterroll.operators.latest import greatest_row, latest, latest_tied, latest_untied, unseen
 from tests.support import bag
 
 
@@ -44,7 +44,8 @@ def test_fan_out_is_a_left_join(frame):
 def test_not_in_has_the_meaning_it_has_in_sql(spark, frame, listed):
     rows = frame("key int", (1,), (2,), (2,), (None,))
     other = frame("key int", *((value,) for value in listed))
-    expected = spark.sql("FROM {a} SELECT * WHERE key NOT IN (SELECT key FROM {b})", a=rows, b=other)
+    statement = "SELECT * FROM {rows} WHERE key NOT IN (SELECT key FROM {other})"
+    expected = spark.sql(statement, rows=rows, other=other)
     assert bag(not_in(rows, other, "key")) == bag(expected)
 
 
@@ -53,7 +54,8 @@ def test_join_within_finds_every_pair_up_to_and_including_the_tolerance(frame):
 
     def events():
         times = (datetime(1969, 12, 31) + timedelta(hours=random.randrange(50)) for _ in range(60))
-        return [(random.choice("ab"), time + timedelta(0, 0, random.randrange(2))) for time in times]
+        nudged = (time + timedelta(microseconds=random.randrange(2)) for time in times)
+        return [(random.choice("ab"), time) for time in nudged]
 
     left, right = events(), events()
     pairs = join_within(
@@ -107,10 +109,21 @@ def test_greatest_row_breaks_ties_by_the_next_column_with_nulls_lowest(versions)
     chosen = greatest_row(versions, ["key"], ["time", "value"], F.count("*").alias("rows"))
     assert chosen.columns == ["key", "time", "value", "rows"]
     assert bag(chosen) == bag(
-        [("plain", 2, "new", 4), ("copies", 2, "same", 3), ("undated", None, "a", 2), (None, 2, "new", 2)]
+        [
+            ("plain", 2, "new", 4),
+            ("copies", 2, "same", 3),
+            ("undated", None, "a", 2),
+            (None, 2, "new", 2),
+        ]
     )
 
 
+def test_unseen_rows_come_once_and_nulls_are_equal(frame):
+    rows = frame("a int, b int", (1, None), (1, None), (None, 1), (None, 1), (2, 2))
+    seen = frame("a int, b int", (1, None), (3, 3))
+    assert bag(unseen(rows, seen)) == bag([(None, 1), (2, 2)])
+
+
 def test_dropping_one_ambiguous_row_rescues_no_other_and_nulls_are_never_shared(frame):
     ambiguous = [("ann", "1"), ("ann", "2"), ("bob", "2"), (None, "3"), ("cy", "3")]
     clear = [("dee", "4"), (None, "5"), (None, "6"), ("eve", None), ("fay", None)]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from musterroll.operators.conform import MissingColumnsError
 from musterroll.operators.merge import (
-    MergeConflictError,
     replace_keys,
     upsert,
     upsert_columns,
@@ -28,8 +27,8 @@ def merge_by_hand(table, updates):
 
     merged = [offers[0] if len(offers := with_key(row[0], updates)) == 1 else row for row in table]
     merged += [row for row in updates if not with_key(row[0], table)]
-    held = [row for row in updates if with_key(row[0], table) and len(with_key(row[0], updates)) > 1]
-    return merged, held
+    contested = [row for row in updates if len(with_key(row[0], updates)) > 1]
+    return merged, [row for row in contested if with_key(row[0], table)]
 
 
 @few_examples
@@ -48,7 +47,11 @@ def test_upsert_follows_the_rules_of_merge(frame, table, updates):
 @given(table=rows, batches=st.lists(rows, max_size=4))
 @example(
     table=[("b", 1)],
-    batches=[[("a", 1), ("a", 2), (None, 1)], [("a", 3), ("b", 2)], [("a", 1), ("a", 1), (None, 1)]],
+    batches=[
+        [("a", 1), ("a", 2), (None, 1)],
+        [("a", 3), ("b", 2)],
+        [("a", 1), ("a", 1), (None, 1)],
+    ],
 )
 def test_one_ordered_upsert_equals_an_upsert_per_batch(frame, table, batches):
     updates = [(*row, number) for number, batch in enumerate(batches) for row in batch]
@@ -93,7 +96,7 @@ def test_one_column_upsert_equals_a_merge_per_column(frame, table, cells):
 def test_updates_are_aligned_by_name_in_any_case_and_converted(frame):
     table = frame("key string, rated_on string", ("a", None))
     updates = frame("extra int, RATED_ON int, Key string", (0, 20240101, "a"))
-    merged = upsert(table, updates, "key").rows_or_raise()
+    merged = upsert(table, updates, "key").rows
     assert (merged.columns, bag(merged)) == (table.columns, {("a", "20240101"): 1})
 
 
@@ -102,10 +105,20 @@ def test_updates_that_lack_a_column_are_refused(frame):
         upsert(frame("key string, rated_on string"), frame("key string"), "key")
 
 
-def test_a_conflict_can_be_made_an_error_that_names_its_key(frame):
-    merge = upsert(frame("key string", ("a",)), frame("key string", ("a",), ("a",)), "key")
-    with pytest.raises(MergeConflictError, match="stored key: a"):
-        merge.rows_or_raise()
+def test_every_update_is_told_its_fate(frame):
+    fates = [
+        ("stored", 1, "superseded"),
+        ("stored", 2, "overwrite"),
+        ("stored", 3, "conflict"),
+        ("stored", 3, "conflict"),
+        ("new", 1, "insert"),
+        ("new", 1, "insert"),
+        ("new", 2, "overwrite"),
+        (None, 3, "insert"),
+    ]
+    updates = frame("key string, batch int", *(row[:2] for row in fates))
+    merge = upsert_in_order(frame("key string, batch int", ("stored", 0)), updates, "key", "batch")
+    assert bag(merge.updates) == bag(fates)
 
 
 def test_only_a_strictly_newer_update_overwrites(frame):

@@ -5,7 +5,7 @@ from itertools import combinations
 from math import prod
 
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
 from musterroll.models import classifier, match_weights, rating_matcher
@@ -23,13 +23,14 @@ def test_scores_come_from_the_saved_model(frame, tmp_path):
     classifier.train(examples, clues, F.col("right"), path)
 
     scores = dict(examples.select("right", classifier.probability(clues, path)).collect())
-    assert LogisticRegressionModel.load(path).numFeatures == 1
+    assert GeneralizedLinearRegressionModel.load(path).numFeatures == 1
     assert scores[False] < 0.1 and scores[True] > 0.9
 
 
 def test_held_out_rating_lines_are_matched_without_a_look_at_their_labels(spark, sample, tmp_path):
     labels = dict(run_sql(sample, f"SELECT line_no, participant_id FROM {sql.FILE_RATINGS}")[1])
-    known = {row[0] for row in run_sql(sample, f"SELECT participant_id FROM {sql.MONTHLY_RATINGS}")[1]}
+    participants = run_sql(sample, f"SELECT participant_id FROM {sql.MONTHLY_RATINGS}")[1]
+    known = {row[0] for row in participants}
 
     matches = matching.rating_record_matching(spark, sample).collect()
 
@@ -88,8 +89,8 @@ def test_both_models_cope_with_useless_or_missing_labels(spark, request, archive
 
 
 def agreements_of_all_pairs(archive):
-    fields = ", ".join([*match_weights.BLOCK, *match_weights.COMPARED])
-    rows = run_sql(archive, f"SELECT {sql.integer('ptcpnt_id')}, {fields} FROM disability_monthly")[1]
+    fields = ", ".join([sql.integer("ptcpnt_id"), *match_weights.BLOCK, *match_weights.COMPARED])
+    rows = run_sql(archive, f"SELECT {fields} FROM disability_monthly")[1]
     by_participant = defaultdict(list)
     for participant, *values in rows:
         by_participant[participant].append(values)

@@ -1,6 +1,6 @@
 import csv
 import io
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
@@ -50,8 +50,22 @@ def test_type_step_is_the_narrowest_type_that_fits(evaluate):
 def test_calendar_dates_have_eight_digits_and_exist(evaluate):
     real = [20240229, 10000101, 15821010, 99991231]
     unreal = [20230229, 19000229, 20231301, 20230100, 9990101, 100000101, -20230101, 0, None]
-    expected = dict.fromkeys(real, True) | dict.fromkeys(unreal, False)
-    assert evaluate(parsing.is_calendar_date, expected, "int") == expected
+    expected = {digits: date.fromisoformat(str(digits)) for digits in real} | dict.fromkeys(unreal)
+    assert evaluate(parsing.calendar_date, expected, "int") == expected
+
+
+def test_times_are_in_utc_whatever_offset_they_were_written_with(evaluate):
+    same_moment = [
+        "2024-03-10 02:30:00",
+        "2024-03-10T02:30:00.000Z",
+        "2024-03-10T02:30:00.000+0000",
+        "2024-03-09T21:30:00-05:00",
+        "2024-03-10 08:00:00 +05:30",
+        "2024-03-10T04:30:00+02",
+    ]
+    expected = dict.fromkeys(same_moment, datetime(2024, 3, 10, 2, 30))
+    expected |= {"2024-03-10": datetime(2024, 3, 10), "soon": None, "": None, None: None}
+    assert evaluate(parsing.to_time, expected) == expected
 
 
 def test_percentages_are_padded_or_cut_to_three_characters(evaluate):
@@ -83,6 +97,7 @@ def test_csv_lines_split_like_those_of_the_standard_library(frame):
 def test_time_arithmetic_ignores_the_clock_change_of_the_session_zone(frame):
     start, end = datetime(2024, 3, 10, 1, 30), datetime(2024, 3, 10, 3, 30, 0, 1)
     rows = frame("start timestamp_ntz, end timestamp_ntz", (start, end))
-    start_slice, end_slice = (times.time_slice(rows[name], timedelta(hours=1)) for name in rows.columns)
+    hour = timedelta(hours=1)
+    start_slice, end_slice = (times.time_slice(rows[name], hour) for name in rows.columns)
     result = rows.select(times.seconds_between(rows.start, rows.end), end_slice - start_slice)
     assert tuple(result.first()) == (Decimal("7200.000001"), 2)

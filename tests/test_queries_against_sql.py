@@ -1,5 +1,7 @@
 """Every query with an exact result gives the rows of the plain SQL that stands beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from musterroll.queries import (
@@ -44,6 +46,9 @@ SQL_OF = {
     caregivers.caregiver_update_restart: caregivers.UPDATED_CAREGIVERS_SQL,
     caregivers.caregiver_file_replay: caregivers.CAREGIVERS_FILE_BY_FILE_SQL,
     caregivers.caregiver_merge_if_newer: caregivers.CAREGIVERS_MERGED_IF_NEWER_SQL,
+    caregivers.caregiver_update_with_endings: caregivers.CAREGIVERS_WITH_ENDINGS_SQL,
+    caregivers.caregiver_quarantine_release: caregivers.RELEASED_CAREGIVERS_SQL,
+    caregivers.caregiver_change_log: caregivers.CAREGIVER_CHANGES_SQL,
     caregiver_reports.caregiver_feed_reconciliation: caregiver_reports.FEED_RECONCILIATION_SQL,
     caregiver_reports.caregiver_merge_conflicts: caregiver_reports.MERGE_CONFLICTS_SQL,
     caregiver_reports.caregivers_without_edipi: caregiver_reports.CAREGIVERS_WITHOUT_EDIPI_SQL,
@@ -59,6 +64,7 @@ SQL_OF = {
     disability.disability_merge_preview: disability.MERGE_PREVIEW_SQL,
     disability.disability_rating_changes: disability.RATING_CHANGES_SQL,
     disability.disability_source_disagreement: disability.SOURCE_DISAGREEMENT_SQL,
+    disability.deceased_participants_listed: disability.LISTED_DECEASED_SQL,
     disability.disability_key_repair: disability.KEY_REPAIR_SQL,
     disability.disability_table_dedup: disability.DEDUPLICATED_DISABILITY_SQL,
     disability_files.rating_file_read: disability_files.TYPED_RATING_LINES_SQL,
@@ -70,6 +76,7 @@ SQL_OF = {
     checks.changed_rows_extract_job: checks.CHANGED_ROWS_SQL,
     checks.eligibility_by_edipi: checks.ELIGIBILITY_BY_EDIPI_SQL,
     checks.stored_key_audit: checks.STORED_KEY_AUDIT_SQL,
+    checks.stale_edipis: checks.STALE_EDIPIS_SQL,
     checks.all_jobs_entry_point: checks.OUTPUT_SIZES_SQL,
     deliveries.pending_files: deliveries.PENDING_FILES_SQL,
     deliveries.run_history_upsert: deliveries.RECORDED_RUNS_SQL,
@@ -89,39 +96,33 @@ SQL_OF = {
     matching.duplicate_participant_candidates: matching.DUPLICATE_PARTICIPANTS_SQL,
 }
 
+CASES = [(query, archive) for query in SQL_OF for archive in ("sample", "tangled", "empty")]
 
-@pytest.mark.parametrize("archive_name", ["sample", "tangled"])
-@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, archive_name):
-    archive = request.getfixturevalue(archive_name)
-    columns, expected = run_sql(archive, SQL_OF[query])
 
-    result = query(spark, archive)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The columns and rows of the selected cases, worked out several at a time to use all cores."""
 
-    assert expected, "the archive should exercise this query"
-    assert result.columns == columns
-    assert bag(result) == bag(expected)
+    def run(query, archive):
+        result = query(spark, archive)
+        return result.columns, bag(result)
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["archive"]) for item in selected]
+    with ThreadPoolExecutor(6) as threads:
+        yield {
+            (query, archive): threads.submit(run, query, request.getfixturevalue(archive))
+            for query, archive in cases
+        }
+        threads.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        checks.all_jobs_entry_point,
-        checks.stored_key_audit,
-        links.site_quality_report,
-        deliveries.run_history_upsert,
-        disability.disability_monthly_backfill,
-        person_graph.person_clusters,
-        streams.stream_identity_table,
-        streams.stream_caregiver_edipi_match,
-        streams.stream_site_activity,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_query_copes_with_empty_tables(spark, empty, query):
-    columns, expected = run_sql(empty, SQL_OF[query])
 
-    result = query(spark, empty)
+@pytest.mark.parametrize(("query", "archive"), CASES)
+def test_query_matches_its_sql(results, request, query, archive):
+    expected_columns, expected_rows = run_sql(request.getfixturevalue(archive), SQL_OF[query])
+
+    columns, rows = results[query, archive].result()
 
-    assert result.columns == columns
-    assert bag(result) == bag(expected)
+    assert expected_rows or archive == "empty", "the archive should exercise this query"
+    assert columns == expected_columns
+    assert rows == bag(expected_rows)

@@ -17,7 +17,8 @@ def edit_distance(one, other):
 def misspelt(random, name):
     for _ in range(random.choice([0, 0, 1, 1, 2])):
         place = random.randint(0, len(name))
-        name = name[:place] + random.choice(["", "A", "𠀀", " "]) + name[place + random.randint(0, 1) :]
+        added, removed = random.choice(["", "A", "𠀀", " "]), random.randint(0, 1)
+        name = name[:place] + added + name[place + removed :]
     return name
 
 
@@ -27,7 +28,8 @@ def test_signatures_miss_no_pair_that_comparing_all_pairs_finds(frame):
     for block in range(60):
         lengths = [random.choice([0, 1, 2, 3, 5, 8, 13, 40]) for _ in range(2)]
         names = ["".join(random.choices("ABCÉ", k=length)) for length in lengths]
-        records += [(len(records) + n, block, *(misspelt(random, x) for x in names)) for n in range(12)]
+        for _ in range(12):
+            records.append((len(records), block, *(misspelt(random, name) for name in names)))
 
     expected = {
         (one[0], other[0], distance)

@@ -69,6 +69,24 @@ def test_only_folders_that_this_writer_made_and_superseded_are_removed(spark, ta
     assert [Path(folder).exists() for folder in versions] == [True, True, False, True, True]
 
 
+def test_folders_left_by_other_writers_are_listed_but_not_removed(spark, table):
+    written = []
+    for size in (1, 2, 3):
+        StoredTable(spark, table.path).overwrite(spark.range(size))
+        written += table.folders()
+    unpublished = f"{table.path}/{table.draft(spark.range(9)).folder}"
+
+    assert set(table.unused_folders(versions_kept=2)) == {written[0], unpublished}
+    assert ids(table.read(version=1)) == [0]
+    with pytest.raises(ValueError, match="current version"):
+        table.unused_folders(versions_kept=0)
+
+
+def test_remarks_on_a_change_come_back_but_stay_out_of_the_table(spark, table):
+    written = table.overwrite(spark.range(1).withColumn("why", F.lit("new")), remarks=["why"])
+    assert (bag(written), bag(table.read())) == ({(0, "new"): 1}, {(0,): 1})
+
+
 def test_an_existing_table_cannot_be_adopted_over(spark, table):
     table.overwrite(spark.range(1))
     with pytest.raises(FileExistsError):

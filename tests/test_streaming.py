@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from musterroll.jobs.drill import StoppingWorkspace
 from musterroll.jobs.workspace import DISABILITY
 from musterroll.plans.identity import SharedInstitutionCodeError
+from musterroll.queries import streams
 from musterroll.schemas import CAREGIVER_FEED, PERCENTAGE
 from musterroll.streaming import changes, edipi_match, monitors, tables
 from musterroll.streaming.runner import Pace
 from tests.deliveries import BENEFITS, DEFENCE, case, day, link, rating
-from tests.support import bag
+from tests.support import bag, run_sql
 
 
 @pytest.fixture
@@ -33,7 +34,12 @@ def forget_last_batch(table):
         record.unlink()
 
 
-def test_later_rows_clear_restore_and_remove_identities(deliver, catch_up):
+@pytest.mark.parametrize("rebuild_share", [0, 100], ids=["rebuilt", "refreshed"])
+def test_later_rows_clear_restore_and_remove_identities(
+    deliver, catch_up, monkeypatch, rebuild_share
+):
+    monkeypatch.setattr(tables, "REBUILD_SHARE", rebuild_share)
+
     def identities():
         table = catch_up(tables.maintain_identities, tables.LIVE_IDENTITIES)
         return bag(table.read().select("icn", "edipi"))
@@ -49,6 +55,12 @@ def test_later_rows_clear_restore_and_remove_identities(deliver, catch_up):
     assert identities() == {("ann", "e1"): 1}
 
 
+def test_refreshing_only_touched_persons_gives_the_rebuilt_table(spark, tangled, monkeypatch):
+    monkeypatch.setattr(tables, "REBUILD_SHARE", 100)
+    expected = run_sql(tangled, streams.LIVE_IDENTITIES_SQL)[1]
+    assert bag(streams.stream_identity_table(spark, tangled)) == bag(expected)
+
+
 def test_the_identity_stream_does_not_start_if_two_sites_share_a_code(deliver):
     deliver.institutions({DEFENCE: "200DOD", BENEFITS: "200DOD"})
     with pytest.raises(SharedInstitutionCodeError):
@@ -118,9 +130,11 @@ def test_an_alert_is_raised_at_once_and_never_withdrawn(deliver, catch_up, frame
         return bag(catch_up(monitors.raise_pow_alerts, monitors.POW_ALERTS).read())
 
     deliver.workspace.table(DISABILITY).overwrite(frame("icn string", ("bob",), (None,)))
-    deliver.associations(1, *(link(icn, 1, "x", on=5, pow_flag="Y") for icn in ("ann", "bob", None)))
+    flagged = (link(icn, 1, "x", on=5, pow_flag="Y") for icn in ("ann", "bob", None))
+    deliver.associations(1, *flagged)
     assert alerts() == {("ann", day(5), day(5), 1): 1}
-    deliver.associations(2, link("ann", 1, "x", on=9, op_code="D"), link("ann", 2, "y", pow_flag="Y"))
+    deleted, late = link("ann", 1, "x", on=9, op_code="D"), link("ann", 2, "y", pow_flag="Y")
+    deliver.associations(2, deleted, late)
     assert alerts() == {("ann", day(1), day(5), 2): 1}
 
 

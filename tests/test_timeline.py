@@ -73,7 +73,8 @@ def test_as_of_takes_the_newest_fact_at_or_before_each_probe(frame):
         "asked",
         "known",
     )
-    assert bag(answers) == bag(
-        (key, asked, *max(((t, v) for k, t, v in facts if k == key and t <= asked), default=(None, None)))
-        for key, asked in set(probes)
-    )
+
+    def newest_fact(key, asked):
+        return max(((t, v) for k, t, v in facts if k == key and t <= asked), default=(None, None))
+
+    assert bag(answers) == bag((*probe, *newest_fact(*probe)) for probe in set(probes))
