@@ -96,12 +96,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="musterroll", description=__doc__)
-    parser.set_defaults(run_date=None, since=None)
+    parser.set_defaults(run_date=None, since=None, month=None)
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="run a batch job on the configured tables")
     run.add_argument("job", choices=JOBS)
     run.add_argument("--since", help="the time from which the extract takes rows")
+    run.add_argument("--month", type=date.fromisoformat, help="the date of the monthly file")
     run.set_defaults(command=_run_job)
 
     stream = commands.add_parser("stream", help="run a streaming job on the configured folders")
@@ -126,9 +127,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("location", help="an archive folder or a TOML configuration file")
         command.add_argument("--output", help="a new Parquet folder; without it, rows are shown")
 
-    adopt = commands.add_parser("adopt", help="start a stored table from existing Parquet data")
+    adopt = commands.add_parser("adopt", help="start a stored table from an existing one")
     adopt.add_argument("table", choices=migration.ADOPTABLE)
     adopt.add_argument("config", help="a TOML configuration file that has the table as an input")
+    adopt.add_argument("--format", default="parquet", help="any format that the session can read")
     adopt.set_defaults(command=_adopt_table)
 
     status = commands.add_parser("tables", help="describe each stored table in a line of JSON")
@@ -142,7 +144,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _workspace(options: argparse.Namespace) -> Workspace:
     config = load_config(options.config)
-    given = {"run_date": options.run_date, "extract_since": options.since}
+    given = {
+        "run_date": options.run_date,
+        "extract_since": options.since,
+        "monthly_file_date": options.month,
+    }
     overrides = {name: value for name, value in given.items() if value is not None}
     config = replace(config, rules=replace(config.rules, **overrides))
     return Workspace(build_session("musterroll"), config)
@@ -172,7 +178,7 @@ def _run_sql(options: argparse.Namespace) -> None:
 
 
 def _adopt_table(options: argparse.Namespace) -> None:
-    migration.adopt(_workspace(options), options.table)
+    migration.adopt(_workspace(options), options.table, options.format)
 
 
 def _describe_tables(options: argparse.Namespace) -> None:

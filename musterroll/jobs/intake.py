@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from musterroll.jobs.workspace import Workspace
 from musterroll.plans import disability, disability_files
 from musterroll.plans.disability_files import ACCEPTED
+from musterroll.sources.scratch import Scratch
 from musterroll.sources.stored_table import QUARANTINE, ROWS
 
 TYPED = "monthly_typed"
@@ -36,10 +37,11 @@ def validate_monthly_files(workspace: Workspace, fields: DataFrame | None = None
 
 def select_latest_ratings(workspace: Workspace, fields: DataFrame | None = None) -> DataFrame:
     """Store each participant's latest rating per file and quarantine ties. Returns the table."""
-    ratings = disability.monthly_ratings(_or_configured(fields, workspace))
-    accepted, tied = disability.accepted_ratings(ratings), disability.tied_ratings(ratings)
     table = workspace.table(LATEST_RATINGS)
-    table.commit(replace={ROWS: accepted, QUARANTINE: tied})
+    with Scratch(workspace.spark, "ratings") as scratch:
+        ratings = scratch.save(disability.monthly_ratings(_or_configured(fields, workspace)))
+        accepted, tied = disability.accepted_ratings(ratings), disability.tied_ratings(ratings)
+        table.commit(replace={ROWS: accepted, QUARANTINE: tied})
     return table.read()
 
 

@@ -19,8 +19,8 @@ ADOPTABLE = {
 _JOB_OF_HISTORY = {identity.HISTORY: identity.JOB, caregiver.HISTORY: caregiver.JOB}
 
 
-def adopt(workspace: Workspace, name: str) -> DataFrame:
-    """Copy the Parquet input called ``name`` to the stored table of that name, which must be new.
+def adopt(workspace: Workspace, name: str, data_format: str = "parquet") -> DataFrame:
+    """Copy the input called ``name`` to the stored table of that name, which must be new.
 
     A history needs only its dates and watermarks; the job then carries on from the last of them.
     """
@@ -28,7 +28,7 @@ def adopt(workspace: Workspace, name: str) -> DataFrame:
     if table.exists():
         raise FileExistsError(f"{table.path} already holds a table")
     our_names = {theirs: ours for ours, theirs in source.columns.items()}
-    rows = workspace.spark.read.parquet(source.path).withColumnsRenamed(our_names)
+    rows = workspace.spark.read.load(source.path, data_format).withColumnsRenamed(our_names)
     if name in _JOB_OF_HISTORY:
         require_columns(rows.columns, ["run_date", "watermark_ms"], source.path)
         rows = conform(rows, schemas.RUN_HISTORY, job=F.lit(_JOB_OF_HISTORY[name]))

@@ -6,18 +6,19 @@ the model is fitted to those counts: one pass over the data, and the same fit on
 
 from collections.abc import Mapping
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.functions.records import is_true
+from musterroll.sources.scratch import Scratch
 
 # Named conditions on a row. A saved model fits only the clues, in order, that it was trained on.
 Clues = Mapping[str, Column]
 
-_REGULARISATION = 0.005
-_TOLERANCE = 0.01
+_REGULARISATION = 0.001
+_TOLERANCE = 0.001
 _SCORE_DIGITS = 6
 
 
@@ -37,15 +38,16 @@ def train(examples: DataFrame, clues: Clues, is_right: Column, path: str) -> Non
         F.array_repeat(F.lit(0.0), len(clues)), F.col("id").cast("double"), F.lit(1)
     )
     patterns = counts.union(neutral).repartition(1).sortWithinPartitions("clues", "label", "count")
-    learner = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=_REGULARISATION, tol=_TOLERANCE
-    )
-    learner.fit(patterns.withColumn("features", array_to_vector("clues"))).save(path)
+    learner = LogisticRegression(weightCol="count", regParam=_REGULARISATION, tol=_TOLERANCE)
+    # The learner evaluates its input several times, so it gets the counts and not their plan.
+    with Scratch(examples.sparkSession, "examples") as scratch:
+        features = scratch.save(patterns).withColumn("features", array_to_vector("clues"))
+        learner.fit(features).save(path)
 
 
 def probability(clues: Clues, path: str) -> Column:
     """The score of the model saved at ``path``, as a plain column expression."""
-    model = GeneralizedLinearRegressionModel.load(path)
+    model = LogisticRegressionModel.load(path)
     terms = zip(model.coefficients.toArray().tolist(), _values(clues), strict=True)
     log_odds = sum((weight * value for weight, value in terms), F.lit(model.intercept))
     return F.round(1 / (1 + F.exp(-log_odds)), _SCORE_DIGITS)

@@ -12,6 +12,7 @@ from musterroll.functions.times import seconds_between
 from musterroll.models import classifier
 from musterroll.operators.ambiguity import shared_keys
 from musterroll.operators.joins import found_in, join_on, mark_found
+from musterroll.operators.reuse import reusable
 from musterroll.plans.identity import Sites
 from musterroll.plans.links import IDENTIFIER_AT_SITE, LINK, PERSON_AT_SITE, link_states
 from musterroll.sources.scratch import Scratch, materialize
@@ -29,13 +30,17 @@ def _competing_links(log: DataFrame, scratch: Scratch) -> DataFrame:
             F.bool_or(F.col("edipi") == F.col("site_identifier")).alias("is_own_edipi"),
         )
     )
-    holders = states.groupBy(*IDENTIFIER_AT_SITE).agg(
-        F.count("*").alias("holders"),
-        F.count_if("is_current").alias("current_holders"),
-        F.min("first_modified").alias("first_held"),
-    )
     current = states.where("is_current")
-    competing = found_in(current, shared_keys(current, PERSON_AT_SITE), PERSON_AT_SITE)
+    competing = reusable(found_in(current, shared_keys(current, PERSON_AT_SITE), PERSON_AT_SITE))
+    holders = (
+        found_in(states, competing, IDENTIFIER_AT_SITE)
+        .groupBy(*IDENTIFIER_AT_SITE)
+        .agg(
+            F.count("*").alias("holders"),
+            F.count_if("is_current").alias("current_holders"),
+            F.min("first_modified").alias("first_held"),
+        )
+    )
     return scratch.save(join_on(competing, holders, IDENTIFIER_AT_SITE))
 
 
@@ -87,9 +92,9 @@ def _labelled(links: DataFrame, identities: DataFrame, sites: Sites) -> DataFram
         for column, site in sites.items()
     )
     stored_links = identities.select("icn", F.inline(F.array(*named)))
-    marked = mark_found(links, stored_links, LINK, "is_right")
+    marked = reusable(mark_found(links, stored_links, LINK, "is_right"))
     groups = marked.groupBy(*PERSON_AT_SITE).agg((F.count_if("is_right") == 1).alias("labelled"))
-    return found_in(marked, groups.where("labelled"), PERSON_AT_SITE, null_safe=True)
+    return found_in(marked, groups.where("labelled"), PERSON_AT_SITE)
 
 
 def resolve_links(

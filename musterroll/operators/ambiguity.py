@@ -1,13 +1,12 @@
 """Find and remove rows that share a key which ought to be unique."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.operators.joins import missing_from
+from musterroll.operators.reuse import reusable
 
 
 def duplicates(rows: DataFrame, keys: Sequence[str], name: str, *details: Column) -> DataFrame:
@@ -16,14 +15,8 @@ def duplicates(rows: DataFrame, keys: Sequence[str], name: str, *details: Column
 
 
 def shared_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys with several rows. A key that holds a null is unknown, so nobody shares it.
-
-    Nulls are left out of the count, not filtered: a filter would be pushed down to the scan,
-    and Spark could then not reuse the shuffle behind ``rows`` where the result is joined back.
-    """
-    known = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    counted = rows.groupBy(*keys).agg(F.count_if(known).alias("_rows"))
-    return counted.where(F.col("_rows") > 1).select(*keys)
+    """Keys with several rows. A key that holds a null is unknown, so nobody shares it."""
+    return duplicates(rows.dropna(subset=keys), keys, "_rows").select(*keys)
 
 
 def drop_ambiguous(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame:
@@ -31,7 +24,7 @@ def drop_ambiguous(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame:
 
     Each test looks at the whole input, so removing one row never rescues another.
     """
-    kept = rows
+    kept = rows = reusable(rows)
     for keys in key_sets:
-        kept = missing_from(kept, shared_keys(rows, keys), keys, null_safe=True)
+        kept = missing_from(kept, shared_keys(rows, keys), keys)
     return kept

@@ -1,17 +1,18 @@
 """Graph algorithms as repeated joins, for paths of any length and nodes of any degree.
 
-Each pass is saved to the shared scratch folder, and the figures that decide whether to go on
-are taken during that write.
+Each pass is saved to the caller's scratch folder, and the figures that decide whether to go on
+are taken during that write. The results lie in that folder too.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterroll.operators.joins import lookup
-from musterroll.sources.scratch import Scratch, materialize
+from musterroll.operators.joins import join_on, lookup
+from musterroll.operators.reuse import reusable
+from musterroll.sources.scratch import Scratch
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` on an edge between two different nodes, its component's smallest ``root``.
 
     ``edges`` has two columns. They are rewired until every component is a star around its
@@ -23,15 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    with Scratch(edges.sparkSession, "components") as scratch:
-        edges = scratch.save(edges.distinct())
-        moved = True
-        while moved:
-            rewired = _small_star(_large_star(edges))
-            edges, totals = scratch.save_measured(rewired, moved=F.bool_or("moved"))
-            moved = totals["moved"]
-        roots = edges.select(F.col("root").alias("node"), "root").distinct()
-        return materialize(edges.select("node", "root").unionByName(roots), "components")
+    edges, totals = scratch.save(edges.distinct()), {"moved": True}
+    while totals["moved"]:
+        rewired = _small_star(reusable(_large_star(edges)))
+        edges, totals = scratch.save_measured(rewired, moved=F.bool_or("moved"))
+    roots = edges.select(F.col("root").alias("node"), "root").distinct()
+    return edges.select("node", "root").unionByName(roots)
 
 
 def _lowest_roots(edges: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node's smaller neighbours, and the node itself, to the smallest of them."""
     moves = F.col("root") != F.col("lowest")
-    rewired = lookup(edges, _lowest_roots(edges), ["node"], null_safe=True).select(
+    rewired = lookup(edges, _lowest_roots(edges), ["node"]).select(
         F.when(moves, F.col("root")).otherwise(F.col("node")).alias("node"),
         F.col("lowest").alias("root"),
         (F.col("moved") | moves).alias("moved"),
@@ -59,7 +57,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rewired.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
 
 
-def chain_ends(successors: DataFrame) -> DataFrame:
+def chain_ends(successors: DataFrame, scratch: Scratch) -> DataFrame:
     """Follow each ``node`` from ``successor`` to successor, up to a node that has none.
 
     Adds that node as ``end`` and the number of ``hops``; both are null if the chain runs into a
@@ -74,14 +72,13 @@ def chain_ends(successors: DataFrame) -> DataFrame:
         F.lit(False).alias("ended"),
     )
     open_chains = F.count_if(~F.col("ended"))
-    with Scratch(successors.sparkSession, "chains") as scratch:
-        chains, totals = scratch.save_measured(chains, open=open_chains)
-        open_before = None
-        while totals["open"] not in (0, open_before):
-            open_before = totals["open"]
-            chains, totals = scratch.save_measured(_jump(chains), open=open_chains)
-        outcome = {name: F.when(F.col("ended"), F.col(name)) for name in ("end", "hops")}
-        return materialize(chains.withColumns(outcome).drop("ended"), "chains")
+    chains, totals = scratch.save_measured(chains, open=open_chains)
+    open_before = None
+    while totals["open"] not in (0, open_before):
+        open_before = totals["open"]
+        chains, totals = scratch.save_measured(_jump(chains), open=open_chains)
+    outcome = {name: F.when(F.col("ended"), F.col(name)) for name in ("end", "hops")}
+    return chains.withColumns(outcome).drop("ended")
 
 
 def _jump(chains: DataFrame) -> DataFrame:
@@ -98,44 +95,59 @@ def _jump(chains: DataFrame) -> DataFrame:
     )
 
 
-def nearest_source(members: DataFrame) -> DataFrame:
-    """For each wanted ``node`` that can reach a source, the nearest ``source`` and its ``hops``.
+def nearest_source(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``node`` of the graph that can reach one, the nearest ``source`` and the ``hops``.
 
-    ``members`` has the columns ``node``, ``hub``, ``is_source`` and ``is_wanted``. The nodes of
-    a hub are all one hop apart; the search passes through the hub and never forms their pairs.
-    Of several nearest sources the smallest wins. The search widens by one hop per pass, over the
-    nodes not yet passed, and stops as soon as no wanted node is left.
+    ``edges`` has two columns and names each pair once; ``sources`` has one. Of several nearest
+    sources the smallest wins. Distances spread as in the Bellman-Ford algorithm, but a stretch
+    without forks is crossed in one step, so a chain of n nodes takes about log n passes.
     """
-    reached = F.col("source").isNotNull()
-    members = members.select(
-        "node",
-        "hub",
-        "is_wanted",
-        F.when(F.col("is_source"), F.col("node")).alias("source"),
-        F.when(F.col("is_source"), 0).alias("hops"),
+    one, other = edges.columns
+    arcs = scratch.save(edges.select(F.inline(F.array(_arc(one, other), _arc(other, one)))))
+    neighbours = arcs.groupBy("node").agg(
+        F.count("*").alias("degree"),
+        F.min("neighbour").alias("left"),
+        F.max("neighbour").alias("right"),
+    )
+    starts = sources.toDF("node").distinct().withColumn("source", F.col("node"))
+    nodes = scratch.save(neighbours.join(starts, "node", "left"))
+
+    passages = nodes.where((F.col("degree") == 2) & F.isnull("source"))
+    routes = arcs.withColumn("length", F.lit(1)).unionByName(_shortcuts(passages, scratch))
+    reached = nodes.dropna(subset="source").select(
+        "node", F.lit(0).alias("hops"), "source", F.lit(True).alias("improved")
+    )
+    totals = {"improved": True}
+    while totals["improved"]:
+        relaxed = _relax(reached, routes)
+        reached, totals = scratch.save_measured(relaxed, improved=F.bool_or("improved"))
+    return reached.select("node", "source", "hops")
+
+
+def _arc(start: str, end: str) -> Column:
+    return F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
+
+
+def _shortcuts(passages: DataFrame, scratch: Scratch) -> DataFrame:
+    """From each arc into a stretch of nodes with only one way on, to where the stretch ends."""
+
+    def through(entry: str, way_on: str) -> Column:
+        return F.struct(_arc(entry, "node").alias("node"), _arc("node", way_on).alias("successor"))
+
+    onward = passages.select(F.inline(F.array(through("left", "right"), through("right", "left"))))
+    crossings = chain_ends(onward, scratch).dropna(subset="end")
+    return crossings.select("node.node", "end.neighbour", (F.col("hops") + 1).alias("length"))
+
+
+def _relax(reached: DataFrame, routes: DataFrame) -> DataFrame:
+    """Offer the distances that have just improved along every route, and keep each node's best."""
+    news = reached.where("improved").withColumnRenamed("node", "neighbour")
+    offers = join_on(routes, news, ["neighbour"]).select(
+        "node", (F.col("hops") + F.col("length")).alias("hops"), "source", "improved"
+    )
+    return (
+        offers.unionByName(reached.withColumn("improved", F.lit(False)))
+        .groupBy("node")
+        .agg(F.min(F.struct("hops", "source", "improved")).alias("best"))
+        .select("node", "best.*")
     )
-    with Scratch(members.sparkSession, "search") as scratch:
-        hops = 0
-        while True:
-            members, totals = scratch.save_measured(
-                members,
-                frontier=F.count_if(F.col("hops") == hops),
-                waiting=F.count_if(F.col("is_wanted") & ~reached),
-            )
-            if not (totals["frontier"] and totals["waiting"]):
-                break
-            hops += 1
-            members = _widen(members, hops)
-        found = members.where(F.col("is_wanted") & reached).select("node", "source", "hops")
-        return materialize(found.distinct(), "search")
-
-
-def _widen(members: DataFrame, hops: int) -> DataFrame:
-    """Reach the nodes that share a hub with those at distance ``hops - 1``."""
-    frontier = members.where(F.col("hops") == hops - 1)
-    unreached = members.where(F.col("source").isNull()).drop("source", "hops")
-    hubs = frontier.groupBy("hub").agg(F.min("source").alias("source"))
-    offers = lookup(unreached, hubs, ["hub"]).dropna(subset="source")
-    nodes = offers.groupBy("node").agg(F.min("source").alias("source"), F.lit(hops).alias("hops"))
-    answered = members.where(F.col("is_wanted") & F.col("source").isNotNull())
-    return lookup(unreached, nodes, ["node"]).unionByName(answered)

@@ -8,10 +8,6 @@ but the join gets shuffles of its own and can always be split. Nothing is broadc
 Spark broadcasts a side only when its size is under the session's threshold.
 
 Two aggregates by the same key need none of this, and are joined plainly to save the shuffles.
-
-A join that is not null-safe makes Spark filter null keys at the scan. Where one aggregate feeds
-two branches of a plan, that filter can reach one branch only, and the input is then read and
-shuffled twice. Such joins are made null-safe even if they never meet a null key.
 """
 
 from collections.abc import Sequence
@@ -21,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.functions.times import duration, time_slice
+from musterroll.operators.reuse import reusable
 
 
 def join_on(
@@ -98,6 +95,7 @@ def fan_out(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFra
     It runs as an inner join plus the unmatched rows, because only an inner join can be split
     on its right side.
     """
+    rows = reusable(rows)
     unmatched = missing_from(rows, matches, keys)
     return join_on(rows, matches, keys).unionByName(unmatched, allowMissingColumns=True)
 

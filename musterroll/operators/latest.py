@@ -37,7 +37,8 @@ def latest_untied(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     """Each key's row with the greatest ``order``, or nothing if several rows, even copies, tie.
 
     Two aggregates break ties in opposite directions. They pick the same row only if there is
-    no tie, which settles the question in one shuffle.
+    no tie, which settles the question in one shuffle. The row numbers that break the ties only
+    have to differ, so a retried task that numbers its rows otherwise gives the same result.
     """
     others = [name for name in rows.columns if name not in (*keys, order)]
     ends = (

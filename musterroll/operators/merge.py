@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from musterroll.operators.conform import align, conform
 from musterroll.operators.joins import join_on, lookup, missing_from
 from musterroll.operators.latest import collapse_copies
+from musterroll.operators.reuse import reusable
 from musterroll.schemas import extended
 
 # What becomes of an update. A superseded one would overwrite, but a later batch does so again.
@@ -94,7 +95,7 @@ def upsert_in_order(table: DataFrame, updates: DataFrame, key: str, batch: str)
     updates = align(updates.withColumn("_batch", F.col(batch)), schema)
     this_batch, single = F.col("_batch"), F.col("_offered") == 1
 
-    tallies = collapse_copies(updates.select(key, "_batch").dropna(), "_offered")
+    tallies = reusable(collapse_copies(updates.select(key, "_batch").dropna(), "_offered"))
     decisive_batches = (
         _with_stored_keys(tallies, table, key)
         .groupBy(key)
@@ -110,7 +111,7 @@ def upsert_in_order(table: DataFrame, updates: DataFrame, key: str, batch: str)
         .when(single, SUPERSEDED)
         .otherwise(CONFLICT)
     )
-    fates = lookup(tallies, decisive_batches, [key], null_safe=True).withColumn("fate", fate)
+    fates = lookup(tallies, decisive_batches, [key]).withColumn("fate", fate)
     judged = lookup(updates, fates.select(key, "_batch", "fate"), [key, "_batch"])
     return Merge(table, judged.drop("_batch").fillna(INSERT, "fate"), key)
 

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from musterroll.functions.times import time_slice
 from musterroll.operators.joins import lookup
 from musterroll.operators.latest import collapse_copies
+from musterroll.operators.reuse import reusable
 
-SLICE_WIDTH = timedelta(hours=6)
+# Narrower slices share out a busy key's rows more finely, but leave it more summaries.
+SLICE_WIDTH = timedelta(hours=1)
 
 
 def accumulate(
@@ -34,7 +36,7 @@ def accumulate(
     What earlier slices add up to enters each slice as an extra first row.
     """
     direction = F.desc if newest_first else F.asc
-    sliced = points.withColumn("_slice", time_slice(F.col(time), width))
+    sliced = reusable(points).withColumn("_slice", time_slice(F.col(time), width))
     earlier_slices = (
         Window.partitionBy(*keys)
         .orderBy(direction("_slice"))

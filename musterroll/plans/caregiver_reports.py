@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from musterroll.config import Rules
 from musterroll.functions.records import is_eligible, is_primary, is_true, is_well_formed_icn
 from musterroll.functions.times import seconds_between
-from musterroll.operators.joins import found_in, join_on, lookup, mark_found, missing_from
+from musterroll.operators.ambiguity import duplicates
+from musterroll.operators.joins import found_in, join_on, lookup, mark_found
 from musterroll.operators.latest import collapse_copies, latest
+from musterroll.operators.reuse import reusable
 from musterroll.operators.timeline import as_of, state_runs
 from musterroll.plans import edipi
 from musterroll.plans.caregivers import CASE, CREATED, eligible_records, feed_cases, roster_cases
@@ -19,16 +21,14 @@ _SECONDS_PER_DAY = 86_400
 
 
 def _edipi_holders(log: DataFrame, rules: Rules) -> DataFrame:
-    """The persons who own a non-null EDIPI; join them null-safely to read the log only once."""
-    complete = F.col("icn").isNotNull() & F.col("edipi").isNotNull()
-    persons = edipi.owners(log, rules).groupBy("icn").agg(F.bool_or(complete).alias("owns"))
-    return persons.where("owns")
+    """The persons who own a non-null EDIPI, each once."""
+    return edipi.owners(log, rules).dropna().select("icn").distinct()
 
 
 def reconciliation(feed: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
     """Per feed file, how many rows each step of the job drops and how many are usable."""
     newest = eligible_records(feed, rules).groupBy("icn").agg(F.max(CREATED).alias("newest"))
-    known = found_in(newest, _edipi_holders(log, rules), ["icn"], null_safe=True)
+    known = newest.join(_edipi_holders(log, rules), "icn")
     rows = lookup(feed_cases(feed), known.withColumn("has_edipi", F.lit(True)), ["icn"])
 
     fates = {
@@ -46,11 +46,9 @@ def reconciliation(feed: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
 
 def merge_conflicts(updates: DataFrame, table: DataFrame) -> DataFrame:
     """The EDIPIs with several updates. Stored ones block the merge; new ones would repeat."""
-    offered = updates.groupBy("edipi").agg(
-        F.count("edipi").alias("update_count"), F.count_distinct("icn").alias("caregiver_count")
-    )
+    caregivers = F.count_distinct("icn").alias("caregiver_count")
     return (
-        offered.where(F.col("update_count") > 1)
+        duplicates(updates.dropna(subset="edipi"), ["edipi"], "update_count", caregivers)
         .join(collapse_copies(table.select("edipi"), "stored_rows"), "edipi", "left")
         .fillna(0, "stored_rows")
         .withColumn("blocks_merge", F.col("stored_rows") > 0)
@@ -67,14 +65,14 @@ def without_edipi(feed: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
         .when(F.col("was_reported"), "edipi_taken")
         .otherwise("no_edipi")
     )
-    caregivers = (
+    return (
         eligible_records(feed, rules)
         .groupBy("icn")
         .agg(F.count("*").alias("row_count"), F.max(CREATED).alias("last_created"))
+        .join(_edipi_holders(log, rules), "icn", "left_anti")
         .join(persons, "icn", "left")
         .select("icn", reason.alias("reason"), "row_count", "last_created")
     )
-    return missing_from(caregivers, _edipi_holders(log, rules), ["icn"], null_safe=True)
 
 
 def missed_revocations(feed: DataFrame, table: DataFrame, rules: Rules) -> DataFrame:
@@ -103,12 +101,12 @@ def edipi_as_of(feed: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
     """For each caregiver and record time, the EDIPI last reported by then, and the latest one."""
     records = feed_cases(feed).select("icn", F.col(CREATED).alias("created_date")).dropna()
     reported = edipi.reports(log, rules).dropna().withColumnRenamed("ingested_at", "known_at")
-    reported = found_in(reported, records, ["icn"]).distinct()
+    reported = reusable(found_in(reported, records, ["icn"]).distinct())
     newest = reported.groupBy("icn").agg(
         F.max(F.struct("known_at", "edipi"))["edipi"].alias("latest_edipi")
     )
     known = as_of(records, reported, ["icn"], "created_date", "known_at")
-    return lookup(known, newest, ["icn"], null_safe=True).select(
+    return lookup(known, newest, ["icn"]).select(
         "icn", "created_date", "edipi", "known_at", "latest_edipi"
     )
 
@@ -120,7 +118,7 @@ def eligibility_spells(roster: DataFrame, feed: DataFrame, rules: Rules) -> Data
     however many cases they have.
     """
     cases = feed_cases(feed).unionByName(roster_cases(roster, rules), allowMissingColumns=True)
-    periods = (
+    periods = reusable(
         latest(cases.dropna(subset="icn"), CASE, CREATED)
         .where(~F.col("status").eqNullSafe(DENIED))
         .select(

@@ -70,8 +70,7 @@ def latest_per_case(records: DataFrame) -> DataFrame:
 
 def _under_edipis(records: DataFrame, owners: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One table row per record and EDIPI that its caregiver owns, plus the columns ``keep``."""
-    # Null-safe, so that no filter is pushed into one of the two uses of the log in `owners`.
-    matched = join_on(records.dropna(subset="icn"), owners, ["icn"], null_safe=True)
+    matched = join_on(records, owners, ["icn"])
     schema = extended(CAREGIVER_TABLE, **{name: records.schema[name].dataType for name in keep})
     return conform(matched, schema, batch_cd=F.lit(BATCH_CODE), **{EVENT_TIME: F.col(CREATED)})
 

@@ -14,13 +14,7 @@ from musterroll.functions.times import moment
 from musterroll.operators.ambiguity import drop_ambiguous
 from musterroll.operators.conform import conform
 from musterroll.operators.joins import fan_out, lookup, mark_found
-from musterroll.operators.latest import (
-    collapse_copies,
-    greatest_row,
-    latest,
-    latest_tied,
-    latest_untied,
-)
+from musterroll.operators.latest import greatest_row, latest, latest_tied, latest_untied
 from musterroll.schemas import DISABILITY_TABLE, EVENT_TIME, PERCENTAGE
 
 # Marks the rows of the disability table for the partner.
@@ -118,7 +112,7 @@ def repair_keys(table: DataFrame, identities: DataFrame) -> DataFrame:
     Adds each row's ``outcome``: 'keyed', 'unresolved', 'key_in_use' or 'repaired'.
     """
     pairs = identities.where((F.col("icn") != "") & (F.col("edipi") != "")).select("icn", "edipi")
-    safe = drop_ambiguous(collapse_copies(pairs, "copies"), ["icn"], ["edipi"])
+    safe = drop_ambiguous(pairs.distinct(), ["icn"], ["edipi"])
     offers = mark_found(safe, table, ["edipi"], "in_use").withColumnRenamed("edipi", "offered")
     outcome = (
         F.when(F.col("edipi").isNotNull(), "keyed")

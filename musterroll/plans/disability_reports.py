@@ -7,6 +7,7 @@ from musterroll.functions.parsing import calendar_date, to_int, to_long
 from musterroll.functions.records import is_true, pad_percentage
 from musterroll.operators.joins import fan_out, found_in, join_on, lookup
 from musterroll.operators.latest import collapse_copies, greatest_row
+from musterroll.operators.reuse import reusable
 from musterroll.operators.similarity import near_pairs
 from musterroll.plans.disability import PARTICIPANT
 from musterroll.schemas import PERCENTAGE
@@ -47,7 +48,7 @@ def merge_preview(settled: DataFrame, identified: DataFrame, table: DataFrame) -
         pad_percentage(F.col("percentage")).alias("new_percentage"),
         F.col("pt_indicator").alias("new_pt_indicator"),
     )
-    updates = materialize(updates, "merge-preview")
+    updates = reusable(updates)
     old, new = F.array(PERCENTAGE, "pt_indicator"), F.array("new_percentage", "new_pt_indicator")
     stored = table.groupBy("edipi").agg(
         F.count("*").alias("stored_rows"), F.min(old).alias("least"), F.max(old).alias("greatest")

@@ -12,6 +12,7 @@ from musterroll.config import Rules
 from musterroll.functions.records import is_active
 from musterroll.operators.joins import lookup, missing_from
 from musterroll.operators.latest import collapse_copies, latest
+from musterroll.operators.reuse import reusable
 from musterroll.operators.timeline import rank_by_recency
 
 
@@ -27,7 +28,7 @@ def reports(log: DataFrame, rules: Rules) -> DataFrame:
 
 def _last_reports(log: DataFrame, rules: Rules) -> DataFrame:
     pairs = reports(log, rules).groupBy("edipi", "icn")
-    return pairs.agg(F.max("ingested_at").alias("last_ingested_at"))
+    return reusable(pairs.agg(F.max("ingested_at").alias("last_ingested_at")))
 
 
 def owner_ranking(log: DataFrame, rules: Rules) -> DataFrame:
@@ -47,16 +48,15 @@ def source_disagreement(owned: DataFrame, identities: DataFrame) -> DataFrame:
     """
 
     def claims(rows: DataFrame, from_lookup: bool) -> DataFrame:
-        return rows.select("icn", "edipi", F.lit(from_lookup).alias("from_lookup"))
+        return rows.select("icn", "edipi", F.lit(from_lookup).alias("from_lookup")).dropna()
 
-    complete = F.col("icn").isNotNull() & F.col("edipi").isNotNull()
-    pairs = (
+    pairs = reusable(
         claims(owned, True)
         .unionByName(claims(identities, False))
         .groupBy("icn", "edipi")
         .agg(
-            F.bool_or(complete & F.col("from_lookup")).alias("in_lookup"),
-            F.bool_or(complete & ~F.col("from_lookup")).alias("in_identity"),
+            F.bool_or("from_lookup").alias("in_lookup"),
+            F.bool_or(~F.col("from_lookup")).alias("in_identity"),
         )
     )
 
@@ -70,7 +70,7 @@ def source_disagreement(owned: DataFrame, identities: DataFrame) -> DataFrame:
     in_lookup = F.col("in_lookup")
     disputed = pairs.where(in_lookup != F.col("in_identity"))
     return (
-        lookup(disputed, persons, ["icn"], null_safe=True)
+        lookup(disputed, persons, ["icn"])
         .withColumns(
             {
                 "found_in": F.when(in_lookup, "lookup").otherwise("identity"),

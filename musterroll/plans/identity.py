@@ -16,6 +16,7 @@ from musterroll.functions.records import is_live, is_true
 from musterroll.functions.times import moment
 from musterroll.operators.joins import found_in, lookup, missing_from
 from musterroll.operators.merge import replace_keys, upsert_columns
+from musterroll.operators.reuse import reusable
 from musterroll.plans.links import IDENTIFIER_AT_SITE, LINK, combine_states, holds_at_newest
 from musterroll.schemas import IDENTITY_TABLE, TEXT
 from musterroll.sources.scratch import Scratch
@@ -59,13 +60,14 @@ def identity_table(links: DataFrame, sites: Sites, rivals: DataFrame | None = No
     one of their identifiers. Two aggregations do the work, with no join: the first finds the
     identifiers with a single holder, the second brings them together with that holder's links.
     """
+    links = reusable(links.select(*LINK))
     sole_holders = (
         (links if rivals is None else rivals)
         .groupBy(*IDENTIFIER_AT_SITE)
         .agg(F.max("icn").alias("icn"), (F.count("*") == 1).alias("unshared"))
         .where("unshared")
     )
-    evidence = links.select(*LINK, F.lit(False).alias("unshared")).unionByName(sole_holders)
+    evidence = links.withColumn("unshared", F.lit(False)).unionByName(sole_holders)
     unshared = F.col("unshared")
     return evidence.groupBy("icn").agg(*_identifiers(sites, ~unshared, unshared))
 
@@ -95,21 +97,16 @@ def refresh_persons(
     return replace_keys(table, fresh, ["icn"], touched=persons)
 
 
-def known_persons(table: DataFrame) -> DataFrame:
-    """A built table without the all-null row that stands for the links without a person."""
-    return table.dropna(how="all")
-
-
 def drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The stored rows that are 'changed' or 'obsolete' next to a rebuild, and those 'missing'."""
     stored_names = {name: f"stored_{name}" for name in IDENTIFIERS}
     stored = stored.dropna(subset="icn").withColumnsRenamed(stored_names)
-    fresh = known_persons(fresh)
+    fresh = reusable(fresh).dropna(subset="icn")
 
-    compared = lookup(stored, fresh.withColumn("drift", F.lit("changed")), ["icn"], null_safe=True)
+    compared = lookup(stored, fresh.withColumn("drift", F.lit("changed")), ["icn"])
     differs = F.array(*stored_names.values()) != F.array(*IDENTIFIERS)
     outdated = compared.where(F.isnull("drift") | differs).fillna("obsolete", "drift").distinct()
-    missing = missing_from(fresh, stored, ["icn"], null_safe=True)
+    missing = missing_from(fresh, stored, ["icn"])
     return (
         outdated.unionByName(missing, allowMissingColumns=True)
         .fillna("missing", "drift")
@@ -127,14 +124,13 @@ def history(log: DataFrame, sites: Sites, days: Sequence[date]) -> DataFrame:
     shared = [f"shared_{place}" for place in range(len(days))]
 
     loaded = [F.col("ingested_at") < moment(day) for day in days]
-    links = log.groupBy(*LINK).agg(
-        *(holds_at_newest(is_live(), among).alias(name) for name, among in zip(held, loaded))
-    )
+    states = (holds_at_newest(is_live(), among).alias(name) for name, among in zip(held, loaded))
+    links = reusable(log.groupBy(*LINK).agg(*states))
     clashes = links.groupBy(*IDENTIFIER_AT_SITE).agg(
         *((F.count_if(on_day) > 1).alias(name) for name, on_day in zip(shared, held))
     )
     ever_shared = clashes.where(F.array_contains(F.array(*shared), True))
-    marked = lookup(links, ever_shared, IDENTIFIER_AT_SITE, null_safe=True)
+    marked = lookup(links, ever_shared, IDENTIFIER_AT_SITE)
 
     def row_on(place: int) -> Column:
         is_held = F.col(held[place])

@@ -13,8 +13,8 @@ from musterroll.functions.records import is_live, is_true
 from musterroll.operators.ambiguity import drop_ambiguous, duplicates, shared_keys
 from musterroll.operators.joins import lookup, mark_found
 from musterroll.operators.latest import latest
+from musterroll.operators.reuse import reusable
 from musterroll.operators.timeline import state_runs
-from musterroll.sources.scratch import materialize
 
 # Spark sorts fastest when the first column tells most rows apart, so the site never leads.
 LINK = ("icn", "site_sid", "site_identifier")
@@ -157,7 +157,7 @@ def validity_intervals(log: DataFrame) -> DataFrame:
 
 def site_quality(log: DataFrame, institutions: DataFrame) -> DataFrame:
     """Per site and in total, the numbers of rows, links, doubtful links and persons."""
-    per_person = _link_counts_per_person(log)
+    per_person = reusable(_link_counts_per_person(log))
     sums = [
         F.coalesce(F.sum(name), F.lit(0)).alias(name)
         for name in per_person.columns
@@ -174,8 +174,7 @@ def site_quality(log: DataFrame, institutions: DataFrame) -> DataFrame:
 
 
 def _link_counts_per_person(log: DataFrame) -> DataFrame:
-    states = link_states(log, F.count("*").alias("row_count")).drop("last_modified")
-    states = materialize(states, "link-states")
+    states = reusable(link_states(log, F.count("*").alias("row_count")).drop("last_modified"))
     current = F.col("is_current")
     shared = shared_keys(states.where(current), IDENTIFIER_AT_SITE)
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from musterroll.functions.records import FORMER_POW, MERGED, is_real_identifier
 from musterroll.operators import graph
 from musterroll.operators.ambiguity import shared_keys
-from musterroll.operators.joins import join_on, lookup, mark_found
+from musterroll.operators.joins import found_in, join_on, lookup
 from musterroll.operators.latest import collapse_copies
+from musterroll.operators.reuse import reusable
 from musterroll.plans.links import IDENTIFIER_AT_SITE, LINK, holds_at_newest, link_states
-from musterroll.sources.scratch import Scratch
+from musterroll.sources.scratch import Scratch, materialize
 
 
 def _tying_rows(log: DataFrame) -> DataFrame:
@@ -19,9 +20,8 @@ def _tying_rows(log: DataFrame) -> DataFrame:
 
 def _co_holders(log: DataFrame) -> DataFrame:
     """The links whose identifier several persons ever held, each once."""
-    links = _tying_rows(log).select(*LINK).distinct()
-    shared = shared_keys(links, IDENTIFIER_AT_SITE)
-    return join_on(links, shared, IDENTIFIER_AT_SITE, null_safe=True)
+    links = reusable(_tying_rows(log).select(*LINK).distinct())
+    return found_in(links, shared_keys(links, IDENTIFIER_AT_SITE), IDENTIFIER_AT_SITE)
 
 
 def clusters(log: DataFrame) -> DataFrame:
@@ -29,11 +29,11 @@ def clusters(log: DataFrame) -> DataFrame:
 
     Each holder of an identifier is tied to its first holder only, not to all the others.
     """
-    with Scratch(log.sparkSession, "co-holders") as scratch:
+    with Scratch(log.sparkSession, "clusters") as scratch:
         links = scratch.save(_co_holders(log))
         first_holders = links.groupBy(*IDENTIFIER_AT_SITE).agg(F.min("icn").alias("first_holder"))
         ties = join_on(links, first_holders, IDENTIFIER_AT_SITE).select("icn", "first_holder")
-        members = graph.connected_components(ties)
+        members = materialize(graph.connected_components(ties, scratch), "clusters")
 
     sizes = collapse_copies(members.select("root"), "size")
     grouped = lookup(members, sizes, ["root"]).withColumnRenamed("node", "icn")
@@ -51,7 +51,7 @@ def merge_survivors(log: DataFrame) -> DataFrame:
     A merged link is not current, so whoever holds its identifier now is another person.
     """
     merged = holds_at_newest(F.col("active_code") == MERGED).alias("is_merged")
-    states = link_states(_tying_rows(log), merged)
+    states = reusable(link_states(_tying_rows(log), merged).drop("last_modified"))
     given_up = F.col("is_merged") & ~F.col("is_current")
     handed_on = (
         states.groupBy(*IDENTIFIER_AT_SITE)
@@ -66,7 +66,9 @@ def merge_survivors(log: DataFrame) -> DataFrame:
         .groupBy(F.col("icn").alias("node"))
         .agg(F.min("successor").alias("successor"))
     )
-    return graph.chain_ends(successors).select(
+    with Scratch(log.sparkSession, "survivors") as scratch:
+        chains = materialize(graph.chain_ends(successors, scratch), "survivors")
+    return chains.select(
         F.col("node").alias("icn"),
         F.col("successor").alias("successor_icn"),
         F.col("end").alias("survivor_icn"),
@@ -76,12 +78,23 @@ def merge_survivors(log: DataFrame) -> DataFrame:
 
 
 def alias_distances(log: DataFrame, disability: DataFrame) -> DataFrame:
-    """For each flagged person missing from the disability table, the nearest ICN that is in it."""
+    """For each flagged person missing from the disability table, the nearest ICN that is in it.
+
+    Identifiers are nodes like the persons, so that their holders are never paired. It then takes
+    two hops from one person to the next.
+    """
+    person = F.struct(F.col("icn").alias("id"), F.lit(None).cast("long").alias("site_sid"))
+    identifier = F.struct(F.col("site_identifier").alias("id"), "site_sid")
+    holdings = _co_holders(log).select(person.alias("person"), identifier.alias("identifier"))
+    with Scratch(log.sparkSession, "aliases") as scratch:
+        reached = graph.nearest_source(holdings, disability.select(person), scratch)
+        nearest = reached.where(F.isnull("node.site_sid")).select(
+            F.col("node.id").alias("icn"),
+            F.col("source.id").alias("alias_icn"),
+            (F.col("hops") / 2).cast("int").alias("hop_count"),
+        )
+        nearest = materialize(nearest, "aliases")
+
     flagged = log.where(F.col("pow_flag") == FORMER_POW).select("icn").dropna().distinct()
     missing = flagged.join(disability.select("icn").distinct(), "icn", "left_anti")
-
-    members = _co_holders(log).select("icn", F.struct(*IDENTIFIER_AT_SITE).alias("hub"))
-    members = mark_found(members, disability, ["icn"], "is_source")
-    members = mark_found(members, flagged, ["icn"], "is_wanted")
-    nearest = graph.nearest_source(members.withColumnRenamed("icn", "node"))
-    return lookup(missing, nearest.toDF("icn", "alias_icn", "hop_count"), ["icn"])
+    return missing.join(nearest, "icn", "left")

@@ -29,6 +29,9 @@ TABLES = {
     "disability_staging": schemas.DISABILITY_TABLE,
 }
 
+# Spark lists a folder of over 32 subfolders with one task each, so deliveries lie on shelves.
+_SHELVES = 16
+
 
 class ArchivedCaregiverFolder(CaregiverFolder):
     """The caregiver feed as an archive holds it, already parsed."""
@@ -82,12 +85,17 @@ class Archive:
                 files.write_csv(self[name], folder, header=False, apart_by=["file_date"])
                 return Source(folder, multiline=True)
             case "caregiver_feed":
-                # Tasks share the many small files, and a large file is written in several parts.
-                tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-                by_file = self[name].repartition(tasks, "file_path", F.spark_partition_id())
-                files.write_csv(by_file, folder, header=True, apart_by=["file_path"])
+                _write_file_by_file(self[name], folder)
                 return self._listed(folder, multiline=True)
         raise ValueError(f"'{name}' is not a delivered input")
 
     def _listed(self, path: str, multiline: bool = False) -> Source:
         return Source(path, listing=self.path("landing_files"), multiline=multiline)
+
+
+def _write_file_by_file(feed: DataFrame, folder: str) -> None:
+    """Write each delivery to its own folder. Tasks share the small ones and split the large."""
+    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_file = feed.repartition(tasks, "file_path", F.spark_partition_id())
+    shelved = by_file.withColumn("shelf", F.pmod(F.hash("file_path"), F.lit(_SHELVES)))
+    files.write_csv(shelved, folder, header=True, apart_by=["shelf", "file_path"])

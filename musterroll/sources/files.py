@@ -55,11 +55,8 @@ def as_declared(delivered: DataFrame, schema: StructType, source: Source) -> Dat
 
     def declared(field: StructField) -> Column:
         name = source.name_of(field.name)
-        column = F.col(f"`{name}`")
-        if delivered.schema[name].dataType != field.dataType:
-            return parse_as(column, field.dataType).alias(field.name)
-        # A needless alias survives in one branch of a union, which keeps Spark from sharing scans.
-        return column if name == field.name else column.alias(field.name)
+        column, is_typed = F.col(f"`{name}`"), delivered.schema[name].dataType == field.dataType
+        return (column if is_typed else parse_as(column, field.dataType)).alias(field.name)
 
     origin = ["file_path"] if "file_path" in delivered.columns else []
     return delivered.select(*map(declared, schema), *origin)

@@ -54,7 +54,7 @@ def maintain_identities(workspace: Workspace, pace: Pace = Pace()) -> StreamingQ
         combined = table.draft(links.combine_states(states)) if table.exists() else changed
         rows = identity.identity_table(combined.rows.where("is_current"), sites)
         return Change(
-            replace={ROWS: identity.known_persons(rows), LINK_STATES: combined},
+            replace={ROWS: rows.dropna(subset="icn"), LINK_STATES: combined},
             notes={"appended": 0, "combined": combined.rows.count()},
         )
 

@@ -4,10 +4,21 @@ from collections import defaultdict
 from itertools import pairwise
 from random import Random
 
+import pytest
+
 from musterroll.operators.graph import chain_ends, connected_components, nearest_source
+from musterroll.plans.person_graph import alias_distances
+from musterroll.sources.scratch import Scratch
+from musterroll.sources.storage import list_names
 from tests.support import bag
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark, "graph") as folder:
+        yield folder
+
+
 def distances_from(start, edges):
     neighbours = defaultdict(set)
     for one, other in edges:
@@ -21,7 +32,7 @@ def distances_from(start, edges):
     return distances
 
 
-def test_components_are_named_after_their_smallest_node(frame):
+def test_components_are_named_after_their_smallest_node(frame, scratch):
     random = Random(0)
     edges = [
         *pairwise(random.sample(range(300), 300)),
@@ -30,12 +41,13 @@ def test_components_are_named_after_their_smallest_node(frame):
         *((599, leaf) for leaf in range(500, 599)),
         *(tuple(random.sample(range(600, 800), 2)) for _ in range(120)),
     ]
-    components = connected_components(frame("one int, other int", *edges, (900, 900), (1, None)))
+    with_useless_edges = frame("one int, other int", *edges, (900, 900), (1, None))
+    components = connected_components(with_useless_edges, scratch)
     nodes = {node for edge in edges for node in edge}
     assert bag(components) == bag((node, min(distances_from(node, edges))) for node in nodes)
 
 
-def test_chains_are_followed_to_their_end_or_found_to_run_into_a_ring(frame):
+def test_chains_are_followed_to_their_end_or_found_to_run_into_a_ring(frame, scratch):
     random = Random(0)
     successors = dict(pairwise(range(130)))
     successors |= dict(pairwise([*range(200, 220), 212])) | {300: 301, 301: 300}
@@ -48,29 +60,46 @@ def test_chains_are_followed_to_their_end_or_found_to_run_into_a_ring(frame):
             node = successors[node]
         return None, None
 
-    ends = chain_ends(frame("node int, successor int", *successors.items()))
+    ends = chain_ends(frame("node int, successor int", *successors.items()), scratch)
     assert bag(ends) == bag((node, first, *follow(node)) for node, first in successors.items())
 
 
-def test_the_smallest_of_the_nearest_sources_is_found(frame):
+def test_the_smallest_of_the_nearest_sources_is_found(frame, scratch):
     random = Random(0)
-    hubs = [random.sample(range(150), random.randint(2, 4)) for _ in range(60)]
-    hubs += [*pairwise(range(200, 213)), *pairwise([300, 301, 302, 300])]
-    sources = {*random.sample(range(150), 12), 200, 212}
-    nodes = {node for hub in hubs for node in hub}
-    wanted = {node for node in nodes if node % 2 == 0}
-    edges = [(one, other) for hub in hubs for one in hub for other in hub]
+    edges = [
+        *{tuple(sorted(random.sample(range(150), 2))) for _ in range(170)},
+        *pairwise(range(200, 213)),
+        *pairwise([300, 301, 302, 300]),
+        *pairwise([*range(400, 409), 400]),
+        *pairwise([*range(500, 512), 504]),
+    ]
+    sources = [*random.sample(range(150), 12), 200, 212, 212, 403, 500, 999, None]
 
     expected = []
-    for node in wanted:
+    for node in {node for edge in edges for node in edge}:
         reached = [(hops, n) for n, hops in distances_from(node, edges).items() if n in sources]
         if reached:
             hops, source = min(reached)
             expected.append((node, source, hops))
 
-    members = frame(
-        "node int, hub int, is_source boolean, is_wanted boolean",
-        *((n, number, n in sources, n in wanted) for number, hub in enumerate(hubs) for n in hub),
-    )
+    graph, starts = frame("one int, other int", *edges), frame("id int", *zip(sources))
     assert (206, 200, 6) in expected
-    assert bag(nearest_source(members)) == bag(expected)
+    assert bag(nearest_source(graph, starts, scratch)) == bag(expected)
+
+
+def test_a_long_chain_is_searched_in_few_passes(spark, frame, scratch):
+    chain = frame("one int, other int", *pairwise(range(2000)))
+    nearest = nearest_source(chain, frame("id int", (0,)), scratch)
+    assert bag(nearest) == bag((node, 0, node) for node in range(2000))
+    assert len(list_names(spark, scratch.path)) < 20
+
+
+def test_an_identifier_that_reads_like_an_icn_is_not_taken_for_that_person(frame):
+    log = frame(
+        "icn string, site_sid long, site_identifier string, pow_flag string",
+        ("1", 9, "3", None),
+        ("2", 9, "3", "Y"),
+        ("3", 9, "4", "Y"),
+    )
+    aliases = alias_distances(log, frame("icn string", ("1",)))
+    assert bag(aliases) == bag([("2", "1", 1), ("3", None, None)])

@@ -11,7 +11,7 @@ from musterroll.operators.merge import upsert
 from musterroll.plans import identity
 from musterroll.plans import links as link_plans
 from musterroll.queries import caregiver_reports, caregivers, checks, deliveries, estimates, links
-from musterroll.queries.identity import identity_drift
+from musterroll.queries.identity import identity_drift, identity_history_by_month
 from musterroll.queries.replay import workspace_for
 from tests.support import final_plan, planned, settings
 
@@ -30,9 +30,11 @@ def scans_of_the_log(plan):
     ("query", "scans"),
     [
         (identity_drift, 1),
+        (identity_history_by_month, 1),
         (links.current_links, 1),
         (links.unambiguous_links, 1),
         (links.person_crosswalk, 1),
+        (links.site_quality_report, 1),
         (links.edipi_owner_ranking, 1),
         (links.edipi_source_disagreement, 1),
         (caregivers.caregiver_updates, 1),
@@ -40,6 +42,7 @@ def scans_of_the_log(plan):
         (caregiver_reports.caregiver_merge_conflicts, 1),
         (caregiver_reports.caregiver_edipi_as_of, 1),
         (caregiver_reports.caregivers_without_edipi, 2),
+        (checks.stale_edipis, 1),
         (checks.pow_gap_check_job, 2),
         (deliveries.late_rows_by_file, 2),
         (estimates.approx_hot_keys, 1),
