@@ -11,7 +11,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -52,26 +52,31 @@ def as_declared(delivered: DataFrame, schema: StructType, source: Source) -> Dat
 
     Text that is no date or time becomes null.
     """
+    types = {field.name.lower(): field.dataType for field in delivered.schema}
 
     def declared(field: StructField) -> Column:
         name = source.name_of(field.name)
-        column, is_typed = F.col(f"`{name}`"), delivered.schema[name].dataType == field.dataType
+        column, is_typed = F.col(f"`{name}`"), types[name.lower()] == field.dataType
         return (column if is_typed else parse_as(column, field.dataType)).alias(field.name)
 
     origin = ["file_path"] if "file_path" in delivered.columns else []
     return delivered.select(*map(declared, schema), *origin)
 
 
-def parquet_columns(spark: SparkSession, source: Source, schema: StructType) -> list[str]:
-    """The columns of Parquet files. Raises if a declared one is absent: it would read as null."""
+def checked_columns(reader: DataFrameReader, source: Source, schema: StructType) -> list[str]:
+    """The columns that ``reader`` finds in one of the files; the declared ones if there is none.
+
+    Raises if a declared column is absent, since it would otherwise read as null.
+    """
+    declared = as_delivered(schema, source).names
     try:
-        present = spark.read.parquet(source.path).columns
+        present = reader.load(source.path).columns
     except AnalysisException as error:
         no_file_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
         if no_file_yet:
-            return []
+            return declared
         raise
-    require_columns(present, as_delivered(schema, source).names, source.path)
+    require_columns(present, declared, source.path)
     return present
 
 
@@ -80,7 +85,7 @@ def read_parquet(
 ) -> DataFrame:
     """Read Parquet files with a declared schema, after checking that they have its columns."""
     delivered = as_delivered(schema, source)
-    if "file_path" in parquet_columns(spark, source, schema):
+    if "file_path" in checked_columns(spark.read.format("parquet"), source, schema):
         delivered = extended(delivered, file_path=TEXT)
     return as_declared(narrow(spark.read.schema(delivered).parquet(source.path)), schema, source)
 

@@ -111,10 +111,11 @@ class CaregiverFolder(LandingFolder):
 
     name = "caregivers"
     marker = "csv"
+    pattern = f"*{marker}*"
 
     def read_inferred(self) -> DataFrame:
         """All data files under the sender's column names, in the types that Spark infers."""
-        scan = files.read_csv_inferred(self.spark, self.source, f"*{self.marker}*")
+        scan = files.read_csv_inferred(self.spark, self.source, self.pattern)
         return self._with_path(scan).where(F.col("file_path").contains(self.marker))
 
     def _read(self, narrow: files.Narrow) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from musterroll import schemas
 from musterroll.jobs.workspace import Workspace
 from musterroll.sources import files
+from musterroll.sources.landing import CaregiverFolder
 from musterroll.sources.scratch import Scratch
 from musterroll.sources.stored_table import Parts, StoredTable
 
@@ -49,22 +50,23 @@ class Change:
 def association_stream(workspace: Workspace, pace: Pace) -> DataFrame:
     """The Parquet files of the association log, as they land."""
     source = workspace.config.source("site_associations")
-    files.parquet_columns(workspace.spark, source, schemas.ASSOCIATION)
+    files.checked_columns(workspace.spark.read.format("parquet"), source, schemas.ASSOCIATION)
     reader = _reader(workspace.spark, files.as_delivered(schemas.ASSOCIATION, source), pace)
     return files.as_declared(reader.parquet(source.path), schemas.ASSOCIATION, source)
 
 
 def caregiver_stream(workspace: Workspace, pace: Pace) -> DataFrame:
-    """The CSV files of the caregiver feed. A header unlike the declared one stops the stream."""
-    source, schema = workspace.config.source("caregiver_feed"), schemas.CAREGIVER_FEED
-    reader = _reader(workspace.spark, files.as_delivered(schemas.as_text(schema), source), pace)
-    fields = reader.options(**files.CSV_READ_OPTIONS).csv(
-        source.path,
-        header=True,
-        enforceSchema=False,
-        multiLine=source.multiline,
-        pathGlobFilter="*csv*",
-    )
+    """The declared fields of the caregiver feed, placed as in the CSV files at the start.
+
+    A file whose header has them elsewhere stops the stream.
+    """
+    spark, schema = workspace.spark, schemas.CAREGIVER_FEED
+    source = workspace.config.source("caregiver_feed")
+    options = {**files.CSV_READ_OPTIONS, "header": True, "pathGlobFilter": CaregiverFolder.pattern}
+    header = files.checked_columns(spark.read.format("csv").options(**options), source, schema)
+    layout = schemas.schema_of(**dict.fromkeys(header, schemas.TEXT))
+    reader = _reader(spark, layout, pace).options(**options)
+    fields = reader.csv(source.path, enforceSchema=False, multiLine=source.multiline)
     return files.as_declared(fields, schema, source)
 
 

@@ -91,9 +91,11 @@ class Deliveries:
         write_parquet(self.root / "institutions/all.parquet", schemas.INSTITUTION, rows)
 
     def associations(self, landed: int, *rows: dict) -> None:
-        path = self.root / f"site_associations/{landed}.parquet"
-        write_parquet(path, schemas.ASSOCIATION, rows)
-        set_landing_day(path, landed)
+        """Land a file all at once, as a running stream needs it."""
+        upload = self.root / "upload.parquet"
+        write_parquet(upload, schemas.ASSOCIATION, rows)
+        set_landing_day(upload, landed)
+        upload.replace(self.root / f"site_associations/{landed}.parquet")
 
     def feed(self, landed: int, *rows: dict) -> None:
         path = self.csv(f"caregiver_feed/{landed}.csv", schemas.CAREGIVER_FEED.names, rows)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from musterroll.jobs.drill import StoppingWorkspace
 from musterroll.jobs.workspace import DISABILITY
+from musterroll.operators.conform import MissingColumnsError
 from musterroll.plans.identity import SharedInstitutionCodeError
 from musterroll.queries import streams
 from musterroll.schemas import CAREGIVER_FEED, PERCENTAGE
@@ -79,11 +80,35 @@ def test_a_late_older_record_never_overwrites_a_newer_one(deliver, catch_up):
     assert bag(table.read().select("edipi", "status")) == {("e1", "newer"): 1}
 
 
-def test_a_feed_file_with_other_columns_stops_the_stream(deliver, catch_up):
+def test_the_feed_is_read_by_its_header_and_another_header_stops_the_stream(deliver, catch_up):
     deliver.associations(1, link("ann", DEFENCE, "e1"))
-    deliver.csv("caregiver_feed/1.csv", CAREGIVER_FEED.names[::-1], [case("ann")])
+    deliver.csv("caregiver_feed/1.csv", ["case_id", *CAREGIVER_FEED.names[::-1]], [case("ann")])
+    table = catch_up(tables.maintain_caregivers, tables.LIVE_CAREGIVERS)
+    assert bag(table.read().select("edipi", "status")) == {("e1", "Approved"): 1}
+
+    deliver.feed(2, case("ann", "two"))
+    deliver.csv("caregiver_feed/3.csv", CAREGIVER_FEED.names[::-1], [case("ann", "three")])
     with pytest.raises(StreamingQueryException):
         catch_up(tables.maintain_caregivers, tables.LIVE_CAREGIVERS)
+    assert table.version() == 1
+
+
+def test_a_feed_that_lacks_a_field_keeps_the_stream_from_starting(deliver):
+    deliver.csv("caregiver_feed/1.csv", CAREGIVER_FEED.names[:-1], [case("ann")])
+    with pytest.raises(MissingColumnsError, match="created_date"):
+        edipi_match.match_edipi_reports(deliver.workspace)
+
+
+def test_a_stream_with_an_interval_takes_files_that_land_while_it_runs(deliver):
+    query = changes.deduplicate(deliver.workspace, Pace(every="1 second"))
+    try:
+        for landed in (1, 2):
+            deliver.associations(landed, link("ann", 1, "x"), link(f"new {landed}", 1, "y"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    passed_on = deliver.workspace.table(changes.DISTINCT_CHANGES).read()
+    assert bag(passed_on.select("icn")) == bag([("ann",), ("new 1",), ("new 2",)])
 
 
 def test_a_tie_from_a_later_batch_voids_a_rating(deliver, catch_up):
