@@ -26,6 +26,7 @@ from musterroll.jobs import (
     intake,
     maintenance,
     migration,
+    summaries,
 )
 from musterroll.jobs.workspace import CAREGIVER, DISABILITY, Workspace
 from musterroll.queries.replay import open_archive
@@ -53,9 +54,10 @@ JOBS = {
     "type-monthly-files": intake.type_monthly_files,
     "validate-monthly-files": intake.validate_monthly_files,
     "select-latest-ratings": intake.select_latest_ratings,
-    "compact-log": maintenance.compact_log,
+    "compact-log": summaries.compact_log,
+    "edipi-lookup": summaries.edipi_owners,
+    "sketch-persons": summaries.sketch_persons,
     "link-history": maintenance.write_link_history,
-    "sketch-persons": maintenance.sketch_persons,
     "repair-disability-keys": maintenance.repair_disability_keys,
     "deduplicate-disability": maintenance.deduplicate_disability,
 }

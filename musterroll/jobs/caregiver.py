@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from musterroll.config import Rules
 from musterroll.jobs.history import Run, RunHistory
 from musterroll.jobs.merging import KEY, merge_by_edipi
+from musterroll.jobs.summaries import edipi_owners
 from musterroll.jobs.workspace import CAREGIVER, Workspace
 from musterroll.operators.merge import upsert_if_newer
-from musterroll.plans import caregivers, edipi
+from musterroll.plans import caregivers
 from musterroll.schemas import CAREGIVER_TABLE, EVENT_TIME
 from musterroll.session import concurrently
 from musterroll.sources.landing import Backlog, CaregiverFolder
@@ -35,11 +36,6 @@ def describe_run(backlog: Backlog, records: DataFrame, rules: Rules) -> Run:
     return Run(JOB, rules.run_date, backlog.until_ms, backlog.file_count, *counts)
 
 
-def edipi_owners(workspace: Workspace) -> DataFrame:
-    """The EDIPI lookup, from the whole association log."""
-    return edipi.owners(workspace.associations().read(), workspace.rules)
-
-
 def check_inputs(workspace: Workspace) -> None:
     """Raise if a roster or feed file that the next `run` would read lacks a column."""
     if not workspace.table(CAREGIVER).exists():
@@ -87,10 +83,10 @@ def run(
 
     choose = caregivers.primary_records if with_endings else caregivers.eligible_records
     with Scratch(workspace.spark, JOB) as scratch:
-        records = scratch.save(choose(feed.read(backlog), rules))
-        owners = edipi_owners(workspace)
+        parse_feed = partial(scratch.save, choose(feed.read(backlog), rules))
+        update_lookup = partial(edipi_owners, workspace)
+        records, owners = concurrently(workspace.spark, [parse_feed, update_lookup])
         if not table.exists():
-            owners = scratch.save(owners)
             load_roster(workspace, owners)
         if file_by_file:
             updates, batch = caregivers.updates_by_file(records, owners, feed.listing()), "landed"

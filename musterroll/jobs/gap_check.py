@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from musterroll.jobs.summaries import whole_log
 from musterroll.jobs.workspace import DISABILITY, IDENTITY, Workspace
 from musterroll.plans import pow_gap
 
@@ -9,7 +10,7 @@ from musterroll.plans import pow_gap
 def run(workspace: Workspace) -> DataFrame:
     """Return the one row of `pow_gap.gap_counts`. No table is changed."""
     return pow_gap.gap_counts(
-        workspace.associations().read(),
+        whole_log(workspace),
         workspace.table(IDENTITY).read(),
         workspace.table(DISABILITY).read(),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from musterroll.config import Rules
 from musterroll.jobs.history import Run, RunHistory
+from musterroll.jobs.summaries import whole_log
 from musterroll.jobs.workspace import IDENTITY, Workspace
 from musterroll.plans import identity, links
 from musterroll.sources.landing import Backlog
@@ -51,16 +52,20 @@ def run(workspace: Workspace, *, with_deletes: bool = False, rebuild: bool = Fal
     if not rebuild and backlog.file_count == 0:
         return table.read()
 
-    landed = folder.read_all(backlog) if rebuild else folder.read(backlog)
-    landed = links.at_identity_sites(landed, rules)
+    def all_rows() -> DataFrame:
+        return links.at_identity_sites(whole_log(workspace), rules)
+
+    def new_rows() -> DataFrame:
+        return links.at_identity_sites(folder.read(backlog), rules)
+
     with Scratch(workspace.spark, JOB) as scratch:
         if rebuild:
-            rows = identity.identity_table(links.current_links(landed), sites)
+            rows = identity.identity_table(links.current_links(all_rows()), sites)
         elif with_deletes:
-            states = scratch.save(links.link_states(links.at_identity_sites(folder.read(), rules)))
-            rows = identity.refresh_persons(table.read(), states, landed, sites, scratch)
+            states = scratch.save(links.link_states(all_rows()))
+            rows = identity.refresh_persons(table.read(), states, new_rows(), sites, scratch)
         else:
-            new_links = scratch.save(links.unambiguous(links.current_links(landed)))
+            new_links = scratch.save(links.unambiguous(links.current_links(new_rows())))
             rows = identity.merge_identifiers(table.read(), new_links, sites)
         history.commit_run(table, describe_run(backlog, rules), rows)
     return table.read()

@@ -1,46 +1,24 @@
-"""Occasional jobs that mend the stored tables or derive smaller forms of the association log."""
+"""Occasional jobs that mend the disability table or write out the history of the links."""
 
 from pyspark.sql import DataFrame
 
 from musterroll.jobs.workspace import DISABILITY, IDENTITY, Workspace
 from musterroll.operators.merge import row_changes
-from musterroll.plans import disability, estimates, links
+from musterroll.plans import disability, links
 from musterroll.sources.stored_table import ROWS
 
-COMPACTED_LOG = "compacted_associations"
 LINK_HISTORY = "link_history"
-PERSON_SKETCHES = "person_sketches"
 
 # The part of the disability table that keeps what de-duplication has removed.
 REMOVED = "removed"
 
 
-def compact_log(workspace: Workspace) -> DataFrame:
-    """Store each link's newest versions, leaving the landed files alone. Returns the table."""
-    compacted = links.compacted(workspace.associations().read())
-    return workspace.table(COMPACTED_LOG).overwrite(compacted)
-
-
 def write_link_history(workspace: Workspace) -> DataFrame:
     """Store from when to when each link was active. Returns the table."""
     intervals = links.validity_intervals(workspace.associations().read())
     return workspace.table(LINK_HISTORY).overwrite(intervals)
 
 
-def sketch_persons(workspace: Workspace) -> DataFrame:
-    """Add sketches of the persons in newly landed files, and return the estimates from all.
-
-    Sketches combine, so no file is read twice and a late one still counts towards its month.
-    """
-    table, folder = workspace.table(PERSON_SKETCHES), workspace.associations()
-    backlog = folder.backlog(table.notes().get("watermark_ms"))
-    if backlog.file_count or not table.exists():
-        landed = folder.read(backlog) if table.exists() else folder.read_all(backlog)
-        sketches = estimates.person_sketches(landed)
-        table.commit(append={ROWS: sketches}, notes={"watermark_ms": backlog.until_ms})
-    return estimates.persons_per_site(table.read())
-
-
 def repair_disability_keys(workspace: Workspace) -> DataFrame:
     """Give stored disability rows the EDIPIs learned since. Returns them with their ``outcome``."""
     table = workspace.table(DISABILITY)

@@ -26,19 +26,24 @@ def reports(log: DataFrame, rules: Rules) -> DataFrame:
     return log.where(is_report(rules)).select("edipi", "icn", "ingested_at")
 
 
-def _last_reports(log: DataFrame, rules: Rules) -> DataFrame:
-    pairs = reports(log, rules).groupBy("edipi", "icn")
-    return reusable(pairs.agg(F.max("ingested_at").alias("last_ingested_at")))
+def _last_per_pair(reported: DataFrame) -> DataFrame:
+    return reusable(reported.groupBy("edipi", "icn").agg(F.max("ingested_at").alias("ingested_at")))
 
 
 def owner_ranking(log: DataFrame, rules: Rules) -> DataFrame:
     """All persons reported for each EDIPI, ranked by their latest load; rank 1 are the owners."""
-    return rank_by_recency(_last_reports(log, rules), ["edipi"], "last_ingested_at", "owner_rank")
+    pairs = _last_per_pair(reports(log, rules)).withColumnRenamed("ingested_at", "last_ingested_at")
+    return rank_by_recency(pairs, ["edipi"], "last_ingested_at", "owner_rank")
+
+
+def newest_reports(reported: DataFrame) -> DataFrame:
+    """Of some `reports`, the distinct ones of each EDIPI's latest load."""
+    return latest(_last_per_pair(reported), ["edipi"], "ingested_at")
 
 
 def owners(log: DataFrame, rules: Rules) -> DataFrame:
     """Each ``edipi``, null too, with every ``icn`` that its latest load reports."""
-    return latest(_last_reports(log, rules), ["edipi"], "last_ingested_at").select("edipi", "icn")
+    return newest_reports(reports(log, rules)).select("edipi", "icn")
 
 
 def source_disagreement(owned: DataFrame, identities: DataFrame) -> DataFrame:

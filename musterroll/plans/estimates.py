@@ -39,13 +39,17 @@ def person_sketches(log: DataFrame) -> DataFrame:
     )
 
 
-def persons_per_site(sketches: DataFrame) -> DataFrame:
-    """Distinct persons per site in each month and up to it, from all `person_sketches` so far."""
-    months = sketches.groupBy("site_sid", "load_month").agg(
+def combined_sketches(sketches: DataFrame) -> DataFrame:
+    """The `person_sketches` of a whole log, from those of any parts of it."""
+    return sketches.groupBy("site_sid", "load_month").agg(
         F.sum("row_count").alias("row_count"), F.hll_union_agg("persons").alias("persons")
     )
+
+
+def persons_per_site(sketches: DataFrame) -> DataFrame:
+    """Distinct persons per site in each month and up to it, from one sketch per site and month."""
     to_date = F.hll_union_agg("persons").over(Window.partitionBy("site_sid").orderBy("load_month"))
-    return months.select(
+    return sketches.select(
         "site_sid",
         "load_month",
         "row_count",

@@ -127,6 +127,13 @@ def crosswalk(log: DataFrame) -> DataFrame:
     )
 
 
+def delivered_rows(log: DataFrame) -> Column:
+    """Aggregate over ``log``: the number of rows, where a compacted one counts for its copies."""
+    if "delivery_count" in log.columns:
+        return F.sum(F.coalesce("delivery_count", F.lit(1)))
+    return F.count("*")
+
+
 def compacted(log: DataFrame) -> DataFrame:
     """The log cut down to each link's newest versions, each once, with its number of deliveries.
 
@@ -135,7 +142,7 @@ def compacted(log: DataFrame) -> DataFrame:
     return (
         latest(log, LINK, "modified_at")
         .groupBy(*LINK, "active_code", "op_code", "pow_flag", "edipi", "modified_at")
-        .agg(F.max("ingested_at").alias("ingested_at"), F.count("*").alias("delivery_count"))
+        .agg(F.max("ingested_at").alias("ingested_at"), delivered_rows(log).alias("delivery_count"))
     )
 
 

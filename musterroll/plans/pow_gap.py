@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from musterroll.functions.records import is_flagged
 from musterroll.operators.joins import join_on
-from musterroll.operators.latest import collapse_copies
-from musterroll.plans.links import LINK
+from musterroll.plans.links import LINK, delivered_rows
 
 
 def flagged_links(log: DataFrame) -> DataFrame:
@@ -15,7 +14,8 @@ def flagged_links(log: DataFrame) -> DataFrame:
     Flags are rare, so the join is with a small side. It comes after both aggregations, where
     each link is a single row.
     """
-    flagged = collapse_copies(log.where(is_flagged()).select(*LINK, "modified_at"), "flagged_rows")
+    flagged_versions = log.where(is_flagged()).groupBy(*LINK, "modified_at")
+    flagged = flagged_versions.agg(delivered_rows(log).alias("flagged_rows"))
     newest = log.groupBy(*LINK).agg(
         F.max("modified_at").alias("modified_at"), F.bool_or(is_flagged()).alias("ever_flagged")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterroll.jobs import maintenance
+from musterroll.jobs import summaries
 from musterroll.plans import estimates
 from musterroll.plans.links import LINK
 from musterroll.queries.replay import open_archive, workspace_for
@@ -10,7 +10,7 @@ from musterroll.queries.replay import open_archive, workspace_for
 
 def approx_persons_per_site(spark: SparkSession, location: str) -> DataFrame:
     """Distinct persons per site in each month and up to it, from stored sketches."""
-    return maintenance.sketch_persons(workspace_for(spark, location, ["site_associations"]))
+    return summaries.sketch_persons(workspace_for(spark, location, ["site_associations"]))
 
 
 def approx_ingestion_lag(spark: SparkSession, location: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterroll.jobs import maintenance
+from musterroll.jobs import maintenance, summaries
 from musterroll.plans import edipi, links
 from musterroll.queries import shared_sql as sql
 from musterroll.queries.replay import open_archive, workspace_for
@@ -86,7 +86,7 @@ PERSON_CROSSWALK_SQL = f"""
 
 def association_log_compaction(spark: SparkSession, location: str) -> DataFrame:
     """The log cut down to each link's newest versions, as written to a new table."""
-    return maintenance.compact_log(workspace_for(spark, location, ["site_associations"]))
+    return summaries.compact_log(workspace_for(spark, location, ["site_associations"]))
 
 
 ASSOCIATION_LOG_COMPACTION_SQL = f"""

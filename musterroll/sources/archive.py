@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from musterroll import schemas
 from musterroll.config import Rules, Source
 from musterroll.schemas import DATE, LONG, TEXT, as_text, extended, schema_of
-from musterroll.sources import files
+from musterroll.sources import files, storage
 from musterroll.sources.landing import AssociationFolder, CaregiverFolder
 from musterroll.sources.stored_table import StoredTable
 
@@ -71,9 +71,9 @@ class Archive:
     def export(self, name: str, folder: str) -> Source:
         """Provide an input in its sender's format, writing it to the new ``folder`` if need be."""
         match name:
-            case "site_associations":
+            case "site_associations" if storage.exists(self.spark, self.path("landing_files")):
                 return self._listed(self.path(name))
-            case "institutions":
+            case "site_associations" | "institutions":
                 return Source(self.path(name))
             case "rating_lines":
                 self[name].select("line").write.text(folder)

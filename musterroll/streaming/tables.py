@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from musterroll.functions.records import pad_percentage
-from musterroll.jobs.caregiver import edipi_owners
+from musterroll.jobs import summaries
 from musterroll.jobs.workspace import Workspace
 from musterroll.operators.joins import join_on
 from musterroll.operators.latest import greatest_row
@@ -17,7 +17,7 @@ from musterroll.operators.merge import replace_keys
 from musterroll.plans import caregivers, disability, identity, links
 from musterroll.plans.disability import PARTICIPANT, RATING_KEY
 from musterroll.schemas import CAREGIVER_TABLE, PERCENTAGE
-from musterroll.sources.scratch import Scratch, materialize
+from musterroll.sources.scratch import Scratch
 from musterroll.sources.stored_table import ROWS
 from musterroll.streaming import runner
 from musterroll.streaming.runner import Change, Pace
@@ -63,12 +63,12 @@ def maintain_identities(workspace: Workspace, pace: Pace = Pace()) -> StreamingQ
 
 
 def maintain_caregivers(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep each EDIPI's newest eligible caregiver record. The lookup is that at the start."""
-    table = workspace.table(LIVE_CAREGIVERS)
-    owners = materialize(edipi_owners(workspace), "edipi-owners")
+    """Keep each EDIPI's newest eligible caregiver record. The lookup catches up at the start."""
+    table, owners = workspace.table(LIVE_CAREGIVERS), workspace.table(summaries.EDIPI_OWNERS)
+    summaries.edipi_owners(workspace)
 
     def change_for(batch: DataFrame, scratch: Scratch) -> Change:
-        offered = scratch.save(caregivers.resolved_updates(batch, owners))
+        offered = scratch.save(caregivers.resolved_updates(batch, owners.read()))
         stored = table.read(or_empty=CAREGIVER_TABLE)
         challenged = join_on(stored, offered, ["edipi"], "left_semi")
         winners = caregivers.one_per_edipi(challenged.unionByName(offered))

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from musterroll.jobs import maintenance
+from musterroll.jobs import summaries
 from musterroll.plans.links import LINK
 from musterroll.queries import estimates
 from tests.deliveries import BENEFITS, DEFENCE, PROFILES, link
@@ -57,12 +57,12 @@ def test_person_counts_are_within_five_percent(spark, log, archive):
 
 def test_sketches_outlive_their_rows_and_late_files_count_towards_their_month(deliver):
     def estimated():
-        return bag(maintenance.sketch_persons(deliver.workspace).drop("site_sid"))
+        return bag(summaries.sketch_persons(deliver.workspace).drop("site_sid"))
 
     january, february = datetime(2024, 1, 5), datetime(2024, 2, 5)
     deliver.associations(1, link("ann", 1, "x"), link("bob", 1, "y"))
     deliver.associations(2, link("ann", 1, "x", ingested_at=january))
-    maintenance.sketch_persons(deliver.workspace)
+    summaries.sketch_persons(deliver.workspace)
     deliver.associations(1)
     deliver.associations(3, *(link("cy", 1, "z", ingested_at=time) for time in (january, february)))
     assert estimated() == bag(

@@ -11,7 +11,6 @@ from musterroll.jobs.history import Run
 from musterroll.jobs.merging import MergeConflictError
 from musterroll.jobs.workspace import CAREGIVER, DISABILITY, IDENTITY, Workspace
 from musterroll.operators.conform import MissingColumnsError
-from musterroll.plans import links
 from musterroll.plans.eligibility import parse_since
 from musterroll.plans.identity import SharedInstitutionCodeError
 from musterroll.queries.replay import open_archive, workspace_for
@@ -278,15 +277,6 @@ def test_tied_ratings_are_quarantined_and_older_ones_are_not(deliver):
     assert bag(rejected.select("participant_id", "percentage")) == bag([(1, 10), (1, 20)])
 
 
-def test_the_compacted_log_gives_the_same_links_and_is_its_own_compaction(spark, tangled):
-    workspace = workspace_for(spark, tangled, ["site_associations"])
-    log, compacted = workspace.associations().read(), maintenance.compact_log(workspace)
-
-    assert bag(links.current_links(compacted)) == bag(links.current_links(log))
-    again = links.compacted(compacted)
-    assert bag(again.drop("delivery_count")) == bag(compacted.drop("delivery_count"))
-
-
 def test_a_second_key_repair_changes_no_stored_value(spark, sample):
     workspace = workspace_for(spark, sample, stored=[IDENTITY, DISABILITY])
     first = maintenance.repair_disability_keys(workspace)
