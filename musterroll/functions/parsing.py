@@ -9,11 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from musterroll.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, as_text
+from musterroll.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 _OFFSET = r":[0-9.]+ ?([+-](0[0-9]|1[0-7])(:?[0-5][0-9])?) *\z"
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 # Types that text can be inferred to have, from narrowest to widest.
 TYPE_LADDER = ("int", "bigint", "double", "string")
@@ -91,16 +92,17 @@ def calendar_date(yyyymmdd: Column) -> Column:
     return F.when(year.between(1000, 9999), midnight.cast(DATE))
 
 
-def csv_fields(line: Column, schema: StructType) -> Column:
-    """Split a CSV line into one text column per field of ``schema``, by position.
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line as an array. A stray quote is an ordinary character.
 
-    Missing fields are null and extra ones ignored. Spreading the fields with a generator stops
-    the optimiser from repeating the split inside every later filter.
+    Unlike ``from_csv`` it copes with any number of fields. Most lines have no quotes, and take
+    the much faster plain split.
     """
-    fields = F.from_csv(line, as_text(schema).simpleString(), {"escape": '"'})
-    return F.inline(F.array(fields))
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
 
-def csv_field_count(line: Column) -> Column:
-    """The number of fields in a CSV line; commas inside double quotes separate nothing."""
-    return F.length(F.regexp_replace(line, r'"[^"]*+"|[^,"]++|"', "")) + 1
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    with_quotes = F.transform(as_written, unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from musterroll.jobs.merging import merge_by_edipi
 from musterroll.jobs.workspace import DISABILITY, IDENTITY, Workspace
 from musterroll.plans import disability
+from musterroll.plans.disability_files import rating_fields
 from musterroll.schemas import EVENT_TIME, MONTHLY_FILE, RATING_FILE
 from musterroll.session import concurrently
 from musterroll.sources import files
@@ -52,7 +53,7 @@ def load_roster(workspace: Workspace) -> DataFrame:
         rows = disability.initial_rows(
             disability.roster_participants(workspace.disability_roster()),
             _identified(workspace),
-            scratch.save(disability.file_ratings(workspace.rating_fields())),
+            scratch.save(disability.file_ratings(rating_fields(workspace.rating_lines()))),
             workspace.rules,
         )
         table.commit(replace={ROWS: rows}, notes={MERGED_UNTIL: None})

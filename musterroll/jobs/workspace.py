@@ -54,10 +54,10 @@ class Workspace:
         source = self.config.source("disability_roster")
         return files.read_csv_by_name(self.spark, source, schemas.DISABILITY_ROSTER)
 
-    def rating_fields(self) -> DataFrame:
-        """The untyped fields of the rating file."""
-        source = self.config.source("rating_lines")
-        return files.read_csv_by_position(self.spark, source, schemas.RATING_FILE)
+    def rating_lines(self) -> DataFrame:
+        """Each ``line`` of the rating file."""
+        lines = self.spark.read.text(self.config.source("rating_lines").path)
+        return lines.select(F.col("value").alias("line"))
 
     def monthly_fields(self) -> DataFrame:
         """The untyped fields of the monthly files, with their ``file_date``.

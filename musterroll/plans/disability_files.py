@@ -14,8 +14,17 @@ ACCEPTED = "ok"
 
 
 def rating_fields(lines: DataFrame) -> DataFrame:
-    """Add the untyped fields of each ``line`` of the rating file."""
-    return lines.select("*", parsing.csv_fields(F.col("line"), RATING_FILE))
+    """Add the untyped fields of each ``line`` of the rating file, and its ``field_count``.
+
+    Missing or empty fields are null, and extra ones are ignored.
+    """
+    # The generator stops the optimiser from repeating the split inside every later filter.
+    split = lines.withColumn("fields", F.explode(F.array(parsing.csv_fields(F.col("line")))))
+    declared = (
+        parsing.to_text(F.get("fields", place)).alias(name)
+        for place, name in enumerate(RATING_FILE.names)
+    )
+    return split.select(*lines.columns, *declared, F.size("fields").alias("field_count"))
 
 
 def typed_rating_lines(lines: DataFrame) -> DataFrame:
@@ -25,14 +34,14 @@ def typed_rating_lines(lines: DataFrame) -> DataFrame:
     """
     typed = parsing.parse_fields(RATING_FILE)
     lost = (
-        (is_true(F.col(field.name) != "") & typed[field.name].isNull()).cast("int")
+        (F.col(field.name).isNotNull() & typed[field.name].isNull()).cast("int")
         for field in RATING_FILE
         if field.dataType != TEXT
     )
     return rating_fields(lines.where(F.trim("line") != "")).select(
         "line_no",
         *(value.alias(name) for name, value in typed.items()),
-        parsing.csv_field_count(F.col("line")).alias("field_count"),
+        "field_count",
         reduce(add, lost).alias("bad_fields"),
     )
 

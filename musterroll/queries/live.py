@@ -62,5 +62,5 @@ class LiveArchive(Archive):
         return identity_runs.union(caregiver_runs)
 
     def _rating_lines(self) -> DataFrame:
-        lines = self.spark.read.text(self._workspace.config.source("rating_lines").path)
-        return lines.select(F.monotonically_increasing_id(), "value").toDF("line_no", "line")
+        line_no = F.monotonically_increasing_id().alias("line_no")
+        return self._workspace.rating_lines().select(line_no, "line")

@@ -6,15 +6,14 @@ from datetime import date
 from functools import partial
 
 from numpy import array_split
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from musterroll.config import Config, Rules, Source, load_config
 from musterroll.jobs.workspace import Workspace
 from musterroll.queries.live import LiveArchive
 from musterroll.session import concurrently
-from musterroll.sources import files, storage
+from musterroll.sources import storage
 from musterroll.sources.archive import Archive
 from musterroll.sources.scratch import Scratch
 
@@ -24,8 +23,6 @@ ARCHIVE_RULES = Rules(run_date=date(2024, 4, 1), extract_since=date(2023, 11, 30
 # A stream gets an archive's files in this many instalments, and is restarted for each.
 INSTALMENTS = 3
 
-_DATED_BY = {"site_associations": "ingested_at", "caregiver_feed": "created_date"}
-
 
 def open_archive(spark: SparkSession, location: str) -> Archive:
     """The archive in a folder, or the live inputs and tables that a ``.toml`` file configures."""
@@ -57,39 +54,21 @@ def replay_stream(
 ) -> Workspace:
     """Land the ``streamed`` inputs a few months at a time, and let ``job`` catch up after each.
 
-    Every start resumes from the checkpoint of the one before. Returns the job's workspace.
+    Every start resumes from the checkpoint of the one before. Returns the workspace with the
+    job's tables; the landed copies are gone by then.
     """
-    archive, folder = open_archive(spark, location), Scratch(spark, "replay").path
-    config = workspace_for(spark, location, inputs, stored).config
-    landing = {name: Source(f"{folder}/landing/{name}", multiline=True) for name in streamed}
-    workspace = Workspace(spark, replace(config, inputs={**config.inputs, **landing}))
-
-    outbox = {name: f"{folder}/outbox/{name}" for name in streamed}
-    exports = (partial(_export_by_month, archive, name, path) for name, path in outbox.items())
-    months = dict(zip(streamed, concurrently(spark, exports), strict=True))
-    for instalment in range(INSTALMENTS):
-        for name, waiting in months.items():
-            for month in array_split(waiting, INSTALMENTS)[instalment]:
-                storage.publish(spark, f"{outbox[name]}/{month}", f"{landing[name].path}/{month}")
-        job(workspace).awaitTermination()
+    archive = open_archive(spark, location)
+    workspace = workspace_for(spark, location, inputs, stored)
+    with Scratch(spark, "deliveries") as scratch:
+        outbox, landing = f"{scratch.path}/outbox", f"{scratch.path}/landing"
+        sources = {name: Source(f"{landing}/{name}", multiline=True) for name in streamed}
+        config = replace(workspace.config, inputs={**workspace.config.inputs, **sources})
+
+        exports = (partial(archive.export_by_month, name, f"{outbox}/{name}") for name in streamed)
+        months = dict(zip(streamed, concurrently(spark, exports), strict=True))
+        for instalment in range(INSTALMENTS):
+            for name in streamed:
+                for month in array_split(months[name], INSTALMENTS)[instalment]:
+                    storage.publish(spark, f"{outbox}/{name}/{month}", f"{landing}/{name}/{month}")
+            job(Workspace(spark, config)).awaitTermination()
     return workspace
-
-
-def _export_by_month(archive: Archive, name: str, folder: str) -> list[str]:
-    """Write all rows of an input in its sender's format, and list the subfolder of each month.
-
-    An input without rows is delivered as one empty file.
-    """
-    rows, month = archive[name].drop("file_path"), "file_date"
-    if name in _DATED_BY:
-        month = "month"
-        rows = rows.withColumn(month, F.trunc(F.to_date(_DATED_BY[name]), "month"))
-
-    def write(rows: DataFrame, path: str, *apart_by: str) -> list[str]:
-        if name == "site_associations":
-            rows.write.partitionBy(*apart_by).parquet(path)
-        else:
-            files.write_csv(rows, path, header=name == "caregiver_feed", apart_by=apart_by)
-        return [entry for entry in storage.list_names(archive.spark, folder) if "=" in entry]
-
-    return write(rows, folder, month) or write(rows.drop(month), f"{folder}/{month}={date.today()}")

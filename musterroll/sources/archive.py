@@ -29,6 +29,9 @@ TABLES = {
     "disability_staging": schemas.DISABILITY_TABLE,
 }
 
+# The time by which the rows of a daily input arrive; monthly files have their own date.
+_DATED_BY = {"site_associations": "ingested_at", "caregiver_feed": "created_date"}
+
 # Spark lists a folder of over 32 subfolders with one task each, so deliveries lie on shelves.
 _SHELVES = 16
 
@@ -89,6 +92,28 @@ class Archive:
                 return self._listed(folder, multiline=True)
         raise ValueError(f"'{name}' is not a delivered input")
 
+    def export_by_month(self, name: str, folder: str) -> list[str]:
+        """Write a streamed input in its sender's format, and list the subfolder of each month.
+
+        An input without rows is delivered as one empty file.
+        """
+        rows = self[name].drop("file_path")
+        if name in _DATED_BY:
+            rows = rows.withColumn("file_date", F.last_day(F.to_date(_DATED_BY[name])))
+
+        def write(rows: DataFrame, path: str, *apart_by: str) -> None:
+            if name == "site_associations":
+                rows.write.partitionBy(*apart_by).parquet(path)
+            else:
+                files.write_csv(rows, path, header=name == "caregiver_feed", apart_by=apart_by)
+
+        write(rows, folder, "file_date")
+        months = [entry for entry in storage.list_names(self.spark, folder) if "=" in entry]
+        if not months:
+            months = [f"file_date={self.rules.run_date}"]
+            write(rows.drop("file_date"), f"{folder}/{months[0]}")
+        return months
+
     def _listed(self, path: str, multiline: bool = False) -> Source:
         return Source(path, listing=self.path("landing_files"), multiline=multiline)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from musterroll.config import Source
-from musterroll.functions.parsing import csv_field_count, parse_as
+from musterroll.functions.parsing import csv_fields, parse_as
 from musterroll.operators.conform import MissingColumnsError, require_columns
 from musterroll.operators.joins import found_in
 from musterroll.schemas import TEXT, as_text, extended
@@ -103,7 +103,7 @@ def read_csv_by_position(spark: SparkSession, source: Source, schema: StructType
 def check_csv_width(spark: SparkSession, source: Source, schema: StructType) -> None:
     """Raise if there are lines but none has all declared fields: it is some other file."""
     lines = spark.read.text(source.path).where(F.trim("value") != "")
-    complete = lines.where(csv_field_count(F.col("value")) >= len(schema))
+    complete = lines.where(F.size(csv_fields(F.col("value"))) >= len(schema))
     if complete.isEmpty() and not lines.isEmpty():
         raise MissingColumnsError(f"no line of {source.path} has {len(schema)} fields")
 

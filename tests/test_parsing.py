@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterroll.functions import parsing, records, times
-from musterroll.schemas import TEXT, schema_of
+from musterroll.plans.disability_files import rating_fields
+from musterroll.schemas import RATING_FILE
 from tests.support import settings
 
 
@@ -87,13 +88,24 @@ def test_csv_lines_split_like_those_of_the_standard_library(frame):
         csv.writer(line, lineterminator="").writerow(fields)
         expected[line.getvalue()] = [size, *(fields + [""] * 4)[:4]]
 
-    line, schema = F.col("line"), schema_of(a=TEXT, b=TEXT, c=TEXT, d=TEXT)
-    split = frame("line string", *((text,) for text in expected)).select(
-        line, parsing.csv_field_count(line), parsing.csv_fields(line, schema)
-    )
+    fields = rating_fields(frame("line string", *zip(expected)))
+    split = fields.select("line", "field_count", *RATING_FILE.names[:4])
     assert {row[0]: list(row[1:]) for row in split.fillna("").collect()} == expected
 
 
+def test_no_line_is_too_wide_or_too_malformed_to_split(evaluate):
+    # Deliberately corrupted lines, made up for the test.
+    expected = {
+        "a" + "," * 30_000: ["a", *[""] * 30_000],
+        '"' + 'x""' * 100_000 + '",b': ['x"' * 100_000, "b"],
+        '"open,b': ['"open', "b"],
+        'a"b,"c"d,"': ['a"b', '"c"d', '"'],
+        'a\\,"b\\","",""""': ["a\\", "b\\", "", '"'],
+        '\t,"two\nlines"': ["\t", "two\nlines"],
+    }
+    assert evaluate(parsing.csv_fields, expected) == expected
+
+
 def test_time_arithmetic_ignores_the_clock_change_of_the_session_zone(frame):
     start, end = datetime(2024, 3, 10, 1, 30), datetime(2024, 3, 10, 3, 30, 0, 1)
     rows = frame("start timestamp_ntz, end timestamp_ntz", (start, end))
