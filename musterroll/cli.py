@@ -199,7 +199,7 @@ def _describe_tables(options: argparse.Namespace) -> None:
 
 def _list_queries(options: argparse.Namespace) -> None:
     for name, query in sorted(named_queries().items()):
-        print(f"{name}: {inspect.getdoc(query)}")
+        print(f"{name}:", *inspect.getdoc(query).split())
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -1,5 +1,6 @@
 """The caregiver job: start the table from the roster, then upsert the feed as it lands."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ HISTORY = "caregiver_run_history"
 # The part of the table that keeps the updates which have left the quarantine.
 RELEASED = "released"
 
+_log = logging.getLogger(__name__)
+
 
 def history_in(table: StoredTable) -> RunHistory:
     """The job's history, which has one record per watermark."""
@@ -77,8 +80,9 @@ def run(
     table, history = workspace.table(CAREGIVER), history_in(workspace.table(HISTORY))
 
     history.catch_up(table)
-    backlog = _backlog(workspace, feed)
-    if backlog.file_count == 0 and not _starts_from_roster(table):
+    rebuild, backlog = _starts_from_roster(table), _backlog(workspace, feed)
+    _log.info("%s from %d files", "rebuild" if rebuild else "update", backlog.file_count)
+    if not rebuild and backlog.file_count == 0:
         return table.read()
 
     choose = caregivers.primary_records if with_endings else caregivers.eligible_records

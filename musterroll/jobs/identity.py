@@ -1,5 +1,7 @@
 """The identity job: keep the table of persons and their identifiers in step with the log."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from musterroll.config import Rules
@@ -14,6 +16,8 @@ from musterroll.sources.stored_table import StoredTable
 JOB = "identity"
 HISTORY = "identity_run_history"
 
+_log = logging.getLogger(__name__)
+
 
 def history_in(table: StoredTable) -> RunHistory:
     """The job's history, which has one record per day."""
@@ -49,6 +53,7 @@ def run(workspace: Workspace, *, with_deletes: bool = False, rebuild: bool = Fal
     history.catch_up(table)
     rebuild = rebuild or not table.exists()
     backlog = folder.backlog(None if rebuild else history.watermark())
+    _log.info("%s from %d files", "rebuild" if rebuild else "update", backlog.file_count)
     if not rebuild and backlog.file_count == 0:
         return table.read()
 

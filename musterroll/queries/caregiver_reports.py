@@ -15,7 +15,10 @@ _EDIPI_HOLDERS = f"""(
 
 
 def caregiver_feed_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """For every feed file, how many rows are usable and why the others are dropped."""
+    """For every feed file, how many rows are usable and why the others are dropped.
+
+    The reasons add up to the file's rows, so the sender's count can be accounted for.
+    """
     archive = open_archive(spark, location)
     feed, log = archive["caregiver_feed"], archive["site_associations"]
     return reports.reconciliation(feed, log, archive.rules)
@@ -41,7 +44,10 @@ FEED_RECONCILIATION_SQL = f"""
 
 
 def caregiver_merge_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    """The EDIPIs that several pending updates share, and whether that blocks their merge."""
+    """The EDIPIs that several pending updates share, and whether that blocks their merge.
+
+    Run it before the caregiver job to see what will be quarantined or inserted twice.
+    """
     archive = open_archive(spark, location)
     folder, rules = archive.caregiver_folder(), archive.rules
     watermark = last_watermark(archive["run_history"], caregiver_job.JOB, rules.caregiver_start_ms)
@@ -59,7 +65,10 @@ MERGE_CONFLICTS_SQL = f"""
 
 
 def caregivers_without_edipi(spark: SparkSession, location: str) -> DataFrame:
-    """The eligible caregivers for whom the lookup finds no EDIPI, with the reason."""
+    """The eligible caregivers for whom the lookup finds no EDIPI, with the reason.
+
+    The job drops them without a trace, so the partner never learns of them.
+    """
     archive = open_archive(spark, location)
     feed, log = archive["caregiver_feed"], archive["site_associations"]
     return reports.without_edipi(feed, log, archive.rules)
@@ -79,7 +88,10 @@ CAREGIVERS_WITHOUT_EDIPI_SQL = f"""
 
 
 def caregiver_missed_revocations(spark: SparkSession, location: str) -> DataFrame:
-    """The cases whose ending never reaches the caregiver table."""
+    """The cases whose ending never reaches the caregiver table.
+
+    The partner may still be treating these caregivers as eligible.
+    """
     archive = open_archive(spark, location)
     return reports.missed_revocations(archive["caregiver_feed"], archive[CAREGIVER], archive.rules)
 
@@ -106,7 +118,10 @@ MISSED_REVOCATIONS_SQL = f"""
 
 
 def caregiver_edipi_as_of(spark: SparkSession, location: str) -> DataFrame:
-    """The EDIPI that was known when each caregiver record was created, and the latest one."""
+    """The EDIPI that was known when each caregiver record was created, and the latest one.
+
+    Where the two differ, the key of a record depends on when the job happened to run.
+    """
     archive = open_archive(spark, location)
     feed, log = archive["caregiver_feed"], archive["site_associations"]
     return reports.edipi_as_of(feed, log, archive.rules)
@@ -127,7 +142,10 @@ EDIPI_AS_OF_SQL = f"""
 
 
 def caregiver_eligibility_spells(spark: SparkSession, location: str) -> DataFrame:
-    """Each caregiver's benefit periods, over all veterans, joined into unbroken spells."""
+    """Each caregiver's benefit periods, over all veterans, joined into unbroken spells.
+
+    The table shows one case at a time; this shows for how long a caregiver has been covered.
+    """
     archive = open_archive(spark, location)
     roster, feed = archive["caregiver_roster"], archive["caregiver_feed"]
     return reports.eligibility_spells(roster, feed, archive.rules)
@@ -153,7 +171,10 @@ ELIGIBILITY_SPELLS_SQL = f"""
 
 
 def caregiver_status_transitions(spark: SparkSession, location: str) -> DataFrame:
-    """How often care cases move between two statuses, and how long they stayed in the first."""
+    """How often care cases move between two statuses, and how long they stayed in the first.
+
+    It shows how long decisions take, and moves that should not occur.
+    """
     return reports.status_transitions(open_archive(spark, location)["caregiver_feed"])
 
 

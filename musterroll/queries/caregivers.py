@@ -15,7 +15,10 @@ _STORED = (CAREGIVER, caregiver_job.HISTORY)
 
 
 def caregiver_feed_read(spark: SparkSession, location: str) -> DataFrame:
-    """The eligible primary caregivers in the feed's CSV files, in the columns of the table."""
+    """The eligible primary caregivers in the feed's CSV files, in the columns of the table.
+
+    It shows what the caregiver job takes from the files before anything is chosen or looked up.
+    """
     workspace = workspace_for(spark, location, ["caregiver_feed"])
     records = caregivers.eligible_records(workspace.caregiver_feed().read(), workspace.rules)
     return caregivers.staged(records)
@@ -31,7 +34,11 @@ STAGED_FEED_SQL = f"""
 
 
 def caregiver_latest_per_pair(spark: SparkSession, location: str) -> DataFrame:
-    """The newest eligible records of each caregiver and veteran, with their number of copies."""
+    """The newest eligible records of each caregiver and veteran, with their number of copies.
+
+    These are the rows that the run history counts as de-duplicated. Different records with one time
+    all stay.
+    """
     archive = open_archive(spark, location)
     records = caregivers.eligible_records(archive["caregiver_feed"], archive.rules)
     return caregivers.latest_per_case(records)
@@ -48,7 +55,10 @@ LATEST_PER_PAIR_SQL = f"""
 
 
 def caregiver_updates(spark: SparkSession, location: str) -> DataFrame:
-    """The whole feed as rows to merge: each caregiver's newest records under their EDIPIs."""
+    """The whole feed as rows to merge: each caregiver's newest records under their EDIPIs.
+
+    Caregivers without an EDIPI drop out here, and ties become competing updates.
+    """
     archive = open_archive(spark, location)
     records = caregivers.eligible_records(archive["caregiver_feed"], archive.rules)
     return caregivers.updates(records, edipi.owners(archive["site_associations"], archive.rules))
@@ -58,7 +68,10 @@ CAREGIVER_UPDATES_SQL = f"SELECT * FROM {sql.caregiver_updates()}"
 
 
 def caregiver_initial_load(spark: SparkSession, location: str) -> DataFrame:
-    """The caregiver table as first loaded from the roster."""
+    """The caregiver table as first loaded from the roster.
+
+    Unlike the feed, the roster contributes secondary and general caregivers too.
+    """
     inputs = ["site_associations", "caregiver_roster"]
     return caregiver_job.load_roster(workspace_for(spark, location, inputs))
 
@@ -69,7 +82,10 @@ INITIAL_CAREGIVERS_SQL = f"""
 
 
 def caregiver_rebuild_job(spark: SparkSession, location: str) -> DataFrame:
-    """The caregiver table as built from the roster and every feed file since the roster's date."""
+    """The caregiver table as built from the roster and every feed file since the roster's date.
+
+    This is what the caregiver job does when it finds no table.
+    """
     inputs = [*_INPUTS, "caregiver_roster"]
     return caregiver_job.run(workspace_for(spark, location, inputs, [caregiver_job.HISTORY]))
 
@@ -81,12 +97,20 @@ REBUILT_CAREGIVERS_SQL = "SELECT * FROM " + sql.merged(
 
 
 def caregiver_update_job(spark: SparkSession, location: str) -> DataFrame:
-    """The stored caregiver table after the newly landed feed files are upserted into it."""
+    """The stored caregiver table after the newly landed feed files are upserted into it.
+
+    This is the daily run. An update overwrites even a newer row, and competing updates are
+    quarantined.
+    """
     return caregiver_job.run(workspace_for(spark, location, _INPUTS, _STORED))
 
 
 def caregiver_update_restart(spark: SparkSession, location: str) -> DataFrame:
-    """The caregiver table after an update that is stopped twice and restarted."""
+    """The caregiver table after an update that is stopped twice and restarted.
+
+    It should equal an undisturbed update. Merging a file twice would repeat its rows without an
+    EDIPI.
+    """
     workspace = workspace_for(spark, location, _INPUTS, _STORED)
     return rehearse_restarts(workspace, caregiver_job.run, *_STORED)
 
@@ -105,7 +129,10 @@ def _updated_from_parsed_feed(spark: SparkSession, location: str, **options: boo
 
 
 def caregiver_file_replay(spark: SparkSession, location: str) -> DataFrame:
-    """The stored caregiver table as if each waiting file had been merged on its own, in order."""
+    """The stored caregiver table as if each waiting file had been merged on its own, in order.
+
+    After an outage, it gives the table that the missed daily runs would have left.
+    """
     return _updated_from_parsed_feed(spark, location, file_by_file=True).table(CAREGIVER).read()
 
 
@@ -123,7 +150,10 @@ CAREGIVERS_FILE_BY_FILE_SQL = sql.merged_step_by_step(
 
 
 def caregiver_merge_if_newer(spark: SparkSession, location: str) -> DataFrame:
-    """The stored caregiver table after a merge in which only newer records overwrite."""
+    """The stored caregiver table after a merge in which only newer records overwrite.
+
+    It picks one record per EDIPI, so it has no conflicts and can be repeated safely.
+    """
     workspace = workspace_for(spark, location, ["site_associations"], [CAREGIVER])
     return caregiver_job.merge_if_newer(workspace, open_archive(spark, location)["caregiver_feed"])
 
@@ -145,7 +175,10 @@ CAREGIVERS_MERGED_IF_NEWER_SQL = _merged_if_newer_sql(CAREGIVER, sql.BEST_RECORD
 
 
 def caregiver_update_with_endings(spark: SparkSession, location: str) -> DataFrame:
-    """The stored caregiver table after an update that lets revocations and discharges through."""
+    """The stored caregiver table after an update that lets revocations and discharges through.
+
+    The daily run drops ended cases before it merges, so their approvals stay in the table.
+    """
     return _updated_from_parsed_feed(spark, location, with_endings=True).table(CAREGIVER).read()
 
 
@@ -155,7 +188,10 @@ CAREGIVERS_WITH_ENDINGS_SQL = "SELECT * FROM " + sql.merged(
 
 
 def caregiver_quarantine_release(spark: SparkSession, location: str) -> DataFrame:
-    """The caregiver table after an update whose quarantined conflicts are then settled by rule."""
+    """The caregiver table after an update whose quarantined conflicts are then settled by rule.
+
+    Until then, a quarantined EDIPI keeps its old row.
+    """
     return caregiver_job.release_quarantine(_updated_from_parsed_feed(spark, location))
 
 
@@ -172,7 +208,10 @@ RELEASED_CAREGIVERS_SQL = f"""
 
 
 def caregiver_change_log(spark: SparkSession, location: str) -> DataFrame:
-    """The rows that an update adds to and removes from the stored caregiver table."""
+    """The rows that an update adds to and removes from the stored caregiver table.
+
+    An extract by creation time misses a row that a late record has overwritten; this does not.
+    """
     workspace = _updated_from_parsed_feed(spark, location)
     return extract.log_changes(workspace, CAREGIVER, first_after=1).drop("version")
 

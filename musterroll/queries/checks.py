@@ -25,7 +25,11 @@ _FLAGGED_ROWS = f"(FROM {sql.newest_versions()} WHERE {sql.LIVE} AND pow_flag =
 
 
 def pow_gap_check_job(spark: SparkSession, location: str) -> DataFrame:
-    """How many records of flagged former prisoners of war the disability table lacks."""
+    """How many records of flagged former prisoners of war the disability table lacks.
+
+    This is the quarterly check. Act on the plain count: the strict one is 0 as soon as the table
+    has a null ICN.
+    """
     workspace = workspace_for(spark, location, ["site_associations"], [IDENTITY, DISABILITY])
     return gap_check.run(workspace)
 
@@ -45,7 +49,10 @@ POW_GAP_COUNTS_SQL = _gap_counts_sql(IDENTITY, DISABILITY)
 
 
 def pow_gap_persons(spark: SparkSession, location: str) -> DataFrame:
-    """The flagged persons whom the disability table lacks, with identifiers and a likely cause."""
+    """The flagged persons whom the disability table lacks, with identifiers and a likely cause.
+
+    It turns the quarterly count into a list that someone can work through.
+    """
     archive = open_archive(spark, location)
     return pow_gap.gap_persons(archive["site_associations"], archive[IDENTITY], archive[DISABILITY])
 
@@ -63,7 +70,10 @@ POW_GAP_PERSONS_SQL = f"""
 
 
 def changed_rows_extract_job(spark: SparkSession, location: str) -> DataFrame:
-    """The caregiver and disability rows created since a given time, extracted for the partner."""
+    """The caregiver and disability rows created since a given time, extracted for the partner.
+
+    Each table's extract is written on its own; they are combined here only to be shown.
+    """
     return extract.run(workspace_for(spark, location, stored=[CAREGIVER, DISABILITY]))
 
 
@@ -84,7 +94,11 @@ CHANGED_ROWS_SQL = _extract_sql(CAREGIVER, DISABILITY)
 
 
 def eligibility_by_edipi(spark: SparkSession, location: str) -> DataFrame:
-    """The caregiver and disability tables combined into one row per EDIPI."""
+    """The caregiver and disability tables combined into one row per EDIPI.
+
+    It answers the partner's question in one lookup, and shows EDIPIs that stand for several
+    persons.
+    """
     archive = open_archive(spark, location)
     return eligibility.by_edipi(archive[CAREGIVER], archive[DISABILITY], archive.rules)
 
@@ -117,7 +131,10 @@ ELIGIBILITY_BY_EDIPI_SQL = f"""
 
 
 def stored_key_audit(spark: SparkSession, location: str) -> DataFrame:
-    """Nulls, repeats and conflicts in the key columns of the three stored tables."""
+    """Nulls, repeats and conflicts in the key columns of the three stored tables.
+
+    Nothing enforces these keys, and a repeated one multiplies the rows of every join on it.
+    """
     archive = open_archive(spark, location)
     audits = (audit_keys(archive[table], table, keys) for table, keys in _KEY_COLUMNS.items())
     return reduce(DataFrame.unionByName, audits)
@@ -140,7 +157,10 @@ STORED_KEY_AUDIT_SQL = " UNION ALL ".join(
 
 
 def stale_edipis(spark: SparkSession, location: str) -> DataFrame:
-    """Stored eligibility rows that are filed under an EDIPI which is no longer that person's."""
+    """Stored eligibility rows that are filed under an EDIPI which is no longer that person's.
+
+    The partner would credit such a row to the wrong person, or to nobody.
+    """
     archive = open_archive(spark, location)
     owners = edipi.owners(archive["site_associations"], archive.rules)
     caregivers, disabled = (
@@ -163,7 +183,10 @@ STALE_EDIPIS_SQL = " UNION ALL ".join(
 
 
 def all_jobs_entry_point(spark: SparkSession, location: str) -> DataFrame:
-    """The size of each output after all five jobs have run, starting from an empty warehouse."""
+    """The size of each output after all five jobs have run, starting from an empty warehouse.
+
+    It tries out a whole set of deliveries, from the first check to the extract.
+    """
     inputs = [
         "site_associations",
         "institutions",

@@ -25,7 +25,10 @@ _COUNTED_FILES = """(
 
 
 def pending_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files that each incremental job has yet to read, in order, with their row counts."""
+    """The files that each incremental job has yet to read, in order, with their row counts.
+
+    Files that a job has already taken are not read for this.
+    """
     archive = open_archive(spark, location)
 
     def pending(job: str, folder: LandingFolder, start_ms: int | None) -> DataFrame:
@@ -54,7 +57,11 @@ PENDING_FILES_SQL = f"""
 
 
 def run_history_upsert(spark: SparkSession, location: str) -> DataFrame:
-    """The run history after one run of each incremental job is recorded in it."""
+    """The run history after one run of each incremental job is recorded in it.
+
+    The identity job has one record per day and the caregiver job one per watermark, so recording a
+    run again changes nothing.
+    """
     archive = open_archive(spark, location)
     table = workspace_for(spark, location, stored=["run_history"]).table("run_history")
 
@@ -94,7 +101,11 @@ RECORDED_RUNS_SQL = f"""
 
 
 def late_rows_by_file(spark: SparkSession, location: str) -> DataFrame:
-    """Per association file, the rows that are stale, re-sent or loaded over a day late."""
+    """Per association file, the rows that are stale, re-sent or loaded over a day late.
+
+    The daily identity update takes a stale row for the latest, so such files call for an update
+    with deletes.
+    """
     folder = open_archive(spark, location).association_folder()
     return deliveries.late_rows(folder.read(), folder.listing())
 
@@ -114,7 +125,10 @@ LATE_ROWS_BY_FILE_SQL = """
 
 
 def file_volume_anomalies(spark: SparkSession, location: str) -> DataFrame:
-    """Each data file's size against the median of the 14 files before it."""
+    """Each data file's size against the median of the 14 files before it.
+
+    A delivery that was cut short or sent twice stands out before it is merged.
+    """
     archive = open_archive(spark, location)
 
     def counted(folder: LandingFolder) -> DataFrame:
@@ -138,6 +152,9 @@ FILE_VOLUME_ANOMALIES_SQL = f"""
 
 
 def caregiver_feed_profile(spark: SparkSession, location: str) -> DataFrame:
-    """The type that Spark infers for each field of the feed's CSV files, next to the declared."""
+    """The type that Spark infers for each field of the feed's CSV files, next to the declared.
+
+    A date field that comes out as text has values which the jobs would read as null.
+    """
     feed = workspace_for(spark, location, ["caregiver_feed"]).caregiver_feed()
     return deliveries.field_profile(feed.read_inferred(), as_delivered(CAREGIVER_FEED, feed.source))

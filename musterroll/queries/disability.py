@@ -54,7 +54,11 @@ def _settled_this_month(archive: Archive) -> DataFrame:
 
 
 def disability_initial_load(spark: SparkSession, location: str) -> DataFrame:
-    """The disability table as first loaded from the roster, with identities and ratings."""
+    """The disability table as first loaded from the roster, with identities and ratings.
+
+    A participant without an identity or a rating keeps their row, and repeats in any input
+    multiply.
+    """
     workspace = workspace_for(spark, location, ["disability_roster", "rating_lines"], [IDENTITY])
     return disability_jobs.load_roster(workspace)
 
@@ -63,7 +67,10 @@ INITIAL_DISABILITY_SQL = f"SELECT * FROM {_initial_rows_sql(IDENTITY)}"
 
 
 def disability_job(spark: SparkSession, location: str) -> DataFrame:
-    """The disability table as reloaded from the roster and updated from the December file."""
+    """The disability table as reloaded from the roster and updated from the December file.
+
+    It starts from the roster every time, so a rerun gives the same table.
+    """
     inputs = ["disability_roster", "rating_lines", "disability_monthly"]
     return disability_jobs.run(workspace_for(spark, location, inputs, [IDENTITY]))
 
@@ -72,7 +79,10 @@ REBUILT_DISABILITY_SQL = f"SELECT * FROM {rebuilt_table_sql(IDENTITY)}"
 
 
 def disability_monthly_backfill(spark: SparkSession, location: str) -> DataFrame:
-    """The stored disability table after every monthly file is merged into it, oldest first."""
+    """The stored disability table after every monthly file is merged into it, oldest first.
+
+    It catches up on several months while rewriting the table only once.
+    """
     workspace = workspace_for(spark, location, ["disability_monthly"], [IDENTITY, DISABILITY])
     return disability_jobs.backfill(workspace)
 
@@ -86,7 +96,10 @@ BACKFILLED_DISABILITY_SQL = sql.merged_step_by_step(
 
 
 def disability_latest_unambiguous(spark: SparkSession, location: str) -> DataFrame:
-    """Each participant's latest rating in each monthly file; tied ones go to a quarantine."""
+    """Each participant's latest rating in each monthly file; tied ones go to a quarantine.
+
+    An older rating is never used in place of a tie, as it is known to be out of date.
+    """
     fields = open_archive(spark, location)["disability_monthly"]
     return intake.select_latest_ratings(workspace_for(spark, location), fields)
 
@@ -95,7 +108,10 @@ LATEST_UNAMBIGUOUS_SQL = f"SELECT * FROM {sql.ACCEPTED_RATINGS}"
 
 
 def disability_join_fanout(spark: SparkSession, location: str) -> DataFrame:
-    """The participants whom the first load would multiply, or leave without identity or rating."""
+    """The participants whom the first load would multiply, or leave without identity or rating.
+
+    It counts instead of joining, so it is safe to run when the load itself would blow up.
+    """
     archive = open_archive(spark, location)
     return reports.join_fanout(
         disability.roster_participants(archive["disability_roster"]),
@@ -117,7 +133,10 @@ JOIN_FANOUT_SQL = f"""
 
 
 def disability_merge_preview(spark: SparkSession, location: str) -> DataFrame:
-    """What each update in the December file would do to the stored table, which stays as it is."""
+    """What each update in the December file would do to the stored table, which stays as it is.
+
+    Run it to sign off a monthly file before it is merged.
+    """
     archive = open_archive(spark, location)
     identified = disability.identified_participants(archive[IDENTITY])
     return reports.merge_preview(_settled_this_month(archive), identified, archive[DISABILITY])
@@ -143,7 +162,10 @@ MERGE_PREVIEW_SQL = f"""
 
 
 def disability_rating_changes(spark: SparkSession, location: str) -> DataFrame:
-    """The ratings whose percentage or indicator differs from that in the monthly file before."""
+    """The ratings whose percentage or indicator differs from that in the monthly file before.
+
+    The table keeps only the last rating, so changes cannot be read from it.
+    """
     ratings = disability.monthly_ratings(open_archive(spark, location)["disability_monthly"])
     return reports.rating_changes(disability.settled_ratings(ratings))
 
@@ -161,7 +183,10 @@ RATING_CHANGES_SQL = f"""
 
 
 def disability_source_disagreement(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of the rating file that the December monthly file contradicts."""
+    """The lines of the rating file that the December monthly file contradicts.
+
+    Both files fill the same two columns, and the monthly one silently wins.
+    """
     archive = open_archive(spark, location)
     lines = disability.file_ratings(rating_fields(archive["rating_lines"]), "line_no")
     return reports.source_disagreement(lines, _settled_this_month(archive))
@@ -179,7 +204,10 @@ SOURCE_DISAGREEMENT_SQL = f"""
 
 
 def deceased_participants_listed(spark: SparkSession, location: str) -> DataFrame:
-    """The participants whom the monthly files report dead but the disability table still lists."""
+    """The participants whom the monthly files report dead but the disability table still lists.
+
+    The merges ignore the date of death and never delete, so the partner is not told.
+    """
     archive = open_archive(spark, location)
     identified = disability.identified_participants(archive[IDENTITY])
     return reports.listed_deceased(archive["disability_monthly"], identified, archive[DISABILITY])
@@ -202,7 +230,10 @@ LISTED_DECEASED_SQL = f"""
 
 
 def disability_key_repair(spark: SparkSession, location: str) -> DataFrame:
-    """The stored disability table after rows without an EDIPI get the one learned since."""
+    """The stored disability table after rows without an EDIPI get the one learned since.
+
+    Merges go by EDIPI, so until then no update can reach those rows.
+    """
     workspace = workspace_for(spark, location, stored=[IDENTITY, DISABILITY])
     return maintenance.repair_disability_keys(workspace)
 
@@ -223,7 +254,10 @@ KEY_REPAIR_SQL = """
 
 
 def disability_table_dedup(spark: SparkSession, location: str) -> DataFrame:
-    """The stored disability table rewritten with one row per person; the rest is archived."""
+    """The stored disability table rewritten with one row per person; the rest is archived.
+
+    Repeats pile up because every merge inserts its updates without an EDIPI again.
+    """
     return maintenance.deduplicate_disability(workspace_for(spark, location, stored=[DISABILITY]))
 
 

@@ -22,7 +22,11 @@ def _typed_sql(text: str, declared: DataType) -> str:
 
 
 def rating_file_read(spark: SparkSession, location: str) -> DataFrame:
-    """Every line of the rating file in its declared types, with what those types lose."""
+    """Every line of the rating file in its declared types, with what those types lose.
+
+    The sender declares some fields as numbers that are none. No line is dropped for being
+    malformed.
+    """
     return disability_files.typed_rating_lines(open_archive(spark, location)["rating_lines"])
 
 
@@ -39,7 +43,10 @@ TYPED_RATING_LINES_SQL = f"""
 
 
 def monthly_file_read(spark: SparkSession, location: str) -> DataFrame:
-    """The monthly CSV files, read by position and stored in their declared types."""
+    """The monthly CSV files, read by position and stored in their declared types.
+
+    A value that does not fit its type is null, and the rest of its row is kept.
+    """
     return intake.type_monthly_files(workspace_for(spark, location, ["disability_monthly"]))
 
 
@@ -51,7 +58,10 @@ TYPED_MONTHLY_ROWS_SQL = f"SELECT {_TYPED_MONTHLY_FIELDS}, file_date FROM disabi
 
 
 def monthly_file_validation(spark: SparkSession, location: str) -> DataFrame:
-    """Per monthly file, how many rows are accepted and why the others are quarantined."""
+    """Per monthly file, how many rows are accepted and why the others are quarantined.
+
+    A jump in the share of one verdict means that the sender has changed something.
+    """
     fields = open_archive(spark, location)["disability_monthly"]
     return intake.validate_monthly_files(workspace_for(spark, location), fields)
 
@@ -73,7 +83,10 @@ MONTHLY_VERDICTS_SQL = f"""
 
 
 def monthly_type_inference(spark: SparkSession, location: str) -> DataFrame:
-    """The type that each field has in each monthly file, and where it drifts."""
+    """The type that each field has in each monthly file, and where it drifts.
+
+    It warns of a field that the declared types are about to turn into nulls.
+    """
     return disability_files.inferred_types(open_archive(spark, location)["disability_monthly"])
 
 

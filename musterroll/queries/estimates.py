@@ -9,22 +9,34 @@ from musterroll.queries.replay import open_archive, workspace_for
 
 
 def approx_persons_per_site(spark: SparkSession, location: str) -> DataFrame:
-    """Distinct persons per site in each month and up to it, from stored sketches."""
+    """Distinct persons per site in each month and up to it, from stored sketches.
+
+    Exact counts cannot be added up over months, whereas sketches can.
+    """
     return summaries.sketch_persons(workspace_for(spark, location, ["site_associations"]))
 
 
 def approx_ingestion_lag(spark: SparkSession, location: str) -> DataFrame:
-    """Percentiles of the time that each site's changes take to be loaded."""
+    """Percentiles of the time that each site's changes take to be loaded.
+
+    They tell how long a stream should wait for late rows.
+    """
     return estimates.ingestion_lag(open_archive(spark, location)["site_associations"])
 
 
 def approx_hot_keys(spark: SparkSession, location: str) -> DataFrame:
-    """The persons, sites and identifiers that flood the log."""
+    """The persons, sites and identifiers that flood the log.
+
+    They are usually placeholders, and they are what makes a careless join slow.
+    """
     return estimates.hot_keys(open_archive(spark, location)["site_associations"], LINK)
 
 
 def approx_identifier_coverage(spark: SparkSession, location: str) -> DataFrame:
-    """The share of each site's persons whom each main identifier system knows too."""
+    """The share of each site's persons whom each main identifier system knows too.
+
+    It tells for which sites a lookup in the identity table is likely to succeed.
+    """
     archive = open_archive(spark, location)
     log = archive["site_associations"]
     return estimates.identifier_coverage(log, archive.rules.identity_sites)

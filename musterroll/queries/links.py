@@ -14,7 +14,10 @@ def _identity_links(archive: Archive) -> DataFrame:
 
 
 def current_links(spark: SparkSession, location: str) -> DataFrame:
-    """Every link whose newest version is active, with its institution code."""
+    """Every link whose newest version is active, with its institution code.
+
+    It covers all sites and keeps doubtful links, so it is the place to start when tracing a person.
+    """
     archive = open_archive(spark, location)
     current = links.current_links(archive["site_associations"])
     return links.with_institution(current, archive["institutions"])
@@ -24,7 +27,11 @@ CURRENT_LINKS_SQL = f"SELECT * EXCLUDE (ambiguous) FROM {sql.current_links()}"
 
 
 def last_active_links(spark: SparkSession, location: str) -> DataFrame:
-    """When each link was last active, and whether a deletion or merge has hidden it since."""
+    """When each link was last active, and whether a deletion or merge has hidden it since.
+
+    The links that are no longer current are the ones that a filter applied before the choice of the
+    newest version would wrongly keep.
+    """
     return links.last_active_links(open_archive(spark, location)["site_associations"])
 
 
@@ -37,7 +44,10 @@ LAST_ACTIVE_LINKS_SQL = f"""
 
 
 def persons_with_many_identifiers(spark: SparkSession, location: str) -> DataFrame:
-    """Persons who hold several identifiers at one of the main sites."""
+    """Persons who hold several identifiers at one of the main sites.
+
+    The identity table gets none of those identifiers until someone has sorted them out.
+    """
     return links.persons_with_many_identifiers(_identity_links(open_archive(spark, location)))
 
 
@@ -47,7 +57,10 @@ PERSONS_WITH_MANY_IDENTIFIERS_SQL = f"""
 
 
 def identifiers_with_many_persons(spark: SparkSession, location: str) -> DataFrame:
-    """Identifiers at the main sites that several persons hold."""
+    """Identifiers at the main sites that several persons hold.
+
+    They are either fillers or a sign that one human has several ICNs.
+    """
     return links.identifiers_with_many_persons(_identity_links(open_archive(spark, location)))
 
 
@@ -58,7 +71,10 @@ IDENTIFIERS_WITH_MANY_PERSONS_SQL = f"""
 
 
 def unambiguous_links(spark: SparkSession, location: str) -> DataFrame:
-    """The current links at the main sites that are one-to-one between person and identifier."""
+    """The current links at the main sites that are one-to-one between person and identifier.
+
+    Only these are safe to enter in the identity table.
+    """
     archive = open_archive(spark, location)
     sure = links.unambiguous(_identity_links(archive))
     return links.with_institution(sure, archive["institutions"])
@@ -70,7 +86,10 @@ UNAMBIGUOUS_LINKS_SQL = f"""
 
 
 def person_crosswalk(spark: SparkSession, location: str) -> DataFrame:
-    """Each person's current identifiers at all sites, in one row."""
+    """Each person's current identifiers at all sites, in one row.
+
+    It serves lookups at local sites, which the identity table has no column for.
+    """
     return links.crosswalk(open_archive(spark, location)["site_associations"])
 
 
@@ -85,7 +104,10 @@ PERSON_CROSSWALK_SQL = f"""
 
 
 def association_log_compaction(spark: SparkSession, location: str) -> DataFrame:
-    """The log cut down to each link's newest versions, as written to a new table."""
+    """The log cut down to each link's newest versions, as written to a new table.
+
+    Rebuilds and gap checks get the same results from it as from the full log.
+    """
     return summaries.compact_log(workspace_for(spark, location, ["site_associations"]))
 
 
@@ -96,7 +118,10 @@ ASSOCIATION_LOG_COMPACTION_SQL = f"""
 
 
 def link_validity_intervals(spark: SparkSession, location: str) -> DataFrame:
-    """From when to when each link was active or inactive, as written to a history table."""
+    """From when to when each link was active or inactive, as written to a history table.
+
+    A question about any past moment then needs only a range filter.
+    """
     return maintenance.write_link_history(workspace_for(spark, location, ["site_associations"]))
 
 
@@ -123,7 +148,11 @@ LINK_VALIDITY_INTERVALS_SQL = f"""
 
 
 def site_quality_report(spark: SparkSession, location: str) -> DataFrame:
-    """Per site and overall, how many links are current, ambiguous or incomplete."""
+    """Per site and overall, how many links are current, ambiguous or incomplete.
+
+    It shows which senders cause the most trouble. Persons are counted once in the total, so that
+    column does not add up.
+    """
     archive = open_archive(spark, location)
     return links.site_quality(archive["site_associations"], archive["institutions"])
 
@@ -151,7 +180,10 @@ SITE_QUALITY_REPORT_SQL = f"""
 
 
 def edipi_owner_ranking(spark: SparkSession, location: str) -> DataFrame:
-    """The persons reported for each EDIPI, ranked by their latest load."""
+    """The persons reported for each EDIPI, ranked by their latest load.
+
+    The caregiver table is keyed through those of rank 1; the others are former holders.
+    """
     archive = open_archive(spark, location)
     return edipi.owner_ranking(archive["site_associations"], archive.rules)
 
@@ -164,7 +196,10 @@ EDIPI_OWNER_RANKING_SQL = f"""
 
 
 def edipi_source_disagreement(spark: SparkSession, location: str) -> DataFrame:
-    """Persons to whom the caregiver lookup and the identity table give different EDIPIs."""
+    """Persons to whom the caregiver lookup and the identity table give different EDIPIs.
+
+    Their caregiver and disability rows can end up under different keys.
+    """
     archive = open_archive(spark, location)
     owners = edipi.owners(archive["site_associations"], archive.rules)
     return edipi.source_disagreement(owners, archive["identity_correlations"])

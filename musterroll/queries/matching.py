@@ -16,7 +16,10 @@ _IDENTIFIER_SITES = {"participant_id": 6061, "edipi": 5667, "profile_id": 6722}
 
 
 def duplicate_participant_candidates(spark: SparkSession, location: str) -> DataFrame:
-    """Pairs of participants with one birth date and postal code and nearly the same name."""
+    """Pairs of participants with one birth date and postal code and nearly the same name.
+
+    They are probably one human, who would be in the disability table twice.
+    """
     return duplicate_participants(open_archive(spark, location)["disability_monthly"])
 
 
@@ -48,7 +51,10 @@ DUPLICATE_PARTICIPANTS_SQL = f"""
 
 
 def rating_record_matching(spark: SparkSession, location: str) -> DataFrame:
-    """Each rating line's participant by numbers and names; every fifth label is held out."""
+    """Each rating line's participant by numbers and names; every fifth label is held out.
+
+    It recovers the lines whose participant id is missing or garbled.
+    """
     archive = open_archive(spark, location)
     return rating_matcher.match_lines(
         rating_fields(archive["rating_lines"]),
@@ -59,7 +65,10 @@ def rating_record_matching(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ambiguous_link_resolution(spark: SparkSession, location: str) -> DataFrame:
-    """The likeliest of each person's competing identifiers; ICNs ending in 0 or 5 are held out."""
+    """The likeliest of each person's competing identifiers; ICNs ending in 0 or 5 are held out.
+
+    It suggests a choice for the links that the identity table leaves out.
+    """
     archive = open_archive(spark, location)
     return link_resolver.resolve_links(
         archive["site_associations"],
@@ -71,6 +80,9 @@ def ambiguous_link_resolution(spark: SparkSession, location: str) -> DataFrame:
 
 
 def match_weights_unlabelled(spark: SparkSession, location: str) -> DataFrame:
-    """How strongly agreement on each field suggests that two participants are one human."""
+    """How strongly agreement on each field suggests that two participants are one human.
+
+    The weights are learned without labels, and can be used to score suspected duplicates.
+    """
     fields = open_archive(spark, location)["disability_monthly"]
     return match_weights.participant_match_weights(fields)

@@ -16,7 +16,10 @@ _NEIGHBOURS = f"""(
 
 
 def person_clusters(spark: SparkSession, location: str) -> DataFrame:
-    """Each ICN's group of suspected duplicates, tied by shared identifiers at any distance."""
+    """Each ICN's group of suspected duplicates, tied by shared identifiers at any distance.
+
+    Filler identifiers such as 'UNKNOWN' tie nobody.
+    """
     return person_graph.clusters(open_archive(spark, location)["site_associations"])
 
 
@@ -31,7 +34,10 @@ PERSON_CLUSTERS_SQL = f"""
 
 
 def merged_person_survivors(spark: SparkSession, location: str) -> DataFrame:
-    """For each merged-away person, the ICN at the end of their chain of merges."""
+    """For each merged-away person, the ICN at the end of their chain of merges.
+
+    That is where their records belong now. A chain that runs into a ring has no end and is marked.
+    """
     return person_graph.merge_survivors(open_archive(spark, location)["site_associations"])
 
 
@@ -58,7 +64,10 @@ MERGE_SURVIVORS_SQL = f"""
 
 
 def pow_gap_alias_distance(spark: SparkSession, location: str) -> DataFrame:
-    """For each flagged person missing from the disability table, the nearest ICN that is in it."""
+    """For each flagged person missing from the disability table, the nearest ICN that is in it.
+
+    Such a person may not be missing at all, only filed under another number.
+    """
     archive = open_archive(spark, location)
     return person_graph.alias_distances(archive["site_associations"], archive[DISABILITY])
 

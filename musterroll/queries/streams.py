@@ -12,7 +12,10 @@ _LOG = ("site_associations",)
 
 
 def stream_identity_table(spark: SparkSession, location: str) -> DataFrame:
-    """The identity table as the association stream maintains it, deletions and clashes included."""
+    """The identity table as the association stream maintains it, deletions and clashes included.
+
+    After every batch it equals a rebuild from the rows delivered so far.
+    """
     workspace = replay_stream(spark, location, tables.maintain_identities, _LOG, ["institutions"])
     return workspace.table(tables.LIVE_IDENTITIES).read()
 
@@ -21,7 +24,10 @@ LIVE_IDENTITIES_SQL = f"SELECT * FROM {sql.identity_table()} WHERE icn IS NOT NU
 
 
 def stream_caregiver_merge(spark: SparkSession, location: str) -> DataFrame:
-    """Each EDIPI's newest eligible caregiver record, as the feed stream maintains it."""
+    """Each EDIPI's newest eligible caregiver record, as the feed stream maintains it.
+
+    The order in which the files land makes no difference.
+    """
     workspace = replay_stream(spark, location, tables.maintain_caregivers, ["caregiver_feed"], _LOG)
     return workspace.table(tables.LIVE_CAREGIVERS).read()
 
@@ -30,7 +36,10 @@ LIVE_CAREGIVERS_SQL = f"SELECT * FROM {sql.BEST_RECORD_PER_EDIPI}"
 
 
 def stream_disability_ratings(spark: SparkSession, location: str) -> DataFrame:
-    """Each participant's current rating, as the stream of monthly files maintains it."""
+    """Each participant's current rating, as the stream of monthly files maintains it.
+
+    A month with a tied rating does not count, so the participant keeps that of an earlier one.
+    """
     workspace = replay_stream(spark, location, tables.maintain_ratings, ["disability_monthly"])
     return workspace.table(tables.LIVE_RATINGS).read()
 
@@ -43,7 +52,10 @@ LIVE_RATINGS_SQL = f"""
 
 
 def stream_association_dedup(spark: SparkSession, location: str) -> DataFrame:
-    """Every distinct change in the association stream, passed on exactly once."""
+    """Every distinct change in the association stream, passed on exactly once.
+
+    Consumers need not expect copies, at the price of remembering every change.
+    """
     workspace = replay_stream(spark, location, changes.deduplicate, _LOG)
     return workspace.table(changes.DISTINCT_CHANGES).read()
 
@@ -52,7 +64,11 @@ DISTINCT_CHANGES_SQL = "SELECT DISTINCT * EXCLUDE (ingested_at, file_path) FROM
 
 
 def stream_late_row_routing(spark: SparkSession, location: str) -> DataFrame:
-    """The association stream by ``route``: timely changes once each, and all rows set aside."""
+    """The association stream by ``route``: timely changes once each, and all rows set aside.
+
+    Changes are remembered for a week only. What cannot be checked against that waits for the next
+    rebuild.
+    """
     workspace = replay_stream(spark, location, changes.route_late_rows, _LOG)
     table = workspace.table(changes.TIMELY_CHANGES)
     timely = table.read().withColumn("route", F.lit(changes.ON_TIME))
@@ -72,7 +88,10 @@ ROUTED_CHANGES_SQL = """
 
 
 def stream_site_activity(spark: SparkSession, location: str) -> DataFrame:
-    """Inserts, updates and deletes per site and day of loading, counted from the stream."""
+    """Inserts, updates and deletes per site and day of loading, counted from the stream.
+
+    A site that falls silent, or deletes in bulk, shows up the same day.
+    """
     workspace = replay_stream(spark, location, monitors.count_site_activity, _LOG)
     return workspace.table(monitors.SITE_ACTIVITY).read()
 
@@ -87,7 +106,10 @@ SITE_ACTIVITY_SQL = """
 
 
 def stream_pow_alerts(spark: SparkSession, location: str) -> DataFrame:
-    """One alert per flagged person missing from the disability table, raised from the stream."""
+    """One alert per flagged person missing from the disability table, raised from the stream.
+
+    Nobody has to wait for the quarterly check.
+    """
     workspace = replay_stream(spark, location, monitors.raise_pow_alerts, _LOG, stored=[DISABILITY])
     return workspace.table(monitors.POW_ALERTS).read()
 
@@ -100,7 +122,10 @@ POW_ALERTS_SQL = f"""
 
 
 def stream_caregiver_edipi_match(spark: SparkSession, location: str) -> DataFrame:
-    """Caregiver records paired with the EDIPI reports within a week of them, from two streams."""
+    """Caregiver records paired with the EDIPI reports within a week of them, from two streams.
+
+    It shows the records whose key may have been changing just as they arrived.
+    """
     streamed = ["caregiver_feed", *_LOG]
     workspace = replay_stream(spark, location, edipi_match.match_edipi_reports, streamed)
     return workspace.table(edipi_match.EDIPI_MATCHES).read()

@@ -4,7 +4,6 @@ A written result survives the loss of any executor, cuts the lineage of iterativ
 the planner a true size for its choice of join.
 """
 
-import re
 import tempfile
 from itertools import count
 from typing import Any, Self
@@ -22,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="musterroll-"))
     return context.getCheckpointDir()
