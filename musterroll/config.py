@@ -63,12 +63,15 @@ class Source:
             times. Rows may then name their delivery in a ``file_path`` column or partition.
         multiline: Whether quoted CSV values may hold line breaks. Spark cannot split such
             files, so leave it off for very large ones.
+        line_end: What ends a CSV line. By default Spark guesses, and a line break inside a value
+            of the first line misleads it.
     """
 
     path: str
     columns: Mapping[str, str] = field(default_factory=dict)
     listing: str | None = None
     multiline: bool = False
+    line_end: str | None = None
 
     def name_of(self, column: str) -> str:
         """The name under which the sender delivers ``column``."""

@@ -9,11 +9,11 @@ from numpy import array_split
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from musterroll.config import Config, Rules, Source, load_config
+from musterroll.config import Config, Rules, load_config
 from musterroll.jobs.workspace import Workspace
 from musterroll.queries.live import LiveArchive
 from musterroll.session import concurrently
-from musterroll.sources import storage
+from musterroll.sources import files, storage
 from musterroll.sources.archive import Archive
 from musterroll.sources.scratch import Scratch
 
@@ -61,7 +61,7 @@ def replay_stream(
     workspace = workspace_for(spark, location, inputs, stored)
     with Scratch(spark, "deliveries") as scratch:
         outbox, landing = f"{scratch.path}/outbox", f"{scratch.path}/landing"
-        sources = {name: Source(f"{landing}/{name}", multiline=True) for name in streamed}
+        sources = {name: files.written_csv(f"{landing}/{name}") for name in streamed}
         config = replace(workspace.config, inputs={**workspace.config.inputs, **sources})
 
         exports = (partial(archive.export_by_month, name, f"{outbox}/{name}") for name in streamed)

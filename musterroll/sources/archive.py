@@ -83,13 +83,13 @@ class Archive:
                 return Source(folder)
             case "caregiver_roster" | "disability_roster":
                 files.write_csv(self[name], folder, header=True)
-                return Source(folder, multiline=True)
+                return files.written_csv(folder)
             case "disability_monthly":
                 files.write_csv(self[name], folder, header=False, apart_by=["file_date"])
-                return Source(folder, multiline=True)
+                return files.written_csv(folder)
             case "caregiver_feed":
                 _write_file_by_file(self[name], folder)
-                return self._listed(folder, multiline=True)
+                return files.written_csv(folder, listing=self.path("landing_files"))
         raise ValueError(f"'{name}' is not a delivered input")
 
     def export_by_month(self, name: str, folder: str) -> list[str]:
@@ -114,8 +114,8 @@ class Archive:
             write(rows.drop("file_date"), f"{folder}/{months[0]}")
         return months
 
-    def _listed(self, path: str, multiline: bool = False) -> Source:
-        return Source(path, listing=self.path("landing_files"), multiline=multiline)
+    def _listed(self, path: str) -> Source:
+        return Source(path, listing=self.path("landing_files"))
 
 
 def _write_file_by_file(feed: DataFrame, folder: str) -> None:

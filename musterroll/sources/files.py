@@ -23,10 +23,7 @@ from musterroll.schemas import TEXT, as_text, extended
 
 Narrow = Callable[[DataFrame], DataFrame]
 
-# Inner quotes are doubled. With a null marker that no text contains, an empty field is null
-# while a quoted empty field stays the empty string.
-CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\uffff"}
-CSV_WRITE_OPTIONS = {
+_CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -90,14 +87,23 @@ def read_parquet(
     return as_declared(narrow(spark.read.schema(delivered).parquet(source.path)), schema, source)
 
 
+def csv_options(source: Source) -> dict[str, str | bool]:
+    """The reader options for a sender's CSV files.
+
+    Inner quotes are doubled. With a null marker that no text contains, an empty field is null
+    while a quoted empty field stays the empty string.
+    """
+    options = {"escape": '"', "nullValue": "\uffff", "multiLine": source.multiline}
+    return {**options, "lineSep": source.line_end} if source.line_end else options
+
+
 def read_csv_by_position(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
     """Read the declared fields as text. No line is a header, and no line is an error.
 
     Types are left to `functions.parsing`, so that a bad value costs only its own field.
     Partition folders such as ``file_date=2024-01-31`` add their column.
     """
-    reader = spark.read.schema(as_text(schema)).options(**CSV_READ_OPTIONS)
-    return reader.csv(source.path, multiLine=source.multiline)
+    return spark.read.schema(as_text(schema)).options(**csv_options(source)).csv(source.path)
 
 
 def check_csv_width(spark: SparkSession, source: Source, schema: StructType) -> None:
@@ -134,8 +140,8 @@ def read_csv_by_name(
 
     parts = []
     for header, example in layouts or [(",".join(wanted), source.path)]:
-        reader = spark.read.schema(_layout(header, wanted, example)).options(**CSV_READ_OPTIONS)
-        rows = narrow(_with_place(reader.csv(source.path, header=True, multiLine=source.multiline)))
+        reader = spark.read.schema(_layout(header, wanted, example)).options(**csv_options(source))
+        rows = narrow(_with_place(reader.csv(source.path, header=True)))
         if len(layouts) > 1:
             rows = found_in(rows, headers.where(F.col("header") == header), ["_file"])
         parts.append(as_declared(rows, schema, source))
@@ -184,5 +190,10 @@ def write_csv(rows: DataFrame, path: str, *, header: bool, apart_by: Sequence[st
     """Write rows to a new folder of CSV files that the readers here give back unchanged."""
     # Unquoted, a lone empty field would be a blank line, which readers skip.
     lone_field = len(rows.columns) - len(apart_by) == 1
-    writer = rows.write.options(**CSV_WRITE_OPTIONS).partitionBy(*apart_by)
+    writer = rows.write.options(**_CSV_WRITE_OPTIONS).partitionBy(*apart_by)
     writer.csv(path, header=header, quoteAll=lone_field)
+
+
+def written_csv(path: str, listing: str | None = None) -> Source:
+    """The source by which to read what `write_csv` wrote."""
+    return Source(path, listing=listing, multiline=True, line_end="\n")

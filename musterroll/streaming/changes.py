@@ -57,7 +57,7 @@ def route_late_rows(
     modified, loaded, limit = F.col("modified_at"), F.col("ingested_at"), duration(lateness)
 
     def change_for(batch: DataFrame, scratch: Scratch) -> Change:
-        last_load = datetime.fromisoformat(table.notes().get("last_load", "1970-01-01"))
+        last_load = datetime.fromisoformat(table.notes().get("last_load", "0001-01-01"))
         route = (
             F.when(modified.isNull() | loaded.isNull(), "undated")
             .when(modified < F.greatest(loaded, moment(last_load)) - limit, "late")

@@ -62,11 +62,10 @@ def caregiver_stream(workspace: Workspace, pace: Pace) -> DataFrame:
     """
     spark, schema = workspace.spark, schemas.CAREGIVER_FEED
     source = workspace.config.source("caregiver_feed")
-    options = {**files.CSV_READ_OPTIONS, "header": True, "pathGlobFilter": CaregiverFolder.pattern}
+    options = dict(files.csv_options(source), header=True, pathGlobFilter=CaregiverFolder.pattern)
     header = files.checked_columns(spark.read.format("csv").options(**options), source, schema)
     layout = schemas.schema_of(**dict.fromkeys(header, schemas.TEXT))
-    reader = _reader(spark, layout, pace).options(**options)
-    fields = reader.csv(source.path, enforceSchema=False, multiLine=source.multiline)
+    fields = _reader(spark, layout, pace).options(**options).csv(source.path, enforceSchema=False)
     return files.as_declared(fields, schema, source)
 
 
@@ -74,8 +73,8 @@ def monthly_stream(workspace: Workspace, pace: Pace) -> DataFrame:
     """The untyped fields of the monthly files, which land in ``file_date=yyyy-mm-dd`` folders."""
     source = workspace.config.source("disability_monthly")
     schema = schemas.extended(schemas.as_text(schemas.MONTHLY_FILE), file_date=schemas.DATE)
-    reader = _reader(workspace.spark, schema, pace).options(**files.CSV_READ_OPTIONS)
-    return reader.csv(source.path, multiLine=source.multiline)
+    reader = _reader(workspace.spark, schema, pace).options(**files.csv_options(source))
+    return reader.csv(source.path)
 
 
 def _reader(spark: SparkSession, schema: StructType, pace: Pace) -> DataStreamReader:

@@ -36,6 +36,13 @@ def test_csv_round_trip_keeps_every_character_and_microsecond(spark, frame, tmp_
     assert bag(files.read_csv_by_name(spark, source, schema)) == bag(rows)
 
 
+def test_a_line_break_in_the_very_first_value_is_not_taken_for_the_line_end(spark, frame, tmp_path):
+    schema, rows = schema_of(one=TEXT, other=TEXT), [("a\rb", "c"), ("d", "e\r\nf")]
+    source = files.written_csv(str(tmp_path / "out"))
+    files.write_csv(frame(schema, *rows).coalesce(1), source.path, header=False)
+    assert bag(files.read_csv_by_position(spark, source, schema)) == bag(rows)
+
+
 def test_blank_rows_of_a_single_column_survive_a_round_trip(spark, frame, tmp_path):
     schema, source = schema_of(id=TEXT), Source(str(tmp_path / "out"))
     files.write_csv(frame(schema, (None,), ("  ",), ("7",)), source.path, header=True)
