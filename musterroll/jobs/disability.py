@@ -36,13 +36,12 @@ def run(workspace: Workspace) -> DataFrame:
     table, month = workspace.table(DISABILITY), workspace.rules.monthly_file_date
     fields = workspace.monthly_fields().where(F.col("file_date") == month)
     with Scratch(workspace.spark, JOB) as scratch:
-        parse_month = partial(scratch.save, disability.monthly_ratings(fields))
-        reload = partial(load_roster, workspace)
-        ratings, initial_rows = concurrently(workspace.spark, [parse_month, reload])
+        steps = [partial(_parse, fields, scratch), partial(load_roster, workspace)]
+        (ratings, last_month), initial_rows = concurrently(workspace.spark, steps)
 
         merge = merge_by_edipi(initial_rows, _updates(workspace, ratings), workspace.rules, scratch)
         parts = {ROWS: merge.rows, QUARANTINE: merge.conflicts}
-        table.commit(replace=parts, notes={MERGED_UNTIL: month.isoformat()})
+        table.commit(replace=parts, notes={MERGED_UNTIL: last_month})
     return table.read()
 
 
@@ -69,20 +68,26 @@ def backfill(workspace: Workspace) -> DataFrame:
     if merged_until := table.notes().get(MERGED_UNTIL):
         fields = fields.where(F.col("file_date") > merged_until)
     with Scratch(workspace.spark, JOB) as scratch:
-        ratings, totals = scratch.save_measured(
-            disability.monthly_ratings(fields), last_month=F.max("file_date").cast("string")
-        )
-        if totals["last_month"]:
+        ratings, last_month = _parse(fields, scratch)
+        if last_month:
             updates = _updates(workspace, ratings)
             merge = merge_by_edipi(table.read(), updates, workspace.rules, scratch, EVENT_TIME)
             table.commit(
                 replace={ROWS: merge.rows},
                 append={QUARANTINE: merge.conflicts},
-                notes={MERGED_UNTIL: totals["last_month"]},
+                notes={MERGED_UNTIL: last_month},
             )
     return table.read()
 
 
+def _parse(fields: DataFrame, scratch: Scratch) -> tuple[DataFrame, str | None]:
+    """The ratings in monthly files, saved so that they are parsed once, and their last date."""
+    ratings, totals = scratch.save_measured(
+        disability.monthly_ratings(fields), last_month=F.max("file_date").cast("string")
+    )
+    return ratings, totals["last_month"]
+
+
 def _identified(workspace: Workspace) -> DataFrame:
     return disability.identified_participants(workspace.table(IDENTITY).read())
 

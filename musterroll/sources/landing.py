@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,13 @@ class LandingFolder(ABC):
     def backlog(self, after_ms: int | None) -> Backlog:
         """What there is to read after a watermark; without one, everything."""
         time = F.col("modification_time")
-        totals = self.listing().agg(F.max(time), F.count_if(self._wanted(time, after_ms, None)))
-        return Backlog(after_ms, *totals.first())
+        # Leaving out the older files spares Spark a task for each of them.
+        recent = self.listing() if after_ms is None else self.listing().where(time >= after_ms)
+        totals = recent.agg(F.max(time), F.count_if(self._wanted(time, after_ms, None)))
+        until_ms, file_count = totals.first()
+        if until_ms is None and after_ms is not None:
+            until_ms = self.backlog(None).until_ms
+        return Backlog(after_ms, until_ms, file_count)
 
     def read(self, backlog: Backlog | None = None) -> DataFrame:
         """The rows of a backlog, or else of all data files, each with its ``file_path``."""
@@ -102,6 +108,17 @@ class AssociationFolder(LandingFolder):
 
     name = "associations"
 
+    def read(self, backlog: Backlog | None = None) -> DataFrame:
+        if backlog and backlog.file_count and not self.source.listing:
+            self._check_newest_file(backlog.until_ms)
+        return super().read(backlog)
+
+    def _check_newest_file(self, landed_ms: int) -> None:
+        """Spark takes the columns from the first file, but a sender's change shows in the last."""
+        just_before = datetime.fromtimestamp(landed_ms // 1000 - 1, UTC).isoformat()
+        reader = self.spark.read.options(modifiedAfter=just_before, timeZone="UTC")
+        files.checked_columns(reader.format("parquet"), self.source, schemas.ASSOCIATION)
+
     def _read(self, narrow: files.Narrow) -> DataFrame:
         return files.read_parquet(self.spark, self.source, schemas.ASSOCIATION, narrow)
 

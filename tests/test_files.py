@@ -169,6 +169,22 @@ def test_an_old_parquet_file_is_skipped_by_the_scan_itself(deliver):
     assert folder.read(folder.backlog(millis(day(1)))).count() == 1
 
 
+def test_a_column_that_the_sender_has_just_dropped_is_noticed(deliver):
+    deliver.associations(1, link("ann", DEFENCE, "1"))
+    narrower = deliver.root / "site_associations/2.parquet"
+    write_parquet(narrower, schemas.ASSOCIATION[1:], [link("bob", DEFENCE, "2")])
+    set_landing_day(narrower, 2)
+    folder = deliver.workspace.associations()
+    with pytest.raises(MissingColumnsError, match="icn"):
+        folder.read(folder.backlog(millis(day(1))))
+
+
+def test_a_backlog_ends_at_the_newest_file_even_if_that_is_before_the_watermark(deliver):
+    deliver.associations(1, link("ann", DEFENCE, "1"))
+    backlog = deliver.workspace.associations().backlog(millis(day(2)))
+    assert backlog == Backlog(millis(day(2)), millis(day(1)), file_count=0)
+
+
 def test_empty_folders_have_no_watermark_and_no_rows(deliver):
     for folder in (deliver.workspace.associations(), deliver.workspace.caregiver_feed()):
         assert folder.backlog(None) == Backlog(None, None, 0)

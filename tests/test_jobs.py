@@ -222,6 +222,12 @@ class TestAllJobs:
             table = disability.backfill(workspace).select("edipi", PERCENTAGE)
             assert bag(table) == bag([("e1", "050"), *december[1:], (None, "060")])
 
+    def test_a_month_that_had_not_landed_yet_is_still_backfilled(self, workspace, deliver):
+        identity.run(workspace)
+        disability.run(with_rules(workspace, monthly_file_date=JANUARY))
+        deliver.monthly(JANUARY, "all", rating("7", 50))
+        assert ("e1", "050") in bag(disability.backfill(workspace).select("edipi", PERCENTAGE))
+
     def test_a_bad_input_of_a_later_job_stops_the_run_before_any_write(self, workspace, deliver):
         deliver.csv("disability_roster/all.csv", ["some_other_column"], [])
         with pytest.raises(MissingColumnsError, match="ptcpnt_vet_id"):
