@@ -63,8 +63,9 @@ def _candidates(lines: DataFrame, records: DataFrame) -> DataFrame:
         )
         .where("telling")
     )
+    # Spark's size estimate ignores that each line has many keys, and it would broadcast them.
     pairs = (
-        join_on(_keys(lines, "ours", "line_no"), telling, ["key"])
+        join_on(_keys(lines, "ours", "line_no").hint("merge"), telling, ["key"])
         .groupBy("line_no", "record")
         .agg(F.bit_or(F.expr("shiftleft(1L, subset)")).alias("subsets"))
     )

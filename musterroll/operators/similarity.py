@@ -71,8 +71,9 @@ def near_pairs(
     the structs ``one`` and ``other``, with that ``distance``. A pair may come several times, in
     either order. Block and text values must not be null.
     """
+    # Spark's size estimate ignores that each row has many signatures, and it would broadcast them.
     candidates = join_on(
-        _signatures(rows, block, texts, _cuts([0]), "one"),
+        _signatures(rows, block, texts, _cuts([0]), "one").hint("merge"),
         _signatures(rows, block, texts, _cuts([-1, 0, 1]), "other"),
         ["signature"],
     )

@@ -25,26 +25,36 @@ def _co_holders(log: DataFrame) -> DataFrame:
 
 
 def clusters(log: DataFrame) -> DataFrame:
-    """Every person, with the smallest ICN and the size of the group that shared identifiers form.
-
-    Each holder of an identifier is tied to its first holder only, not to all the others.
-    """
+    """Every person, with the least ICN and the size of the group that shared identifiers form."""
     with Scratch(log.sparkSession, "clusters") as scratch:
-        links = scratch.save(_co_holders(log))
-        first_holders = links.groupBy(*IDENTIFIER_AT_SITE).agg(F.min("icn").alias("first_holder"))
-        ties = join_on(links, first_holders, IDENTIFIER_AT_SITE).select("icn", "first_holder")
-        members = materialize(graph.connected_components(ties, scratch), "clusters")
-
+        members = materialize(_cluster_members(log, scratch), "clusters")
     sizes = collapse_copies(members.select("root"), "size")
-    grouped = lookup(members, sizes, ["root"]).withColumnRenamed("node", "icn")
     persons = log.select("icn").dropna().distinct()
-    return persons.join(grouped, "icn", "left").select(
+    return persons.join(lookup(members, sizes, ["root"]), "icn", "left").select(
         "icn",
         F.coalesce("root", "icn").alias("cluster_icn"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
 
 
+def _cluster_members(log: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``icn`` that shares an identifier, with the smallest ICN of its cluster as ``root``.
+
+    The least holder of an identifier stands for all the others, and two such first holders are
+    tied if one person holds both identifiers. So an identifier with millions of holders goes
+    through the passes of the graph algorithm as a single node.
+    """
+    links = scratch.save(_co_holders(log))
+    first_holders = links.groupBy(*IDENTIFIER_AT_SITE).agg(F.min("icn").alias("first_holder"))
+    ties = join_on(links, first_holders, IDENTIFIER_AT_SITE).select("icn", "first_holder")
+    ties = scratch.save(ties)
+
+    anchors = ties.groupBy("icn").agg(F.min("first_holder").alias("node"))
+    bridges = join_on(ties, anchors, ["icn"]).select("first_holder", "node")
+    roots = graph.connected_components(bridges, scratch)
+    return lookup(anchors, roots, ["node"]).select("icn", F.coalesce("root", "node").alias("root"))
+
+
 def merge_survivors(log: DataFrame) -> DataFrame:
     """Each merged-away person, the one who took over their identifier, and the last in that chain.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from musterroll.operators.joins import fan_out, missing_from, not_in
 from musterroll.operators.latest import latest
 from musterroll.operators.merge import upsert
+from musterroll.operators.similarity import near_pairs
 from musterroll.plans import identity
 from musterroll.plans import links as link_plans
 from musterroll.queries import caregiver_reports, caregivers, checks, deliveries, estimates, links
@@ -71,6 +72,12 @@ def test_the_link_history_reads_the_log_once(spark, sample):
     assert len(scans_of_the_log(planned(link_plans.validity_intervals(log)))) == 1
 
 
+def test_signatures_are_not_broadcast_just_because_their_rows_are_few(spark, frame):
+    names = frame("id int, block int, name string", (1, 1, "ANNA"), (2, 1, "ANNE"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "Broadcast" not in planned(near_pairs(names, "id", ["block"], ["name"]))
+
+
 JOINS_WITH_A_HOT_SIDE = {
     "latest": lambda hot, even: latest(hot.withColumn("time", F.col("key") % 7), ["key"], "time"),
     "missing_from": lambda hot, even: missing_from(hot, even, ["key"]),
