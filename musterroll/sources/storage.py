@@ -57,11 +57,16 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small text file that readers see either whole or not at all."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new small file that readers see either whole or not at all."""
     draft = f"{path}.{uuid4().hex}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
