@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterroll.llm.steps import Saved, attach, save, whole_text, with_offset
+from musterroll.llm.steps import Saved, attach, save, whole_text, with_offset, with_text
 from musterroll.operators.joins import join_on
 from musterroll.sources.scratch import Scratch
 
@@ -63,11 +63,7 @@ class Mix:
 
         cut = F.col("words") < F.col("size")
         words = F.slice(F.split("doc.text", _WORD_END), 1, F.col("words").cast("int"))
-        start = F.array_join(words, "")
-        shortened = F.col("doc").withField("text", start)
-        if "n_chars" in self._docs.columns:
-            kind = self._docs.schema["n_chars"].dataType
-            shortened = shortened.withField("n_chars", F.length(start).cast(kind))
+        shortened = with_text(self._docs, F.array_join(words, ""))
         return (
             contents.dropDuplicates(["key"])
             .join(uses, "key")

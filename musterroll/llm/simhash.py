@@ -144,7 +144,7 @@ def spanning_links(
     parts = F.ceil(F.col("count") / part_rows).alias("parts")
     shared = save(cells.groupBy("cell").count().where("count > 1").select("cell", parts), scratch)
     tiles = (
-        attach(cells, shared, ["cell"], "inner", spread=["fingerprint"])
+        attach(cells, shared, ["cell"], "inner")
         .withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(

@@ -5,18 +5,18 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from musterroll.operators.joins import join_on, lookup
+from musterroll.operators.joins import lookup
 from musterroll.sources.scratch import Scratch
 
-BROADCAST_BYTES = 64 << 20
 SALTS = 256
 ROW_KEY = ("doc_id", "variant")
 
 _ROW_OVERHEAD_BYTES = 32
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,18 @@ class Saved:
 
 
 def save(rows: DataFrame, scratch: Scratch) -> Saved:
-    """Write rows and measure them on the way. What is written survives a lost executor."""
+    """Write rows and measure them on the way.
+
+    What is written survives a lost executor, so Spark may free the shuffle files behind it at once.
+    """
     width = sum((_bytes(F.col(f.name), f.dataType) for f in rows.schema), _ROW_OVERHEAD_BYTES)
-    written, totals = scratch.save_measured(rows, count=F.count("*"), size=F.sum(width))
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        written, totals = scratch.save_measured(rows, count=F.count("*"), size=F.sum(width))
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)
     return Saved(written, totals["count"], totals["size"] or 0)
 
 
@@ -65,20 +74,30 @@ def attach(
 ) -> DataFrame:
     """Join ``rows`` to saved ``values``, which have few rows per key. Null keys match each other.
 
-    Values that measure at most `BROADCAST_BYTES` are broadcast; larger ones are shuffled. Where a
-    key may be hot, ``spread`` names columns that vary among its rows. They pick one of `SALTS`
-    salts, and the key's values are copied only to the salts that occur.
+    Values whose measured size is within the session's broadcast threshold are broadcast. Larger ones
+    are shuffled, in a join that adaptive execution can split. Rows that are cheap to read twice can
+    be salted as well: ``spread`` names columns that vary among a hot key's rows, they pick one of
+    `SALTS` salts, and a key's values are copied only to the salts that occur.
     """
-    if values.size <= BROADCAST_BYTES:
-        twins = {key: f"_right_{key}" for key in keys}
-        same = reduce(and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
-        small = F.broadcast(values.rows.withColumnsRenamed(twins))
-        return rows.join(small, same, how).drop(*twins.values())
+    if values.size <= _broadcast_threshold(rows.sparkSession):
+        return _join(rows, F.broadcast(values.rows), keys, how)
+    # Spark would judge by the size of the files, which says little about compressed rows.
+    large = values.rows.hint("merge")
     if not spread:
-        return join_on(rows, values.rows, keys, how, null_safe=True)
+        return _join(rows, large, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS)))
-    copies = join_on(salted.select(*keys, "_salt").distinct(), values.rows, keys, null_safe=True)
-    return join_on(salted, copies, [*keys, "_salt"], how, null_safe=True).drop("_salt")
+    copies = _join(salted.select(*keys, "_salt").distinct(), large, keys, "inner")
+    return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    twins = {key: f"_right_{key}" for key in keys}
+    same = reduce(and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
+    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
 def with_offset(
@@ -129,3 +148,11 @@ def id_order(name: str = "doc_id") -> tuple[Column, Column]:
 def boxed(docs: DataFrame) -> DataFrame:
     """`ROW_KEY` beside the struct ``doc`` of all columns, whose names then clash with nothing."""
     return docs.select("doc_id", variant(), F.struct("*").alias("doc"))
+
+
+def with_text(docs: DataFrame, text: Column) -> Column:
+    """The struct ``doc`` of the `boxed` ``docs`` with a new text, and ``n_chars`` if it has that."""
+    doc = F.col("doc").withField("text", text)
+    if "n_chars" not in docs.columns:
+        return doc
+    return doc.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))

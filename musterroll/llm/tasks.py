@@ -58,7 +58,8 @@ def derive(
     """Replace the columns ``inputs`` by the columns ``outputs``, which are given as DDL.
 
     ``work`` gets one Arrow array per input and returns one array or list per output. A call covers
-    about ``slice_bytes`` of the first input, a text or binary column; a longer value stays whole.
+    about ``slice_bytes`` of the first input, which holds texts, bytes or lists. A longer value
+    stays whole.
     """
     ship_library(rows.sparkSession)
     kept = [field for field in rows.schema if field.name not in inputs]
@@ -68,8 +69,7 @@ def derive(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch[inputs[0]]).fill_null(0).to_numpy()
-            for start, end in spans(sizes, slice_bytes):
+            for start, end in spans(_sizes(batch[inputs[0]]), slice_bytes):
                 part = batch.slice(start, end - start)
                 results = zip(work(*(part[name] for name in inputs)), kinds, strict=True)
                 columns = [part[field.name] for field in kept]
@@ -79,6 +79,12 @@ def derive(
     return rows.mapInArrow(run, schema)
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_list(values.type):
+        return 8 * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
+    return pc.binary_length(values).fill_null(0).to_numpy()
+
+
 def _as_array(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
