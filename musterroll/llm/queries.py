@@ -1,12 +1,17 @@
 """The corpus operators with their production parameters, over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterroll.llm.embedding_dedup import embedding_duplicates
 from musterroll.llm.exact_dedup import exact_duplicates
+from musterroll.llm.line_dedup import dedup_lines
 from musterroll.llm.mixing import Mix, cyclic_weights, plan_mix
+from musterroll.llm.sentence_pieces import encode_pieces
 from musterroll.llm.simhash import near_duplicates
+from musterroll.llm.site_style import extract_main_text
+from musterroll.llm.toxicity import score_toxicity, train_toxicity
+from musterroll.llm.window_model import WindowModel
 
 SOURCE_WEIGHTS = (3, 1, 2)
 
@@ -21,6 +26,23 @@ def embedding_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     return embedding_duplicates(read_table(spark, location, "embeddings"), threshold=0.9)
 
 
+def held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept back to measure accuracy."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(docs: DataFrame, location: str) -> WindowModel:
+    """A model fitted to those labels of the corpus that are not held out."""
+    return train_toxicity(docs, read_table(docs.sparkSession, location, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Score every document for toxicity, and mark those that the model cannot have seen."""
+    docs = read_table(spark, location, "documents")
+    scores = score_toxicity(docs, toxicity_model(docs, location))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, by `SOURCE_WEIGHTS`, with no word more than twice."""
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), volume=1.5, max_repeats=2)
@@ -31,6 +53,11 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
     return standard_mix(read_table(spark, location, "documents")).usage()
 
 
+def page_main_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(read_table(spark, location, "pages"))
+
+
 def simhash_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints differ in three bits or fewer."""
     docs = read_table(spark, location, "documents")
@@ -42,3 +69,13 @@ def simhash_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """Group the documents that differ only in white space, and name the one to keep."""
     return exact_duplicates(read_table(spark, location, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Take out of each document the lines that nearly repeat an earlier line of the corpus."""
+    return dedup_lines(read_table(spark, location, "documents"))
+
+
+def piece_encodings(spark: SparkSession, location: str) -> DataFrame:
+    """Encode every document in its four best ways, and check that the best decodes to the text."""
+    return encode_pieces(read_table(spark, location, "documents"), n_best=4)
