@@ -192,12 +192,20 @@ class WindowModel:
     def _train(
         self, inputs: _Inputs, examples: np.ndarray, labels: np.ndarray, random: np.random.Generator
     ) -> None:
-        """Batches hold both labels equally, and the bias is corrected for that at the end."""
+        """Batches hold both labels equally, and the bias is corrected for that at the end.
+
+        Most texts soon teach nothing more, so each is drawn by how much it taught the last time.
+        """
         design, weights = self.design, self.weights
         optimiser = gru.Adam(weights)
         classes = [examples[labels[examples] == label] for label in (0, 1)]
+        interest = np.full(len(labels), 0.3)
+
+        def draw(some: np.ndarray) -> np.ndarray:
+            return random.choice(some, design.batch // 2, p=interest[some] / interest[some].sum())
+
         for step in range(design.steps):
-            texts = np.concatenate([random.choice(some, design.batch // 2) for some in classes])
+            texts = np.concatenate([draw(some) for some in classes])
             starts, owners = inputs.windows(texts, design)
             rows = inputs.read(starts, texts[owners], design)
             rows[(random.random(rows.shape) < design.word_dropout) & (rows != _PADDING)] = _UNKNOWN
@@ -209,8 +217,9 @@ class WindowModel:
             rows = rows[:, ranked[np.searchsorted(owners, np.arange(len(texts)))]]
 
             run = gru.forward(weights, vectors[rows], rows != _PADDING, training=True)
-            by_logit = _loss_slopes(run.logits, labels[texts], design.label_noise) / len(texts)
-            by_weights, by_inputs = gru.gradients(weights, run, by_logit)
+            by_logit = _loss_slopes(run.logits, labels[texts], design.label_noise)
+            interest[texts] = np.abs(by_logit) + 0.02
+            by_weights, by_inputs = gru.gradients(weights, run, by_logit / len(texts))
             by_row = _sum_by(rows.ravel(), by_inputs.reshape(rows.size, -1), len(vectors))
             by_weights |= inputs.embedding_gradients(weights, by_row)
             optimiser.step(by_weights, design.rate * min(1, 2 * (1 - step / design.steps)))
