@@ -2,8 +2,11 @@
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# Every licence statement has one of these words, or a word that starts with one.
-CUES = ("licen", "rights", "permission", "redistribut", "public domain", "creative commons", "cc0")
+# Every licence statement contains one of these.
+CUES = (
+    *("licen", "rights", "permission", "redistribut", "public domain"),
+    *("creative commons", "cc by", "cc-by", "cc0"),
+)
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
