@@ -24,8 +24,6 @@ THRESHOLD = 0.5
 _ATTENUATION = 0.9
 # Content is presumed to vary, as if that had been seen on this many more pages.
 _PRESUMED_PAGES, _PRESUMED_PAGES_IF_DECLARED = 0.5, 3.0
-# The weight of undeclared branches on a page that declares its content to be elsewhere.
-_OUTSIDE_WEIGHT = 0.25
 # The node with a page's most informative text stays unless it is as fixed as this.
 _LEAST_MAIN_IMPORTANCE = 0.1
 
@@ -143,10 +141,11 @@ def _surviving(nodes: list[dict], threshold: float) -> list[bool]:
     """Whether the text of each node of a layout stays.
 
     A branch's composite importance is that of its nodes, weighted by their text. A branch under the
-    threshold goes whole, unless it leads to the node with the page's most informative text.
+    threshold goes whole, unless it leads to the node with the page's most informative text. What
+    lies outside a page's declared content has no importance.
     """
-    declared = any(node["role"] == Role.CONTENT for node in nodes)
-    weights = {Role.CONTENT: 1, Role.FURNITURE: 0, Role.UNSTATED: _OUTSIDE_WEIGHT if declared else 1}
+    declared = any(node["role"] == Role.CONTENT and node["mean_chars"] for node in nodes)
+    weights = {Role.CONTENT: 1, Role.FURNITURE: 0, Role.UNSTATED: 0 if declared else 1}
     own = [node["importance"] * weights[node["role"]] for node in nodes]
     chars = [node["mean_chars"] * (node["role"] != Role.FURNITURE) for node in nodes]
     informative = [importance * size for importance, size in zip(own, chars)]
