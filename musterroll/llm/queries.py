@@ -26,6 +26,23 @@ def embedding_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     return embedding_duplicates(read_table(spark, location, "embeddings"), threshold=0.9)
 
 
+EMBEDDING_COMPONENTS_SQL = """
+    WITH RECURSIVE usable AS MATERIALIZED (
+        SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+        WHERE list_count(embedding) = len(embedding)
+            AND list_bool_and(list_transform(embedding, lambda x: isfinite(x)))
+            AND list_bool_or(list_transform(embedding, lambda x: x <> 0))),
+    links AS MATERIALIZED (
+        SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
+        WHERE list_cosine_similarity(a.vector, b.vector) >= 0.9),
+    reach(vec_id, other) AS (
+        SELECT vec_id, vec_id FROM embeddings
+        UNION SELECT reach.vec_id, links.other FROM reach JOIN links ON links.vec_id = reach.other)
+    SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
+        min(other) AS component_id, vec_id = min(other) AS kept
+    FROM reach GROUP BY vec_id"""
+
+
 def held_out() -> Column:
     """Whether a document is in the quarter whose labels are kept back to measure accuracy."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -71,6 +88,15 @@ def exact_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     return exact_duplicates(read_table(spark, location, "documents"))
 
 
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+    SELECT doc_id, first_value(doc_id) OVER (equal ORDER BY length(text) DESC, doc_id) AS keep_id,
+        count(*) OVER equal AS group_size, doc_id = keep_id AS kept, sha256(stripped) AS text_sha256
+    FROM (
+        SELECT *, regexp_replace(text, '[\x20\x09-\x0D]', '', 'g') AS stripped
+        FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents))
+    WINDOW equal AS (PARTITION BY stripped)"""
+
+
 def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
     """Take out of each document the lines that nearly repeat an earlier line of the corpus."""
     return dedup_lines(read_table(spark, location, "documents"))
