@@ -1,9 +1,9 @@
 """Match rating lines to participants by numbers and names, for lines that the exact join loses.
 
-A participant is a candidate for a line if some combination of the facts on which they agree
-fits nobody else. All 31 combinations of the five facts are tried, so a filler number or a common
-name never multiplies rows, and nobody whom the facts single out is missed. A learned model then
-weighs each candidate's agreements, near misses and contradictions.
+Each of the 31 combinations of the five facts gives a line at most one candidate: the participant
+whom it fits, or the first of several. So a filler number or a common name never multiplies rows. A
+learned model then weighs each candidate's agreements, near misses and contradictions, and how many
+others fit the line as well.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -53,27 +53,30 @@ def _keys(rows: DataFrame, facts: str, *keep: str) -> DataFrame:
 
 
 def _candidates(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Each line with the records that its keys single out, and the ``subsets`` that did."""
-    telling = (
+    """Each line with the records that stand for its keys.
+
+    ``holders`` is the least number of participants who share such a key, and ``subsets`` marks the
+    combinations of facts that fit nobody else.
+    """
+    representatives = (
         _keys(records, "theirs", "participant", "record")
+        .groupBy("key", "participant")
+        .agg(F.min("record").alias("record"))
         .groupBy("key")
-        .agg(
-            F.min("record").alias("record"),
-            (F.min("participant") == F.max("participant")).alias("telling"),
-        )
-        .where("telling")
+        .agg(F.min_by("record", "participant").alias("record"), F.count("*").alias("holders"))
     )
+    telling = F.expr("if(holders = 1, shiftleft(1L, subset), 0L)")
     # Spark's size estimate ignores that each line has many keys, and it would broadcast them.
     pairs = (
-        join_on(_keys(lines, "ours", "line_no").hint("merge"), telling, ["key"])
+        join_on(_keys(lines, "ours", "line_no").hint("merge"), representatives, ["key"])
         .groupBy("line_no", "record")
-        .agg(F.bit_or(F.expr("shiftleft(1L, subset)")).alias("subsets"))
+        .agg(F.bit_or(telling).alias("subsets"), F.min("holders").alias("holders"))
     )
     return join_on(join_on(pairs, records, ["record"]), lines, ["line_no"])
 
 
 def _clues() -> classifier.Clues:
-    clues = {}
+    clues = {"fits_several": F.col("holders") > 1, "fits_many": F.col("holders") > 2}
     for place, fact in enumerate(FACTS):
         ours, theirs = F.col("ours")[fact], F.col("theirs")[fact]
         close = F.levenshtein(ours, theirs, 2) > 0

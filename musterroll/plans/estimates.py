@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterroll.functions.times import seconds_between
-from musterroll.operators.joins import found_in, join_on, lookup
-from musterroll.sources.scratch import materialize
 
 # 2**14 buckets give a distinct count a standard error of 0.8%.
 _SKETCH_LOG_BUCKETS = 14
@@ -22,9 +20,6 @@ _TRACKED_VALUES = 16_384
 # The tasks' counters are first combined in this many groups, so that no task has to read all.
 _SKETCH_GROUPS = 512
 
-# With about this many persons drawn per site, a share has a standard error below 0.008.
-_PERSONS_PER_SITE = 4_096
-
 
 def person_sketches(log: DataFrame) -> DataFrame:
     """Per site and month of loading, the row count and a sketch of the distinct persons."""
@@ -107,27 +102,20 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.0015) ->
 def identifier_coverage(log: DataFrame, systems: Sequence[int]) -> DataFrame:
     """For each site and system, the share of the site's persons whom the system knows too.
 
-    Intersecting two sketches would be useless for a small site against a large system. Instead
-    each site contributes a sample of persons, drawn by a hash of the ICN so that a person's
-    number of rows does not matter, and the sample is looked up exactly. Small sites are whole.
+    Intersecting two sketches would be useless for a small site against a large system. The exact
+    share takes one scan, in which a person shrinks to the set of their sites.
     """
     visits = log.select("site_sid", "icn").dropna()
-    sizes = visits.groupBy("site_sid").agg(F.approx_count_distinct("icn").alias("persons"))
-    draw = F.shiftrightunsigned(F.xxhash64("icn"), 11) / 2**53
-    drawn = join_on(visits, materialize(sizes, "site-sizes"), ["site_sid"]).where(
-        draw * F.col("persons") < _PERSONS_PER_SITE
-    )
-    sample = materialize(drawn.select("site_sid", "icn").distinct(), "person-sample")
+    persons = visits.groupBy("icn").agg(F.collect_set("site_sid").alias("sites"))
+
+    def coverage(system: int) -> Column:
+        share = F.avg(F.array_contains("sites", system).cast("double"))
+        system_sid = F.lit(system).cast("long").alias("system_sid")
+        return F.struct(system_sid, share.alias("covered_share"))
 
-    at_systems = found_in(visits.where(F.col("site_sid").isin(*systems)), sample, ["icn"])
-    known = at_systems.groupBy("icn").agg(
-        F.array(*(F.bool_or(F.col("site_sid") == system) for system in systems)).alias("known")
-    )
-    each_system = F.posexplode(F.lit(list(systems)).cast("array<long>"))
-    covered = F.count_if(F.col("known")[F.col("place")]) / F.count("*")
     return (
-        lookup(sample, known, ["icn"])
-        .select("*", each_system.alias("place", "system_sid"))
-        .groupBy("site_sid", "system_sid")
-        .agg(covered.alias("covered_share"))
+        persons.withColumn("site_sid", F.explode("sites"))
+        .groupBy("site_sid")
+        .agg(F.array(*map(coverage, systems)).alias("systems"))
+        .select("site_sid", F.inline("systems"))
     )

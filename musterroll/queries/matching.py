@@ -11,8 +11,8 @@ from musterroll.queries import shared_sql as sql
 from musterroll.queries.replay import open_archive
 from musterroll.sources.scratch import Scratch
 
-# The site whose identifiers each column of the identity table holds.
-_IDENTIFIER_SITES = {"participant_id": 6061, "edipi": 5667, "profile_id": 6722}
+# The column of the identity table for each of the configured identity sites.
+_SITE_COLUMNS = ("edipi", "participant_id", "profile_id")
 
 
 def duplicate_participant_candidates(spark: SparkSession, location: str) -> DataFrame:
@@ -73,7 +73,7 @@ def ambiguous_link_resolution(spark: SparkSession, location: str) -> DataFrame:
     return link_resolver.resolve_links(
         archive["site_associations"],
         archive[IDENTITY],
-        _IDENTIFIER_SITES,
+        dict(zip(_SITE_COLUMNS, archive.rules.identity_sites)),
         held_out=F.right("icn", F.lit(1)).isin("0", "5"),
         model_path=Scratch(spark, "link-resolver").path,
     )

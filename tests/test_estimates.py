@@ -105,7 +105,7 @@ def test_all_heavy_values_and_no_light_ones_are_reported(spark, log, archive):
         assert estimate == pytest.approx(counts[name, value], abs=0.001 * total)
 
 
-def test_coverage_is_as_good_for_small_sites_as_for_large(spark, log, archive):
+def test_coverage_is_exact_for_small_and_large_sites(spark, log, archive):
     persons = defaultdict(set)
     for site, icn in filled(log, "site_sid", "icn"):
         persons[site].add(icn)
@@ -118,7 +118,7 @@ def test_coverage_is_as_good_for_small_sites_as_for_large(spark, log, archive):
     rows = estimates.approx_identifier_coverage(spark, archive).collect()
 
     shares = {row[:2]: row.covered_share for row in rows}
-    assert shares == pytest.approx(exact, abs=0.03)
+    assert shares == pytest.approx(exact)
     assert shares[DEFENCE, DEFENCE] == 1
 
 

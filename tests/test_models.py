@@ -51,6 +51,19 @@ def test_held_out_rating_lines_are_matched_without_a_look_at_their_labels(spark,
     assert bag(rerun) == bag(matches)
 
 
+def test_a_line_that_fits_two_identical_participants_is_matched_to_the_first(frame, tmp_path):
+    facts = [(n * 9, n * 8, letter * 6, "ANN", None) for n, letter in zip("12345678", "ABCDEFGH")]
+    columns = "file_nbr string, last_nm string, first_nm string, middle_nm string"
+    known = [(str(number), *values) for number, values in enumerate(facts)]
+    monthly = frame(f"ptcpnt_id string, vet_ssn_nbr string, {columns}", *known, ("99", *facts[0]))
+    lines = frame(f"participant_id string, ssn_nbr string, {columns}", *known)
+    lines = lines.withColumn("line_no", F.col("participant_id").cast("long"))
+
+    matches = rating_matcher.match_lines(lines, monthly, F.col("line_no") == 0, f"{tmp_path}/model")
+
+    assert bag(matches.where("held_out").select("matched_participant_id")) == {(0,): 1}
+
+
 COMPETING_LINKS_SQL = f"""
     SELECT icn, site_sid, site_identifier, EXISTS (
         FROM identity_correlations known WHERE known.icn = link.icn AND site_identifier =
