@@ -1,11 +1,12 @@
 """Find and remove rows that share a key which ought to be unique."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterroll.operators.joins import missing_from
 from musterroll.operators.reuse import reusable
 
 
@@ -22,9 +23,21 @@ def shared_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def drop_ambiguous(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame:
     """The rows that share none of ``key_sets`` with another row.
 
-    Each test looks at the whole input, so removing one row never rescues another.
+    Each test looks at the whole input, so removing one row never rescues another. It is one
+    aggregation without a join: the keys of all rows meet the rows that have passed so far.
     """
-    kept = rows = reusable(rows)
+    rows = reusable(rows)
+    whole = F.struct(*rows.columns).alias("_row")
+    counted = rows.withColumn("_counts", F.lit(True))
+    evidence = counted.select("*", whole)
     for keys in key_sets:
-        kept = missing_from(kept, shared_keys(rows, keys), keys)
-    return kept
+        complete = reduce(and_, map(F.isnotnull, keys))
+        alone = (
+            evidence.where(complete)
+            .groupBy(*keys)
+            .agg(F.when(F.count("_counts") == 1, F.first("_row", ignorenulls=True)).alias("_row"))
+        )
+        passed = alone.select("_row").union(evidence.where(~complete).select("_row"))
+        rows = passed.where(F.isnotnull("_row")).select("_row.*")
+        evidence = counted.unionByName(reusable(rows).select("*", whole), allowMissingColumns=True)
+    return rows

@@ -4,12 +4,15 @@ Each pass is saved to the caller's scratch folder, and the figures that decide w
 are taken during that write. The results lie in that folder too.
 """
 
+from itertools import count
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.operators.joins import join_on, lookup
 from musterroll.operators.reuse import reusable
-from musterroll.sources.scratch import Scratch
+from musterroll.sources.scratch import Scratch, measured
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -114,14 +117,19 @@ def nearest_source(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
 
     passages = nodes.where((F.col("degree") == 2) & F.isnull("source"))
     routes = arcs.withColumn("length", F.lit(1)).unionByName(_shortcuts(passages, scratch))
-    reached = nodes.dropna(subset="source").select(
-        "node", F.lit(0).alias("hops"), "source", F.lit(True).alias("improved")
+    frontier = nodes.dropna(subset="source").select(
+        "node", F.struct(F.lit(0).cast("long").alias("hops"), "source").alias("way")
     )
-    totals = {"improved": True}
-    while totals["improved"]:
-        relaxed = _relax(reached, routes)
-        reached, totals = scratch.save_measured(relaxed, improved=F.bool_or("improved"))
-    return reached.select("node", "source", "hops")
+    # Each pass adds only the ways that it has improved, and the next one starts from those.
+    log = f"ways-{uuid4().hex}"
+    for number in count():
+        frontier, added = measured(frontier.withColumn("pass", F.lit(number)), ways=F.count("*"))
+        ways = scratch.append(log, frontier)
+        if not added.get["ways"]:
+            break
+        frontier = _improved(ways, ways.where(F.col("pass") == number), routes)
+    best = ways.groupBy("node").agg(F.min("way").alias("way"))
+    return best.select("node", "way.source", "way.hops")
 
 
 def _arc(start: str, end: str) -> Column:
@@ -139,15 +147,12 @@ def _shortcuts(passages: DataFrame, scratch: Scratch) -> DataFrame:
     return crossings.select("node.node", "end.neighbour", (F.col("hops") + 1).alias("length"))
 
 
-def _relax(reached: DataFrame, routes: DataFrame) -> DataFrame:
-    """Offer the distances that have just improved along every route, and keep each node's best."""
-    news = reached.where("improved").withColumnRenamed("node", "neighbour")
-    offers = join_on(routes, news, ["neighbour"]).select(
-        "node", (F.col("hops") + F.col("length")).alias("hops"), "source", "improved"
-    )
-    return (
-        offers.unionByName(reached.withColumn("improved", F.lit(False)))
-        .groupBy("node")
-        .agg(F.min(F.struct("hops", "source", "improved")).alias("best"))
-        .select("node", "best.*")
-    )
+def _improved(known: DataFrame, frontier: DataFrame, routes: DataFrame) -> DataFrame:
+    """Extend the ways of the frontier along every route, and keep those better than any known."""
+    way = F.struct((F.col("way.hops") + F.col("length")).alias("hops"), "way.source")
+    offers = join_on(routes, frontier.withColumnRenamed("node", "neighbour"), ["neighbour"])
+    offers = reusable(offers.groupBy("node").agg(F.min(way).alias("way")))
+    rivals = join_on(known, offers, ["node"], "left_semi")
+    to_beat = rivals.groupBy("node").agg(F.min("way").alias("to_beat"))
+    better = F.isnull("to_beat") | (F.col("way") < F.col("to_beat"))
+    return lookup(offers, to_beat, ["node"]).where(better).select("node", "way")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.operators.joins import join_on
+from musterroll.operators.reuse import reusable
 
 MAX_EDITS = 2
 _SEGMENTS = 6
@@ -39,9 +40,9 @@ def _cuts(growths: Sequence[int]) -> list[Cut]:
 
 
 def _signatures(
-    rows: DataFrame, block: Sequence[str], texts: Sequence[str], cuts: list[Cut], name: str
+    values: DataFrame, block: Sequence[str], texts: Sequence[str], cuts: list[Cut], name: str
 ) -> DataFrame:
-    """Each row as the struct ``name``, once with the ``signature`` of each cut."""
+    """Each value's id as column ``name``, once with the ``signature`` of each cut."""
     first, shift, second, growth = (F.col("_cut")[place] for place in range(4))
     text = F.col("_text")
     length = F.length(text) - growth
@@ -53,11 +54,12 @@ def _signatures(
     kept = [segments(0, first, 0), segments(first + 1, second, shift)]
     kept.append(segments(second + 1, _SEGMENTS, growth))
     return (
-        rows.withColumn("_text", F.concat_ws(" ", *texts))
+        values.select("_id", "_value.*")
+        .withColumn("_text", F.concat_ws(" ", *texts))
         .withColumn("_cut", F.explode(F.from_json(F.lit(json.dumps(cuts)), "array<array<int>>")))
         .select(
             F.xxhash64(*block, length, first, second, *kept).alias("signature"),
-            F.struct(*rows.columns).alias(name),
+            F.col("_id").alias(name),
         )
     )
 
@@ -68,21 +70,39 @@ def near_pairs(
     """Pairs of rows of different owners, in one block, whose ``texts`` nearly agree.
 
     They nearly agree if their edit distances add up to at most `MAX_EDITS`. Returns the rows as
-    the structs ``one`` and ``other``, with that ``distance``. A pair may come several times, in
-    either order. Block and text values must not be null.
+    the structs ``one`` and ``other``, with that ``distance``, each pair once. Block and text values
+    must not be null.
+
+    The search runs on distinct values, moves only their ids, and measures each pair of values once.
+    The rows join in last, so equal texts are paired only where the result has them.
     """
+    value = F.struct(*block, *texts).alias("_value")
+    values = rows.select(value).distinct().withColumn("_id", F.xxhash64("_value"))
+    values = reusable(values)
     # Spark's size estimate ignores that each row has many signatures, and it would broadcast them.
-    candidates = join_on(
-        _signatures(rows, block, texts, _cuts([0]), "one").hint("merge"),
-        _signatures(rows, block, texts, _cuts([-1, 0, 1]), "other"),
-        ["signature"],
+    candidates = (
+        join_on(
+            _signatures(values, block, texts, _cuts([0]), "_a").hint("merge"),
+            _signatures(values, block, texts, _cuts([-1, 0, 1]), "_b"),
+            ["signature"],
+        )
+        .where(F.col("_a") != F.col("_b"))
+        .select(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b"))
+        .distinct()
+        .union(values.select("_id", "_id"))
     )
-    one, other = F.col("one"), F.col("other")
-    same_block = reduce(and_, (one[name] == other[name] for name in block))
-    distances = (F.levenshtein(one[name], other[name], MAX_EDITS) for name in texts)
+    for side in "ab":
+        candidates = join_on(candidates, values.toDF(side, f"_{side}"), [f"_{side}"])
+
+    a, b = F.col("a"), F.col("b")
+    same_block = reduce(and_, (a[name] == b[name] for name in block))
+    distances = (F.levenshtein(a[name], b[name], MAX_EDITS) for name in texts)
     distance = reduce(add, (F.nullif(within_limit, F.lit(-1)) for within_limit in distances))
-    return (
-        candidates.where((one[owner] != other[owner]) & same_block)
-        .select("one", "other", distance.alias("distance"))
-        .where(F.col("distance") <= MAX_EDITS)
-    )
+    measured = reusable(candidates.where(same_block).select(a, b, distance.alias("distance")))
+    pairs = measured.where(F.col("distance") <= MAX_EDITS)
+    for side, name in {"a": "one", "b": "other"}.items():
+        pairs = join_on(pairs, rows.select(value, F.struct(*rows.columns)).toDF(side, name), [side])
+
+    first, second = F.col("one")[owner], F.col("other")[owner]
+    once = (first < second) | ((first > second) & (a != b))
+    return pairs.where(once).select("one", "other", "distance")

@@ -11,7 +11,7 @@ from musterroll.operators.reuse import reusable
 from musterroll.operators.similarity import near_pairs
 from musterroll.plans.disability import PARTICIPANT
 from musterroll.schemas import PERCENTAGE
-from musterroll.sources.scratch import materialize
+from musterroll.sources.scratch import Scratch, materialize
 
 
 def join_fanout(participants: DataFrame, identified: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -133,12 +133,14 @@ def duplicate_participants(fields: DataFrame) -> DataFrame:
         "vet_ssn_nbr",
     ).dropna(subset=[PARTICIPANT, *block, *names])
     blocks = records.groupBy(*block).agg((F.min(PARTICIPANT) < F.max(PARTICIPANT)).alias("mixed"))
-    suspects = materialize(found_in(records, blocks.where("mixed"), block).distinct(), "suspects")
 
     ids = F.col("one")[PARTICIPANT], F.col("other")[PARTICIPANT]
     same_ssn = is_true(F.col("one.vet_ssn_nbr") == F.col("other.vet_ssn_nbr"))
-    return (
-        near_pairs(suspects, PARTICIPANT, block, names)
-        .groupBy(F.least(*ids).alias("participant_a"), F.greatest(*ids).alias("participant_b"))
-        .agg(F.min("distance").alias("name_distance"), F.bool_or(same_ssn).alias("same_ssn"))
-    )
+    with Scratch(fields.sparkSession, "suspects") as scratch:
+        suspects = scratch.save(found_in(records, blocks.where("mixed"), block).distinct())
+        pairs = (
+            near_pairs(suspects, PARTICIPANT, block, names)
+            .groupBy(F.least(*ids).alias("participant_a"), F.greatest(*ids).alias("participant_b"))
+            .agg(F.min("distance").alias("name_distance"), F.bool_or(same_ssn).alias("same_ssn"))
+        )
+        return materialize(pairs, "duplicate-participants")

@@ -139,11 +139,10 @@ def compacted(log: DataFrame) -> DataFrame:
 
     Deletions are kept, so every link has the same state as in the full log.
     """
-    return (
-        latest(log, LINK, "modified_at")
-        .groupBy(*LINK, "active_code", "op_code", "pow_flag", "edipi", "modified_at")
-        .agg(F.max("ingested_at").alias("ingested_at"), delivered_rows(log).alias("delivery_count"))
+    versions = log.groupBy(*LINK, "active_code", "op_code", "pow_flag", "edipi", "modified_at").agg(
+        F.max("ingested_at").alias("ingested_at"), delivered_rows(log).alias("delivery_count")
     )
+    return latest(reusable(versions), LINK, "modified_at")
 
 
 def validity_intervals(log: DataFrame) -> DataFrame:

@@ -87,6 +87,21 @@ def merge_survivors(log: DataFrame) -> DataFrame:
     )
 
 
+def _one_identifier_per_set_of_holders(links: DataFrame) -> DataFrame:
+    """True duplicates share several identifiers, which would make each step of a chain a fork.
+
+    A set of holders is known by 128 bits of hashes that add up in any order, so none is gathered.
+    """
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "icn")) for half in (0, 1)))
+    firsts = (
+        links.groupBy(*IDENTIFIER_AT_SITE)
+        .agg(digest.alias("holders"))
+        .groupBy("holders")
+        .agg(F.min(F.struct(*IDENTIFIER_AT_SITE)).alias("first"))
+    )
+    return join_on(links, firsts.select("first.*"), IDENTIFIER_AT_SITE, "left_semi")
+
+
 def alias_distances(log: DataFrame, disability: DataFrame) -> DataFrame:
     """For each flagged person missing from the disability table, the nearest ICN that is in it.
 
@@ -95,8 +110,9 @@ def alias_distances(log: DataFrame, disability: DataFrame) -> DataFrame:
     """
     person = F.struct(F.col("icn").alias("id"), F.lit(None).cast("long").alias("site_sid"))
     identifier = F.struct(F.col("site_identifier").alias("id"), "site_sid")
-    holdings = _co_holders(log).select(person.alias("person"), identifier.alias("identifier"))
     with Scratch(log.sparkSession, "aliases") as scratch:
+        links = _one_identifier_per_set_of_holders(scratch.save(_co_holders(log)))
+        holdings = links.select(person.alias("person"), identifier.alias("identifier"))
         reached = graph.nearest_source(holdings, disability.select(person), scratch)
         nearest = reached.where(F.isnull("node.site_sid")).select(
             F.col("node.id").alias("icn"),

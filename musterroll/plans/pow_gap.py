@@ -4,23 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.functions.records import is_flagged
-from musterroll.operators.joins import join_on
+from musterroll.operators.joins import found_in, join_on
+from musterroll.operators.reuse import reusable
 from musterroll.plans.links import LINK, delivered_rows
 
 
 def flagged_links(log: DataFrame) -> DataFrame:
     """The links with a flag on their newest version, with its time and its ``flagged_rows``.
 
-    Flags are rare, so the join is with a small side. It comes after both aggregations, where
-    each link is a single row.
+    Flags are rare, so only the links that ever had one are searched for their newest version.
     """
     flagged_versions = log.where(is_flagged()).groupBy(*LINK, "modified_at")
-    flagged = flagged_versions.agg(delivered_rows(log).alias("flagged_rows"))
-    newest = log.groupBy(*LINK).agg(
-        F.max("modified_at").alias("modified_at"), F.bool_or(is_flagged()).alias("ever_flagged")
-    )
-    candidates = newest.where("ever_flagged")
-    return join_on(flagged, candidates, [*LINK, "modified_at"], "left_semi", null_safe=True)
+    flagged = reusable(flagged_versions.agg(delivered_rows(log).alias("flagged_rows")))
+    versions = found_in(log.select(*LINK, "modified_at"), flagged, LINK, null_safe=True)
+    newest = versions.groupBy(*LINK).agg(F.max("modified_at").alias("modified_at"))
+    return join_on(flagged, newest, [*LINK, "modified_at"], "left_semi", null_safe=True)
 
 
 def gap_counts(log: DataFrame, identities: DataFrame, disability: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ class Scratch:
         rows, observation = measured(rows, **totals)
         return self.save(rows), observation.get
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to those appended under ``name`` before, and return them all."""
+        rows.write.mode("append").parquet(f"{self.path}/{name}")
+        return self._spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+
 
 def measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on ``rows`` take the aggregates ``totals`` on the way."""

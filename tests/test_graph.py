@@ -3,6 +3,7 @@
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import create_autospec
 
 import pytest
 
@@ -94,6 +95,24 @@ def test_a_long_chain_is_searched_in_few_passes(spark, frame, scratch):
     assert len(list_names(spark, scratch.path)) < 20
 
 
+def test_a_chain_of_true_duplicates_is_searched_in_few_passes(frame, monkeypatch):
+    persons = [f"{number:03}" for number in range(200)]
+    rows = [
+        (icn, site, f"id{step + 1}", "Y")
+        for step, pair in enumerate(pairwise(persons))
+        for icn in pair
+        for site in (1, 2)
+    ]
+    log = frame("icn string, site_sid long, site_identifier string, pow_flag string", *rows)
+    passes = create_autospec(Scratch.append, side_effect=Scratch.append)
+    monkeypatch.setattr(Scratch, "append", passes)
+
+    aliases = alias_distances(log, frame("icn string", ("000",)))
+
+    assert bag(aliases) == bag((icn, "000", int(icn)) for icn in persons[1:])
+    assert passes.call_count <= 4
+
+
 def test_an_identifier_that_reads_like_an_icn_is_not_taken_for_that_person(frame):
     log = frame(
         "icn string, site_sid long, site_identifier string, pow_flag string",

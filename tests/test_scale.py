@@ -47,6 +47,7 @@ def scans_of_the_log(plan):
         (checks.pow_gap_check_job, 2),
         (deliveries.late_rows_by_file, 2),
         (estimates.approx_hot_keys, 1),
+        (estimates.approx_identifier_coverage, 1),
     ],
 )
 def test_a_query_reads_the_log_sparingly_and_broadcasts_nothing(spark, sample, query, scans):
@@ -55,6 +56,24 @@ def test_a_query_reads_the_log_sparingly_and_broadcasts_nothing(spark, sample, q
     assert not re.search("Broadcast|CartesianProduct|Python", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [
+        (links.current_links, 3),
+        (links.unambiguous_links, 5),
+        (estimates.approx_identifier_coverage, 2),
+    ],
+)
+def test_a_query_shuffles_no_more_often_than_it_must(spark, sample, query, shuffles):
+    plan = planned(query(spark, sample))
+    assert len(re.findall(r"- Exchange ", plan)) == shuffles
+
+
+def test_ambiguous_links_are_dropped_without_a_join(spark, sample):
+    log = workspace_for(spark, sample, ["site_associations"]).associations().read()
+    assert "Join" not in planned(link_plans.unambiguous(link_plans.current_links(log)))
+
+
 def test_the_rebuild_reads_the_log_once_and_only_what_it_needs(spark, sample):
     workspace = workspace_for(spark, sample, ["site_associations", "institutions"])
     sites = identity.identifier_sites(workspace.institutions(), workspace.rules)
@@ -75,7 +94,8 @@ def test_the_link_history_reads_the_log_once(spark, sample):
 def test_signatures_are_not_broadcast_just_because_their_rows_are_few(spark, frame):
     names = frame("id int, block int, name string", (1, 1, "ANNA"), (2, 1, "ANNE"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        assert "Broadcast" not in planned(near_pairs(names, "id", ["block"], ["name"]))
+        plan = planned(near_pairs(names, "id", ["block"], ["name"]))
+    assert set(re.findall(r"(\w+Join) \[[^]]*signature", plan)) == {"SortMergeJoin"}
 
 
 JOINS_WITH_A_HOT_SIDE = {
