@@ -18,7 +18,9 @@ from musterroll import queries
 from musterroll.config import load_config
 from musterroll.jobs import (
     all_jobs,
+    archiving,
     caregiver,
+    cleanup,
     disability,
     extract,
     gap_check,
@@ -26,6 +28,7 @@ from musterroll.jobs import (
     intake,
     maintenance,
     migration,
+    publish,
     summaries,
 )
 from musterroll.jobs.workspace import CAREGIVER, DISABILITY, Workspace
@@ -47,8 +50,11 @@ JOBS = {
     "release-caregiver-quarantine": caregiver.release_quarantine,
     "disability": disability.run,
     "disability-backfill": disability.backfill,
+    "disability-intake": disability.take_months,
+    "release-disability-quarantine": disability.release_quarantine,
     "gap-check": gap_check.run,
     "extract": extract.run,
+    "publish": publish.run,
     "log-caregiver-changes": partial(extract.log_changes, source_name=CAREGIVER),
     "log-disability-changes": partial(extract.log_changes, source_name=DISABILITY),
     "type-monthly-files": intake.type_monthly_files,
@@ -60,10 +66,20 @@ JOBS = {
     "link-history": maintenance.write_link_history,
     "repair-disability-keys": maintenance.repair_disability_keys,
     "deduplicate-disability": maintenance.deduplicate_disability,
+    "archive-deliveries": archiving.run,
+    "clean-up": cleanup.run,
 }
 
 # The jobs whose result is a summary. The others return personal data, which stays out of logs.
-_SUMMARISING_JOBS = ("all", "gap-check", "validate-monthly-files")
+_SUMMARISING_JOBS = (
+    "all",
+    "disability-intake",
+    "gap-check",
+    "publish",
+    "validate-monthly-files",
+    "archive-deliveries",
+    "clean-up",
+)
 
 STREAMS = {
     "identities": tables.maintain_identities,

@@ -17,8 +17,8 @@ class Rules:
     # The day against which benefit end dates are judged and under which runs are recorded.
     run_date: date = field(default_factory=_today)
 
-    # The sites of the three main identifier systems, the identity column that each institution
-    # code fills, and the site whose reports say who owns an EDIPI.
+    # The sites that issue EDIPIs, participant ids and profile ids, in that order; the identity
+    # column that each institution code fills; and the site whose reports say who owns an EDIPI.
     identity_sites: Sequence[int] = (5667, 6061, 6722)
     identifier_codes: Mapping[str, str] = field(
         default_factory=lambda: {
@@ -57,14 +57,17 @@ class Source:
     """Where one input lies and how its sender writes it.
 
     Attributes:
-        path: A file or folder on any file system that Spark can read.
+        path: A file, or a folder with files at any depth, wherever Spark can read it.
         columns: The sender's name for each column that it names differently.
         listing: A Parquet inventory of a landing folder, to use instead of the file system's
-            times. Rows may then name their delivery in a ``file_path`` column or partition.
+            times. An entry is a file or a folder of files. Parquet rows may instead name their
+            entry in a ``file_path`` column.
         multiline: Whether quoted CSV values may hold line breaks. Spark cannot split such
             files, so leave it off for very large ones.
         line_end: What ends a CSV line. By default Spark guesses, and a line break inside a value
             of the first line misleads it.
+        month_pattern: For monthly files, a regular expression whose two groups find the year and
+            the month in a file's name.
     """
 
     path: str
@@ -72,6 +75,7 @@ class Source:
     listing: str | None = None
     multiline: bool = False
     line_end: str | None = None
+    month_pattern: str | None = None
 
     def name_of(self, column: str) -> str:
         """The name under which the sender delivers ``column``."""
@@ -80,11 +84,15 @@ class Source:
 
 @dataclass(frozen=True)
 class Config:
-    """Everything that a job needs to know. Only the inputs of the jobs to run must be given."""
+    """Everything that a job needs to know. Only the inputs of the jobs to run must be given.
+
+    ``outputs`` gives the plain folder in which each table or extract is published by name.
+    """
 
     warehouse: str
     inputs: Mapping[str, Source] = field(default_factory=dict)
     rules: Rules = field(default_factory=Rules)
+    outputs: Mapping[str, str] = field(default_factory=dict)
 
     def source(self, name: str) -> Source:
         """The input called ``name``."""
@@ -92,6 +100,10 @@ class Config:
             raise ValueError(f"the configuration has no input '{name}'")
         return self.inputs[name]
 
+    def output(self, name: str) -> str:
+        """The folder of the output called ``name``, by default in the warehouse."""
+        return self.outputs.get(name, f"{self.warehouse}/published/{name}").rstrip("/")
+
 
 def load_config(path: str) -> Config:
     """Read a TOML file whose keys are the fields of `Config`, `Source` and `Rules`."""

@@ -15,6 +15,11 @@ def moment(value: date) -> Column:
     return F.lit(value.isoformat()).cast(TIME)
 
 
+def utc_time(instant: Column) -> Column:
+    """An instant, such as the time of a file, as a zone-less UTC timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
+
+
 def duration(length: timedelta) -> Column:
     """A literal interval."""
     seconds = length.seconds + length.microseconds / 1e6

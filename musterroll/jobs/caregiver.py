@@ -1,16 +1,18 @@
 """The caregiver job: start the table from the roster, then upsert the feed as it lands."""
 
 import logging
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.config import Rules
+from musterroll.functions.records import is_primary
 from musterroll.jobs.history import Run, RunHistory
 from musterroll.jobs.merging import KEY, merge_by_edipi
 from musterroll.jobs.summaries import edipi_owners
 from musterroll.jobs.workspace import CAREGIVER, Workspace
+from musterroll.operators.joins import found_in
 from musterroll.operators.merge import upsert_if_newer
 from musterroll.plans import caregivers
 from musterroll.schemas import CAREGIVER_TABLE, EVENT_TIME
@@ -33,10 +35,15 @@ def history_in(table: StoredTable) -> RunHistory:
     return RunHistory(table, JOB, key="watermark_ms")
 
 
-def describe_run(backlog: Backlog, records: DataFrame, rules: Rules) -> Run:
-    """The record of a run that took ``records`` from the files of ``backlog``."""
-    counts = records.count(), caregivers.latest_per_case(records).count()
-    return Run(JOB, rules.run_date, backlog.until_ms, backlog.file_count, *counts)
+def take(
+    records: DataFrame, backlog: Backlog, rules: Rules, scratch: Scratch
+) -> tuple[DataFrame, Run]:
+    """Save the `caregivers.tallied` records of a backlog, and count them for the run's record."""
+    tallied, totals = scratch.save_measured(
+        caregivers.tallied(records), taken=F.sum("copy_count"), deduplicated=F.count_if("newest")
+    )
+    counts = totals["taken"] or 0, totals["deduplicated"]
+    return tallied, Run(JOB, rules.run_date, backlog.until_ms, backlog.file_count, *counts)
 
 
 def check_inputs(workspace: Workspace) -> None:
@@ -74,8 +81,12 @@ def run(
     Args:
         feed: Stands in for the configured landing folder.
         file_by_file: Give the table that one run per file would have left, in a single write.
-        with_endings: Take ended cases too, so that a revocation overwrites the approval before it.
+        with_endings: Judge each caregiver in the new files by all their cases so far. The newest
+            open case is written, or the newest ending once none is open. It reads the whole feed,
+            and the roster if there is one.
     """
+    if file_by_file and with_endings:
+        raise ValueError("endings are judged over the whole feed, not file by file")
     rules, feed = workspace.rules, feed or workspace.caregiver_feed()
     table, history = workspace.table(CAREGIVER), history_in(workspace.table(HISTORY))
 
@@ -87,19 +98,26 @@ def run(
 
     choose = caregivers.primary_records if with_endings else caregivers.eligible_records
     with Scratch(workspace.spark, JOB) as scratch:
-        parse_feed = partial(scratch.save, choose(feed.read(backlog), rules))
-        update_lookup = partial(edipi_owners, workspace)
-        records, owners = concurrently(workspace.spark, [parse_feed, update_lookup])
-        if not table.exists():
-            load_roster(workspace, owners)
+
+        def parse_feed() -> tuple[DataFrame, Run]:
+            return take(choose(feed.read(backlog), rules), backlog, rules, scratch)
+
+        def prepare_table() -> DataFrame:
+            owners = edipi_owners(workspace)
+            if not table.exists():
+                load_roster(workspace, owners)
+            return owners
+
+        (records, this_run), owners = concurrently(workspace.spark, [parse_feed, prepare_table])
+        if with_endings:
+            cases = scratch.save(found_in(_all_records(workspace, feed, backlog), records, ["icn"]))
+            records = caregivers.standing_records(cases, rules)
         if file_by_file:
             updates, batch = caregivers.updates_by_file(records, owners, feed.listing()), "landed"
         else:
             updates, batch = caregivers.updates(records, owners), None
 
-        decide = partial(merge_by_edipi, table.read(), updates, rules, scratch, batch)
-        count = partial(describe_run, backlog, records, rules)
-        merge, this_run = concurrently(workspace.spark, [decide, count])
+        merge = merge_by_edipi(table.read(), updates, rules, scratch, batch)
         history.commit_run(table, this_run, merge.rows, merge.conflicts)
     return table.read()
 
@@ -135,6 +153,16 @@ def release_quarantine(workspace: Workspace) -> DataFrame:
     return table.read()
 
 
+def _all_records(workspace: Workspace, feed: CaregiverFolder, backlog: Backlog) -> DataFrame:
+    """The primary caregivers' records in the roster and in all files up to the backlog's end."""
+    rules = workspace.rules
+    records = caregivers.primary_records(feed.read(replace(backlog, after_ms=None)), rules)
+    if "caregiver_roster" not in workspace.config.inputs:
+        return records
+    listed = caregivers.roster_cases(workspace.caregiver_roster(), rules).where(is_primary(rules))
+    return records.unionByName(listed, allowMissingColumns=True)
+
+
 def _starts_from_roster(table: StoredTable) -> bool:
     """Whether the table is missing, or has had nothing merged into it since `load_roster`."""
     return not table.exists() or (JOB, None) in table.notes().items()

@@ -1,15 +1,19 @@
 """The disability job: load the table from the roster and ratings, then upsert monthly files."""
 
-from functools import partial
+from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterroll.jobs.merging import merge_by_edipi
+from musterroll.functions.times import moment
+from musterroll.jobs.merging import KEY, merge_by_edipi
 from musterroll.jobs.workspace import DISABILITY, IDENTITY, Workspace
+from musterroll.operators.joins import found_in, missing_from
+from musterroll.operators.merge import CONFLICT, INSERT, OVERWRITE, SUPERSEDED
 from musterroll.plans import disability
 from musterroll.plans.disability_files import rating_fields
-from musterroll.schemas import EVENT_TIME, MONTHLY_FILE, RATING_FILE
+from musterroll.schemas import DISABILITY_TABLE, EVENT_TIME, MERGED_MONTH, MONTHLY_FILE, RATING_FILE
 from musterroll.session import concurrently
 from musterroll.sources import files
 from musterroll.sources.scratch import Scratch
@@ -17,8 +21,14 @@ from musterroll.sources.stored_table import QUARANTINE, ROWS
 
 JOB = "disability"
 
-# The table's note of the newest monthly file that it contains.
-MERGED_UNTIL = "merged_until"
+# The table's note of the months that it contains.
+MERGED_MONTHS = "merged_months"
+
+# Parts of the table: the counts of each month merged into it after its load, and the updates that
+# have left the quarantine.
+MONTH_LOG, RELEASED = "months", "released"
+
+_OUTDATED = "outdated"
 
 
 def check_inputs(workspace: Workspace) -> None:
@@ -37,11 +47,11 @@ def run(workspace: Workspace) -> DataFrame:
     fields = workspace.monthly_fields().where(F.col("file_date") == month)
     with Scratch(workspace.spark, JOB) as scratch:
         steps = [partial(_parse, fields, scratch), partial(load_roster, workspace)]
-        (ratings, last_month), initial_rows = concurrently(workspace.spark, steps)
+        (ratings, months), initial_rows = concurrently(workspace.spark, steps)
 
         merge = merge_by_edipi(initial_rows, _updates(workspace, ratings), workspace.rules, scratch)
         parts = {ROWS: merge.rows, QUARANTINE: merge.conflicts}
-        table.commit(replace=parts, notes={MERGED_UNTIL: last_month})
+        table.commit(replace=parts, notes={MERGED_MONTHS: months})
     return table.read()
 
 
@@ -55,37 +65,110 @@ def load_roster(workspace: Workspace) -> DataFrame:
             scratch.save(disability.file_ratings(rating_fields(workspace.rating_lines()))),
             workspace.rules,
         )
-        table.commit(replace={ROWS: rows}, notes={MERGED_UNTIL: None})
+        table.commit(replace={ROWS: rows}, notes={MERGED_MONTHS: []})
     return table.read()
 
 
 def backfill(workspace: Workspace) -> DataFrame:
-    """Upsert, oldest first, every monthly file newer than the last one merged. Returns the table.
+    """Upsert, oldest first and in one write, every month not merged yet. Returns the table.
 
-    Skipping the merged months matters: their updates without an EDIPI would be inserted again.
+    Skipping the merged months matters: their updates without an EDIPI would be inserted again. A
+    month that lands after a later one was merged leaves the rows of later months as they are.
     """
-    table, fields = workspace.table(DISABILITY), workspace.monthly_fields()
-    if merged_until := table.notes().get(MERGED_UNTIL):
-        fields = fields.where(F.col("file_date") > merged_until)
+    merged = workspace.table(DISABILITY).notes().get(MERGED_MONTHS)
+    late = F.col(EVENT_TIME) < moment(date.fromisoformat(max(merged))) if merged else None
     with Scratch(workspace.spark, JOB) as scratch:
-        ratings, last_month = _parse(fields, scratch)
-        if last_month:
-            updates = _updates(workspace, ratings)
-            merge = merge_by_edipi(table.read(), updates, workspace.rules, scratch, EVENT_TIME)
-            table.commit(
-                replace={ROWS: merge.rows},
-                append={QUARANTINE: merge.conflicts},
-                notes={MERGED_UNTIL: last_month},
-            )
-    return table.read()
+        ratings, months = _parse(_unmerged_fields(workspace), scratch)
+        if months:
+            _merge_months(workspace, ratings, months, late, scratch)
+    return workspace.table(DISABILITY).read()
+
+
+def take_months(workspace: Workspace) -> DataFrame:
+    """Like `backfill`, but month by month, and never overwriting a row from a later time.
+
+    That also protects a table which was adopted without a note of its months. Returns the
+    `MONTH_LOG` with the ``surviving_rows`` that the table still has from each month.
+    """
+    table = workspace.table(DISABILITY)
+    with Scratch(workspace.spark, JOB) as scratch:
+        ratings, months = _parse(_unmerged_fields(workspace), scratch)
+        for month in months:
+            of_month = ratings.where(F.col("file_date") == date.fromisoformat(month))
+            _merge_months(workspace, of_month, [month], F.lit(True), scratch)
+    log = table.read(MONTH_LOG, or_empty=MERGED_MONTH)
+    surviving = table.read().groupBy(EVENT_TIME).agg(F.count("*").alias("surviving_rows"))
+    stamped = log.withColumn(EVENT_TIME, F.col("file_date").cast("timestamp_ntz"))
+    return stamped.join(surviving, EVENT_TIME, "left").drop(EVENT_TIME).fillna(0)
 
 
-def _parse(fields: DataFrame, scratch: Scratch) -> tuple[DataFrame, str | None]:
-    """The ratings in monthly files, saved so that they are parsed once, and their last date."""
+def release_quarantine(workspace: Workspace) -> DataFrame:
+    """Settle the quarantine by `disability.release`. Returns the table with each row's ``outcome``.
+
+    The updates for an EDIPI with a held row stay for review; all others move to `RELEASED`.
+    """
+    table = workspace.table(DISABILITY)
+    quarantine = table.read(QUARANTINE, or_empty=DISABILITY_TABLE)
+    judged = table.draft(disability.release(table.read(), quarantine))
+    held = judged.rows.where(F.col("outcome") == "held")
+    table.commit(
+        replace={ROWS: judged.without("outcome"), QUARANTINE: found_in(quarantine, held, [KEY])},
+        append={RELEASED: missing_from(quarantine, held, [KEY])},
+    )
+    return judged.rows
+
+
+def _unmerged_fields(workspace: Workspace) -> DataFrame:
+    merged = workspace.table(DISABILITY).notes().get(MERGED_MONTHS, [])
+    is_merged = F.col("file_date").isin([date.fromisoformat(month) for month in merged])
+    return workspace.monthly_fields().where(~is_merged)
+
+
+def _parse(fields: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[str]]:
+    """The ratings in monthly files, saved so that they are parsed once, and their months."""
     ratings, totals = scratch.save_measured(
-        disability.monthly_ratings(fields), last_month=F.max("file_date").cast("string")
+        disability.monthly_ratings(fields), months=F.collect_set(F.col("file_date").cast("string"))
+    )
+    return ratings, sorted(totals["months"])
+
+
+def _merge_months(
+    workspace: Workspace,
+    ratings: DataFrame,
+    months: list[str],
+    gives_way: Column | None,
+    scratch: Scratch,
+) -> None:
+    """Commit the months with their counts. Updates that meet ``gives_way`` yield to later rows."""
+    table = workspace.table(DISABILITY)
+    updates, fates = _updates(workspace, ratings), [ratings.select("file_date", F.lit(None))]
+    month = F.col(EVENT_TIME).cast("date")
+    if gives_way is not None:
+        marked = scratch.save(disability.mark_outdated(updates, table.read()))
+        outdated = gives_way & F.col("outdated")
+        updates = marked.where(~outdated)
+        fates.append(marked.where(outdated).select(month, F.lit(_OUTDATED)))
+    in_order = EVENT_TIME if len(months) > 1 else None
+    merge = merge_by_edipi(table.read(), updates, workspace.rules, scratch, in_order)
+
+    merged, fate = table.notes().get(MERGED_MONTHS, []), F.col("fate")
+    turn = F.array_position(F.lit(merged + months), F.col("file_date").cast("string"))
+    log = (
+        reduce(DataFrame.union, fates, merge.updates.select(month.alias("file_date"), "fate"))
+        .groupBy("file_date", turn.cast("int").alias("run_number"))
+        .agg(
+            F.count_if(fate.isNull()).alias("row_count"),
+            F.count_if(fate == INSERT).alias("inserted"),
+            F.count_if(fate == _OUTDATED).alias("outdated"),
+            F.count_if(fate == CONFLICT).alias("quarantined"),
+            F.count_if(fate.isin(OVERWRITE, SUPERSEDED)).alias("applied"),
+        )
+    )
+    table.commit(
+        replace={ROWS: merge.rows},
+        append={QUARANTINE: merge.conflicts, MONTH_LOG: log},
+        notes={MERGED_MONTHS: merged + months},
     )
-    return ratings, totals["last_month"]
 
 
 def _identified(workspace: Workspace) -> DataFrame:

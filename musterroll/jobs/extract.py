@@ -1,9 +1,13 @@
 """The extract jobs, which hand the partner what is new in the caregiver and disability tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from musterroll.jobs.workspace import CAREGIVER, DISABILITY, Workspace
 from musterroll.plans import eligibility
+from musterroll.session import concurrently
+from musterroll.sources.publication import publish_rows
 from musterroll.sources.stored_table import ROWS
 
 # The table that each extract is taken from.
@@ -16,15 +20,22 @@ _REACHED = "source_version"
 def run(workspace: Workspace) -> DataFrame:
     """Extract the rows created since the configured time, and return both extracts together.
 
-    Each is written in the columns and types of its own table.
+    Each is published to its output folder, in the columns and types of its own table.
     """
+    steps = (
+        partial(publish_rows, rows, workspace.config.output(extract))
+        for extract, rows in changed_rows(workspace).items()
+    )
+    return eligibility.combined_extract(*concurrently(workspace.spark, steps))
+
+
+def changed_rows(workspace: Workspace) -> dict[str, DataFrame]:
+    """The rows of each of the `EXTRACTS`."""
     since = eligibility.parse_since(workspace.rules.extract_since)
-    changed = {
+    return {
         extract: eligibility.changed_since(workspace.table(source).read(), since)
         for extract, source in EXTRACTS.items()
     }
-    written = (workspace.table(extract).overwrite(rows) for extract, rows in changed.items())
-    return eligibility.combined_extract(*written)
 
 
 def log_changes(workspace: Workspace, source_name: str, first_after: int = 0) -> DataFrame:

@@ -7,6 +7,7 @@ from musterroll import schemas
 from musterroll.config import Config
 from musterroll.sources import files, storage
 from musterroll.sources.landing import AssociationFolder, CaregiverFolder
+from musterroll.sources.scratch import Scratch
 from musterroll.sources.stored_table import StoredTable
 
 IDENTITY = "identity_correlations"
@@ -15,16 +16,20 @@ DISABILITY = "disability_staging"
 
 
 class Workspace:
-    """Opens inputs and tables by configuration. Reading an input checks its columns."""
+    """Opens inputs and tables by configuration. Reading an input checks its columns.
+
+    ``made`` holds the data folders that have been written through this very workspace.
+    """
 
     def __init__(self, spark: SparkSession, config: Config) -> None:
         self.spark = spark
         self.config = config
         self.rules = config.rules
+        self.made: list[storage.OwnFolder] = []
 
     def table(self, name: str) -> StoredTable:
         """A table of the warehouse, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.config.warehouse}/{name}")
+        return StoredTable(self.spark, f"{self.config.warehouse}/{name}", self.made)
 
     def table_names(self) -> list[str]:
         """The tables that the warehouse has."""
@@ -40,9 +45,9 @@ class Workspace:
         source = self.config.source("institutions")
         return files.read_parquet(self.spark, source, schemas.INSTITUTION)
 
-    def caregiver_feed(self) -> CaregiverFolder:
+    def caregiver_feed(self, scratch: Scratch | None = None) -> CaregiverFolder:
         """The landing folder of the caregiver feed."""
-        return CaregiverFolder(self.spark, self.config.source("caregiver_feed"))
+        return CaregiverFolder(self.spark, self.config.source("caregiver_feed"), scratch)
 
     def caregiver_roster(self) -> DataFrame:
         """The care cases for the first load."""
@@ -56,17 +61,16 @@ class Workspace:
 
     def rating_lines(self) -> DataFrame:
         """Each ``line`` of the rating file."""
-        lines = self.spark.read.text(self.config.source("rating_lines").path)
+        lines = files.read_lines(self.spark, self.config.source("rating_lines"))
         return lines.select(F.col("value").alias("line"))
 
     def monthly_fields(self) -> DataFrame:
         """The untyped fields of the monthly files, with their ``file_date``.
 
-        The input is either a folder of ``file_date=yyyy-mm-dd`` folders, or just the file of the
-        configured month.
+        The input has ``file_date=yyyy-mm-dd`` folders, files that its ``month_pattern`` dates, or
+        else just the file of the configured month.
         """
         source = self.config.source("disability_monthly")
         fields = files.read_csv_by_position(self.spark, source, schemas.MONTHLY_FILE)
-        if "file_date" in fields.columns:
-            return fields.withColumn("file_date", F.col("file_date").cast(schemas.DATE))
-        return fields.withColumn("file_date", F.lit(self.rules.monthly_file_date))
+        month = files.file_month(source, self.rules.monthly_file_date)
+        return fields.withColumn("file_date", month)

@@ -8,11 +8,12 @@ from musterroll.functions.records import is_eligible, is_primary, is_true, is_we
 from musterroll.functions.times import seconds_between
 from musterroll.operators.ambiguity import duplicates
 from musterroll.operators.joins import found_in, join_on, lookup, mark_found
-from musterroll.operators.latest import collapse_copies, latest
+from musterroll.operators.latest import collapse_copies, greatest_row, latest
 from musterroll.operators.reuse import reusable
 from musterroll.operators.timeline import as_of, state_runs
 from musterroll.plans import edipi
 from musterroll.plans.caregivers import CASE, CREATED, eligible_records, feed_cases, roster_cases
+from musterroll.schemas import EVENT_TIME, PERCENTAGE
 
 # Case statuses that the reports single out.
 APPROVED, DENIED = "Approved", "Denied"
@@ -149,6 +150,29 @@ def eligibility_spells(roster: DataFrame, feed: DataFrame, rules: Rules) -> Data
     )
 
 
+def veteran_coverage(
+    roster: DataFrame, feed: DataFrame, disability: DataFrame, rules: Rules
+) -> DataFrame:
+    """Each veteran with an open case: how many there are, and the veteran's newest rating."""
+    cases = feed_cases(feed).unionByName(roster_cases(roster, rules), allowMissingColumns=True)
+    is_open = is_true(is_eligible(rules))
+    judged = cases.dropna(subset=CASE).withColumns(
+        {"is_open": is_open, "is_primary": is_true(is_open & is_primary(rules))}
+    )
+    veterans = (
+        greatest_row(judged, CASE, [CREATED, "is_open", "is_primary"])
+        .where("is_open")
+        .groupBy("veteran_icn")
+        .agg(F.count("*").alias("caregiver_count"), F.count_if("is_primary").alias("primary_count"))
+    )
+    ratings = greatest_row(disability, ["icn"], [EVENT_TIME, PERCENTAGE]).select(
+        F.col("icn").alias("veteran_icn"),
+        F.lit(True).alias("has_disability_record"),
+        F.col(PERCENTAGE).alias("percentage"),
+    )
+    return veterans.join(ratings, "veteran_icn", "left").fillna(False)
+
+
 def status_transitions(feed: DataFrame) -> DataFrame:
     """How often cases move from one status to another, and after how many days on average."""
     cases = feed_cases(feed).dropna(subset=[*CASE, "status", CREATED])

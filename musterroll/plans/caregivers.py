@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterroll.config import Rules
-from musterroll.functions.records import base_icn, is_eligible, is_primary
+from musterroll.functions.records import base_icn, is_eligible, is_primary, is_true
 from musterroll.functions.times import moment
 from musterroll.operators.conform import conform
-from musterroll.operators.joins import join_on
+from musterroll.operators.joins import join_on, lookup
 from musterroll.operators.latest import collapse_copies, greatest_row, latest
+from musterroll.operators.reuse import reusable
 from musterroll.schemas import CAREGIVER_RECORD, CAREGIVER_TABLE, EVENT_TIME, extended
 
 # Marks the rows of the caregiver table for the partner.
@@ -68,6 +69,24 @@ def latest_per_case(records: DataFrame) -> DataFrame:
     return collapse_copies(newest, "copy_count")
 
 
+def tallied(records: DataFrame) -> DataFrame:
+    """Each distinct record, its ``copy_count`` and ``files``, and if its case has none newer."""
+    distinct = records.groupBy(*CASE, *STATE, CREATED).agg(
+        F.count("*").alias("copy_count"), F.collect_set("file_path").alias("files")
+    )
+    distinct = reusable(distinct)
+    times = distinct.groupBy(*CASE).agg(F.max(CREATED).alias("newest"))
+    is_newest = F.col(CREATED).eqNullSafe(F.col("newest"))
+    return lookup(distinct, times, CASE, null_safe=True).withColumn("newest", is_newest)
+
+
+def standing_records(records: DataFrame, rules: Rules) -> DataFrame:
+    """The newest records of each caregiver's open cases, or of all their cases if none is open."""
+    newest = latest(records.select(*CASE, *STATE, CREATED), CASE, CREATED)
+    judged = reusable(newest.withColumn("is_open", is_true(is_eligible(rules))))
+    return latest(judged, ["icn"], "is_open").drop("is_open")
+
+
 def _under_edipis(records: DataFrame, owners: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One table row per record and EDIPI that its caregiver owns, plus the columns ``keep``."""
     matched = join_on(records, owners, ["icn"])
@@ -90,8 +109,9 @@ def updates(records: DataFrame, owners: DataFrame, per: Sequence[str] = ()) -> D
 
 
 def updates_by_file(records: DataFrame, owners: DataFrame, listing: DataFrame) -> DataFrame:
-    """The `updates` of each file on its own, with ``landed``, which sorts in landing order."""
+    """The `updates` of each file's `tallied` records, with ``landed``, to sort in landing order."""
     landed = F.struct("modification_time", "file_path")
+    records = records.withColumn("file_path", F.explode("files"))
     dated = join_on(records, listing, ["file_path"]).withColumn("landed", landed)
     return updates(dated, owners, per=["landed"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from musterroll.config import Rules
 from musterroll.functions.parsing import to_int, to_long, to_text
-from musterroll.functions.records import pad_percentage
+from musterroll.functions.records import is_true, pad_percentage
 from musterroll.functions.times import moment
 from musterroll.operators.ambiguity import drop_ambiguous
 from musterroll.operators.conform import conform
@@ -106,6 +106,35 @@ def updates(accepted: DataFrame, identified: DataFrame) -> DataFrame:
     )
 
 
+def mark_outdated(updates: DataFrame, table: DataFrame) -> DataFrame:
+    """Add ``outdated``: whether a stored row with the update's EDIPI is from a later time."""
+    stored = table.groupBy("edipi").agg(F.max(EVENT_TIME).alias("outdated"))
+    later = is_true(F.col("outdated") > F.col(EVENT_TIME))
+    return lookup(updates, stored, ["edipi"]).withColumn("outdated", later)
+
+
+def release(table: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Give each quarantined EDIPI the latest rating of its newest file, unless several tie.
+
+    Adds each row's ``outcome``: 'kept', 'superseded' by a later month, 'held' or 'released'.
+    """
+    recency = F.struct(EVENT_TIME, to_int(F.col("status_last_update")).alias("rating_date"))
+    update = F.struct(*table.columns)
+    offers = quarantine.groupBy("edipi", recency.alias("recency")).agg(
+        (F.min(update) != F.max(update)).alias("tied"), F.max(update).alias("leader")
+    )
+    leaders = greatest_row(offers, ["edipi"], ["recency", "tied", "leader"])
+    outcome = (
+        F.when(F.isnull("leader"), "kept")
+        .when(F.col(EVENT_TIME) > F.col("leader")[EVENT_TIME], "superseded")
+        .when(F.col("tied"), "held")
+        .otherwise("released")
+    )
+    row = F.when(F.col("outcome") == "released", F.col("leader")).otherwise(update)
+    judged = lookup(table, leaders, ["edipi"]).withColumn("outcome", outcome)
+    return judged.withColumn("row", row).select("row.*", "outcome")
+
+
 def repair_keys(table: DataFrame, identities: DataFrame) -> DataFrame:
     """Fill in missing EDIPIs where the identity table knows one beyond doubt that is still free.
 

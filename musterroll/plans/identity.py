@@ -81,7 +81,15 @@ def merge_identifiers(table: DataFrame, links: DataFrame, sites: Sites) -> DataF
 def refresh_persons(
     table: DataFrame, states: DataFrame, changed: DataFrame, sites: Sites, scratch: Scratch
 ) -> DataFrame:
-    """Give the persons whom the ``changed`` links touch the rows that a rebuild would, or none.
+    """Give the persons whom the ``changed`` links touch the rows that a rebuild would, or none."""
+    persons, fresh = touched_persons(states, changed, sites, scratch)
+    return replace_keys(table, fresh, ["icn"], touched=persons)
+
+
+def touched_persons(
+    states: DataFrame, changed: DataFrame, sites: Sites, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The persons whom the ``changed`` links touch, and the rows that a rebuild would give them.
 
     They are the holders of those links, and everyone who has or had one of their identifiers.
     ``states`` are the link states of the whole log, changes included, in any number of parts.
@@ -93,8 +101,7 @@ def refresh_persons(
     sharing = found_in(states, changed, IDENTIFIER_AT_SITE)
     persons = scratch.save(changed.select("icn").union(sharing.select("icn")).dropna().distinct())
     own = scratch.save(current_links_of(persons, ["icn"]))
-    fresh = identity_table(own, sites, rivals=current_links_of(own, IDENTIFIER_AT_SITE))
-    return replace_keys(table, fresh, ["icn"], touched=persons)
+    return persons, identity_table(own, sites, rivals=current_links_of(own, IDENTIFIER_AT_SITE))
 
 
 def drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -194,3 +194,29 @@ STATUS_TRANSITIONS_SQL = f"""
     SELECT from_status, to_status, count(*) AS transition_count,
         count(DISTINCT (icn, veteran_icn)) AS case_count, avg(stay) / 86400e6 AS mean_days
     FROM stays WHERE from_status IS NOT NULL GROUP BY ALL"""
+
+
+def veteran_care_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Each veteran with eligible caregivers, their number, and the veteran's stored rating.
+
+    It ties the two programmes together, and shows veterans in care whom the other does not know.
+    """
+    archive = open_archive(spark, location)
+    tables = ("caregiver_roster", "caregiver_feed", "disability_staging")
+    return reports.veteran_coverage(*(archive[name] for name in tables), archive.rules)
+
+
+VETERAN_COVERAGE_SQL = f"""
+    WITH newest AS (
+        FROM (FROM {sql.FEED} UNION ALL BY NAME FROM {sql.ROSTER})
+        WHERE icn IS NOT NULL AND veteran_icn IS NOT NULL
+        QUALIFY {sql.is_newest("icn, veteran_icn", "created_date")}),
+    ratings AS (
+        SELECT icn AS rated_icn, sc_combined_disability_percentage FROM disability_staging
+        QUALIFY {sql.is_newest("icn", "sdp_event_created_timestamp")})
+    SELECT veteran_icn, count(DISTINCT icn) AS caregiver_count,
+        count(DISTINCT icn) FILTER ({sql.PRIMARY}) AS primary_count,
+        count(rated_icn) > 0 AS has_disability_record,
+        max(sc_combined_disability_percentage) AS percentage
+    FROM newest LEFT JOIN ratings ON rated_icn = veteran_icn
+    WHERE {sql.ELIGIBLE} GROUP BY veteran_icn"""

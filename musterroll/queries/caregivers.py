@@ -121,9 +121,11 @@ _PENDING_UPDATES = sql.caregiver_updates(_IN_PENDING_FILE)
 UPDATED_CAREGIVERS_SQL = f"SELECT * FROM {sql.merged(CAREGIVER, _PENDING_UPDATES)}"
 
 
-def _updated_from_parsed_feed(spark: SparkSession, location: str, **options: bool) -> Workspace:
+def _updated_from_parsed_feed(
+    spark: SparkSession, location: str, *inputs: str, **options: bool
+) -> Workspace:
     """A workspace after one update, for the queries that are not about reading CSV."""
-    workspace = workspace_for(spark, location, ["site_associations"], _STORED)
+    workspace = workspace_for(spark, location, ["site_associations", *inputs], _STORED)
     caregiver_job.run(workspace, open_archive(spark, location).caregiver_folder(), **options)
     return workspace
 
@@ -177,14 +179,29 @@ CAREGIVERS_MERGED_IF_NEWER_SQL = _merged_if_newer_sql(CAREGIVER, sql.BEST_RECORD
 def caregiver_update_with_endings(spark: SparkSession, location: str) -> DataFrame:
     """The stored caregiver table after an update that lets revocations and discharges through.
 
-    The daily run drops ended cases before it merges, so their approvals stay in the table.
+    The daily run drops ended cases before it merges, so their approvals stay in the table. Here an
+    ending is written once a caregiver has no open case left, for any veteran.
     """
-    return _updated_from_parsed_feed(spark, location, with_endings=True).table(CAREGIVER).read()
-
+    workspace = _updated_from_parsed_feed(spark, location, "caregiver_roster", with_endings=True)
+    return workspace.table(CAREGIVER).read()
+
+
+_STANDING_UPDATES = f"""(
+    WITH history AS (
+        SELECT * FROM {sql.FEED} SEMI JOIN landing_files USING (file_path)
+        WHERE contains(file_path, 'csv')
+        UNION ALL BY NAME SELECT * FROM {sql.ROSTER}),
+    cases AS (
+        SELECT DISTINCT icn, veteran_icn, caregiver_status, dispositioned_date, benefits_end_date,
+            created_date, coalesce({sql.ELIGIBLE}, false) AS is_open
+        FROM history WHERE {sql.PRIMARY}
+            AND icn IN (SELECT icn FROM {sql.FEED} WHERE {sql.PRIMARY} AND {_IN_PENDING_FILE})
+        QUALIFY {sql.is_newest("icn, veteran_icn", "created_date")})
+    SELECT {sql.CAREGIVER_COLUMNS}
+    FROM (FROM cases QUALIFY {sql.is_newest("icn", "is_open DESC, created_date")})
+    JOIN {sql.EDIPI_OWNERS} USING (icn))"""
 
-CAREGIVERS_WITH_ENDINGS_SQL = "SELECT * FROM " + sql.merged(
-    CAREGIVER, sql.caregiver_updates(_IN_PENDING_FILE, cases="true")
-)
+CAREGIVERS_WITH_ENDINGS_SQL = f"SELECT * FROM {sql.merged(CAREGIVER, _STANDING_UPDATES)}"
 
 
 def caregiver_quarantine_release(spark: SparkSession, location: str) -> DataFrame:
@@ -195,9 +212,13 @@ def caregiver_quarantine_release(spark: SparkSession, location: str) -> DataFram
     return caregiver_job.release_quarantine(_updated_from_parsed_feed(spark, location))
 
 
-_QUARANTINE_WINNERS = f"""(
+QUARANTINED_CAREGIVERS_SQL = f"""
     FROM {_PENDING_UPDATES} SEMI JOIN caregiver_staging USING (edipi)
-    QUALIFY count(*) OVER (PARTITION BY edipi) > 1 AND row_number() OVER (
+    QUALIFY count(*) OVER (PARTITION BY edipi) > 1"""
+
+_QUARANTINE_WINNERS = f"""(
+    FROM ({QUARANTINED_CAREGIVERS_SQL})
+    QUALIFY row_number() OVER (
         PARTITION BY edipi
         ORDER BY sdp_event_created_timestamp DESC, icn DESC, status DESC, status_begin_date DESC,
             status_termination_date DESC) = 1)"""

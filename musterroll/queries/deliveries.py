@@ -12,6 +12,7 @@ from musterroll.queries.replay import open_archive, workspace_for
 from musterroll.schemas import CAREGIVER_FEED
 from musterroll.sources.files import as_delivered
 from musterroll.sources.landing import LandingFolder
+from musterroll.sources.scratch import Scratch, materialize
 
 _IS_DATA_FILE = """(
     folder = 'associations' OR (folder = 'caregivers' AND contains(file_path, 'csv')))"""
@@ -72,7 +73,8 @@ def run_history_upsert(spark: SparkSession, location: str) -> DataFrame:
     history, feed = caregiver_job.history_in(table), archive.caregiver_folder()
     backlog = feed.backlog(history.watermark(archive.rules.caregiver_start_ms))
     records = caregivers.eligible_records(feed.read(backlog), archive.rules)
-    history.record(caregiver_job.describe_run(backlog, records, archive.rules))
+    with Scratch(spark, "records") as scratch:
+        history.record(caregiver_job.take(records, backlog, archive.rules, scratch)[1])
     return table.read()
 
 
@@ -157,4 +159,7 @@ def caregiver_feed_profile(spark: SparkSession, location: str) -> DataFrame:
     A date field that comes out as text has values which the jobs would read as null.
     """
     feed = workspace_for(spark, location, ["caregiver_feed"]).caregiver_feed()
-    return deliveries.field_profile(feed.read_inferred(), as_delivered(CAREGIVER_FEED, feed.source))
+    with Scratch(spark, "profile") as scratch:
+        declared = as_delivered(CAREGIVER_FEED, feed.source)
+        profile = deliveries.field_profile(feed.read_inferred(scratch), declared)
+        return materialize(profile, "profile")

@@ -1,5 +1,9 @@
 """Queries that build, update, mend and examine the disability table."""
 
+import re
+from collections import defaultdict
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +14,10 @@ from musterroll.plans import disability
 from musterroll.plans import disability_reports as reports
 from musterroll.plans.disability_files import rating_fields
 from musterroll.queries import shared_sql as sql
-from musterroll.queries.replay import open_archive, workspace_for
+from musterroll.queries.replay import open_archive, with_inputs, workspace_for
+from musterroll.sources import files, storage
 from musterroll.sources.archive import Archive
+from musterroll.sources.scratch import Scratch
 
 _ROSTER = f"(SELECT {sql.integer('ptcpnt_vet_id')} AS participant_id FROM disability_roster)"
 _DECEMBER_RATINGS = f"""(
@@ -95,6 +101,116 @@ BACKFILLED_DISABILITY_SQL = sql.merged_step_by_step(
 )
 
 
+# An EDIPI counts as stored from the first month that has an update for it.
+QUARANTINED_RATINGS_SQL = f"""
+    FROM {_updates_sql(IDENTITY)} WHERE edipi IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY edipi, sdp_event_created_timestamp) > 1 AND (
+        sdp_event_created_timestamp > min(sdp_event_created_timestamp) OVER (PARTITION BY edipi)
+        OR edipi IN (SELECT edipi FROM disability_staging))"""
+
+
+def disability_quarantine_release(spark: SparkSession, location: str) -> DataFrame:
+    """The backfilled disability table once its quarantined updates are settled, with outcomes.
+
+    The latest rating wins. Different ratings of one date stay held for someone to review.
+    """
+    workspace = workspace_for(spark, location, ["disability_monthly"], [IDENTITY, DISABILITY])
+    disability_jobs.backfill(workspace)
+    return disability_jobs.release_quarantine(workspace)
+
+
+RELEASED_DISABILITY_SQL = f"""
+    WITH leaders AS (
+        SELECT DISTINCT * FROM ({QUARANTINED_RATINGS_SQL})
+        QUALIFY rank() OVER (
+            PARTITION BY edipi
+            ORDER BY sdp_event_created_timestamp DESC, status_last_update::INTEGER DESC) = 1),
+    offers AS (
+        SELECT edipi, count(*) AS ties, any_value(leaders) AS leader FROM leaders GROUP BY edipi),
+    judged AS (
+        SELECT stored, leader,
+            CASE WHEN ties IS NULL THEN 'kept'
+                WHEN stored.sdp_event_created_timestamp > leader.sdp_event_created_timestamp
+                    THEN 'superseded'
+                WHEN ties > 1 THEN 'held' ELSE 'released' END AS outcome
+        FROM ({BACKFILLED_DISABILITY_SQL}) stored LEFT JOIN offers ON offers.edipi = stored.edipi)
+    SELECT unnest(if(outcome = 'released', leader, stored)), outcome FROM judged"""
+
+
+def monthly_folder_intake_job(spark: SparkSession, location: str) -> DataFrame:
+    """What became of each monthly file that landed in one flat folder, the second month last.
+
+    Only its name dates a file. The late month counts once, and undoes none of the later ones.
+    """
+    workspace = workspace_for(spark, location, stored=[IDENTITY, DISABILITY])
+    with Scratch(spark, "deliveries") as scratch:
+        outbox, landing = f"{scratch.path}/outbox", f"{scratch.path}/landing"
+        source = replace(files.written_csv(landing), month_pattern=r"^ratings_(\d{4})(\d\d)_")
+        workspace = with_inputs(workspace, disability_monthly=source)
+        folders = open_archive(spark, location).export_by_month("disability_monthly", outbox)
+        parts = defaultdict(list)
+        for folder in folders:
+            names = storage.list_names(spark, f"{outbox}/{folder}")
+            parts[re.sub(r"\D", "", folder)[:6]] += [f"{outbox}/{folder}/{name}" for name in names]
+        first, *rest = parts
+        for month in (first, *rest[1:], *rest[:1]):
+            for number, part in enumerate(parts[month]):
+                storage.publish(spark, part, f"{landing}/ratings_{month}_{number}.csv")
+            months = disability_jobs.take_months(workspace)
+    return months
+
+
+MONTH_COUNTS_SQL = f"""
+    WITH disability_monthly AS (
+        SELECT * REPLACE (last_day(file_date) AS file_date) FROM main.disability_monthly),
+    months AS (
+        SELECT file_date, row_count,
+            row_number() OVER (ORDER BY place = 2, file_date)::INTEGER AS run_number
+        FROM (
+            SELECT file_date, count(*) AS row_count, row_number() OVER (ORDER BY file_date) AS place
+            FROM disability_monthly GROUP BY file_date)),
+    offers AS (
+        SELECT edipi, file_date, run_number, count(*) AS updates
+        FROM {_updates_sql(IDENTITY)} JOIN months ON file_date = sdp_event_created_timestamp
+        GROUP BY ALL),
+    merges AS (
+        WITH RECURSIVE states AS (
+            SELECT 0 AS run_number, edipi, count(batch_cd) AS held,
+                max(sdp_event_created_timestamp) AS newest, NULL::VARCHAR AS fate
+            FROM (SELECT DISTINCT edipi FROM offers) LEFT JOIN disability_staging USING (edipi)
+            GROUP BY edipi
+            UNION ALL
+            SELECT run_number, edipi, if(outcome = 'inserted', updates, held),
+                if(outcome IN ('inserted', 'applied'), file_date::TIMESTAMP, newest), outcome
+            FROM (
+                SELECT states.run_number + 1 AS run_number, states.edipi, held, newest, updates,
+                    file_date,
+                    CASE WHEN updates IS NULL THEN NULL
+                        WHEN states.edipi IS NULL OR held = 0 THEN 'inserted'
+                        WHEN newest > file_date THEN 'outdated'
+                        WHEN updates > 1 THEN 'quarantined' ELSE 'applied' END AS outcome
+                FROM states LEFT JOIN offers ON offers.run_number = states.run_number + 1
+                    AND offers.edipi IS NOT DISTINCT FROM states.edipi
+                WHERE states.run_number < (SELECT count(*) FROM months)))
+        SELECT offers.*, fate, held, fate IN ('inserted', 'applied') AS writes
+        FROM states JOIN offers ON offers.run_number = states.run_number
+            AND offers.edipi IS NOT DISTINCT FROM states.edipi),
+    survivors AS (
+        SELECT file_date::TIMESTAMP AS stamp, held FROM merges WHERE writes
+        QUALIFY edipi IS NULL OR run_number = max(run_number) OVER (PARTITION BY edipi)
+        UNION ALL SELECT sdp_event_created_timestamp, 1
+        FROM disability_staging ANTI JOIN (FROM merges WHERE writes) USING (edipi))
+    SELECT file_date, run_number, row_count,
+        sum(if(fate = 'inserted', updates, 0))::BIGINT AS inserted,
+        sum(if(fate = 'outdated', updates, 0))::BIGINT AS outdated,
+        sum(if(fate = 'quarantined', updates, 0))::BIGINT AS quarantined,
+        sum(if(fate = 'applied', updates, 0))::BIGINT AS applied,
+        (SELECT coalesce(sum(held), 0)::BIGINT FROM survivors WHERE stamp = file_date)
+            AS surviving_rows
+    FROM months LEFT JOIN merges USING (file_date, run_number)
+    GROUP BY file_date, run_number, row_count"""
+
+
 def disability_latest_unambiguous(spark: SparkSession, location: str) -> DataFrame:
     """Each participant's latest rating in each monthly file; tied ones go to a quarantine.
 

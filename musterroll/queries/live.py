@@ -1,11 +1,12 @@
 """The configured inputs and stored tables, presented like an archive without copying them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterroll.config import Source
 from musterroll.jobs import caregiver, identity
 from musterroll.jobs.workspace import Workspace
+from musterroll.operators.joins import join_on
 from musterroll.sources.archive import TABLES, Archive
 from musterroll.sources.landing import AssociationFolder, CaregiverFolder
 from musterroll.sources.stored_table import StoredTable
@@ -46,7 +47,7 @@ class LiveArchive(Archive):
         if name == "run_history":
             copy.overwrite(self._run_history())
         elif table.exists():
-            copy.adopt(table.folders(), table.read().schema, table.notes())
+            copy.adopt_table(table)
 
     def export(self, name: str, folder: str) -> Source:
         return self._workspace.config.source(name)
@@ -62,5 +63,12 @@ class LiveArchive(Archive):
         return identity_runs.union(caregiver_runs)
 
     def _rating_lines(self) -> DataFrame:
-        line_no = F.monotonically_increasing_id().alias("line_no")
-        return self._workspace.rating_lines().select(line_no, "line")
+        """The lines, numbered from 1 through the files in order, however Spark splits those."""
+        split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+        lines = self._workspace.rating_lines().select("line", split)
+        earlier = F.sum("count").over(Window.orderBy("split")) - F.col("count")
+        starts = lines.groupBy("split").count().select("split", earlier.alias("earlier"))
+        in_split = F.row_number().over(Window.partitionBy("split").orderBy("position"))
+        line_no = (F.col("earlier") + in_split).alias("line_no")
+        placed = lines.withColumn("position", F.monotonically_increasing_id())
+        return join_on(placed, starts, ["split"]).select(line_no, "line")

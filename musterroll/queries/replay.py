@@ -9,7 +9,7 @@ from numpy import array_split
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from musterroll.config import Config, Rules, load_config
+from musterroll.config import Config, Rules, Source, load_config
 from musterroll.jobs.workspace import Workspace
 from musterroll.queries.live import LiveArchive
 from musterroll.session import concurrently
@@ -44,6 +44,12 @@ def workspace_for(
     return workspace
 
 
+def with_inputs(workspace: Workspace, **sources: Source) -> Workspace:
+    """The same warehouse with further inputs."""
+    config = replace(workspace.config, inputs={**workspace.config.inputs, **sources})
+    return Workspace(workspace.spark, config)
+
+
 def replay_stream(
     spark: SparkSession,
     location: str,
@@ -62,7 +68,6 @@ def replay_stream(
     with Scratch(spark, "deliveries") as scratch:
         outbox, landing = f"{scratch.path}/outbox", f"{scratch.path}/landing"
         sources = {name: files.written_csv(f"{landing}/{name}") for name in streamed}
-        config = replace(workspace.config, inputs={**workspace.config.inputs, **sources})
 
         exports = (partial(archive.export_by_month, name, f"{outbox}/{name}") for name in streamed)
         months = dict(zip(streamed, concurrently(spark, exports), strict=True))
@@ -70,5 +75,5 @@ def replay_stream(
             for name in streamed:
                 for month in array_split(months[name], INSTALMENTS)[instalment]:
                     storage.publish(spark, f"{outbox}/{name}/{month}", f"{landing}/{name}/{month}")
-            job(Workspace(spark, config)).awaitTermination()
+            job(with_inputs(workspace, **sources)).awaitTermination()
     return workspace

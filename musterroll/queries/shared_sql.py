@@ -95,14 +95,14 @@ CAREGIVER_COLUMNS = """
     created_date AS sdp_event_created_timestamp"""
 
 
-def caregiver_updates(condition: str = "true", cases: str = ELIGIBLE) -> str:
-    """Subquery: the merge-ready rows from those of the feed's ``cases`` that meet ``condition``."""
+def caregiver_updates(condition: str = "true") -> str:
+    """Subquery: the merge-ready rows from the feed's eligible cases that meet ``condition``."""
     return f"""(
         SELECT {CAREGIVER_COLUMNS}
         FROM (
             SELECT DISTINCT icn, veteran_icn, caregiver_status, dispositioned_date,
                 benefits_end_date, created_date
-            FROM {FEED} WHERE {PRIMARY} AND {cases} AND {condition}
+            FROM {FEED} WHERE {PRIMARY} AND {ELIGIBLE} AND {condition}
             QUALIFY {is_newest("icn", "created_date")})
         JOIN {EDIPI_OWNERS} USING (icn))"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from musterroll.jobs.workspace import DISABILITY
 from musterroll.queries import shared_sql as sql
 from musterroll.queries.replay import replay_stream
-from musterroll.streaming import changes, edipi_match, monitors, tables
+from musterroll.streaming import changes, edipi_match, keyed, monitors, tables
 
 _LOG = ("site_associations",)
 
@@ -17,7 +17,7 @@ def stream_identity_table(spark: SparkSession, location: str) -> DataFrame:
     After every batch it equals a rebuild from the rows delivered so far.
     """
     workspace = replay_stream(spark, location, tables.maintain_identities, _LOG, ["institutions"])
-    return workspace.table(tables.LIVE_IDENTITIES).read()
+    return keyed.read(workspace.table(tables.LIVE_IDENTITIES))
 
 
 LIVE_IDENTITIES_SQL = f"SELECT * FROM {sql.identity_table()} WHERE icn IS NOT NULL"
@@ -29,7 +29,7 @@ def stream_caregiver_merge(spark: SparkSession, location: str) -> DataFrame:
     The order in which the files land makes no difference.
     """
     workspace = replay_stream(spark, location, tables.maintain_caregivers, ["caregiver_feed"], _LOG)
-    return workspace.table(tables.LIVE_CAREGIVERS).read()
+    return keyed.read(workspace.table(tables.LIVE_CAREGIVERS))
 
 
 LIVE_CAREGIVERS_SQL = f"SELECT * FROM {sql.BEST_RECORD_PER_EDIPI}"
@@ -41,7 +41,7 @@ def stream_disability_ratings(spark: SparkSession, location: str) -> DataFrame:
     A month with a tied rating does not count, so the participant keeps that of an earlier one.
     """
     workspace = replay_stream(spark, location, tables.maintain_ratings, ["disability_monthly"])
-    return workspace.table(tables.LIVE_RATINGS).read()
+    return tables.current_ratings(workspace)
 
 
 LIVE_RATINGS_SQL = f"""
@@ -93,7 +93,7 @@ def stream_site_activity(spark: SparkSession, location: str) -> DataFrame:
     A site that falls silent, or deletes in bulk, shows up the same day.
     """
     workspace = replay_stream(spark, location, monitors.count_site_activity, _LOG)
-    return workspace.table(monitors.SITE_ACTIVITY).read()
+    return keyed.read(workspace.table(monitors.SITE_ACTIVITY))
 
 
 SITE_ACTIVITY_SQL = """
@@ -111,7 +111,7 @@ def stream_pow_alerts(spark: SparkSession, location: str) -> DataFrame:
     Nobody has to wait for the quarterly check.
     """
     workspace = replay_stream(spark, location, monitors.raise_pow_alerts, _LOG, stored=[DISABILITY])
-    return workspace.table(monitors.POW_ALERTS).read()
+    return keyed.read(workspace.table(monitors.POW_ALERTS))
 
 
 POW_ALERTS_SQL = f"""

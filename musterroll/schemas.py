@@ -184,6 +184,17 @@ RUN_HISTORY = schema_of(
     deduped_upsert_rows=LONG,
 )
 
+# What became of the rows of one monthly file when it was merged.
+MERGED_MONTH = schema_of(
+    file_date=DATE,
+    run_number=INT,
+    row_count=LONG,
+    inserted=LONG,
+    outdated=LONG,
+    quarantined=LONG,
+    applied=LONG,
+)
+
 # Short names for two columns that the caregiver and disability tables share.
 EVENT_TIME = "sdp_event_created_timestamp"
 PERCENTAGE = "sc_combined_disability_percentage"

@@ -4,14 +4,19 @@ Reports read an archive as it is. To run the jobs on one, the inputs that sender
 are exported to files again, row for row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterroll import schemas
 from musterroll.config import Rules, Source
 from musterroll.schemas import DATE, LONG, TEXT, as_text, extended, schema_of
+from musterroll.session import concurrently
 from musterroll.sources import files, storage
 from musterroll.sources.landing import AssociationFolder, CaregiverFolder
+from musterroll.sources.scratch import Scratch
 from musterroll.sources.stored_table import StoredTable
 
 TABLES = {
@@ -35,6 +40,9 @@ _DATED_BY = {"site_associations": "ingested_at", "caregiver_feed": "created_date
 # Spark lists a folder of over 32 subfolders with one task each, so deliveries lie on shelves.
 _SHELVES = 16
 
+# A rating line may hold line breaks of its own, so its end is marked by a noncharacter.
+_RATING_LINE_END = "\uffff\n"
+
 
 class ArchivedCaregiverFolder(CaregiverFolder):
     """The caregiver feed as an archive holds it, already parsed."""
@@ -79,8 +87,8 @@ class Archive:
             case "site_associations" | "institutions":
                 return Source(self.path(name))
             case "rating_lines":
-                self[name].select("line").write.text(folder)
-                return Source(folder)
+                self[name].select("line").write.text(folder, lineSep=_RATING_LINE_END)
+                return Source(folder, line_end=_RATING_LINE_END)
             case "caregiver_roster" | "disability_roster":
                 files.write_csv(self[name], folder, header=True)
                 return files.written_csv(folder)
@@ -88,8 +96,7 @@ class Archive:
                 files.write_csv(self[name], folder, header=False, apart_by=["file_date"])
                 return files.written_csv(folder)
             case "caregiver_feed":
-                _write_file_by_file(self[name], folder)
-                return files.written_csv(folder, listing=self.path("landing_files"))
+                return self._export_feed(folder)
         raise ValueError(f"'{name}' is not a delivered input")
 
     def export_by_month(self, name: str, folder: str) -> list[str]:
@@ -114,13 +121,64 @@ class Archive:
             write(rows.drop("file_date"), f"{folder}/{months[0]}")
         return months
 
+    def export_in_layouts(self, folder: str, scratch: Scratch) -> DataFrame:
+        """Land the association deliveries as a file, a folder and a nested folder in turn.
+
+        Returns each one's ``entry`` in the new ``folder``, with its ``file_path``.
+        """
+        spark, log, outbox = self.spark, self["site_associations"], f"{scratch.path}/outbox"
+        turn = F.row_number().over(Window.orderBy("file_path")) - 1
+        numbered = scratch.save(log.select("file_path").distinct().withColumn("number", turn))
+        # A single file has to come from a single task.
+        share = F.when(F.col("number") % 3 > 0, F.spark_partition_id())
+        rows = log.join(numbered, "file_path").drop("file_path")
+        rows.repartition(_tasks(spark), "number", share).write.partitionBy("number").parquet(outbox)
+
+        storage.make_folder(spark, folder)
+        for written in (name for name in storage.list_names(spark, outbox) if "=" in name):
+            number, parts = int(written.removeprefix("number=")), f"{outbox}/{written}"
+            entry = f"{folder}/{number}.parquet"
+            if number % 3 == 0:
+                [part] = storage.list_names(spark, parts)
+                storage.publish(spark, f"{parts}/{part}", entry)
+            else:
+                storage.publish(spark, parts, entry if number % 3 == 1 else f"{entry}/data")
+                storage.publish_text(spark, f"{entry}/_SUCCESS", "")
+        return numbered.select(F.concat("number", F.lit(".parquet")).alias("entry"), "file_path")
+
     def _listed(self, path: str) -> Source:
         return Source(path, listing=self.path("landing_files"))
 
+    def _export_feed(self, folder: str) -> Source:
+        """Write each delivery to a folder of its own, and an inventory of these folders.
 
-def _write_file_by_file(feed: DataFrame, folder: str) -> None:
-    """Write each delivery to its own folder. Tasks share the small ones and split the large."""
-    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_file = feed.repartition(tasks, "file_path", F.spark_partition_id())
-    shelved = by_file.withColumn("shelf", F.pmod(F.hash("file_path"), F.lit(_SHELVES)))
-    files.write_csv(shelved, folder, header=True, apart_by=["shelf", "file_path"])
+        Tasks share the small deliveries and split the large.
+        """
+        source = files.written_csv(f"{folder}/files", listing=f"{folder}/inventory")
+        place = _safe_place(F.col("file_path"))
+        feed = self["caregiver_feed"].withColumns(place).drop("file_path")
+        feed = feed.repartition(_tasks(self.spark), *place, F.spark_partition_id())
+        steps = (F.concat(F.lit(f"{name}="), value) for name, value in place.items())
+        entry = F.concat_ws("/", F.lit(CaregiverFolder.name), *steps)
+        write = partial(files.write_csv, header=True, apart_by=list(place), suffix="txt")
+        writes = [partial(write, feed, source.path)]
+        if storage.exists(self.spark, self.path("landing_files")):
+            inventory = self.caregiver_folder().listing().withColumn("file_path", entry)
+            writes.append(partial(inventory.write.parquet, source.listing))
+        else:
+            source = replace(source, listing=None)
+        concurrently(self.spark, writes)
+        return source
+
+
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _safe_place(path: Column) -> dict[str, Column]:
+    """Folder names for a delivery that no reader hides and that show whether it is a data file."""
+    marker = CaregiverFolder.marker
+    return {
+        "shelf": F.pmod(F.hash(path), F.lit(_SHELVES)),
+        "delivery": F.concat_ws(".", F.md5(path), F.when(path.contains(marker), marker)),
+    }

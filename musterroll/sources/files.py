@@ -1,14 +1,13 @@
 """Read and write delivered Parquet and CSV files.
 
-Some readers take a ``narrow`` step. It is applied to the bare file scan, where a filter on file
-names or times makes Spark skip the other files unread. They keep a ``file_path`` column if the
-files, their partition folders or that step provide one.
+Folders are read at any depth. Some readers take a ``narrow`` step. It is applied to the bare file
+scan, where a filter on file names or times makes Spark skip the other files unread. They keep a
+``file_path`` column if the files or that step provide one.
 """
 
-import csv
+import re
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -18,8 +17,9 @@ from pyspark.sql.types import StructField, StructType
 from musterroll.config import Source
 from musterroll.functions.parsing import csv_fields, parse_as
 from musterroll.operators.conform import MissingColumnsError, require_columns
-from musterroll.operators.joins import found_in
-from musterroll.schemas import TEXT, as_text, extended
+from musterroll.schemas import DATE, INT, TEXT, as_text, extended, schema_of
+from musterroll.sources import storage
+from musterroll.sources.scratch import Scratch
 
 Narrow = Callable[[DataFrame], DataFrame]
 
@@ -30,22 +30,53 @@ _CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Each header layout becomes a scan of its own; a folder with more than this many is broken.
-MAX_LAYOUTS = 50
-
 
 def every_file(scan: DataFrame) -> DataFrame:
     """The ``narrow`` step that skips nothing."""
     return scan
 
 
+def reader_of(spark: SparkSession) -> DataFrameReader:
+    """A reader that looks into every subfolder; by default Spark silently skips most."""
+    return spark.read.option("recursiveFileLookup", True)
+
+
+def decoded_path(uri: Column) -> Column:
+    """A path as the file system spells it, from the form in which Spark reports it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def relative_path(spark: SparkSession, source: Source) -> Column:
+    """For a bare scan, each file's path within the source's folder; of a lone file, its name."""
+    folder = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{0,{storage.depth(spark, source.path)}}}/"
+    return decoded_path(F.regexp_replace("_metadata.file_path", folder, ""))
+
+
+def file_month(source: Source, otherwise: date) -> Column:
+    """For a bare scan, the month end that each file covers. A filter on it skips whole files.
+
+    It comes from the file's name if the source has a ``month_pattern``, and a name that does not
+    fit is an error. Else it comes from a folder ``file_date=yyyy-mm-dd``, or is ``otherwise``.
+    """
+    if not source.month_pattern:
+        folder = F.regexp_extract("_metadata.file_path", "/file_date=([^/]*)/", 1)
+        return F.when(folder == "", F.lit(otherwise)).otherwise(folder.try_cast(DATE))
+    name = decoded_path(F.col("_metadata.file_name"))
+    year, month = (F.regexp_extract(name, source.month_pattern, at).try_cast(INT) for at in (1, 2))
+    unfit = F.raise_error(F.concat(F.lit("the month pattern does not fit the file "), name))
+    month_end = F.last_day(F.make_date(year, month, F.lit(1)))
+    return F.when(month.between(1, 12), month_end).otherwise(unfit)
+
+
 def as_delivered(schema: StructType, source: Source) -> StructType:
     """``schema`` under the sender's column names."""
     return StructType([StructField(source.name_of(f.name), f.dataType) for f in schema])
 
 
-def as_declared(delivered: DataFrame, schema: StructType, source: Source) -> DataFrame:
-    """Select the sender's columns under the names and in the types of ``schema``.
+def as_declared(
+    delivered: DataFrame, schema: StructType, source: Source, *more: Column
+) -> DataFrame:
+    """Select the sender's columns under the names and in the types of ``schema``, and ``more``.
 
     Text that is no date or time becomes null.
     """
@@ -57,7 +88,7 @@ def as_declared(delivered: DataFrame, schema: StructType, source: Source) -> Dat
         return (column if is_typed else parse_as(column, field.dataType)).alias(field.name)
 
     origin = ["file_path"] if "file_path" in delivered.columns else []
-    return delivered.select(*map(declared, schema), *origin)
+    return delivered.select(*map(declared, schema), *origin, *more)
 
 
 def checked_columns(reader: DataFrameReader, source: Source, schema: StructType) -> list[str]:
@@ -82,9 +113,10 @@ def read_parquet(
 ) -> DataFrame:
     """Read Parquet files with a declared schema, after checking that they have its columns."""
     delivered = as_delivered(schema, source)
-    if "file_path" in checked_columns(spark.read.format("parquet"), source, schema):
+    if "file_path" in checked_columns(reader_of(spark).format("parquet"), source, schema):
         delivered = extended(delivered, file_path=TEXT)
-    return as_declared(narrow(spark.read.schema(delivered).parquet(source.path)), schema, source)
+    scan = reader_of(spark).schema(delivered).parquet(source.path)
+    return as_declared(narrow(scan), schema, source)
 
 
 def csv_options(source: Source) -> dict[str, str | bool]:
@@ -101,51 +133,65 @@ def read_csv_by_position(spark: SparkSession, source: Source, schema: StructType
     """Read the declared fields as text. No line is a header, and no line is an error.
 
     Types are left to `functions.parsing`, so that a bad value costs only its own field.
-    Partition folders such as ``file_date=2024-01-31`` add their column.
     """
-    return spark.read.schema(as_text(schema)).options(**csv_options(source)).csv(source.path)
+    return reader_of(spark).schema(as_text(schema)).options(**csv_options(source)).csv(source.path)
+
+
+def read_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Each line of the source's files as ``value``."""
+    return reader_of(spark).text(source.path, lineSep=source.line_end)
 
 
 def check_csv_width(spark: SparkSession, source: Source, schema: StructType) -> None:
     """Raise if there are lines but none has all declared fields: it is some other file."""
-    lines = spark.read.text(source.path).where(F.trim("value") != "")
+    lines = read_lines(spark, source).where(F.trim("value") != "")
     complete = lines.where(F.size(csv_fields(F.col("value"))) >= len(schema))
     if complete.isEmpty() and not lines.isEmpty():
         raise MissingColumnsError(f"no line of {source.path} has {len(schema)} fields")
 
 
-def read_csv_inferred(spark: SparkSession, source: Source, names: str = "*") -> DataFrame:
-    """Read the CSV files whose names match a pattern by their header, with inferred types.
+def read_csv_inferred(spark: SparkSession, source: Source) -> DataFrame:
+    """Read CSV files that share one header, with inferred types.
 
     It is for a first look at a sender. Inference costs an extra pass, and the types may change
     between deliveries, so no job relies on it.
     """
-    reader = spark.read.options(header=True, inferSchema=True, escape='"', pathGlobFilter=names)
-    return reader.csv(source.path, multiLine=source.multiline)
+    reader = reader_of(spark).options(header=True, inferSchema=True, escape='"')
+    return reader.csv(source.path, multiLine=source.multiline, lineSep=source.line_end)
 
 
 def read_csv_by_name(
-    spark: SparkSession, source: Source, schema: StructType, narrow: Narrow = every_file
+    spark: SparkSession,
+    source: Source,
+    schema: StructType,
+    narrow: Narrow = every_file,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Read the declared fields from CSV files with a header, wherever each file has them.
 
-    Spark alone would apply one file's column order to all. Here files are grouped by their
-    header line, each layout is read on its own, and a layout that lacks a field is an error.
+    Spark alone would apply one file's column order to all. Here one scan reads all files by
+    position, and a table with one row per file, kept in ``scratch``, says where its fields are. A
+    file that lacks a field is an error.
     """
     wanted = as_delivered(schema, source).names
-    headers = _header_lines(narrow(_with_place(spark.read.text(source.path))), wanted)
-    layouts = headers.groupBy("header").agg(F.min("_file")).take(MAX_LAYOUTS + 1)
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"the files in {source.path} have over {MAX_LAYOUTS} different headers")
+    lines = narrow(_with_place(read_lines(spark, source)))
+    lines = lines.where((F.col("_offset") == 0) & (F.trim("value") != ""))
+    places, totals = (scratch or Scratch(spark, "csv-layouts")).save_measured(
+        _field_places(lines, wanted),
+        width=F.max(F.array_max("_places")),
+        lacking=F.min(F.when(F.array_min("_places") == 0, F.col("_file"))),
+    )
+    if file := totals["lacking"]:
+        [names] = lines.where(F.col("_file") == file).select(_names(F.col("value"))).first()
+        require_columns(names, wanted, file)
 
-    parts = []
-    for header, example in layouts or [(",".join(wanted), source.path)]:
-        reader = spark.read.schema(_layout(header, wanted, example)).options(**csv_options(source))
-        rows = narrow(_with_place(reader.csv(source.path, header=True)))
-        if len(layouts) > 1:
-            rows = found_in(rows, headers.where(F.col("header") == header), ["_file"])
-        parts.append(as_declared(rows, schema, source))
-    return reduce(DataFrame.unionByName, parts)
+    # With a column left unread, the parser takes lines of any width without calling them malformed.
+    *columns, spare = (f"_field_{place}" for place in range((totals["width"] or 1) + 1))
+    layout = schema_of(**dict.fromkeys([*columns, spare], TEXT))
+    scan = reader_of(spark).options(**csv_options(source)).csv(source.path, layout, header=True)
+    fields = {name: F.elt(F.col("_places")[at], *columns) for at, name in enumerate(wanted)}
+    placed = narrow(_with_place(scan)).join(places, "_file").withColumns(fields)
+    return as_declared(placed, schema, source)
 
 
 def _with_place(scan: DataFrame) -> DataFrame:
@@ -154,43 +200,39 @@ def _with_place(scan: DataFrame) -> DataFrame:
     )
 
 
-def _header_lines(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Each file's first line that is not blank, or '' if it has none of the ``wanted`` names.
+def _names(header: Column) -> Column:
+    fields = csv_fields(F.lower(F.btrim(header, F.lit("\ufeff\r"))))
+    return F.transform(fields, lambda name: F.trim(name))
 
-    Blanking the other lines first keeps this a plain scan with a few groups per file.
+
+def _field_places(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Per file, the place of each ``wanted`` name in its first line, from 1; 0 if it is not there.
+
+    Blanking the lines that cannot be a valid header keeps this a plain scan with few groups.
     """
-    lowered = F.col("lowered")
-    names_a_field = reduce(or_, (lowered.contains(name.lower()) for name in wanted))
+    may_be_header = F.col("value").rlike("(?iu)" + re.escape(max(wanted, key=len)))
+    places = (F.array_position("names", name.lower()).cast(INT) for name in wanted)
     return (
-        lines.where((F.col("_offset") == 0) & (F.trim("value") != ""))
-        .withColumn("lowered", F.lower("value"))
-        .select(
+        lines.select(
             "_file",
-            F.when(names_a_field, F.col("value")).otherwise("").alias("header"),
+            F.when(may_be_header, F.col("value")).otherwise("").alias("header"),
             F.monotonically_increasing_id().alias("position"),
         )
         .groupBy("_file", "header")
         .agg(F.min("position").alias("position"))
         .groupBy("_file")
-        .agg(F.min_by("header", "position").alias("header"))
-    )
-
-
-def _layout(header: str, wanted: Sequence[str], file: str) -> StructType:
-    """The untyped schema that reads a file with this header line by position."""
-    names = [name.strip().lower() for name in next(csv.reader([header.lstrip("\ufeff")]))]
-    require_columns(names, wanted, file)
-    known = {names.index(name.lower()): name for name in wanted}
-    return StructType(
-        [StructField(known.get(place, f"_unused_{place}"), TEXT) for place in range(len(names))]
+        .agg(_names(F.min_by("header", "position")).alias("names"))
+        .select("_file", F.array(*places).alias("_places"))
     )
 
 
-def write_csv(rows: DataFrame, path: str, *, header: bool, apart_by: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame, path: str, *, header: bool, apart_by: Sequence[str] = (), suffix: str = "csv"
+) -> None:
     """Write rows to a new folder of CSV files that the readers here give back unchanged."""
     # Unquoted, a lone empty field would be a blank line, which readers skip.
     lone_field = len(rows.columns) - len(apart_by) == 1
-    writer = rows.write.options(**_CSV_WRITE_OPTIONS).partitionBy(*apart_by)
+    writer = rows.write.options(**_CSV_WRITE_OPTIONS, extension=suffix).partitionBy(*apart_by)
     writer.csv(path, header=header, quoteAll=lone_field)
 
 

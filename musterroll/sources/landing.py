@@ -1,19 +1,18 @@
 """Landing folders, read incrementally by the modification times of their files."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterroll import schemas
 from musterroll.config import Source
-from musterroll.operators.joins import found_in
 from musterroll.sources import files
-
-# Up to this many file names are put into the scan's filter; beyond it they are joined.
-MAX_NAMES_IN_FILTER = 2_000
+from musterroll.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -32,8 +31,9 @@ class Backlog:
 class LandingFolder(ABC):
     """A folder in which a sender drops files. Times are epoch milliseconds.
 
-    A file is known by its ``file_path``, the folder's ``name`` and its own. It is a data file if
-    that path contains the folder's ``marker``.
+    A file is known by its ``file_path``: the folder's ``name`` and its own path within the folder,
+    or else the entry of the inventory that it lies in. It is a data file if that path contains the
+    folder's ``marker``.
     """
 
     name: str
@@ -48,9 +48,15 @@ class LandingFolder(ABC):
         if self.source.listing:
             inventory = self.spark.read.schema(schemas.LISTING).parquet(self.source.listing)
             return inventory.where(F.col("folder") == self.name)
-        entries = self.spark.read.format("binaryFile").load(self.source.path)
-        return self._with_path(entries).select(
-            "file_path", F.lit(self.name).alias("folder"), _file_time().alias("modification_time")
+        return self.found_files()
+
+    def found_files(self) -> DataFrame:
+        """The `listing` that the file system gives, whatever an inventory says."""
+        entries = files.reader_of(self.spark).format("binaryFile").load(self.source.path)
+        return entries.select(
+            self.own_path().alias("file_path"),
+            F.lit(self.name).alias("folder"),
+            _file_time().alias("modification_time"),
         )
 
     def data_files(self, after_ms: int | None = None, until_ms: int | None = None) -> DataFrame:
@@ -71,27 +77,48 @@ class LandingFolder(ABC):
     def read(self, backlog: Backlog | None = None) -> DataFrame:
         """The rows of a backlog, or else of all data files, each with its ``file_path``."""
         span = (backlog.after_ms, backlog.until_ms) if backlog else (None, None)
-        if backlog is None or not self.source.listing:
-            wanted = self._wanted(_file_time(), *span)
-        elif backlog.file_count <= MAX_NAMES_IN_FILTER:
-            names = [row.file_path for row in self.data_files(*span).collect()]
-            wanted = F.col("file_path").isin(names)
-        else:
-            pending = self.data_files(*span)
-            return self._read(lambda scan: found_in(self._with_path(scan), pending, ["file_path"]))
-        return self._read(lambda scan: self._with_path(scan).where(wanted))
+
+        @cache
+        def entries() -> list[str]:
+            """One name per delivery, which is less than Spark's own index of the files holds."""
+            return [row.file_path for row in self.data_files(*span).collect()]
+
+        @cache
+        def entry() -> Column:
+            return _entry_among(self.own_path(), entries())
+
+        def narrow(scan: DataFrame) -> DataFrame:
+            if not self.source.listing:
+                scan = scan.withColumn("file_path", self.own_path())
+                return scan.where(self._wanted(_file_time(), *span))
+            if "file_path" in scan.columns:
+                return scan.where(F.col("file_path").isin(entries()) if backlog else self.is_data())
+            if backlog:
+                return scan.withColumn("file_path", entry()).where(F.isnotnull("file_path"))
+            path = F.coalesce(entry(), self.own_path())
+            return scan.withColumn("file_path", path).where(self.is_data())
+
+        return self._read(narrow)
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of the files whose `own_path` is among ``paths``, with that ``file_path``."""
+        chosen = F.col("file_path").isin(list(paths))
+        return self._read(lambda scan: scan.withColumn("file_path", self.own_path()).where(chosen))
 
     def read_all(self, backlog: Backlog) -> DataFrame:
         """The rows of a first backlog, together with those of files that an inventory omits."""
         return self.read(None if self.source.listing else backlog)
 
-    def _with_path(self, scan: DataFrame) -> DataFrame:
-        if self.source.listing and "file_path" in scan.columns:
-            return scan
-        return scan.withColumn("file_path", F.concat(F.lit(f"{self.name}/"), "_metadata.file_name"))
+    def own_path(self) -> Column:
+        """For a bare scan of the folder, each file's path from the folder's name on."""
+        return F.concat(F.lit(f"{self.name}/"), files.relative_path(self.spark, self.source))
+
+    def is_data(self) -> Column:
+        """Whether a ``file_path`` is that of a data file."""
+        return F.col("file_path").contains(self.marker) if self.marker else F.lit(True)
 
     def _wanted(self, time: Column, after_ms: int | None, until_ms: int | None) -> Column:
-        wanted = F.col("file_path").contains(self.marker) if self.marker else F.lit(True)
+        wanted = self.is_data()
         if after_ms is not None:
             wanted &= time > after_ms
         if until_ms is not None:
@@ -116,7 +143,7 @@ class AssociationFolder(LandingFolder):
     def _check_newest_file(self, landed_ms: int) -> None:
         """Spark takes the columns from the first file, but a sender's change shows in the last."""
         just_before = datetime.fromtimestamp(landed_ms // 1000 - 1, UTC).isoformat()
-        reader = self.spark.read.options(modifiedAfter=just_before, timeZone="UTC")
+        reader = files.reader_of(self.spark).options(modifiedAfter=just_before, timeZone="UTC")
         files.checked_columns(reader.format("parquet"), self.source, schemas.ASSOCIATION)
 
     def _read(self, narrow: files.Narrow) -> DataFrame:
@@ -124,20 +151,47 @@ class AssociationFolder(LandingFolder):
 
 
 class CaregiverFolder(LandingFolder):
-    """Daily CSV files of care cases, among manifests and other files without rows."""
+    """Daily CSV files of care cases, among manifests and other files without rows.
+
+    Reading them needs a small table of their layouts, which is kept in ``scratch`` if given.
+    """
 
     name = "caregivers"
     marker = "csv"
-    pattern = f"*{marker}*"
 
-    def read_inferred(self) -> DataFrame:
-        """All data files under the sender's column names, in the types that Spark infers."""
-        scan = files.read_csv_inferred(self.spark, self.source, self.pattern)
-        return self._with_path(scan).where(F.col("file_path").contains(self.marker))
+    def __init__(self, spark: SparkSession, source: Source, scratch: Scratch | None = None) -> None:
+        super().__init__(spark, source)
+        self._scratch = scratch
+
+    def read_inferred(self, scratch: Scratch) -> DataFrame:
+        """All data files under the sender's column names, in the types that Spark infers.
+
+        Spark infers by position, so the fields are first brought into one order in ``scratch``.
+        """
+
+        def data_files(scan: DataFrame) -> DataFrame:
+            return scan.where(self.own_path().contains(self.marker))
+
+        untyped = schemas.as_text(schemas.CAREGIVER_FEED)
+        fields = files.read_csv_by_name(self.spark, self.source, untyped, data_files, scratch)
+        aligned = files.written_csv(f"{scratch.path}/aligned")
+        names = files.as_delivered(untyped, self.source).names
+        files.write_csv(fields.toDF(*names), aligned.path, header=True)
+        return files.read_csv_inferred(self.spark, aligned)
 
     def _read(self, narrow: files.Narrow) -> DataFrame:
-        return files.read_csv_by_name(self.spark, self.source, schemas.CAREGIVER_FEED, narrow)
+        schema = schemas.CAREGIVER_FEED
+        return files.read_csv_by_name(self.spark, self.source, schema, narrow, self._scratch)
 
 
 def _file_time() -> Column:
     return F.unix_millis("_metadata.file_modification_time")
+
+
+def _entry_among(path: Column, entries: Sequence[str]) -> Column:
+    """The entry that is ``path`` or the nearest folder above it; null if there is none."""
+    found = []
+    for depth in sorted({entry.count("/") for entry in entries}, reverse=True):
+        start = F.substring_index(path, "/", depth + 1)
+        found.append(F.when(start.isin([e for e in entries if e.count("/") == depth]), start))
+    return F.coalesce(*found, F.lit(None).cast(schemas.TEXT))

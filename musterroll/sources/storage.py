@@ -28,11 +28,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the entries that match a glob pattern, if there is any."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of ``path``."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -11,6 +11,7 @@ after a stop whether its work took effect. A table has one writer at a time.
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -47,11 +48,17 @@ Parts = Mapping[str, DataFrame | Draft]
 
 
 class StoredTable:
-    """The table in the folder ``path``, which need not exist yet."""
+    """The table in the folder ``path``, which need not exist yet.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Every folder that it writes is added to ``made``, if that list is given.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, made: list[storage.OwnFolder] | None = None
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._made = [] if made is None else made
         self._written: list[storage.OwnFolder] = []
 
     def exists(self) -> bool:
@@ -59,9 +66,18 @@ class StoredTable:
         return self.version() > 0
 
     def version(self) -> int:
-        """The number of the current version, counting from 1; 0 if there is none."""
-        newest = storage.last_match(self.spark, f"{self.path}/_versions/*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+        """The number of the current version, counting from 1; 0 if there is none.
+
+        Versions have no gaps, so a few probes find the last without listing them all.
+        """
+
+        def unpublished(version: int) -> bool:
+            return not storage.exists(self.spark, self._version_path(version))
+
+        beyond = 1
+        while not unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=unpublished) - 1
 
     def notes(self) -> dict[str, Any]:
         """The notes of all commits so far, later ones taking precedence."""
@@ -82,9 +98,13 @@ class StoredTable:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         return reader.parquet(*self._paths(entry))
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that hold the current rows, for readers outside this library."""
-        return self._paths(self._contents()["parts"].get(ROWS, {}))
+    def parts(self) -> list[str]:
+        """The names of the parts that have been written."""
+        return list(self._contents()["parts"])
+
+    def folders(self, part: str = ROWS) -> list[str]:
+        """The Parquet folders that hold a part's current rows."""
+        return self._paths(self._contents()["parts"].get(part, {}))
 
     def unused_folders(self, versions_kept: int) -> list[str]:
         """The data folders that the newest ``versions_kept`` versions do not need.
@@ -103,20 +123,28 @@ class StoredTable:
             if name.startswith(_DATA_LABEL) and name not in in_use
         ]
 
-    def adopt(
-        self, folders: Sequence[str], schema: StructType, notes: Mapping[str, Any] | None = None
-    ) -> None:
+    def adopt(self, folders: Sequence[str], schema: StructType) -> None:
         """Start a new table as a copy of existing Parquet data, without rewriting it.
 
         The data is only ever read, and must stay in place until the rows are next replaced.
         """
         entry = {"schema": schema.jsonValue(), "folders": [], "adopted": list(folders)}
-        self._publish({"number": 1, "parts": {ROWS: entry}, "notes": dict(notes or {})})
+        self._publish({"number": 1, "parts": {ROWS: entry}, "notes": {}})
+
+    def adopt_table(self, other: "StoredTable") -> None:
+        """Like `adopt`, for all the parts and notes of another table."""
+        contents = other._contents()
+        parts = {
+            part: {**entry, "folders": [], "adopted": other._paths(entry)}
+            for part, entry in contents["parts"].items()
+        }
+        self._publish({**contents, "number": 1, "parts": parts})
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows for a later `commit`, so that other parts can be derived from them first."""
         folder = storage.OwnFolder(self.spark, self.path, _DATA_LABEL)
         self._written.append(folder)
+        self._made.append(folder)
         rows.write.parquet(folder.path)
         return Draft(folder.name, self.spark.read.schema(rows.schema).parquet(folder.path))
 

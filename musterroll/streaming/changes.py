@@ -1,12 +1,12 @@
 """Streams that pass each change of the association log on once, though the source repeats rows."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterroll.functions.times import duration, moment
+from musterroll.functions.times import duration, moment, utc_time
 from musterroll.jobs.workspace import Workspace
 from musterroll.operators.latest import unseen
 from musterroll.schemas import ASSOCIATION
@@ -52,6 +52,9 @@ def route_late_rows(
     A row that cannot be checked against that memory is set aside whole for the next rebuild,
     with its ``route``: 'undated', 'late', or 'postdated' if it would have to be remembered too
     long. A Spark watermark would drop such rows unseen, so the horizon is kept with the table.
+
+    The horizon follows the median load time of a batch, among the rows that were loaded before
+    their file landed. So no stray row from the future can make the timely ones late.
     """
     table = workspace.table(TIMELY_CHANGES)
     modified, loaded, limit = F.col("modified_at"), F.col("ingested_at"), duration(lateness)
@@ -65,9 +68,9 @@ def route_late_rows(
             .otherwise(ON_TIME)
         )
         routed, on_time = batch.withColumn("route", route), F.col("route") == ON_TIME
-        credible = on_time & (loaded <= moment(datetime.now(UTC).replace(tzinfo=None)))
-        observed, totals = measured(routed, last_load=F.max(F.when(credible, loaded)))
-        set_aside = table.draft(observed.where(~on_time))
+        credible = F.when(on_time & (loaded <= F.col("landed")), loaded)
+        observed, totals = measured(routed, last_load=F.percentile_approx(credible, 0.5))
+        set_aside = table.draft(observed.where(~on_time).drop("landed"))
         last_load = max(last_load, totals.get["last_load"] or last_load)
 
         changes = routed.where(on_time).select(*CHANGE)
@@ -79,4 +82,5 @@ def route_late_rows(
             notes={"last_load": last_load.isoformat()},
         )
 
-    return runner.start(runner.association_stream(workspace, pace), table, change_for, pace)
+    landed = utc_time(F.col("_metadata.file_modification_time")).alias("landed")
+    return runner.start(runner.association_stream(workspace, pace, landed), table, change_for, pace)

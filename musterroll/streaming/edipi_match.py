@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterroll.functions.times import duration, moment
+from musterroll.functions.times import duration, time_slice
 from musterroll.jobs.workspace import Workspace
 from musterroll.operators.joins import join_within
 from musterroll.operators.latest import unseen
 from musterroll.plans import caregivers, edipi
+from musterroll.schemas import INT, extended
+from musterroll.sources import storage
 from musterroll.sources.scratch import Scratch
 from musterroll.sources.stored_table import ROWS
 from musterroll.streaming import runner
@@ -18,8 +20,10 @@ from musterroll.streaming.runner import Change, Pace
 
 EDIPI_MATCHES = "edipi_matches"
 
-# The part of that table that holds every distinct record and report so far.
-EVENTS = "events"
+# The subfolder of that table that holds every distinct record and report so far, by week.
+EVENTS = "_events"
+
+_WEEK = timedelta(days=7)
 
 
 def match_edipi_reports(
@@ -29,29 +33,46 @@ def match_edipi_reports(
 
     Either side may come arbitrarily late, so no watermark could ever clear the state of a
     stream-to-stream join, and such a join cannot split a busy person. The events of both streams
-    are stored beside the matches instead, and each batch is joined with those near it in time.
+    are appended beside the matches instead, and a batch reads only the weeks near its own events.
     """
     rules, table = workspace.rules, workspace.table(EDIPI_MATCHES)
-    cases = caregivers.primary_records(runner.caregiver_stream(workspace, pace), rules)
-    records = cases.select("icn", F.col(caregivers.CREATED).alias("time"))
+    store, time, reach = f"{table.path}/{EVENTS}", F.col("time"), duration(tolerance)
     reports = edipi.reports(runner.association_stream(workspace, pace), rules)
-    events = records.dropna().unionByName(
-        reports.dropna().withColumnRenamed("ingested_at", "time"), allowMissingColumns=True
-    )
+    reports = reports.dropna().withColumnRenamed("ingested_at", "time")
+    feed_files = runner.caregiver_files(workspace, pace)
+    arrivals = reports.unionByName(feed_files, allowMissingColumns=True)
 
     def change_for(batch: DataFrame, scratch: Scratch) -> Change:
-        arrived, span = scratch.save_measured(batch, start=F.min("time"), end=F.max("time"))
-        near = F.lit(False)
-        if span["start"] is not None:
-            reach = duration(tolerance)
-            near = F.col("time").between(moment(span["start"]) - reach, moment(span["end"]) + reach)
-        known = table.read(EVENTS, or_empty=arrived.schema).where(near)
-        new = table.draft(unseen(arrived, known))
-        of_new_records = _pairs(new.rows, known.union(new.rows), tolerance)
-        of_known_records = _pairs(known, new.rows, tolerance)
-        return Change(append={ROWS: of_new_records.union(of_known_records), EVENTS: new})
-
-    return runner.start(events, table, change_for, pace)
+        batch, committed = scratch.save(batch), table.version()
+        feed = workspace.caregiver_feed(scratch).read_files(runner.feed_files(batch))
+        cases = caregivers.primary_records(feed, rules)
+        records = cases.select("icn", F.col(caregivers.CREATED).alias("time")).dropna()
+        reported = batch.drop("feed_file").dropna()
+        near = F.struct(time_slice(time - reach, _WEEK), time_slice(time + reach, _WEEK))
+        arrived, found = scratch.save_measured(
+            reported.unionByName(records, allowMissingColumns=True), spans=F.collect_set(near)
+        )
+        weeks = {week for first, last in found["spans"] for week in range(first, last + 1)}
+        known = _stored_events(store, weeks, committed, arrived)
+
+        new = scratch.save(unseen(arrived, known))
+        filed = new.withColumns({"week": time_slice(time, _WEEK), "version": F.lit(committed + 1)})
+        filed.hint("rebalance", "week").write.partitionBy("week").mode("append").parquet(store)
+        of_new_records = _pairs(new, known.union(new), tolerance)
+        return Change(append={ROWS: of_new_records.union(_pairs(known, new, tolerance))})
+
+    return runner.start(arrivals, table, change_for, pace)
+
+
+def _stored_events(store: str, weeks: set[int], committed: int, like: DataFrame) -> DataFrame:
+    """The events of some weeks. A batch that stopped before its commit appends them again."""
+    spark = like.sparkSession
+    folders = {f"week={week}" for week in weeks}.intersection(storage.list_names(spark, store))
+    if not folders:
+        return like.where(F.lit(False))
+    reader = spark.read.schema(extended(like.schema, version=INT))
+    events = reader.parquet(*(f"{store}/{folder}" for folder in sorted(folders)))
+    return events.where(F.col("version") <= committed).drop("version").distinct()
 
 
 def _pairs(record_events: DataFrame, report_events: DataFrame, tolerance: timedelta) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams that watch the association log: activity per site, and alerts on flagged persons.
 
 Both are streaming aggregations without a watermark, since a row counts however late it comes.
+Their tables are `keyed`.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from musterroll.functions.records import DELETE, INSERT, UPDATE, is_flagged, is_true
 from musterroll.jobs.workspace import DISABILITY, Workspace
 from musterroll.operators.joins import missing_from
-from musterroll.operators.merge import replace_keys
 from musterroll.sources.scratch import Scratch
-from musterroll.sources.stored_table import ROWS
-from musterroll.streaming import runner
+from musterroll.streaming import keyed, runner
 from musterroll.streaming.runner import Change, Pace
 
 SITE_ACTIVITY = "site_activity"
@@ -38,9 +37,7 @@ def count_site_activity(workspace: Workspace, pace: Pace = Pace()) -> StreamingQ
     )
 
     def change_for(batch: DataFrame, scratch: Scratch) -> Change:
-        days = scratch.save(batch)
-        stored = table.read(or_empty=days.schema)
-        return Change(replace={ROWS: replace_keys(stored, days, ["site_sid", "load_date"])})
+        return keyed.upsert(table, batch, ["site_sid", "load_date"])
 
     return runner.start(activity, table, change_for, pace)
 
@@ -64,7 +61,6 @@ def raise_pow_alerts(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuer
 
     def change_for(batch: DataFrame, scratch: Scratch) -> Change:
         alerts = missing_from(scratch.save(batch), disability.read(), ["icn"])
-        stored = table.read(or_empty=alerts.schema)
-        return Change(replace={ROWS: replace_keys(stored, alerts, ["icn"])})
+        return keyed.upsert(table, alerts, ["icn"])
 
     return runner.start(flagged, table, change_for, pace)

@@ -6,14 +6,13 @@ from dataclasses import dataclass, field
 from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from musterroll import schemas
 from musterroll.jobs.workspace import Workspace
 from musterroll.sources import files
-from musterroll.sources.landing import CaregiverFolder
 from musterroll.sources.scratch import Scratch
 from musterroll.sources.stored_table import Parts, StoredTable
 
@@ -47,39 +46,41 @@ class Change:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
-def association_stream(workspace: Workspace, pace: Pace) -> DataFrame:
-    """The Parquet files of the association log, as they land."""
-    source = workspace.config.source("site_associations")
-    files.checked_columns(workspace.spark.read.format("parquet"), source, schemas.ASSOCIATION)
-    reader = _reader(workspace.spark, files.as_delivered(schemas.ASSOCIATION, source), pace)
-    return files.as_declared(reader.parquet(source.path), schemas.ASSOCIATION, source)
+def association_stream(workspace: Workspace, pace: Pace, *more: Column) -> DataFrame:
+    """The Parquet files of the association log as they land, with ``more`` columns of the scan."""
+    spark, source = workspace.spark, workspace.config.source("site_associations")
+    files.checked_columns(files.reader_of(spark).format("parquet"), source, schemas.ASSOCIATION)
+    reader = _reader(spark, files.as_delivered(schemas.ASSOCIATION, source), pace)
+    scan = reader.parquet(source.path)
+    return files.as_declared(scan, schemas.ASSOCIATION, source, *more)
 
 
-def caregiver_stream(workspace: Workspace, pace: Pace) -> DataFrame:
-    """The declared fields of the caregiver feed, placed as in the CSV files at the start.
+def caregiver_files(workspace: Workspace, pace: Pace) -> DataFrame:
+    """The path of each ``feed_file`` as it lands, for its batch to read by its own header."""
+    feed = workspace.caregiver_feed()
+    listed = files.reader_of(workspace.spark).format("binaryFile").load(feed.source.path)
+    landed = _reader(workspace.spark, listed.schema, pace).format("binaryFile")
+    landed = landed.load(feed.source.path).select(feed.own_path().alias("file_path"))
+    return landed.where(feed.is_data()).toDF("feed_file")
 
-    A file whose header has them elsewhere stops the stream.
-    """
-    spark, schema = workspace.spark, schemas.CAREGIVER_FEED
-    source = workspace.config.source("caregiver_feed")
-    options = dict(files.csv_options(source), header=True, pathGlobFilter=CaregiverFolder.pattern)
-    header = files.checked_columns(spark.read.format("csv").options(**options), source, schema)
-    layout = schemas.schema_of(**dict.fromkeys(header, schemas.TEXT))
-    fields = _reader(spark, layout, pace).options(**options).csv(source.path, enforceSchema=False)
-    return files.as_declared(fields, schema, source)
+
+def feed_files(batch: DataFrame) -> list[str]:
+    """The paths in a batch of `caregiver_files`; Spark's own log of the stream holds as many."""
+    return [row.feed_file for row in batch.select("feed_file").dropna().collect()]
 
 
 def monthly_stream(workspace: Workspace, pace: Pace) -> DataFrame:
-    """The untyped fields of the monthly files, which land in ``file_date=yyyy-mm-dd`` folders."""
+    """The untyped fields of the monthly files as they land, with their ``file_date``."""
     source = workspace.config.source("disability_monthly")
-    schema = schemas.extended(schemas.as_text(schemas.MONTHLY_FILE), file_date=schemas.DATE)
-    reader = _reader(workspace.spark, schema, pace).options(**files.csv_options(source))
-    return reader.csv(source.path)
+    reader = _reader(workspace.spark, schemas.as_text(schemas.MONTHLY_FILE), pace)
+    fields = reader.options(**files.csv_options(source)).csv(source.path)
+    month = files.file_month(source, workspace.rules.monthly_file_date)
+    return fields.withColumn("file_date", month)
 
 
 def _reader(spark: SparkSession, schema: StructType, pace: Pace) -> DataStreamReader:
-    # By default Spark skips a file that is dated over a week before the newest one it has seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    # By default Spark skips most subfolders, and files dated a week before the newest it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader
@@ -88,7 +89,7 @@ def _reader(spark: SparkSession, schema: StructType, pace: Pace) -> DataStreamRe
 def start(
     stream: DataFrame,
     table: StoredTable,
-    change_for: Callable[[DataFrame, Scratch], Change],
+    change_for: Callable[[DataFrame, Scratch], Change | None],
     pace: Pace,
 ) -> StreamingQuery:
     """Commit to ``table`` the change that each micro-batch of new or updated rows calls for.
@@ -104,9 +105,9 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with Scratch(table.spark, "batch") as scratch:
-            change = change_for(batch, scratch)
-            notes = {**change.notes, "batch": number}
-            table.commit(replace=change.replace, append=change.append, notes=notes)
+            if change := change_for(batch, scratch):
+                notes = {**change.notes, "batch": number}
+                table.commit(replace=change.replace, append=change.append, notes=notes)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)

@@ -1,7 +1,7 @@
 """Streams that maintain the identity, caregiver and rating tables.
 
 Each keeps enough of what it has seen that the table depends only on the rows delivered so far,
-not on their order or on how they fell into batches.
+not on their order or on how they fell into batches. A batch writes only the rows that it changes.
 """
 
 from pyspark.sql import DataFrame
@@ -11,109 +11,90 @@ from pyspark.sql.streaming import StreamingQuery
 from musterroll.functions.records import pad_percentage
 from musterroll.jobs import summaries
 from musterroll.jobs.workspace import Workspace
-from musterroll.operators.joins import join_on
 from musterroll.operators.latest import greatest_row
-from musterroll.operators.merge import replace_keys
 from musterroll.plans import caregivers, disability, identity, links
 from musterroll.plans.disability import PARTICIPANT, RATING_KEY
-from musterroll.schemas import CAREGIVER_TABLE, PERCENTAGE
+from musterroll.schemas import PERCENTAGE
 from musterroll.sources.scratch import Scratch
-from musterroll.sources.stored_table import ROWS
-from musterroll.streaming import runner
+from musterroll.streaming import keyed, runner
 from musterroll.streaming.runner import Change, Pace
 
 LIVE_IDENTITIES = "live_identities"
 LIVE_CAREGIVERS = "live_caregivers"
 LIVE_RATINGS = "live_ratings"
 
-# What the identity and the rating stream remember, as parts of their tables.
-LINK_STATES, LEADERS = "link_states", "leaders"
-
-# How many link states may be appended per combined one before they are combined again.
-REBUILD_SHARE = 0.2
+# The part of `LIVE_IDENTITIES` that holds the state of the links in each batch so far.
+LINK_STATES = "link_states"
 
 
 def maintain_identities(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep an identity table equal to a rebuild from all rows so far.
+    """Keep a `keyed` identity table equal to a rebuild from all rows so far.
 
-    The link states of each batch are appended beside the table, and only the persons whom they
-    touch are worked out again. When the appended states reach `REBUILD_SHARE`, all states are
-    combined into one per link and the table is rebuilt from them, which by then is cheaper.
+    A changed link affects other holders of its identifier, whom a state store keyed by link could
+    not find. So the states are appended beside the table, and searched for the touched persons.
     """
     table = workspace.table(LIVE_IDENTITIES)
     sites = identity.identifier_sites(workspace.institutions(), workspace.rules)
 
     def change_for(batch: DataFrame, scratch: Scratch) -> Change:
-        changed, notes = table.draft(links.link_states(batch)), table.notes()
+        changed = table.draft(links.link_states(batch))
         states = table.read(LINK_STATES, or_empty=changed.rows.schema).unionByName(changed.rows)
-        appended = notes.get("appended", 0) + changed.rows.count()
-        if appended < REBUILD_SHARE * notes.get("combined", 0):
-            rows = identity.refresh_persons(table.read(), states, changed.rows, sites, scratch)
-            return Change({ROWS: rows}, append={LINK_STATES: changed}, notes={"appended": appended})
-
-        combined = table.draft(links.combine_states(states)) if table.exists() else changed
-        rows = identity.identity_table(combined.rows.where("is_current"), sites)
-        return Change(
-            replace={ROWS: rows.dropna(subset="icn"), LINK_STATES: combined},
-            notes={"appended": 0, "combined": combined.rows.count()},
-        )
+        persons, rows = identity.touched_persons(states, changed.rows, sites, scratch)
+        change = keyed.upsert(table, rows, ["icn"], touched=persons)
+        return Change(append={**change.append, LINK_STATES: changed}, notes=change.notes)
 
     log = links.at_identity_sites(runner.association_stream(workspace, pace), workspace.rules)
     return runner.start(log, table, change_for, pace)
 
 
 def maintain_caregivers(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep each EDIPI's newest eligible caregiver record. The lookup catches up at the start."""
+    """Keep each EDIPI's newest eligible caregiver record in a `keyed` table.
+
+    A batch never reads the table. The EDIPI lookup catches up when the stream starts.
+    """
     table, owners = workspace.table(LIVE_CAREGIVERS), workspace.table(summaries.EDIPI_OWNERS)
     summaries.edipi_owners(workspace)
 
-    def change_for(batch: DataFrame, scratch: Scratch) -> Change:
-        offered = scratch.save(caregivers.resolved_updates(batch, owners.read()))
-        stored = table.read(or_empty=CAREGIVER_TABLE)
-        challenged = join_on(stored, offered, ["edipi"], "left_semi")
-        winners = caregivers.one_per_edipi(challenged.unionByName(offered))
-        return Change(replace={ROWS: replace_keys(stored, winners, ["edipi"], touched=offered)})
+    def change_for(batch: DataFrame, scratch: Scratch) -> Change | None:
+        if not (paths := runner.feed_files(batch)):
+            return None
+        feed = workspace.caregiver_feed(scratch).read_files(paths)
+        records = caregivers.eligible_records(feed, workspace.rules)
+        offered = caregivers.resolved_updates(records, owners.read())
+        return keyed.upsert(table, offered, ["edipi"], precedence=caregivers.PRECEDENCE)
 
-    records = caregivers.eligible_records(runner.caregiver_stream(workspace, pace), workspace.rules)
-    return runner.start(records, table, change_for, pace)
+    return runner.start(runner.caregiver_files(workspace, pace), table, change_for, pace)
 
 
 def maintain_ratings(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep each participant's rating from the newest monthly file that settles one.
+    """Keep the rating that each month settles for each participant; see `current_ratings`.
 
-    A later batch may bring a row that ties with a rating and so voids it. Hence the leading
-    row of every file is stored too, for the participant to fall back on an earlier month.
+    A later batch may bring a row that ties with a rating and so voids it, and the participant then
+    falls back on an earlier month. The state holds a month's latest row twice, with ties broken in
+    opposite directions, so the two agree only while there is no tie.
     """
     table = workspace.table(LIVE_RATINGS)
+    percentage = pad_percentage(F.col("percentage")).alias(PERCENTAGE)
+    last = F.struct("rating_date", "lot", percentage, "pt_indicator")
+    first = F.struct("rating_date", F.bitwise_not("lot").alias("lot"))
+    leaders = (
+        disability.monthly_ratings(runner.monthly_stream(workspace, pace))
+        .dropna(subset=PARTICIPANT)
+        .withColumn("lot", F.xxhash64(F.expr("uuid()")))
+        .groupBy(*RATING_KEY)
+        .agg(F.max(last).alias("last"), F.max(first).alias("first"))
+    )
 
     def change_for(batch: DataFrame, scratch: Scratch) -> Change:
-        arrived = table.draft(_leading_ratings(batch.withColumn("ties", F.lit(1))))
-        earlier = table.read(LEADERS, or_empty=arrived.rows.schema)
-        challenged = join_on(earlier, arrived.rows, [PARTICIPANT], "left_semi")
-        current = _current_ratings(_leading_ratings(challenged.unionByName(arrived.rows)))
-        stored = table.read(or_empty=current.schema)
-        rows = replace_keys(stored, current, [PARTICIPANT], touched=arrived.rows)
-        return Change(replace={ROWS: rows}, append={LEADERS: arrived})
-
-    ratings = disability.monthly_ratings(runner.monthly_stream(workspace, pace))
-    return runner.start(ratings.dropna(subset=PARTICIPANT), table, change_for, pace)
+        changed = scratch.save(batch)
+        settled = changed.where("last.lot = ~first.lot")
+        rows = settled.select(*RATING_KEY, "last.*").drop("lot")
+        return keyed.upsert(table, rows, RATING_KEY, touched=changed)
 
+    return runner.start(leaders, table, change_for, pace)
 
-def _leading_ratings(ratings: DataFrame) -> DataFrame:
-    """Per file and participant, the latest rating date with its number of ``ties``.
 
-    The values are those of the single row if there is one; tied values are never used.
-    """
-    values = ("percentage", "pt_indicator")
-    per_date = ratings.groupBy(*RATING_KEY, "rating_date").agg(
-        F.sum("ties").alias("ties"), *(F.max(name).alias(name) for name in values)
-    )
-    return greatest_row(per_date, RATING_KEY, ["rating_date", "ties", *values])
-
-
-def _current_ratings(leaders: DataFrame) -> DataFrame:
-    settled = leaders.where(F.col("ties") == 1)
-    padded = settled.withColumn(PERCENTAGE, pad_percentage(F.col("percentage")))
-    return greatest_row(
-        padded, [PARTICIPANT], ["file_date", "rating_date", PERCENTAGE, "pt_indicator"]
-    )
+def current_ratings(workspace: Workspace) -> DataFrame:
+    """Each participant's rating from the newest month that settles one, as streamed so far."""
+    monthly = keyed.read(workspace.table(LIVE_RATINGS))
+    return greatest_row(monthly, [PARTICIPANT], monthly.drop(PARTICIPANT).columns)

@@ -97,6 +97,13 @@ class Deliveries:
         set_landing_day(upload, landed)
         upload.replace(self.root / f"site_associations/{landed}.parquet")
 
+    def association_part(self, name: str, landed: int, *rows: dict) -> None:
+        """Land a file under a name of its own, which may lead into subfolders."""
+        path = self.root / "site_associations" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        write_parquet(path, schemas.ASSOCIATION, rows)
+        set_landing_day(path, landed)
+
     def feed(self, landed: int, *rows: dict) -> None:
         path = self.csv(f"caregiver_feed/{landed}.csv", schemas.CAREGIVER_FEED.names, rows)
         set_landing_day(path, landed)
@@ -119,7 +126,7 @@ class Deliveries:
 
     def csv(self, name: str, fields: Sequence[str], rows: Sequence[dict], header=True) -> Path:
         path = self.root / name
-        path.parent.mkdir(exist_ok=True)
+        path.parent.mkdir(parents=True, exist_ok=True)
         with path.open("w", newline="", encoding="utf-8") as file:
             writer = csv.DictWriter(file, fields, extrasaction="ignore")
             if header:

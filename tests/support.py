@@ -10,6 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterroll.sources.archive import TABLES
 
+# Spark's names for DuckDB's types, where they differ. DuckDB sums integers in 128 bits.
+_SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "hugeint": "bigint",
+    "timestamp": "timestamp_ntz",
+}
+
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows without their order but with their repeats; floats are cut to nine digits."""
@@ -21,13 +29,14 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     )
 
 
-def run_sql(archive: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows that DuckDB gives for ``sql`` over the tables of an archive."""
+def run_sql(archive: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The typed columns and the rows that DuckDB gives for ``sql`` over an archive's tables."""
     with duckdb.connect() as database:
         for name in TABLES:
             database.sql(f"CREATE VIEW {name} AS FROM '{archive}/{name}.parquet'")
         result = database.sql(sql)
-        return list(result.columns), result.fetchall()
+        types = (_SPARK_TYPES.get(kind.id, kind.id) for kind in result.types)
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def _explained(rows: DataFrame) -> str:

@@ -11,7 +11,7 @@ from musterroll.jobs.identity import HISTORY
 from musterroll.jobs.workspace import IDENTITY
 from musterroll.queries.replay import open_archive
 from musterroll.sources.archive import TABLES
-from musterroll.streaming import monitors
+from musterroll.streaming import keyed, monitors
 from tests.deliveries import DEFENCE, day, link, millis
 from tests.support import bag
 
@@ -41,7 +41,7 @@ def test_a_job_changes_the_warehouse_and_a_query_on_it_does_not(spark, deliver,
 def test_a_stream_takes_the_waiting_files_and_ends(deliver):
     deliver.associations(1, link("ann", DEFENCE, "e1"))
     cli.main(["stream", "site-activity", deliver.config_file])
-    assert deliver.workspace.table(monitors.SITE_ACTIVITY).read().count() == 1
+    assert keyed.read(deliver.workspace.table(monitors.SITE_ACTIVITY)).count() == 1
 
 
 def test_a_job_carries_on_from_adopted_tables(deliver, frame, capsys):

@@ -7,12 +7,13 @@ from musterroll import schemas
 from musterroll.config import Source
 from musterroll.operators.conform import MissingColumnsError
 from musterroll.queries.deliveries import caregiver_feed_profile
+from musterroll.queries.replay import open_archive, workspace_for
 from musterroll.schemas import DATE, INT, TEXT, TIME, schema_of
-from musterroll.sources import files, landing
+from musterroll.sources import files
 from musterroll.sources.landing import AssociationFolder, Backlog
 from tests.deliveries import DEFENCE, case, day, link, millis, set_landing_day
-from tests.support import bag, run_sql, settings
-from tests.tangled import write_parquet
+from tests.support import bag, planned, run_sql, settings
+from tests.tangled import write_archive, write_parquet
 
 PERSON = schema_of(name=TEXT, born=DATE)
 
@@ -191,17 +192,83 @@ def test_empty_folders_have_no_watermark_and_no_rows(deliver):
         assert folder.read().collect() == []
 
 
-@pytest.mark.parametrize("names_in_filter", [0, 10], ids=["joined", "filtered"])
-def test_an_inventory_overrules_file_times(spark, deliver, monkeypatch, names_in_filter):
-    monkeypatch.setattr(landing, "MAX_NAMES_IN_FILTER", names_in_filter)
-    for landed in (1, 2, 3):
-        deliver.associations(landed, link(f"day {landed}", DEFENCE, "1"))
+def listed_folder(spark, deliver, times):
     inventory = [
-        {"file_path": f"associations/{n}.parquet", "folder": "associations", "modification_time": t}
-        for n, t in [(1, 20), (2, 10)]
+        {"file_path": f"associations/{name}", "folder": "associations", "modification_time": time}
+        for name, time in times.items()
     ]
     write_parquet(deliver.root / "inventory.parquet", schemas.LISTING, inventory)
     source = deliver.workspace.config.source("site_associations")
-    folder = AssociationFolder(spark, replace(source, listing=f"{deliver.root}/inventory.parquet"))
+    return AssociationFolder(spark, replace(source, listing=f"{deliver.root}/inventory.parquet"))
+
+
+def test_an_inventory_overrules_file_times_and_may_name_a_folder(spark, deliver):
+    for landed in (1, 2, 3):
+        deliver.associations(landed, link(f"day {landed}", DEFENCE, "1"))
+    deliver.association_part("4/data/part-0.parquet", 4, link("day 4", DEFENCE, "1"))
+    folder = listed_folder(spark, deliver, {"1.parquet": 20, "2.parquet": 10, "4": 30})
+
+    assert bag(folder.read(folder.backlog(10)).select("icn", "file_path")) == bag(
+        [("day 1", "associations/1.parquet"), ("day 4", "associations/4")]
+    )
+
+
+def test_a_backlog_of_thousands_of_files_opens_no_old_one(spark, deliver):
+    deliver.associations(1, link("ann", DEFENCE, "1"))
+    # A deliberately broken file: opening it would be an error.
+    deliver.csv("site_associations/old.parquet", ["no parquet at all"], [])
+    pending = {f"{number}.parquet": 20 for number in range(2001)}
+    folder = listed_folder(spark, deliver, {"old.parquet": 10, **pending})
+    assert bag(folder.read(folder.backlog(10)).select("icn")) == {("ann",): 1}
+
+
+def test_files_in_subfolders_are_listed_and_read_under_their_relative_paths(deliver):
+    names = ["flat.parquet", "a/part-0.parquet", "b 100%+é/data/part-0.parquet", "k=v/1.parquet"]
+    for name in names:
+        deliver.association_part(name, 1, link(name, DEFENCE, "1"))
+    folder = deliver.workspace.associations()
+
+    backlog = folder.backlog(None)
 
-    assert bag(folder.read(folder.backlog(10)).select("icn")) == {("day 1",): 1}
+    assert backlog.file_count == len(names)
+    read = folder.read(backlog).select("icn", "file_path")
+    assert bag(read) == bag((name, f"associations/{name}") for name in names)
+
+
+def test_sixty_layouts_take_one_scan(spark, tmp_path):
+    texts = {
+        f"file{extra}": f"name,{'x,' * extra}born\n{extra},{',' * extra}2001-01-01\n"
+        for extra in range(60)
+    }
+    rows = files.read_csv_by_name(spark, folder_with(tmp_path, **texts), PERSON)
+    assert planned(rows).count("FileScan csv") == 1
+    assert bag(rows) == bag((str(extra), date(2001, 1, 1)) for extra in range(60))
+
+
+def test_the_profile_finds_the_dates_in_files_of_different_orders(spark, deliver):
+    names, row = schemas.CAREGIVER_FEED.names, case("ann", benefits_end_date=date(2024, 1, 1))
+    for turn in range(3):
+        deliver.csv(f"caregiver_feed/{turn}.csv", names[turn:] + names[:turn], [row])
+    profile = caregiver_feed_profile(spark, deliver.config_file)
+    assert ("benefits_end_date", "date", "date", 3, 3) in bag(profile)
+
+
+def test_landing_an_archive_loses_no_row_to_a_name_or_a_line_break(spark, tmp_path):
+    paths = ["caregivers/a.csv._COPYING_", "caregivers/_b.csv", "csv" + "x" * 300, "c.json"]
+    lines = ['1,"two\nlines"', "", "3,\r"]
+    tables = {
+        "caregiver_feed": [case(str(n), file_path=path) for n, path in enumerate(paths)],
+        "rating_lines": [{"line_no": n, "line": line} for n, line in enumerate(lines)],
+    }
+    workspace = workspace_for(spark, write_archive(tmp_path, tables), list(tables))
+    assert bag(workspace.caregiver_feed().read().select("caregiver_icn")) == bag("012")
+    assert bag(workspace.rating_lines()) == bag(zip(lines))
+
+
+def test_live_rating_lines_are_numbered_alike_however_the_files_are_split(spark, deliver):
+    for name, first in {"a": 1, "b": 101}.items():
+        lines = "".join(f"{number}\n" for number in range(first, first + 100))
+        (deliver.root / f"rating_lines/{name}.csv").write_text(lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        numbered = open_archive(spark, deliver.config_file)["rating_lines"]
+        assert bag(numbered) == bag((number, str(number)) for number in range(1, 201))

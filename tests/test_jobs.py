@@ -4,7 +4,9 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from musterroll.config import Source
 from musterroll.jobs import all_jobs, caregiver, disability, extract, identity, intake, maintenance
 from musterroll.jobs.drill import DrillStopError, StoppingWorkspace
 from musterroll.jobs.history import Run
@@ -13,8 +15,9 @@ from musterroll.jobs.workspace import CAREGIVER, DISABILITY, IDENTITY, Workspace
 from musterroll.operators.conform import MissingColumnsError
 from musterroll.plans.eligibility import parse_since
 from musterroll.plans.identity import SharedInstitutionCodeError
-from musterroll.queries.replay import open_archive, workspace_for
-from musterroll.schemas import CAREGIVER_TABLE, DISABILITY_TABLE, PERCENTAGE
+from musterroll.queries.caregivers import caregiver_quarantine_release
+from musterroll.queries.replay import open_archive, with_inputs, workspace_for
+from musterroll.schemas import CAREGIVER_TABLE, DISABILITY_TABLE, MONTHLY_FILE, PERCENTAGE
 from musterroll.sources.stored_table import QUARANTINE
 from tests.deliveries import BENEFITS, DEFENCE, PROFILES, case, day, link, millis, rating
 from tests.support import bag
@@ -96,6 +99,12 @@ class TestIdentityJob:
         assert bag(identity.run(workspace, rebuild=True)) == bag(expected)
         assert identity.history_in(workspace.table(identity.HISTORY)).watermark() == millis(day(2))
 
+    def test_a_delivery_that_is_a_folder_reaches_the_table(self, deliver):
+        deliver.association_part("batch1/part-0.parquet", 1, link("ann", DEFENCE, "e1"))
+        assert bag(identity.run(deliver.workspace).select("icn")) == {("ann",): 1}
+        deliver.association_part("batch2/data/part-0.parquet", 2, link("bob", DEFENCE, "e2"))
+        assert bag(identity.run(deliver.workspace).select("icn")) == bag([("ann",), ("bob",)])
+
     def test_two_sites_with_one_code_stop_the_job_before_it_writes(self, deliver):
         deliver.institutions({DEFENCE: "200CORP", BENEFITS: "200CORP"})
         with pytest.raises(SharedInstitutionCodeError, match="200CORP"):
@@ -168,6 +177,25 @@ class TestCaregiverJob:
             assert table.read(QUARANTINE).isEmpty()
             assert table.read(caregiver.RELEASED).count() == 2
 
+    def test_a_dry_run_of_the_release_sees_the_stored_quarantine(self, spark, workspace, deliver):
+        before = bag(caregiver.run(workspace))
+        dry_run = bag(caregiver_quarantine_release(spark, deliver.config_file))
+        assert before != dry_run == bag(caregiver.release_quarantine(workspace))
+
+    def test_an_ending_is_written_only_when_no_case_is_left_open(self, deliver):
+        def ending(icn):
+            return case(icn, "Revoked", on=2, benefits_end_date=date(2023, 12, 2))
+
+        deliver.associations(1, *(link(icn, DEFENCE, icn) for icn in ("ann", "bob", "cy")))
+        deliver.caregiver_roster(case("cy", veteran_icn="second"))
+        deliver.feed(1, case("ann"), case("ann", veteran_icn="second"), case("bob"), case("cy"))
+        caregiver.run(deliver.workspace)
+        deliver.feed(2, ending("ann"), ending("bob"), ending("cy"))
+
+        table = caregiver.run(deliver.workspace, with_endings=True).select("icn", "status")
+
+        assert set(bag(table)) == {("ann", "Approved"), ("bob", "Revoked"), ("cy", "Approved")}
+
     def test_merging_the_same_feed_again_if_newer_keeps_every_row(self, workspace):
         caregiver.load_roster(workspace)
         first, second = caregiver.merge_if_newer(workspace), caregiver.merge_if_newer(workspace)
@@ -211,7 +239,8 @@ class TestAllJobs:
             ]
         )
         assert versions(workspace, identity.HISTORY, caregiver.HISTORY) == [1, 1]
-        schemas = [workspace.table(name).read().schema for name in extract.EXTRACTS]
+        folders = map(workspace.config.output, extract.EXTRACTS)
+        schemas = [workspace.spark.read.parquet(folder).schema for folder in folders]
         assert schemas == [CAREGIVER_TABLE, DISABILITY_TABLE]
 
         december = [("e1", "030"), (None, "020"), (None, "040")]
@@ -228,6 +257,34 @@ class TestAllJobs:
         deliver.monthly(JANUARY, "all", rating("7", 50))
         assert ("e1", "050") in bag(disability.backfill(workspace).select("edipi", PERCENTAGE))
 
+    def test_a_late_month_is_merged_once_and_undoes_no_later_one(self, workspace, deliver):
+        deliver.associations(2, link("bob", BENEFITS, "8"))
+        identity.run(workspace)
+        disability.run(workspace)
+        deliver.monthly(date(2024, 2, 29), "all", rating("7", 70))
+        disability.backfill(workspace)
+        deliver.monthly(JANUARY, "all", rating("7", 50), rating("8", 90), rating(None, 60))
+
+        for _ in range(2):
+            table = disability.backfill(workspace).select("edipi", PERCENTAGE)
+            assert bag(table) == bag([("e1", "070"), ("e2", "090"), (None, "040"), (None, "060")])
+
+    def test_a_flat_folder_is_dated_by_the_names_of_its_files(self, workspace, deliver):
+        def land(name, *rows):
+            deliver.csv(f"flat/{name}.csv", MONTHLY_FILE.names, rows, header=False)
+            return disability.take_months(with_inputs(workspace, disability_monthly=source))
+
+        source = Source(f"{deliver.root}/flat", month_pattern=r"_(\d{4})(\d\d)\.")
+        identity.run(workspace)
+        disability.load_roster(workspace)
+        land("ratings_202401", rating("7", 50))
+
+        months = land("ratings_202312", rating("7", 30), rating("7", 5, 20220101), rating("9", 40))
+
+        assert bag(months) == bag([(JANUARY, 1, 1, 0, 0, 0, 1, 1), (DECEMBER, 2, 3, 1, 1, 0, 0, 1)])
+        with pytest.raises(SparkRuntimeException, match="does not fit the file undated"):
+            land("undated", rating("7", 99))
+
     def test_a_bad_input_of_a_later_job_stops_the_run_before_any_write(self, workspace, deliver):
         deliver.csv("disability_roster/all.csv", ["some_other_column"], [])
         with pytest.raises(MissingColumnsError, match="ptcpnt_vet_id"):
@@ -235,6 +292,29 @@ class TestAllJobs:
         assert not (deliver.root / "warehouse").exists()
 
 
+def test_a_release_takes_the_latest_rating_and_holds_true_ties(deliver, frame):
+    def row(edipi, percentage, rated_on=None, on=2):
+        return edipi, "icn", "SCD", percentage, None, None, None, rated_on, None, day(on)
+
+    stored = [row(edipi, "old", on=1) for edipi in ("latest", "tied", "copies", "quiet", None)]
+    tied = [row("tied", "a", "5"), row("tied", "b", "5"), row("tied", "older", "9", on=1)]
+    settled = [row("latest", "won", "10"), row("latest", "lost", "9"), row("latest", "undated")]
+    settled += [row("copies", "same"), row("newer", "late")] * 2
+    table = deliver.workspace.table(DISABILITY)
+    table.overwrite(frame(DISABILITY_TABLE, *stored, row("newer", "old", on=3)))
+    table.commit(append={QUARANTINE: frame(DISABILITY_TABLE, *tied, *settled)})
+
+    first, second = (disability.release_quarantine(deliver.workspace) for _ in range(2))
+
+    assert bag(first.select("edipi", PERCENTAGE, "outcome")) == bag(
+        [("latest", "won", "released"), ("copies", "same", "released"), ("tied", "old", "held")]
+        + [("newer", "old", "superseded"), ("quiet", "old", "kept"), (None, "old", "kept")]
+    )
+    assert bag(second.drop("outcome")) == bag(first.drop("outcome")) == bag(table.read())
+    assert bag(table.read(QUARANTINE)) == bag(tied)
+    assert bag(table.read(disability.RELEASED)) == bag(settled)
+
+
 @pytest.mark.parametrize("since", [None, "", "  ", "last week"])
 def test_an_extract_refuses_to_guess_its_start(deliver, since):
     with pytest.raises(ValueError):

@@ -15,6 +15,7 @@ from musterroll.queries import (
     links,
     matching,
     person_graph,
+    storage,
     streams,
 )
 from tests.support import bag, run_sql
@@ -94,6 +95,12 @@ SQL_OF = {
     person_graph.merged_person_survivors: person_graph.MERGE_SURVIVORS_SQL,
     person_graph.pow_gap_alias_distance: person_graph.ALIAS_DISTANCES_SQL,
     matching.duplicate_participant_candidates: matching.DUPLICATE_PARTICIPANTS_SQL,
+    caregiver_reports.veteran_care_coverage: caregiver_reports.VETERAN_COVERAGE_SQL,
+    disability.disability_quarantine_release: disability.RELEASED_DISABILITY_SQL,
+    disability.monthly_folder_intake_job: disability.MONTH_COUNTS_SQL,
+    storage.association_delivery_archive_job: storage.DELIVERY_TOTALS_SQL,
+    storage.plain_folder_publish_job: storage.PUBLICATION_MANIFEST_SQL,
+    storage.storage_cleanup_job: storage.TABLE_CONTENTS_SQL,
 }
 
 CASES = [(query, archive) for query in SQL_OF for archive in ("sample", "tangled", "empty")]
@@ -101,11 +108,11 @@ CASES = [(query, archive) for query in SQL_OF for archive in ("sample", "tangled
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The columns and rows of the selected cases, worked out several at a time to use all cores."""
+    """The typed columns and the rows of the selected cases, worked out several at a time."""
 
     def run(query, archive):
         result = query(spark, archive)
-        return result.columns, bag(result)
+        return result.dtypes, bag(result)
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["query"], item.callspec.params["archive"]) for item in selected]

@@ -1,21 +1,20 @@
 """The streams batch by batch: what later files undo, and what a restart must not repeat."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from musterroll.jobs import cleanup
 from musterroll.jobs.drill import StoppingWorkspace
 from musterroll.jobs.workspace import DISABILITY
-from musterroll.operators.conform import MissingColumnsError
 from musterroll.plans.identity import SharedInstitutionCodeError
-from musterroll.queries import streams
 from musterroll.schemas import CAREGIVER_FEED, PERCENTAGE
-from musterroll.streaming import changes, edipi_match, monitors, tables
+from musterroll.streaming import changes, edipi_match, keyed, monitors, tables
 from musterroll.streaming.runner import Pace
 from tests.deliveries import BENEFITS, DEFENCE, case, day, link, rating
-from tests.support import bag, run_sql
+from tests.support import bag
 
 
 @pytest.fixture
@@ -35,15 +34,10 @@ def forget_last_batch(table):
         record.unlink()
 
 
-@pytest.mark.parametrize("rebuild_share", [0, 100], ids=["rebuilt", "refreshed"])
-def test_later_rows_clear_restore_and_remove_identities(
-    deliver, catch_up, monkeypatch, rebuild_share
-):
-    monkeypatch.setattr(tables, "REBUILD_SHARE", rebuild_share)
-
+def test_later_rows_clear_restore_and_remove_identities(deliver, catch_up):
     def identities():
         table = catch_up(tables.maintain_identities, tables.LIVE_IDENTITIES)
-        return bag(table.read().select("icn", "edipi"))
+        return bag(keyed.read(table).select("icn", "edipi"))
 
     deliver.associations(20, link("ann", DEFENCE, "e1", on=5))
     assert identities() == {("ann", "e1"): 1}
@@ -56,10 +50,29 @@ def test_later_rows_clear_restore_and_remove_identities(
     assert identities() == {("ann", "e1"): 1}
 
 
-def test_refreshing_only_touched_persons_gives_the_rebuilt_table(spark, tangled, monkeypatch):
-    monkeypatch.setattr(tables, "REBUILD_SHARE", 100)
-    expected = run_sql(tangled, streams.LIVE_IDENTITIES_SQL)[1]
-    assert bag(streams.stream_identity_table(spark, tangled)) == bag(expected)
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (tables.maintain_identities, tables.LIVE_IDENTITIES),
+        (tables.maintain_caregivers, tables.LIVE_CAREGIVERS),
+        (tables.maintain_ratings, tables.LIVE_RATINGS),
+    ],
+)
+def test_a_one_row_batch_writes_a_row_or_two_and_packing_keeps_the_table(
+    spark, deliver, catch_up, job, name
+):
+    for landed, persons in {1: [str(number) for number in range(200)], 2: ["7"]}.items():
+        deliver.associations(landed, *(link(icn, DEFENCE, f"e{icn}", on=landed) for icn in persons))
+        deliver.feed(landed, *(case(icn, on=landed) for icn in persons))
+        deliver.monthly(date(2023, 12, 31), landed, *(rating(icn, 10, landed) for icn in persons))
+        table = catch_up(job, name)
+
+    _, second = table.folders(keyed.CHANGES)
+    assert spark.read.parquet(second).count() <= 2
+    rows = bag(keyed.read(table))
+    cleanup.pack(table)
+    assert bag(keyed.read(table)) == rows
+    assert table.read(keyed.CHANGES).count() == len(rows) == 200
 
 
 def test_the_identity_stream_does_not_start_if_two_sites_share_a_code(deliver):
@@ -77,26 +90,29 @@ def test_a_late_older_record_never_overwrites_a_newer_one(deliver, catch_up):
     table = catch_up(tables.maintain_caregivers, tables.LIVE_CAREGIVERS, Pace(files_per_batch=1))
 
     assert table.version() == 2
-    assert bag(table.read().select("edipi", "status")) == {("e1", "newer"): 1}
+    assert bag(keyed.read(table).select("edipi", "status")) == {("e1", "newer"): 1}
 
 
-def test_the_feed_is_read_by_its_header_and_another_header_stops_the_stream(deliver, catch_up):
-    deliver.associations(1, link("ann", DEFENCE, "e1"))
-    deliver.csv("caregiver_feed/1.csv", ["case_id", *CAREGIVER_FEED.names[::-1]], [case("ann")])
+def test_each_feed_file_is_read_by_its_own_header(deliver, catch_up):
+    deliver.associations(1, *(link(icn, DEFENCE, icn.upper()) for icn in "abc"))
+    deliver.csv("caregiver_feed/1.csv", ["case_id", *CAREGIVER_FEED.names[::-1]], [case("a")])
+    catch_up(tables.maintain_caregivers, tables.LIVE_CAREGIVERS)
+    deliver.feed(2, case("b", "two"))
+    deliver.csv("caregiver_feed/late/3.csv", CAREGIVER_FEED.names[::-1], [case("c", "three")])
+
     table = catch_up(tables.maintain_caregivers, tables.LIVE_CAREGIVERS)
-    assert bag(table.read().select("edipi", "status")) == {("e1", "Approved"): 1}
+    matches = catch_up(edipi_match.match_edipi_reports, edipi_match.EDIPI_MATCHES)
 
-    deliver.feed(2, case("ann", "two"))
-    deliver.csv("caregiver_feed/3.csv", CAREGIVER_FEED.names[::-1], [case("ann", "three")])
-    with pytest.raises(StreamingQueryException):
-        catch_up(tables.maintain_caregivers, tables.LIVE_CAREGIVERS)
-    assert table.version() == 1
+    statuses = keyed.read(table).select("edipi", "status")
+    assert bag(statuses) == bag([("A", "Approved"), ("B", "two"), ("C", "three")])
+    assert bag(matches.read().select("edipi")) == bag("ABC")
 
 
-def test_a_feed_that_lacks_a_field_keeps_the_stream_from_starting(deliver):
+@pytest.mark.parametrize("job", [tables.maintain_caregivers, edipi_match.match_edipi_reports])
+def test_a_feed_file_that_lacks_a_field_stops_the_stream(deliver, job):
     deliver.csv("caregiver_feed/1.csv", CAREGIVER_FEED.names[:-1], [case("ann")])
-    with pytest.raises(MissingColumnsError, match="created_date"):
-        edipi_match.match_edipi_reports(deliver.workspace)
+    with pytest.raises(StreamingQueryException, match=r"1\.csv lacks the columns created_date"):
+        job(deliver.workspace).awaitTermination()
 
 
 def test_a_stream_with_an_interval_takes_files_that_land_while_it_runs(deliver):
@@ -113,8 +129,8 @@ def test_a_stream_with_an_interval_takes_files_that_land_while_it_runs(deliver):
 
 def test_a_tie_from_a_later_batch_voids_a_rating(deliver, catch_up):
     def ratings():
-        table = catch_up(tables.maintain_ratings, tables.LIVE_RATINGS)
-        return bag(table.read().select("participant_id", PERCENTAGE))
+        catch_up(tables.maintain_ratings, tables.LIVE_RATINGS)
+        return bag(tables.current_ratings(deliver.workspace).select("participant_id", PERCENTAGE))
 
     december, january = date(2023, 12, 31), date(2024, 1, 31)
     deliver.monthly(december, "a", rating("1", 10))
@@ -147,12 +163,12 @@ def test_a_replayed_batch_is_not_counted_twice(deliver, catch_up):
 
     table = catch_up(monitors.count_site_activity, monitors.SITE_ACTIVITY)
 
-    assert bag(table.read()) == {(DEFENCE, day(1).date(), 2, 0, 0, 1, day(1)): 1}
+    assert bag(keyed.read(table)) == {(DEFENCE, day(1).date(), 2, 0, 0, 1, day(1)): 1}
 
 
 def test_an_alert_is_raised_at_once_and_never_withdrawn(deliver, catch_up, frame):
     def alerts():
-        return bag(catch_up(monitors.raise_pow_alerts, monitors.POW_ALERTS).read())
+        return bag(keyed.read(catch_up(monitors.raise_pow_alerts, monitors.POW_ALERTS)))
 
     deliver.workspace.table(DISABILITY).overwrite(frame("icn string", ("bob",), (None,)))
     flagged = (link(icn, 1, "x", on=5, pow_flag="Y") for icn in ("ann", "bob", None))
@@ -169,17 +185,48 @@ def test_a_pair_is_matched_once_whichever_side_comes_first(deliver, catch_up):
     assert catch_up(edipi_match.match_edipi_reports, edipi_match.EDIPI_MATCHES).read().isEmpty()
     deliver.feed(2, case("ann", on=8), case("bob", on=8), case("bob", on=7))
     deliver.associations(2, link("ann", DEFENCE, "e1", on=1), link("bob", DEFENCE, "e2", on=15))
+    with pytest.raises(StreamingQueryException, match="stopped before version 2"):
+        stopping = StoppingWorkspace(deliver.workspace, edipi_match.EDIPI_MATCHES)
+        edipi_match.match_edipi_reports(stopping).awaitTermination()
 
     table = catch_up(edipi_match.match_edipi_reports, edipi_match.EDIPI_MATCHES)
 
     assert bag(table.read()) == bag([("ann", day(8), "e1", day(1)), ("bob", day(8), "e2", day(15))])
 
 
+def test_a_batch_opens_only_the_weeks_near_its_events(deliver, catch_up):
+    june, october = datetime(2023, 6, 1), datetime(2023, 10, 1)
+    deliver.feed(1, case("ann", created_date=june), case("bob", created_date=october))
+    table = catch_up(edipi_match.match_edipi_reports, edipi_match.EDIPI_MATCHES)
+    # A deliberately broken file in October's week: opening it would be an error.
+    (max(Path(table.path, edipi_match.EVENTS).glob("week=*")) / "broken.parquet").write_text("no")
+    deliver.associations(1, link("ann", DEFENCE, "e1", ingested_at=june), link("cy", DEFENCE, "e3"))
+
+    catch_up(edipi_match.match_edipi_reports, edipi_match.EDIPI_MATCHES)
+
+    assert bag(table.read()) == {("ann", june, "e1", june): 1}
+
+
+@pytest.mark.parametrize("companions", [0, 2])
+def test_a_row_from_the_future_makes_no_timely_row_late(deliver, catch_up, companions):
+    ahead = datetime(2024, 12, 1)
+    stray = link("stray", 1, "x", modified_at=ahead, ingested_at=ahead)
+    deliver.associations(1, stray, *[link("ann", 1, "x")] * companions)
+    if companions:
+        (deliver.root / "site_associations/1.parquet").touch()
+    catch_up(changes.route_late_rows, changes.TIMELY_CHANGES)
+    deliver.associations(2, link("bob", 1, "y", on=2))
+
+    table = catch_up(changes.route_late_rows, changes.TIMELY_CHANGES)
+
+    assert table.read(changes.SET_ASIDE).isEmpty()
+
+
 def test_forgotten_changes_leave_the_state_and_their_copies_are_set_aside(deliver, catch_up):
     early, recent = link("early", 1, "x", on=1), link("recent", 1, "x", on=20)
     deliver.associations(1, early, link("undated", 1, "x", modified_at=None))
-    deliver.associations(2, recent, link("postdated", 1, "x", on=20, modified_at=day(28)))
-    deliver.associations(3, early, {**recent, "ingested_at": day(27)})
+    deliver.associations(20, recent, link("postdated", 1, "x", on=20, modified_at=day(28)))
+    deliver.associations(27, early, {**recent, "ingested_at": day(27)})
 
     table = catch_up(changes.route_late_rows, changes.TIMELY_CHANGES, Pace(files_per_batch=1))
 

@@ -21,7 +21,7 @@ def summarise_first_half(deliver, tangled):
 
     def run(job):
         columns, rows = run_sql(tangled, "FROM site_associations")
-        log = [dict(zip(columns, row, strict=True)) for row in rows]
+        log = [dict(zip(dict(columns), row, strict=True)) for row in rows]
         deliver.associations(1, *log[::2])
         job(deliver.workspace)
         deliver.associations(1)
