@@ -95,7 +95,8 @@ def fingerprinted(
     )
     heads = save(heads.withColumn("row", F.monotonically_increasing_id()), scratch).rows
 
-    chunks = _chunks(heads.where(F.col("n_bytes") > chunk_bytes).select("row", "bytes"), chunk_bytes)
+    rests = heads.where(F.col("n_bytes") > chunk_bytes).select("row", "bytes")
+    chunks = _chunks(rests, chunk_bytes)
     dealt = chunks.repartition("row", "chunk_no")
     hashed = derive(dealt, partial(_hash_chunks, chunk_bytes, primes), ["chunk"], _HASHED)
     in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "hashes", "shifts")))

@@ -85,7 +85,12 @@ _NAMES = {
     },
 }
 
-_NOTICES = ("{}", "Licensed under {}", "Released under the {}", "This work is licensed under the {}")
+_NOTICES = (
+    "{}",
+    "Licensed under {}",
+    "Released under the {}",
+    "This work is licensed under the {}",
+)
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     (RESERVED, "All rights reserved."),

@@ -50,7 +50,8 @@ def held_out() -> Column:
 
 def toxicity_model(docs: DataFrame, location: str) -> WindowModel:
     """A model fitted to those labels of the corpus that are not held out."""
-    return train_toxicity(docs, read_table(docs.sparkSession, location, "labels").where(~held_out()))
+    labels = read_table(docs.sparkSession, location, "labels")
+    return train_toxicity(docs, labels.where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:

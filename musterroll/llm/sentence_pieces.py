@@ -45,7 +45,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, *, n_best: int
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
-    """One row per segmentation of `encode_pieces`: ``doc_id``, ``rank`` from 0, ``score``, ``ids``."""
+    """Each segmentation of `encode_pieces` as ``doc_id``, ``rank`` from 0, ``score``, ``ids``."""
 
     def changed(ids: Column, change: Column) -> Column:
         rest = F.slice(ids, change["start"] + change["length"] + 1, F.array_size(ids))

@@ -131,7 +131,8 @@ def _merged(outlines: DataFrame) -> DataFrame:
     content = (compared * variety("feature_log") + presumed) / (compared + presumed)
     presentation = variety("style_log") * (1 - F.pow(_ATTENUATION, "styles"))
     linked = F.least(F.col("link_chars") / F.greatest("chars", F.lit(1)), F.lit(1.0))
-    importance = (content + (1 - content) * presentation) * F.when(declared, 1).otherwise(1 - linked)
+    weight = F.when(declared, 1).otherwise(1 - linked)
+    importance = (content + (1 - content) * presentation) * weight
     return styles.join(features, "node", "left").withColumns(
         {"importance": importance, "mean_chars": F.col("chars") / F.col("pages")}
     )

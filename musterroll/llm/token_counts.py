@@ -76,7 +76,9 @@ def _count(rank_file: bytes, pattern: str, *columns: pa.Array) -> list[tuple]:
     return list(zip(*(_count_one(counts, *row) for row in rows)))
 
 
-def _count_one(counts: PreTokenCounts, text: str, stored: bytes | None, edits: list | None) -> tuple:
+def _count_one(
+    counts: PreTokenCounts, text: str, stored: bytes | None, edits: list[dict] | None
+) -> tuple:
     tree = CountTree.from_bytes(text, stored) if stored else CountTree.build(text, counts)
     before, reencoded = tree.n_tokens, 0
     edits = [edit for edit in edits or () if edit and edit["start"] is not None]

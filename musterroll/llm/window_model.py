@@ -212,7 +212,8 @@ class WindowModel:
             vectors = inputs.embed(weights)
 
             parts = np.array_split(rows, -(-len(starts) // _WINDOWS_AT_ONCE), axis=1)
-            logits = [gru.forward(weights, vectors[part], part != _PADDING).logits for part in parts]
+            runs = (gru.forward(weights, vectors[part], part != _PADDING) for part in parts)
+            logits = [run.logits for run in runs]
             ranked = np.lexsort([-np.concatenate(logits), owners])
             rows = rows[:, ranked[np.searchsorted(owners, np.arange(len(texts)))]]
 
@@ -286,7 +287,7 @@ def _vocabulary(
 
 
 def _telling(counts: np.ndarray, share: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that label 1 has at least eight times as often, by a Bonferroni-corrected G-test."""
+    """The terms that label 1 has over eight times as often, by a Bonferroni-corrected G-test."""
     exposure = np.array([[1 - share], [share]])
     expected = np.maximum(counts.sum(axis=0), 1) * exposure
     surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)

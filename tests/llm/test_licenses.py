@@ -53,7 +53,7 @@ def test_the_cosine_is_that_of_the_tf_idf_vectors(scan):
 
 def test_statements_are_found_in_comments_and_at_the_end_of_long_texts(scan):
     def header(name, mark):
-        notice = f"Copyright 2020 Example Inc. All rights reserved.\n\n{fill(longest_wording(name))}"
+        notice = f"Copyright Example Inc. All rights reserved.\n\n{fill(longest_wording(name))}"
         return indent(notice, mark, lambda line: True) + "\nimport os\n" + prose(Random(0), 500)
 
     names = ["MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-3.0"]
@@ -68,7 +68,8 @@ def test_statements_are_found_in_comments_and_at_the_end_of_long_texts(scan):
 
 
 def test_a_licence_file_in_numbered_paragraphs_is_matched_as_a_whole(scan):
-    text = re.sub(r" (Redistributions|Neither|THIS SOFTWARE IS)", r"\n\n1. \1", longest_wording("BSD-3-Clause"))
+    clause = r" (Redistributions|Neither|THIS SOFTWARE IS)"
+    text = re.sub(clause, r"\n\n1. \1", longest_wording("BSD-3-Clause"))
     [row] = scan(("COPYING.txt", f"Copyright (c) 2020, Example\nAll rights reserved.\n\n{text}"))
     assert row.license == "BSD-3-Clause"
 

@@ -56,7 +56,8 @@ def test_odd_rows_have_defined_results(docs_of):
         *[(1, None), (2, ""), (3, "ok\n\n \t\nok\n"), (4, "ok!\n\n \t"), (None, "ok!\nnew")],
         *[(5, "twice"), (5, "twice"), (6, long), (7, long + " end")],
     ).withColumn("n_chars", F.lit(-1))
-    expected = [(1, "", 1), (2, "", 1), (3, "ok\n\n \t\n", 5), (4, "ok!\n\n \t", 3), (None, "new", 2)]
+    expected = [(1, "", 1), (2, "", 1), (3, "ok\n\n \t\n", 5)]
+    expected += [(4, "ok!\n\n \t", 3), (None, "new", 2)]
     expected += [(5, "twice", 1), (5, "twice", 1), (6, long, 1), (7, "", 1)]
     assert bag(dedup_lines(docs).drop("removed_lines")) == bag(expected)
 
@@ -76,7 +77,8 @@ def test_the_query_leaves_no_line_twice_and_runs_no_python(spark, sample, monkey
     monkeypatch.setattr(Scratch, "save", spy)
     result = queries.deduplicated_lines(spark, sample)
 
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, planned(result)]))
+    plans.append(planned(result))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
     rows, texts = result.collect(), dict(corpus_sql(sample, "SELECT doc_id, text FROM documents"))
     lines = [line for row in rows for line in row.text.split("\n") if line.strip()]
     assert len(rows) == len(texts) and len(lines) == len(set(lines))

@@ -26,10 +26,10 @@ def test_every_stage_takes_effect(run_on):
     footer = prose(random, 12)
     clean = {doc_id: prose(random, 200) for doc_id in range(60)}
     # An insult that is made up for the test.
-    rude = {doc_id: f"{prose(random, 9)} grumblok {prose(random, 190)}" for doc_id in range(60, 100)}
+    rude = {n: f"{prose(random, 9)} grumblok {prose(random, 190)}" for n in range(60, 100)}
     docs = [(doc_id, f"{text}\n{footer}", None) for doc_id, text in (clean | rude).items()]
     reflowed = clean[1].replace(" ", "\t")
-    docs += [docs[5], (100, reflowed, None), (101, None, None), (102, "", "other"), (None, " ", None)]
+    docs += [docs[5], (100, reflowed, None), (101, None, None), (102, "", "x"), (None, " ", None)]
 
     encoded = run_on(docs, [(doc_id, int(doc_id in rude)) for doc_id in range(100)])
 

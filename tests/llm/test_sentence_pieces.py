@@ -42,7 +42,8 @@ def test_the_search_lists_all_segmentations_in_order_of_cost():
             yield []
         for end in range(1, len(text) + 1):
             if text[:end] in vocabulary.pieces:
-                yield from ([vocabulary.pieces[text[:end]], *rest] for rest in every_way(text[end:]))
+                first = vocabulary.pieces[text[:end]]
+                yield from ([first, *rest] for rest in every_way(text[end:]))
 
     words = [b" there", " né".encode(), b"  aaa"]
     expected = sorted((vocabulary.costs[ids].sum(), ids) for ids in every_way(b"".join(words)))

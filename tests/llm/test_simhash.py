@@ -23,7 +23,8 @@ def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, 1))] if words else []
     hashes = [f"{xxh64_intdigest(' '.join(shingle).encode(), 42):064b}" for shingle in shingles]
-    return sum(1 << 63 - at for at, bits in enumerate(zip(*hashes)) if bits.count("1") > len(bits) / 2)
+    majorities = (bits.count("1") > len(bits) / 2 for bits in zip(*hashes))
+    return sum(is_set << 63 - at for at, is_set in enumerate(majorities))
 
 
 def distance(one, other):

@@ -19,7 +19,8 @@ PAGES = "page_id long, url string, html string"
 def extract(frame):
     def texts(*pages):
         rows = frame(PAGES, *((number, *page) for number, page in enumerate(pages)))
-        return [row.text for row in sorted(extract_main_text(with_clashing_columns(rows)).collect())]
+        extracted = extract_main_text(with_clashing_columns(rows))
+        return [row.text for row in sorted(extracted.collect())]
 
     return texts
 
@@ -44,7 +45,7 @@ def test_markup_is_read_as_a_browser_would(html, blocks):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"<>/=\"'&! x", "<div", "<p>", "</div>", "<li>", "<svg>", "<!--"])))
+@given(st.lists(st.sampled_from([*"<>/=\"'&! x", *"<div <p> </div> <li> <svg> <!--".split()])))
 def test_any_soup_of_tags_gives_a_tree_with_parents_first(parts):
     nodes = PageTree("host", "".join(parts)).nodes
     assert all(node.parent < index for index, node in enumerate(nodes))
@@ -90,7 +91,7 @@ def test_declared_furniture_goes_even_though_it_varies(extract):
         return (
             f"<body class=comments-open><div class='page has-sidebar'>{''.join(map(junk, around))}"
             f"<article><header><h1>Title {'x' * number}</h1></header><p>Body {'y' * number}</p>"
-            f"{junk('div class=ad')}</article><section id=comments>{junk('article')}</section></div>"
+            f"{junk('div class=ad')}</article><section id=comments>{junk('article')}</section>"
         )
 
     texts = extract(*((f"http://site.example/{number}", page(number)) for number in (1, 2)))

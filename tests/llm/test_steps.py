@@ -34,7 +34,8 @@ def test_offsets_run_through_the_buckets_of_each_key(spark):
     rows = spark.range(200).withColumn("key", F.nullif(F.col("id") % 2, F.lit(0)))
     bucket = F.floor(F.col("id") / 7)
     placed = with_offset(rows, "offset", F.col("id"), keys=["key"], bucket=bucket, order=["id"])
-    assert bag(placed.select("id", "offset")) == bag((n, sum(range(n % 2, n, 2))) for n in range(200))
+    expected = ((number, sum(range(number % 2, number, 2))) for number in range(200))
+    assert bag(placed.select("id", "offset")) == bag(expected)
 
 
 @pytest.mark.usefixtures("either_join")

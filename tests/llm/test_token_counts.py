@@ -71,7 +71,8 @@ def test_stored_trees_spare_all_but_the_surroundings_of_later_edits(docs_of, fra
     first, second = sorted(count_tokens(with_edits(stored, log)).collect())
 
     edited = "Hi " + long[:300_000] + long[300_010:]
-    assert (first.text, first.n_tokens_before, first.n_tokens) == (edited, whole(long), whole(edited))
+    assert first.text == edited
+    assert (first.n_tokens_before, first.n_tokens) == (whole(long), whole(edited))
     assert 0 < first.reencoded_chars < 600
     assert (second.n_tokens, second.n_edits, second.reencoded_chars) == (3, 0, 0)
 

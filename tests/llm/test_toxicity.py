@@ -79,6 +79,6 @@ def test_the_query_is_accurate_on_the_labels_that_it_holds_out(spark, data_root)
     rows = queries.toxicity_scores(spark, folder).collect()
 
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
-    outcomes = bag((labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels)
+    outcomes = bag((labels.get(row.doc_id), row.predicted) for row in rows if row.held_out)
     hits, false_alarms, misses = outcomes[1, 1], outcomes[0, 1], outcomes[1, 0]
     assert 2 * hits / (2 * hits + false_alarms + misses) > 0.9
