@@ -18,7 +18,7 @@ def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> We
         "recurrent": random.normal(0, 0.5 * hidden**-0.5, (2, 3 * hidden, hidden)),
         "gate_bias": np.zeros((2, 3 * hidden, 1)),
         "query": random.normal(0, hidden**-0.5, 2 * hidden),
-        "bias": np.zeros(1),
+        "bias": np.full(1, -2.0),
     }
     # Attention starts out on the states that speak for the label.
     weights["output"] = weights["query"].copy()

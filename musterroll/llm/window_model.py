@@ -40,6 +40,7 @@ class Design:
     batch: int = 32
     rate: float = 0.01
     word_dropout: float = 0.15
+    embedding_decay: float = 40.0
     label_noise: float = 0.03
     seed: int = 0
 
@@ -198,6 +199,7 @@ class WindowModel:
         """
         design, weights = self.design, self.weights
         optimiser = gru.Adam(weights)
+        anchors = {name: weights[name].copy() for name in ("words", "grams")}
         classes = [examples[labels[examples] == label] for label in (0, 1)]
         interest = np.full(len(labels), 0.3)
 
@@ -208,7 +210,9 @@ class WindowModel:
             texts = np.concatenate([draw(some) for some in classes])
             starts, owners = inputs.windows(texts, design)
             rows = inputs.read(starts, texts[owners], design)
-            rows[(random.random(rows.shape) < design.word_dropout) & (rows != _PADDING)] = _UNKNOWN
+            # Hiding words makes the network learn all telling ones, but it must end on true texts.
+            hidden = design.word_dropout if 2 * step < design.steps else 0
+            rows[(random.random(rows.shape) < hidden) & (rows != _PADDING)] = _UNKNOWN
             vectors = inputs.embed(weights)
 
             parts = np.array_split(rows, -(-len(starts) // _WINDOWS_AT_ONCE), axis=1)
@@ -223,7 +227,11 @@ class WindowModel:
             by_weights, by_inputs = gru.gradients(weights, run, by_logit / len(texts))
             by_row = _sum_by(rows.ravel(), by_inputs.reshape(rows.size, -1), len(vectors))
             by_weights |= inputs.embedding_gradients(weights, by_row)
-            optimiser.step(by_weights, design.rate * min(1, 2 * (1 - step / design.steps)))
+            rate = design.rate * min(1, 2 * (1 - step / design.steps))
+            optimiser.step(by_weights, rate)
+            # Embeddings are drawn back to their start, or they would learn single texts by heart.
+            for name, start in anchors.items():
+                weights[name] += rate * design.embedding_decay * (start - weights[name])
         weights["bias"] += np.log(len(classes[1]) / len(classes[0]))
 
 
