@@ -124,8 +124,11 @@ def _concatenate(primes: Sequence[int], left: Column, right: Column) -> Column:
 def _chunks(rows: DataFrame, chunk_bytes: int) -> DataFrame:
     """One row per ``chunk`` of the column ``bytes``, which has one even if it is empty."""
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length("bytes"), F.lit(1)), F.lit(chunk_bytes))
-    chunks = F.transform(starts, lambda start: F.substring("bytes", start, chunk_bytes))
-    return rows.select("*", F.posexplode(chunks).alias("chunk_no", "chunk")).drop("bytes")
+    return (
+        rows.select("*", F.posexplode(starts).alias("chunk_no", "start"))
+        .withColumn("chunk", F.substring("bytes", F.col("start"), chunk_bytes))
+        .drop("bytes", "start")
+    )
 
 
 def _compare(chunks: DataFrame, scratch: Scratch) -> Saved:
