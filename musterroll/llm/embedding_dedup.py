@@ -74,7 +74,7 @@ def embedding_duplicates(
         degrees = save(found.groupBy("node").agg(F.sum("links").alias("links")), scratch)
 
         nodes = distinct.select("digest", "first_id", "copies", "node", F.col("node").alias("root"))
-        nodes = follow(attach(nodes, degrees, ["node"]), roots, "root", spread="node")
+        nodes = follow(attach(nodes, degrees, ["node"]), roots, "root")
         names = save(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")), scratch)
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         outcomes = attach(nodes, names, ["root"], spread=["node"]).select(

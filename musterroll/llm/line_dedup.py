@@ -4,9 +4,9 @@ Distinct lines get MinHash signatures of their character shingles. Lines that ag
 share a bucket, bucket mates are linked if their exact Jaccard similarity is high enough, and
 union-find turns the links into components.
 
-Mates are not paired off wholesale. All first meet their bucket's leader, which settles a group of
-near copies in linear time. The only pairs that can still matter then lie in different components,
-and an exact bound rules out most of those before they are formed.
+Mates are not paired off wholesale. Each line first meets only its most central mate, which settles
+a group of near copies in linear time. The only pairs that can still matter then lie in different
+components, and an exact bound rules out most of those before they are formed.
 """
 
 from dataclasses import dataclass
@@ -28,12 +28,12 @@ from musterroll.llm.steps import (
     with_text,
 )
 from musterroll.llm.union_find import find_roots, follow
-from musterroll.operators.joins import join_on
 from musterroll.operators.reuse import reusable
 from musterroll.sources.scratch import Scratch
 
 _WHITE_SPACE = " \t\n\v\f\r"
-_PARITY_WORDS = 16
+_PARITY = [f"parity_{word}" for word in range(32)]
+_LENDERS = 8
 
 
 @dataclass(frozen=True)
@@ -70,8 +70,9 @@ def drop_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
     """``docs`` with the texts of `dedup_lines`, less the documents that lost all their content."""
     untouched = F.array_size("removed_lines") == 0
     doc = F.when(untouched, F.col("doc")).otherwise(with_text(docs, F.col("text")))
-    remaining = _rewritten(docs, likeness).where(untouched | _has_content("text"))
-    return remaining.select(doc.alias("doc")).select("doc.*")
+    rows = _rewritten(docs, likeness).select(doc.alias("doc"), untouched.alias("untouched"))
+    # Pushed any further down, the filter would split each text again for every one of its lines.
+    return reusable(rows).where(F.col("untouched") | _has_content("doc.text")).select("doc.*")
 
 
 def _rewritten(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -106,97 +107,97 @@ def _removals(docs: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFram
     suspects = repeated.union(mates.select("id", F.lit(True))).groupBy("id")
     suspects = save(suspects.agg(F.bool_or("has_mates").alias("has_mates")), scratch)
     places = attach(lines, suspects, ["id"], "inner")
-    places = save(places.withColumn("line", F.when(F.col("has_mates"), F.col("line"))), scratch).rows
+    places = places.withColumn("line", F.when(F.col("has_mates"), F.col("line")))
+    places = save(places, scratch).rows
     texts = save(places.where("has_mates").select("id", "line").dropDuplicates(["id"]), scratch)
 
-    followers = mates.where("id != leader")
-    roots = find_roots(_verified(followers.select("id", "leader"), texts, likeness), scratch)
-    unsettled = _open_pairs(followers.select("bucket", "id"), roots, texts, likeness, scratch)
-    roots = find_roots(_verified(unsettled, texts, likeness), scratch, roots)
+    roots = find_roots(_verified(_central_mates(mates, scratch), texts, likeness), scratch)
+    unsettled = _open_pairs(mates, roots, texts, likeness, scratch)
+    links = save(_verified(save(unsettled, scratch).rows, texts, likeness), scratch).rows
+    roots = find_roots(links, scratch, roots)
 
     # The fields of `place` are in order of precedence.
-    place = F.struct(F.isnull("doc_id").alias("no_id"), *ROW_KEY, "line_no").alias("place")
-    places = follow(places.select("id", place), roots, "id", spread="place")
-    firsts = save(places.groupBy("id").agg(F.min("place").alias("first")), scratch)
+    place = F.struct(F.isnull("doc_id").alias("no_id"), *ROW_KEY, "line_no")
+    firsts = places.groupBy("id").agg(F.min(place).alias("place"))
+    firsts = follow(save(firsts, scratch).rows, roots, "id").groupBy("id")
+    staying = firsts.agg(F.min("place").alias("place")).select("place.*")
+    removed = F.array_except(F.collect_set("line_no"), F.collect_set("stays"))
     return (
-        attach(places, firsts, ["id"], spread=["place"])
-        .where(F.col("place") != F.col("first"))
-        .groupBy("place.doc_id", "place.variant")
-        .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed_lines"))
+        places.unionByName(staying.withColumnRenamed("line_no", "stays"), allowMissingColumns=True)
+        .groupBy(*ROW_KEY)
+        .agg(F.sort_array(removed).alias("removed_lines"))
+        .where(F.array_size("removed_lines") > 0)
     )
 
 
-def _code_points(line: str) -> Column:
-    """Four bytes a character, so that taking a shingle does not walk the line from its start."""
-    return F.encode(line, "UTF-32")
-
-
-def _shingle_starts(points: str, likeness: Likeness) -> Column:
-    last = F.greatest(F.octet_length(points) - 4 * likeness.shingle_chars + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(4))
+def _signed(distinct: DataFrame, likeness: Likeness) -> DataFrame:
+    """Replace each line by its ``buckets``.
 
+    This is one-permutation hashing (Li et al. 2012): a shingle's hash picks the one bin whose
+    minimum it may lower. An empty bin borrows from others in a fixed order (Shrivastava 2017).
+    """
+    random, rows = Random(0), likeness.band_rows
+    bins = [f"bin_{number}" for number in range(likeness.bands * rows)]
+    minima = (f"min(hash) FILTER (WHERE bin = {at}) AS {name}" for at, name in enumerate(bins))
+    values = [F.coalesce(own, *random.choices(bins, k=_LENDERS), "least") for own in bins]
+    buckets = (F.xxhash64(F.lit(at), *values[at : at + rows]) for at in range(0, len(bins), rows))
+
+    # In UTF-16 units, unlike in characters, taking a shingle does not walk the line from its start.
+    width = 2 * likeness.shingle_chars
+    last_start = F.greatest(F.octet_length("units") - width + 1, F.lit(1))
+    return (
+        distinct.select("id", "copies", F.encode("line", "UTF-16BE").alias("units"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(2))))
+        .withColumn("hash", F.xxhash64(F.substring("units", F.col("start"), width)))
+        .withColumn("bin", F.shiftrightunsigned("hash", 1) % len(bins))
+        .groupBy("id")
+        .agg(F.first("copies").alias("copies"), F.min("hash").alias("least"), *map(F.expr, minima))
+        .select("id", "copies", F.array(*buckets).alias("buckets"))
+    )
 
-def _shingle(points: str, start: Column, likeness: Likeness) -> Column:
-    return F.substring(points, start, 4 * likeness.shingle_chars)
 
+def _bucket_mates(signed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``bucket`` that several lines share, with their number as ``lines`` and every ``id``."""
+    entries = signed.select("id", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("lines")).where("lines > 1")
+    return save(attach(entries, save(shared, scratch), ["bucket"], "inner"), scratch).rows
 
-def _shingle_set(points: str, likeness: Likeness) -> Column:
-    starts = _shingle_starts(points, likeness)
-    return F.array_distinct(
-        F.transform(starts, lambda start: _shingle(points, start, likeness).cast("string"))
-    )
 
+def _central_mates(mates: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pair each line with the mate that has the most mates itself, as an original does.
 
-def _signed(distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """Replace each line by its ``buckets``. Odd multipliers permute the 31-bit shingle hashes."""
-    random, low_bits, rows = Random(0), (1 << 31) - 1, likeness.band_rows
-    names = [f"least_{number}" for number in range(likeness.bands * rows)]
-    minima = (
-        F.min((F.col("hash") * (random.getrandbits(31) | 1)).bitwiseAND(low_bits)).alias(name)
-        for name in names
-    )
-    buckets = (F.xxhash64(F.lit(at), *names[at : at + rows]) for at in range(0, len(names), rows))
-    shingle_hash = F.xxhash64(_shingle("points", F.col("start"), likeness)).bitwiseAND(low_bits)
+    A line with one mate in one bucket has mostly met it by chance, and is left to the bound.
+    """
+    centrality = mates.groupBy("id").agg(F.sum("lines").alias("centrality")).where("centrality > 2")
+    mates = save(attach(mates, save(centrality, scratch), ["id"], "inner"), scratch).rows
+    leaders = mates.groupBy("bucket").agg(F.max(F.struct("centrality", "id")).alias("leader"))
     return (
-        distinct.select("id", "copies", _code_points("line").alias("points"))
-        .withColumn("start", F.explode(_shingle_starts("points", likeness)))
-        .select("id", "copies", shingle_hash.alias("hash"))
-        .groupBy("id", "copies")
-        .agg(*minima)
-        .select("id", "copies", F.array(*buckets).alias("buckets"))
+        attach(mates, save(leaders, scratch), ["bucket"], "inner")
+        .where("id != leader.id")
+        .groupBy("id")
+        .agg(F.max("leader")["id"].alias("other"))
     )
 
 
-def _bucket_mates(signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``bucket`` that several lines share, with every ``id`` in it and its ``leader``."""
-    entries = signed.select("id", F.explode("buckets").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min("id").alias("leader"), F.count("*").alias("lines"))
-        .where("lines > 1")
-        .drop("lines")
-    )
-    mates = attach(entries, save(shared, scratch), ["bucket"], "inner")
-    return save(mates, scratch).rows
+def _shingles(line: str, likeness: Likeness) -> Column:
+    """The distinct shingles of a line; a shorter line is its own."""
+    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{likeness.shingle_chars}}}))."), 1)
+    is_short = F.length(line) < likeness.shingle_chars
+    return F.when(is_short, F.array(line)).otherwise(F.array_distinct(found))
 
 
 def _verified(pairs: DataFrame, texts: Saved, likeness: Likeness) -> DataFrame:
-    """The pairs of ids whose lines reach the threshold in the Jaccard similarity of shingles."""
-    one, other = pairs.columns
-    pairs = pairs.select(F.least(one, other).alias("id"), F.greatest(one, other).alias("other"))
-    pairs = attach(pairs.distinct(), texts, ["id"]).toDF("first", "id", "first_line")
-    pairs = attach(pairs, texts, ["id"])
-    sets = pairs.withColumns(
-        {"left": _code_points("first_line"), "right": _code_points("line")}
-    ).withColumns({side: _shingle_set(side, likeness) for side in ("left", "right")})
+    """The pairs of ``id`` and ``other`` whose Jaccard similarity reaches the threshold."""
+    pairs = attach(attach(pairs, texts, ["id"]).toDF("other", "id", "other_line"), texts, ["id"])
+    sets = pairs.withColumns({line: _shingles(line, likeness) for line in ("line", "other_line")})
     sizes = sets.select(
-        "first",
         "id",
-        F.array_size(F.array_intersect("left", "right")).alias("common"),
-        (F.array_size("left") + F.array_size("right")).alias("total"),
+        "other",
+        F.array_size(F.array_union("line", "other_line")).alias("either"),
+        (F.array_size("line") + F.array_size("other_line")).alias("total"),
     )
-    similarity = F.col("common") / (F.col("total") - F.col("common"))
-    return reusable(sizes).where(similarity >= likeness.threshold).select("first", "id")
+    similarity = (F.col("total") - F.col("either")) / F.col("either")
+    return reusable(sizes).where(similarity >= likeness.threshold).select("id", "other")
 
 
 def _open_pairs(
@@ -204,10 +205,11 @@ def _open_pairs(
 ) -> DataFrame:
     """The bucket mates in different components that may reach the threshold.
 
-    Only the lines outside a bucket's largest component look for partners. The number of bits in
-    which two parity maps differ is at most the number of shingles that only one line has.
+    Only the lines outside a bucket's largest component look for partners, and a pair counts in the
+    first of its buckets. Two parity maps differ in no more bits than there are shingles that only
+    one of the lines has.
     """
-    members = follow(members.withColumn("root", F.col("id")), roots, "root", spread="bucket")
+    members = follow(members.withColumn("root", F.col("id")), roots, "root")
     divided = (
         members.groupBy("bucket", "root")
         .count()
@@ -219,36 +221,39 @@ def _open_pairs(
         )
         .where("components > 1")
     )
-    members = attach(members, save(divided, scratch), ["bucket"], "inner", spread=["id"])
-    wanted = attach(texts.rows, save(members.select("id").distinct(), scratch), ["id"], "left_semi")
-    members = attach(members, save(_parity_maps(wanted, likeness), scratch), ["id"], "inner")
-
-    line = F.struct("id", "root", "shingles", "parity")
+    members = attach(members, save(divided, scratch), ["bucket"], "inner")
+    members = save(members, scratch).rows
+    wanted = save(members.groupBy("id").agg(F.collect_list("bucket").alias("buckets")), scratch)
+    maps = _parity_maps(attach(texts.rows, wanted, ["id"], "inner"), likeness)
+    members = attach(members, save(maps, scratch), ["id"], "inner")
+    # Without checks for null, the join's code is small enough for the JVM to compile.
+    members = members.fillna(0, _PARITY)
+
+    line = ["id", "root", "buckets", "shingles", *_PARITY]
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    seekers = members.where("root != largest").select("bucket", every_part, line.alias("x"))
-    own_part = F.pmod("id", "parts").alias("part")
-    partners = members.select("bucket", own_part, "largest", line.alias("y"))
+    seekers = members.where("root != largest").select("bucket", every_part, *line)
+    partners = members.select("bucket", F.pmod("id", "parts").alias("part"), "largest", *line)
+    partners = partners.withColumnsRenamed({name: f"other_{name}" for name in line})
 
-    x, y, threshold = F.col("x"), F.col("y"), likeness.threshold
-    words = (x["parity"][word].bitwiseXOR(y["parity"][word]) for word in range(_PARITY_WORDS))
-    unshared, total = reduce(add, map(F.bit_count, words)), x["shingles"] + y["shingles"]
-    return (
-        join_on(seekers, partners, ["bucket", "part"])
-        .where((y["root"] == F.col("largest")) | (x["root"] < y["root"]))
-        .where((total - unshared) / (total + unshared) >= threshold)
-        .select(x["id"].alias("id"), y["id"].alias("other"))
-    )
+    unshared = reduce(add, (F.expr(f"bit_count({word} ^ other_{word})") for word in _PARITY))
+    total = F.col("shingles") + F.col("other_shingles")
+    # A similarity of t leaves (1 - t) / (1 + t) of all shingles unshared; one more covers rounding.
+    allowed = total * ((1 - likeness.threshold) / (1 + likeness.threshold)) + 1
+    in_turn = F.expr("other_root = largest OR root < other_root")
+    first_bucket = F.col("bucket") <= F.array_min(F.array_intersect("buckets", "other_buckets"))
+    pairs = seekers.join(partners, ["bucket", "part"])
+    pairs = pairs.where(in_turn & (unshared < allowed) & first_bucket)
+    return pairs.select("id", F.col("other_id").alias("other"))
 
 
 def _parity_maps(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Count each line's distinct ``shingles``, and let each of them flip one bit of ``parity``."""
-    word = F.pmod(F.shiftright("hash", 6), F.lit(_PARITY_WORDS))
-    bit = F.expr("shiftleft(1L, int(hash & 63))")
-    flips = (F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_PARITY_WORDS))
+    """Count each line's distinct ``shingles``, and let each of them flip one bit of `_PARITY`."""
+    flips = (f"bit_xor(bit) FILTER (WHERE word = {at})" for at in range(len(_PARITY)))
+    words = (F.expr(f"coalesce({flip}, 0) AS {name}") for flip, name in zip(flips, _PARITY))
     return (
-        texts.select("id", _code_points("line").alias("points"))
-        .select("id", F.explode(_shingle_set("points", likeness)).alias("shingle"))
-        .select("id", F.xxhash64("shingle").alias("hash"))
-        .groupBy("id")
-        .agg(F.count("*").alias("shingles"), F.array(*flips).alias("parity"))
+        texts.withColumn("shingle", F.explode(_shingles("line", likeness)))
+        .withColumn("place", F.pmod(F.hash("shingle"), F.lit(64 * len(_PARITY))))
+        .selectExpr("id", "buckets", "place div 64 AS word", "shiftleft(1L, place % 64) AS bit")
+        .groupBy("id", "buckets")
+        .agg(F.count("*").alias("shingles"), *words)
     )

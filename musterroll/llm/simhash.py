@@ -92,7 +92,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, scratch: Sc
 
     distinct = save(rows.select("fingerprint").distinct(), scratch).rows
     roots = find_roots(spanning_links(distinct, max_distance, scratch), scratch)
-    rows = follow(rows.withColumn("root", F.col("fingerprint")), roots, "root", spread="row")
+    rows = follow(rows.withColumn("root", F.col("fingerprint")), roots, "root", "row")
     first = F.min(F.struct(*id_order(), "variant", "row")).alias("first")
     firsts = save(rows.groupBy("root").agg(first), scratch)
     return attach(rows, firsts, ["root"], spread=["row"]).select(
@@ -165,7 +165,8 @@ def _cells(table: DataFrame, max_distance: int) -> DataFrame:
     offsets = [distances[1 + pivot] - distances[0] for pivot in range(_CELL_PIVOTS)]
     digests = {f"g{g}": F.xxhash64(F.lit(g), *offsets[g::groups]) for g in range(groups)}
     cells = (F.xxhash64(*chosen) for chosen in combinations(digests, _AGREEING_GROUPS))
-    return table.withColumns(digests).select("fingerprint", F.explode(F.array(*cells)).alias("cell"))
+    cell = F.explode(F.array(*cells)).alias("cell")
+    return table.withColumns(digests).select("fingerprint", cell)
 
 
 def _link_tiles(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,10 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -16,16 +14,18 @@ SALTS = 256
 ROW_KEY = ("doc_id", "variant")
 
 _ROW_OVERHEAD_BYTES = 32
+_HASHED_BYTES_PER_TASK = 16 << 20
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Saved:
-    """Rows in the shared folder, with their number and their uncompressed size in bytes."""
+    """Rows in the shared folder, their number, their bytes unpacked, and the columns with nulls."""
 
     rows: DataFrame
     count: int
     size: int
+    with_nulls: frozenset[str]
 
 
 def save(rows: DataFrame, scratch: Scratch) -> Saved:
@@ -34,14 +34,16 @@ def save(rows: DataFrame, scratch: Scratch) -> Saved:
     What is written survives a lost executor, so Spark may free the shuffle files behind it at once.
     """
     width = sum((_bytes(F.col(f.name), f.dataType) for f in rows.schema), _ROW_OVERHEAD_BYTES)
+    nulls = F.array_compact(F.array(*(F.when(F.bool_or(F.isnull(c)), c) for c in rows.columns)))
+    measures = {"count": F.count("*"), "size": F.sum(width), "nulls": nulls}
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLE_FILES)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        written, totals = scratch.save_measured(rows, count=F.count("*"), size=F.sum(width))
+        written, totals = scratch.save_measured(rows, **measures)
     finally:
         settings.set(_FREE_SHUFFLE_FILES, before)
-    return Saved(written, totals["count"], totals["size"] or 0)
+    return Saved(written, totals["count"], totals["size"] or 0, frozenset(totals["nulls"]))
 
 
 def save_result(rows: DataFrame, label: str) -> Saved:
@@ -74,30 +76,30 @@ def attach(
 ) -> DataFrame:
     """Join ``rows`` to saved ``values``, which have few rows per key. Null keys match each other.
 
-    Values whose measured size is within the session's broadcast threshold are broadcast. Larger ones
+    Values that measure no more than the session's broadcast threshold are broadcast. Larger ones
     are shuffled, in a join that adaptive execution can split. Rows that are cheap to read twice can
     be salted as well: ``spread`` names columns that vary among a hot key's rows, they pick one of
     `SALTS` salts, and a key's values are copied only to the salts that occur.
     """
-    if values.size <= _broadcast_threshold(rows.sparkSession):
-        return _join(rows, F.broadcast(values.rows), keys, how)
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str], kind: str) -> DataFrame:
+        twins = {key: f"_right_{key}" for key in on}
+        # Plain equality sorts faster, and is the same thing where the values have no null.
+        same = (f"{key} {'<=>' if key in values.with_nulls else '='} {twins[key]}" for key in on)
+        joined = left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join(same)), kind)
+        return joined.drop(*twins.values())
+
     # Spark would judge by the size of the files, which says little about compressed rows.
-    large = values.rows.hint("merge")
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if values.size <= settings.autoBroadcastJoinThreshold():
+        return join(rows, F.broadcast(values.rows), keys, how)
+    fits_in_tasks = values.size <= _HASHED_BYTES_PER_TASK * settings.numShufflePartitions()
+    large = values.rows.hint("shuffle_hash" if fits_in_tasks else "merge")
     if not spread:
-        return _join(rows, large, keys, how)
+        return join(rows, large, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS)))
-    copies = _join(salted.select(*keys, "_salt").distinct(), large, keys, "inner")
-    return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    twins = {key: f"_right_{key}" for key in keys}
-    same = reduce(and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
+    copies = join(salted.select(*keys, "_salt").distinct(), large, keys, "inner")
+    return join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_offset(
@@ -151,7 +153,7 @@ def boxed(docs: DataFrame) -> DataFrame:
 
 
 def with_text(docs: DataFrame, text: Column) -> Column:
-    """The struct ``doc`` of the `boxed` ``docs`` with a new text, and ``n_chars`` if it has that."""
+    """The struct ``doc`` of the `boxed` ``docs`` with a new text, and its ``n_chars`` if any."""
     doc = F.col("doc").withField("text", text)
     if "n_chars" not in docs.columns:
         return doc

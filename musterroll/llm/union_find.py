@@ -1,5 +1,7 @@
 """Union-find over a table of links, in DataFrame operations only."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +18,24 @@ def find_roots(links: DataFrame, scratch: Scratch, known: Saved | None = None) -
     paths that this forms are compressed, and the links are restated between the roots that remain.
     Their number at least halves in two passes. ``known`` is an earlier result to carry on from.
     """
-    links = links.toDF("node", "root")
-    pending = save(_between_roots(links, known) if known else _downhill(links), scratch)
+    pending = save(_downhill(links.toDF("node", "root")), scratch)
+    if known:
+        pending = _save_at_most(_between_roots(pending.rows, known), pending.count, scratch)
     while pending.count:
         hooks = pending.rows.groupBy("node").agg(F.min("root").alias("root"))
         hooked = _compress(_save_at_most(hooks, pending.count, scratch), scratch)
         pending = _save_at_most(_between_roots(pending.rows, hooked), pending.count, scratch)
         if known:
-            merged = follow(known.rows, hooked, "root", spread="node").unionByName(hooked.rows)
+            merged = follow(known.rows, hooked, "root").unionByName(hooked.rows)
             hooked = _save_at_most(merged, known.count + hooked.count, scratch)
         known = hooked
     return known or pending
 
 
-def follow(rows: DataFrame, roots: Saved, column: str, *, spread: str) -> DataFrame:
-    """Replace the nodes in ``column`` by their roots. ``spread`` varies among one node's rows."""
+def follow(rows: DataFrame, roots: Saved, column: str, *spread: str) -> DataFrame:
+    """Replace the nodes in ``column`` by their roots. For ``spread``, see `attach`."""
     renamed = roots.rows.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    found = attach(rows, Saved(renamed, roots.count, roots.size), [column], spread=[spread])
+    found = attach(rows, replace(roots, rows=renamed), [column], spread=spread)
     return found.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
@@ -42,20 +45,19 @@ def _downhill(links: DataFrame) -> DataFrame:
 
 
 def _between_roots(links: DataFrame, roots: Saved) -> DataFrame:
-    links = follow(links, roots, "node", spread="root")
-    return _downhill(follow(links, roots, "root", spread="node"))
+    return _downhill(follow(follow(links, roots, "node"), roots, "root"))
 
 
 def _compress(parents: Saved, scratch: Scratch) -> Saved:
     """Point every node at its grandparent, which halves all paths, until none is left to halve."""
     while True:
-        rows = follow(parents.rows.withColumn("was", F.col("root")), parents, "root", spread="node")
+        rows = follow(parents.rows.withColumn("was", F.col("root")), parents, "root")
         rows, totals = scratch.save_measured(
             rows.coalesce(_tasks(parents.count)), moved=F.bool_or(F.col("root") != F.col("was"))
         )
         if not totals["moved"]:
             return parents
-        parents = Saved(rows.drop("was"), parents.count, parents.size)
+        parents = replace(parents, rows=rows.drop("was"))
 
 
 def _save_at_most(rows: DataFrame, count: int, scratch: Scratch) -> Saved:
