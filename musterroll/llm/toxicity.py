@@ -5,7 +5,7 @@ from math import log
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterroll.llm.steps import attach, boxed, save, whole_text
+from musterroll.llm.steps import boxed, whole_text
 from musterroll.llm.tasks import derive
 from musterroll.llm.window_model import Design, WindowModel
 from musterroll.operators.joins import found_in
@@ -41,7 +41,7 @@ def train_toxicity(
         )
         texts = docs.select("doc_id", whole_text())
         texts = texts.where(F.octet_length("text") <= bytes_per_label)
-        drawn = attach(texts, save(clean.union(toxic), scratch), ["doc_id"], "inner")
+        drawn = texts.join(F.broadcast(scratch.save(clean.union(toxic))), "doc_id")
         so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(lot))
         sample = (
             drawn.groupBy("doc_id", "toxic")
