@@ -15,7 +15,6 @@ from musterroll.llm.vocabularies import read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SLICE_BYTES = 8 << 20
 _LATTICE_BYTES = 1 << 16
 _ENCODED = """
     ids array<int>, n_pieces long, score double, round_trip boolean,
@@ -41,7 +40,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, *, n_best: int
         raise ValueError("n_best must be at least 1")
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     work = partial(_encode, read_vocabulary(model_file, DEFAULT_MODEL), n_best)
-    return derive(texts, work, ["text"], _ENCODED, slice_bytes=_SLICE_BYTES)
+    return derive(texts, work, ["text"], _ENCODED)
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from musterroll.sources.storage import publish_bytes
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -48,20 +49,18 @@ def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
 
 
 def derive(
-    rows: DataFrame,
-    work: Callable[..., Sequence[Any]],
-    inputs: Sequence[str],
-    outputs: str,
-    *,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, work: Callable[..., Sequence[Any]], inputs: Sequence[str], outputs: str
 ) -> DataFrame:
     """Replace the columns ``inputs`` by the columns ``outputs``, which are given as DDL.
 
     ``work`` gets one Arrow array per input and returns one array or list per output. A call covers
-    about ``slice_bytes`` of the first input, which holds texts, bytes or lists. A longer value
-    stays whole.
+    at most twice `SLICE_BYTES` of the first input, which holds texts, bytes or lists, or one longer
+    value. Unless the session has a setting of its own, Arrow batches are cut at `SLICE_BYTES`.
     """
-    ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
     kept = [field for field in rows.schema if field.name not in inputs]
     added = StructType.fromDDL(outputs)
     schema = StructType([*kept, *added])
@@ -69,7 +68,7 @@ def derive(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in spans(_sizes(batch[inputs[0]]), slice_bytes):
+            for start, end in spans(_sizes(batch[inputs[0]]), 2 * SLICE_BYTES):
                 part = batch.slice(start, end - start)
                 results = zip(work(*(part[name] for name in inputs)), kinds, strict=True)
                 columns = [part[field.name] for field in kept]

@@ -1,12 +1,15 @@
 """Learn from labelled documents what is toxic, and score every window of every document."""
 
+import pickle
 from math import log
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterroll.llm.steps import boxed, whole_text
-from musterroll.llm.tasks import derive
+from musterroll.llm.tasks import derive, ship_library
 from musterroll.llm.window_model import Design, WindowModel
 from musterroll.operators.joins import found_in
 from musterroll.sources.scratch import Scratch
@@ -25,7 +28,7 @@ def train_toxicity(
     """Fit a model to the texts of ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     It learns from a sample, drawn by a hash of the id, of at most ``examples_per_label`` whole
-    texts and ``bytes_per_label`` bytes for each of the two labels. Nothing else leaves the cluster.
+    texts and ``bytes_per_label`` bytes for each of the two labels. One task does the fitting.
 
     Labels that are null, have no id or have no document are ignored. An id with both labels counts
     as toxic, and repeated rows count once. Without examples of both labels the model is constant.
@@ -48,12 +51,20 @@ def train_toxicity(
             .agg(F.max("text").alias("text"))
             .withColumn("bytes", so_far)
             .where(F.col("bytes") <= bytes_per_label)
-            .toArrow()
-            .sort_by("doc_id")
         )
-    marks = sample["toxic"].to_numpy()
-    shift = _log_odds(known["toxic"] or 0, known["total"]) - _log_odds(marks.sum(), len(marks))
-    return WindowModel.fit(sample["text"].combine_chunks(), marks, design, shift)
+        odds = _log_odds(known["toxic"] or 0, known["total"])
+        ship_library(docs.sparkSession)
+
+        def fit(drawn: pa.Table) -> pa.Table:
+            drawn = drawn.sort_by("doc_id")
+            marks = drawn["toxic"].to_numpy()
+            shift = odds - _log_odds(marks.sum(), len(marks))
+            model = WindowModel.fit(drawn["text"].combine_chunks(), marks, design, shift)
+            return pa.table({"model": [pickle.dumps(model)]})
+
+        if fitted := sample.groupBy().applyInArrow(fit, "model binary").collect():
+            return pickle.loads(fitted[0].model)
+    return WindowModel.fit(pa.array([], pa.string()), np.array([], int), design)
 
 
 def score_toxicity(docs: DataFrame, model: WindowModel, threshold: float = THRESHOLD) -> DataFrame:
