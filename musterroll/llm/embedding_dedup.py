@@ -47,6 +47,7 @@ def embedding_duplicates(
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing; neither do vectors of different lengths. Repeated rows link with each other and get
     the same result. A null id is the ``component_id`` only where no other id is reachable.
+    Other columns are ignored, and an empty table gives no rows.
 
     Identical vectors are compared once. A task takes two tiles of about ``tile_values`` numbers at
     most and reports one row per linked vector, however many pairs it found. The search is

@@ -49,6 +49,7 @@ def exact_duplicates(
     Null, empty and blank texts form one group. A null id loses a tie. Repeated rows each count in
     ``group_size``, and exactly one row of a group is ``kept``. ``primes`` lie below 2^31 and
     ``chunk_bytes`` is at most 2^24; neither changes the result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if max(primes) >= 1 << 31 or not 0 < chunk_bytes <= 1 << 24:
         raise ValueError("primes must be below 2^31 and chunks at most 2^24 bytes long")

@@ -51,6 +51,7 @@ def scan_licenses(
 
     Null and empty texts state nothing. A row with a null path neither inherits nor passes on.
     Repeated rows get the same result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     governs = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))

@@ -62,6 +62,7 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     Blank lines always stay, and a line shorter than a shingle matches only its exact copies. A null
     text is one blank line. A null id comes last. Rows with the same id and text are one document,
     and each gets its result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _rewritten(docs, likeness).select("doc_id", "text", "n_lines", "removed_lines")
 

@@ -89,6 +89,7 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gets nothing, and so do
     null, empty and blank texts. Repeated rows and rows without an id are documents of their own.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size")

@@ -35,6 +35,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, *, n_best: int
     With a BPE model the best path decodes to the same text as the model's own merges do, but may
     cut it elsewhere. Among equal scores, the best path ends in the longer piece. A null or empty
     text has one segmentation, without ids. Repeated rows get the same result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

@@ -60,6 +60,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: in
     ``component_id``, the smallest id that links reach, and ``kept``, which is true for exactly one
     row of a component, even among repeated rows. Null, empty and blank texts have the fingerprint
     zero and link like any other. A component without any id has a null ``component_id``.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     with Scratch(docs.sparkSession, "simhash") as scratch:
         grouped = _grouped(docs, shingle_words, max_distance, scratch)

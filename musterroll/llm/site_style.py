@@ -48,6 +48,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     Null or empty html, and a page with nothing but furniture, give an empty text. A page whose URL
     is null or has no host is a site of its own. Copies of a page count once in the statistics, and
     each gets its result.
+    Pages of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     pages = _with_host(pages)
     with Scratch(pages.sparkSession, "site-style") as scratch:

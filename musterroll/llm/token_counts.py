@@ -33,6 +33,7 @@ def count_tokens(
     A null or empty text has no tokens. Edits are clipped to the text; one without a start is
     skipped, and a null length or replacement is empty. Repeated rows are counted separately.
     Columns named ``edits`` or ``count_tree`` that have other types are ignored.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     given = {
         name: F.col(name) if dict(docs.dtypes).get(name) == kind else F.lit(None).cast(kind)

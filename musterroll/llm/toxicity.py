@@ -72,6 +72,7 @@ def score_toxicity(docs: DataFrame, model: WindowModel, threshold: float = THRES
 
     The score lies between 0 and 1 and depends on the text alone, so repeated rows agree. A text
     without words, such as a null or empty one, scores 0. A score at ``threshold`` predicts 1.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scored = _scored(docs.select("doc_id", whole_text()), model)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
