@@ -4,12 +4,12 @@ The trees of all pages of a host are merged. A node is important if it differs f
 in its content or in how its children are laid out, and both are measured as entropies. What stays
 the same is the site's template, and those branches are removed from each page.
 
-Entropy cannot tell an article from readers' comments or rotating adverts, and says nothing about a
-host with one page. So it is weighted by what the markup declares and by the share of link text.
+Entropy cannot tell an article from readers' comments, and says little about a host with few pages.
+So it is weighted by what the markup declares and by the share of link text.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -41,9 +41,9 @@ _OUTLINE = """
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """For every row of ``pages`` (page_id, url, html): ``page_id``, ``url``, ``text``, ``n_chars``.
 
-    The text is the blocks of the branches whose importance reaches ``threshold``, in page order and
-    joined by blank lines. Character references are decoded, and ASCII white space and ``<br>``
-    within a block become one space.
+    The text is the blocks of the branches that have at least ``threshold`` times the importance of
+    the page's main node, in page order and joined by blank lines. Character references are decoded,
+    and ASCII white space and ``<br>`` within a block become one space.
 
     Null or empty html, and a page with nothing but furniture, give an empty text. A page whose URL
     is null or has no host is a site of its own. Copies of a page count once in the statistics, and
@@ -94,10 +94,12 @@ def _outlines(pages: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _merged(outlines: DataFrame) -> DataFrame:
-    """The nodes of all sites' style trees, with entropies to the base of each node's pages.
+    """The nodes of all sites' style trees, each with its ``importance``.
 
-    A feature, the text of a block, that is found on n of a node's m pages has the entropy log_m n.
-    The importance of the content is one less the mean entropy of its features.
+    A feature, the text of a block, that is spread over n of a node's pages has the entropy log n,
+    and counts for e to the minus that. So a few texts that take turns, as adverts do, come out
+    nearly as unimportant as one that never changes. The entropy of a node's styles is taken to the
+    base of its number of pages.
     """
     nodes = outlines.select(F.inline("nodes"))
     times = F.col("times")
@@ -120,17 +122,16 @@ def _merged(outlines: DataFrame) -> DataFrame:
         .groupBy("node", "feature")
         .agg(F.count("*").alias("times"))
         .groupBy("node")
-        .agg(mean_log.alias("feature_log"))
+        .agg((F.sum(times * F.exp(-F.log(times))) / F.sum(times)).alias("novelty"))
     )
 
-    def variety(mean_log: str) -> Column:
-        return 1 - F.coalesce(F.try_divide(mean_log, F.log("pages")), F.lit(0.0))
-
     declared = F.col("role") == Role.CONTENT.value
     presumed = F.when(declared, _PRESUMED_PAGES_IF_DECLARED).otherwise(_PRESUMED_PAGES)
-    compared = F.col("pages") - 1
-    content = (compared * variety("feature_log") + presumed) / (compared + presumed)
-    presentation = variety("style_log") * (1 - F.pow(_ATTENUATION, "styles"))
+    # The first page is new whatever it says, so only the others are evidence.
+    new_pages = F.col("pages") * F.coalesce("novelty", F.lit(1.0))
+    content = (new_pages - 1 + presumed) / (F.col("pages") - 1 + presumed)
+    style_entropy = 1 - F.coalesce(F.try_divide("style_log", F.log("pages")), F.lit(0.0))
+    presentation = style_entropy * (1 - F.pow(_ATTENUATION, "styles"))
     linked = F.least(F.col("link_chars") / F.greatest("chars", F.lit(1)), F.lit(1.0))
     weight = F.when(declared, 1).otherwise(1 - linked)
     importance = (content + (1 - content) * presentation) * weight
@@ -155,7 +156,7 @@ def _surviving(nodes: list[dict], threshold: float) -> list[bool]:
     if own[main] < _LEAST_MAIN_IMPORTANCE and nodes[main]["role"] != Role.CONTENT:
         return [False] * len(nodes)
 
-    trunk = {main}
+    trunk, least = {main}, threshold * own[main]
     for index in range(len(nodes) - 1, 0, -1):
         parent = nodes[index]["parent"]
         informative[parent] += informative[index]
@@ -164,9 +165,9 @@ def _surviving(nodes: list[dict], threshold: float) -> list[bool]:
             trunk.add(parent)
     standing = [True]
     for index in range(1, len(nodes)):
-        important = index in trunk or informative[index] >= threshold * chars[index]
+        important = index in trunk or informative[index] >= least * chars[index]
         standing.append(important and standing[nodes[index]["parent"]])
-    return [at == main or stands and own[at] >= threshold for at, stands in enumerate(standing)]
+    return [at == main or stands and own[at] >= least for at, stands in enumerate(standing)]
 
 
 def _layout(page: PageTree) -> int:
@@ -183,7 +184,7 @@ def _read_outlines(htmls: pa.Array, hosts: pa.Array) -> list[tuple]:
 
 
 def _outline(page: PageTree) -> tuple[int, int, list[tuple]]:
-    """A page without its text."""
+    """A page without its text. Copies have one digest, even if their furniture differs."""
     nodes = [
         (
             node.id,
@@ -196,7 +197,9 @@ def _outline(page: PageTree) -> tuple[int, int, list[tuple]]:
         )
         for node in page.nodes
     ]
-    return short_hash(repr(nodes)), _layout(page), nodes
+    layout = _layout(page)
+    substance = [row for row, node in zip(nodes, page.nodes) if node.role != Role.FURNITURE]
+    return short_hash(repr(substance), layout), layout, nodes
 
 
 def _feature(text: str) -> int:

@@ -82,6 +82,14 @@ def test_entropy_alone_finds_the_template_of_a_site_without_any_hints(extract):
     assert alone.startswith("Welcome to our site")
 
 
+def test_unlabelled_adverts_that_take_turns_go_but_a_much_copied_story_stays(extract):
+    random = Random(0)
+    adverts = [prose(random, 12) for _ in range(20)]
+    stories = [prose(random, 40) for _ in range(100)] + [prose(random, 40)] * 50
+    pages = [f"<div>{random.choice(adverts)}</div><div><p>{story}</div>" for story in stories]
+    assert extract(*(("http://site.example/", page) for page in pages)) == stories
+
+
 def test_declared_furniture_goes_even_though_it_varies(extract):
     def page(number):
         def junk(opening):
