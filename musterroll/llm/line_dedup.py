@@ -95,8 +95,8 @@ def _has_content(name: str) -> Column:
 
 def _removals(docs: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
     lines = (
-        docs.select("doc_id", variant(), F.split("text", "\n").alias("lines"))
-        .select(*ROW_KEY, F.posexplode("lines").alias("line_no", "line"))
+        docs.select("doc_id", variant(), "text")
+        .select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(_has_content("line"))
         .withColumn("id", F.xxhash64("line"))
     )
@@ -132,7 +132,7 @@ def _removals(docs: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFram
 
 
 def _signed(distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """Replace each line by its ``buckets``.
+    """Replace each line by its bucket in each band.
 
     This is one-permutation hashing (Li et al. 2012): a shingle's hash picks the one bin whose
     minimum it may lower. An empty bin borrows from others in a fixed order (Shrivastava 2017).
@@ -141,7 +141,10 @@ def _signed(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     bins = [f"bin_{number}" for number in range(likeness.bands * rows)]
     minima = (f"min(hash) FILTER (WHERE bin = {at}) AS {name}" for at, name in enumerate(bins))
     values = [F.coalesce(own, *random.choices(bins, k=_LENDERS), "least") for own in bins]
-    buckets = (F.xxhash64(F.lit(at), *values[at : at + rows]) for at in range(0, len(bins), rows))
+    buckets = {
+        f"band_{band}": F.xxhash64(F.lit(band), *values[band * rows : (band + 1) * rows])
+        for band in range(likeness.bands)
+    }
 
     # In UTF-16 units, unlike in characters, taking a shingle does not walk the line from its start.
     width = 2 * likeness.shingle_chars
@@ -152,14 +155,17 @@ def _signed(distinct: DataFrame, likeness: Likeness) -> DataFrame:
         .withColumn("hash", F.xxhash64(F.substring("units", F.col("start"), width)))
         .withColumn("bin", F.shiftrightunsigned("hash", 1) % len(bins))
         .groupBy("id")
-        .agg(F.first("copies").alias("copies"), F.min("hash").alias("least"), *map(F.expr, minima))
-        .select("id", "copies", F.array(*buckets).alias("buckets"))
+        .agg(F.expr("max(copies) FILTER (WHERE start = 1) AS copies"), *map(F.expr, minima))
+        .withColumn("least", F.least(*bins, F.lit(None)))
+        .withColumns(buckets)
+        .select("id", "copies", *buckets)
     )
 
 
 def _bucket_mates(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``bucket`` that several lines share, with their number as ``lines`` and every ``id``."""
-    entries = signed.select("id", F.explode("buckets").alias("bucket"))
+    bands = signed.drop("id", "copies").columns
+    entries = signed.unpivot("id", bands, "band", "bucket").drop("band")
     shared = entries.groupBy("bucket").agg(F.count("*").alias("lines")).where("lines > 1")
     return save(attach(entries, save(shared, scratch), ["bucket"], "inner"), scratch).rows
 
@@ -167,7 +173,7 @@ def _bucket_mates(signed: DataFrame, scratch: Scratch) -> DataFrame:
 def _central_mates(mates: DataFrame, scratch: Scratch) -> DataFrame:
     """Pair each line with the mate that has the most mates itself, as an original does.
 
-    A line with one mate in one bucket has mostly met it by chance, and is left to the bound.
+    Mates in only one bucket have mostly met by chance, and are left to the bound.
     """
     centrality = mates.groupBy("id").agg(F.sum("lines").alias("centrality")).where("centrality > 2")
     mates = save(attach(mates, save(centrality, scratch), ["id"], "inner"), scratch).rows
@@ -175,27 +181,32 @@ def _central_mates(mates: DataFrame, scratch: Scratch) -> DataFrame:
     return (
         attach(mates, save(leaders, scratch), ["bucket"], "inner")
         .where("id != leader.id")
+        .groupBy("id", "leader")
+        .count()
+        .where("count > 1")
         .groupBy("id")
         .agg(F.max("leader")["id"].alias("other"))
     )
 
 
 def _shingles(line: str, likeness: Likeness) -> Column:
-    """The distinct shingles of a line; a shorter line is its own."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{likeness.shingle_chars}}}))."), 1)
-    is_short = F.length(line) < likeness.shingle_chars
-    return F.when(is_short, F.array(line)).otherwise(F.array_distinct(found))
+    """The shingles of a line, with repeats; a shorter line is its own."""
+    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=({'.' * likeness.shingle_chars}))."), 1)
+    is_short = F.substring(line, likeness.shingle_chars, 1) == ""
+    return F.when(is_short, F.array(line)).otherwise(found)
 
 
 def _verified(pairs: DataFrame, texts: Saved, likeness: Likeness) -> DataFrame:
     """The pairs of ``id`` and ``other`` whose Jaccard similarity reaches the threshold."""
     pairs = attach(attach(pairs, texts, ["id"]).toDF("other", "id", "other_line"), texts, ["id"])
-    sets = pairs.withColumns({line: _shingles(line, likeness) for line in ("line", "other_line")})
-    sizes = sets.select(
+    # A union keeps its order, so the place of a mark after one line's shingles counts those too.
+    marked = F.array_append(_shingles("line", likeness), "")
+    sets = pairs.withColumn("theirs", F.array_distinct(_shingles("other_line", likeness)))
+    sizes = sets.withColumn("union", F.array_union(marked, "theirs")).select(
         "id",
         "other",
-        F.array_size(F.array_union("line", "other_line")).alias("either"),
-        (F.array_size("line") + F.array_size("other_line")).alias("total"),
+        (F.array_size("union") - 1).alias("either"),
+        (F.array_position("union", "") - 1 + F.array_size("theirs")).alias("total"),
     )
     similarity = (F.col("total") - F.col("either")) / F.col("either")
     return reusable(sizes).where(similarity >= likeness.threshold).select("id", "other")
@@ -225,8 +236,8 @@ def _open_pairs(
     members = attach(members, save(divided, scratch), ["bucket"], "inner")
     members = save(members, scratch).rows
     wanted = save(members.groupBy("id").agg(F.collect_list("bucket").alias("buckets")), scratch)
-    maps = _parity_maps(attach(texts.rows, wanted, ["id"], "inner"), likeness)
-    members = attach(members, save(maps, scratch), ["id"], "inner")
+    maps = _parity_maps(attach(texts.rows, wanted, ["id"], "left_semi"), likeness)
+    members = attach(members, save(attach(maps, wanted, ["id"]), scratch), ["id"], "inner")
     # Without checks for null, the join's code is small enough for the JVM to compile.
     members = members.fillna(0, _PARITY)
 
@@ -252,9 +263,9 @@ def _parity_maps(texts: DataFrame, likeness: Likeness) -> DataFrame:
     flips = (f"bit_xor(bit) FILTER (WHERE word = {at})" for at in range(len(_PARITY)))
     words = (F.expr(f"coalesce({flip}, 0) AS {name}") for flip, name in zip(flips, _PARITY))
     return (
-        texts.withColumn("shingle", F.explode(_shingles("line", likeness)))
+        texts.withColumn("shingle", F.explode(F.array_distinct(_shingles("line", likeness))))
         .withColumn("place", F.pmod(F.hash("shingle"), F.lit(64 * len(_PARITY))))
-        .selectExpr("id", "buckets", "place div 64 AS word", "shiftleft(1L, place % 64) AS bit")
-        .groupBy("id", "buckets")
+        .selectExpr("id", "place div 64 AS word", "shiftleft(1L, place % 64) AS bit")
+        .groupBy("id")
         .agg(F.count("*").alias("shingles"), *words)
     )
