@@ -111,12 +111,13 @@ def run(
         (records, this_run), owners = concurrently(workspace.spark, [parse_feed, prepare_table])
         if with_endings:
             cases = scratch.save(found_in(_all_records(workspace, feed, backlog), records, ["icn"]))
-            records = caregivers.standing_records(cases, rules)
-        if file_by_file:
-            updates, batch = caregivers.updates_by_file(records, owners, feed.listing()), "landed"
+            updates = caregivers.updates(caregivers.standing_records(cases, rules), owners)
+        elif file_by_file:
+            updates = caregivers.updates_by_file(records, owners, feed.listing())
         else:
-            updates, batch = caregivers.updates(records, owners), None
+            updates = caregivers.updates(records.where("newest"), owners)
 
+        batch = "landed" if file_by_file else None
         merge = merge_by_edipi(table.read(), updates, rules, scratch, batch)
         history.commit_run(table, this_run, merge.rows, merge.conflicts)
     return table.read()
