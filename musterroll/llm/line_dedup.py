@@ -9,12 +9,13 @@ a group of near copies in linear time. The only pairs that can still matter then
 components, and an exact bound rules out most of those before they are formed.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 from random import Random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterroll.llm.steps import (
@@ -33,7 +34,11 @@ from musterroll.sources.scratch import Scratch
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _PARITY = [f"parity_{word}" for word in range(32)]
+_FOLDS = {f"fold_{word}": " ^ ".join(_PARITY[word::4]) for word in range(4)}
 _LENDERS = 8
+_SHINGLES_PER_ROW = 4
+_CENSUS_STEP = 64
+_CROWDED_LINES = 256
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,7 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
 
     Returns, for every row of ``docs`` (doc_id, text): ``doc_id``, the remaining ``text``, the
     original ``n_lines``, and ``removed_lines``, numbered from zero. Lines end at line feeds, and
-    identical ones are recognised by a 64-bit hash.
+    identical lines and shingles are recognised by a 64-bit hash.
 
     Blank lines always stay, and a line shorter than a shingle matches only its exact copies. A null
     text is one blank line. A null id comes last. Rows with the same id and text are one document,
@@ -112,8 +117,9 @@ def _removals(docs: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFram
     places = save(places, scratch).rows
     texts = save(places.where("has_mates").select("id", "line").dropDuplicates(["id"]), scratch)
 
-    roots = find_roots(_verified(_central_mates(mates, scratch), texts, likeness), scratch)
-    unsettled = _open_pairs(mates, roots, texts, likeness, scratch)
+    tried = save(_central_mates(mates, scratch), scratch)
+    roots = find_roots(_verified(tried.rows, texts, likeness), scratch)
+    unsettled = _open_pairs(_open_buckets(mates, roots, tried, scratch), texts, likeness, scratch)
     links = save(_verified(save(unsettled, scratch).rows, texts, likeness), scratch).rows
     roots = find_roots(links, scratch, roots)
 
@@ -139,35 +145,75 @@ def _signed(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     """
     random, rows = Random(0), likeness.band_rows
     bins = [f"bin_{number}" for number in range(likeness.bands * rows)]
-    minima = (f"min(hash) FILTER (WHERE bin = {at}) AS {name}" for at, name in enumerate(bins))
-    values = [F.coalesce(own, *random.choices(bins, k=_LENDERS), "least") for own in bins]
+    # With array_compact, Spark splits this projection into methods that the JVM will compile.
+    loans = (F.array_compact(F.array(*random.choices(bins, k=_LENDERS), "least")) for _ in bins)
+    values = [F.coalesce(own, loan[0]) for own, loan in zip(bins, loans)]
     buckets = {
         f"band_{band}": F.xxhash64(F.lit(band), *values[band * rows : (band + 1) * rows])
         for band in range(likeness.bands)
     }
+    return (
+        _minima(distinct, bins, likeness)
+        .withColumn("least", F.least(*bins, F.lit(None)))
+        .withColumns(buckets)
+        .select("id", "copies", *buckets)
+    )
+
 
+def _minima(distinct: DataFrame, bins: list[str], likeness: Likeness) -> DataFrame:
+    """For each line and bin, the leading bits of the smallest hash in it, or null if it is empty.
+
+    A row carries several shingles, which share the cost of finding their line and their bins. A
+    shingle's key is its bin followed by those bits. Once a bin's number is XORed out of the keys,
+    its own are smaller than all others.
+    """
+    bits = 63 - len(bins).bit_length()
     # In UTF-16 units, unlike in characters, taking a shingle does not walk the line from its start.
     width = 2 * likeness.shingle_chars
-    last_start = F.greatest(F.octet_length("units") - width + 1, F.lit(1))
+    starts = F.sequence(F.lit(1), "last_start", F.lit(2 * _SHINGLES_PER_ROW))
+    hashes, keys = {}, {}
+    for at in range(_SHINGLES_PER_ROW):
+        start = f"least(start + {2 * at}, last_start)"
+        hashes[f"hash_{at}"] = F.expr(f"xxhash64(substring(units, {start}, {width}))")
+        number = f"coalesce(shiftrightunsigned(hash_{at}, 1) % {len(bins)}, 0)"
+        leading = f"shiftright(hash_{at}, {64 - bits}) + {1 << bits - 1}L"
+        keys[f"key_{at}"] = F.expr(f"shiftleft({number}, {bits}) | ({leading})")
+    touched = " | ".join(f"shiftleft(1L, int(shiftright({key}, {bits})))" for key in keys)
+
+    def minimum(number: int) -> Column:
+        own_first = ", ".join(f"{key} ^ {number << bits}L" for key in keys)
+        found = f"min(least({own_first})) FILTER (WHERE touched & shiftleft(1L, {number}) != 0)"
+        # Bins that are 64 apart share a bit of `touched`, so an empty one may find another's key.
+        return F.expr(f"if({found} < {1 << bits}L, {found}, NULL) AS {bins[number]}")
+
+    copies = F.expr("max(copies) FILTER (WHERE start = 1) AS copies")
     return (
         distinct.select("id", "copies", F.encode("line", "UTF-16BE").alias("units"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(2))))
-        .withColumn("hash", F.xxhash64(F.substring("units", F.col("start"), width)))
-        .withColumn("bin", F.shiftrightunsigned("hash", 1) % len(bins))
+        .withColumn("last_start", F.greatest(F.octet_length("units") - width + 1, F.lit(1)))
+        .withColumn("start", F.explode(starts))
+        .withColumns(hashes)
+        .withColumns(keys)
+        .withColumn("touched", F.expr(touched))
         .groupBy("id")
-        .agg(F.expr("max(copies) FILTER (WHERE start = 1) AS copies"), *map(F.expr, minima))
-        .withColumn("least", F.least(*bins, F.lit(None)))
-        .withColumns(buckets)
-        .select("id", "copies", *buckets)
+        .agg(copies, *map(minimum, range(len(bins))))
     )
 
 
 def _bucket_mates(signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``bucket`` that several lines share, with their number as ``lines`` and every ``id``."""
+    """Each ``bucket`` that several lines share, with every ``id`` and about how many ``lines``.
+
+    A census of some of the lines finds the crowded buckets. Those are certainly shared, so their
+    entries stay scattered over the tasks. Every other bucket is brought together and counted.
+    """
     bands = signed.drop("id", "copies").columns
     entries = signed.unpivot("id", bands, "band", "bucket").drop("band")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("lines")).where("lines > 1")
-    return save(attach(entries, save(shared, scratch), ["bucket"], "inner"), scratch).rows
+    census = entries.where(F.col("id") % _CENSUS_STEP == 0).groupBy("bucket")
+    crowds = census.agg((F.count("*") * _CENSUS_STEP).alias("crowd"))
+    crowds = save(crowds.where(F.col("crowd") >= _CROWDED_LINES), scratch)
+    cell = F.when(F.isnull("crowd"), F.col("bucket")).otherwise(F.xxhash64("bucket", "id"))
+    lines = F.coalesce("crowd", F.count("*").over(Window.partitionBy(cell)))
+    counted = attach(entries, crowds, ["bucket"]).select("id", "bucket", lines.alias("lines"))
+    return save(counted.where("lines > 1"), scratch).rows
 
 
 def _central_mates(mates: DataFrame, scratch: Scratch) -> DataFrame:
@@ -190,81 +236,108 @@ def _central_mates(mates: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _shingles(line: str, likeness: Likeness) -> Column:
-    """The shingles of a line, with repeats; a shorter line is its own."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=({'.' * likeness.shingle_chars}))."), 1)
+    """The 64-bit hashes of a line's shingles, with repeats; a shorter line is its own."""
+    width = 4 * likeness.shingle_chars
+
+    def hashes(units: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.octet_length(units) - width + 1, F.lit(4))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, width)))
+
+    # A lambda's argument, unlike a column, is not copied each time that it is read.
+    found = F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
     is_short = F.substring(line, likeness.shingle_chars, 1) == ""
-    return F.when(is_short, F.array(line)).otherwise(found)
+    return F.when(is_short, F.array(F.xxhash64(line))).otherwise(found)
 
 
 def _verified(pairs: DataFrame, texts: Saved, likeness: Likeness) -> DataFrame:
     """The pairs of ``id`` and ``other`` whose Jaccard similarity reaches the threshold."""
     pairs = attach(attach(pairs, texts, ["id"]).toDF("other", "id", "other_line"), texts, ["id"])
     # A union keeps its order, so the place of a mark after one line's shingles counts those too.
-    marked = F.array_append(_shingles("line", likeness), "")
+    marked = F.array_append(_shingles("line", likeness), 0)
     sets = pairs.withColumn("theirs", F.array_distinct(_shingles("other_line", likeness)))
     sizes = sets.withColumn("union", F.array_union(marked, "theirs")).select(
         "id",
         "other",
         (F.array_size("union") - 1).alias("either"),
-        (F.array_position("union", "") - 1 + F.array_size("theirs")).alias("total"),
+        (F.array_position("union", 0) - 1 + F.array_size("theirs")).alias("total"),
     )
     similarity = (F.col("total") - F.col("either")) / F.col("either")
     return reusable(sizes).where(similarity >= likeness.threshold).select("id", "other")
 
 
-def _open_pairs(
-    members: DataFrame, roots: Saved, texts: Saved, likeness: Likeness, scratch: Scratch
-) -> DataFrame:
-    """The bucket mates in different components that may reach the threshold.
+def _open_buckets(mates: DataFrame, roots: Saved, tried: Saved, scratch: Scratch) -> DataFrame:
+    """The members of the buckets that span components, unless they are just a ``tried`` pair.
 
-    Only the lines outside a bucket's largest component look for partners, and a pair counts in the
-    first of its buckets. Two parity maps differ in no more bits than there are shingles that only
-    one of the lines has.
+    Each has its ``root``, and its bucket's ``largest`` component and number of ``lines``.
     """
-    members = follow(members.withColumn("root", F.col("id")), roots, "root")
+    members = follow(mates.select("id", "bucket", F.col("id").alias("root")), roots, "root")
     divided = (
         members.groupBy("bucket", "root")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("id").alias("id"))
         .groupBy("bucket")
         .agg(
             F.max_by("root", "count").alias("largest"),
-            F.ceil(F.sum("count") / likeness.part_rows).alias("parts"),
-            F.count("*").alias("components"),
+            F.sum("count").alias("lines"),
+            F.min("id").alias("low"),
+            F.max("id").alias("high"),
         )
-        .where("components > 1")
+        .where("low != high")
     )
-    members = attach(members, save(divided, scratch), ["bucket"], "inner")
-    members = save(members, scratch).rows
+    pairs = tried.rows.selectExpr("least(id, other) low", "greatest(id, other) high", "2L lines")
+    untried = attach(divided, replace(tried, rows=pairs), pairs.columns, "left_anti")
+    members = attach(members, save(untried.drop("low", "high"), scratch), ["bucket"], "inner")
+    return save(members, scratch).rows
+
+
+def _open_pairs(
+    members: DataFrame, texts: Saved, likeness: Likeness, scratch: Scratch
+) -> DataFrame:
+    """The bucket mates in different components that may reach the threshold.
+
+    Only the lines outside a bucket's largest component look for partners, and a pair counts in the
+    first of its buckets. Two parity maps differ in no more bits than there are shingles that only
+    one of the lines has. The same holds for the maps folded to a few words, which are tried first.
+    """
+    members = members.withColumn("parts", F.ceil(F.col("lines") / likeness.part_rows))
     wanted = save(members.groupBy("id").agg(F.collect_list("bucket").alias("buckets")), scratch)
     maps = _parity_maps(attach(texts.rows, wanted, ["id"], "left_semi"), likeness)
     members = attach(members, save(attach(maps, wanted, ["id"]), scratch), ["id"], "inner")
-    # Without checks for null, the join's code is small enough for the JVM to compile.
-    members = members.fillna(0, _PARITY)
+    # Without checks for null, the join's code is small enough for the JVM to compile. It reads
+    # plain columns for every pair, but the fields of a struct only once a condition needs them.
+    members = members.fillna(0, _PARITY).withColumn("map", F.struct(*_PARITY))
+    members = members.withColumns({name: F.expr(words) for name, words in _FOLDS.items()})
 
-    line = ["id", "root", "buckets", "shingles", *_PARITY]
+    line = ["id", "root", "buckets", "shingles", "map", *_FOLDS]
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     seekers = members.where("root != largest").select("bucket", every_part, *line)
     partners = members.select("bucket", F.pmod("id", "parts").alias("part"), "largest", *line)
     partners = partners.withColumnsRenamed({name: f"other_{name}" for name in line})
 
-    unshared = reduce(add, (F.expr(f"bit_count({word} ^ other_{word})") for word in _PARITY))
     total = F.col("shingles") + F.col("other_shingles")
     # A similarity of t leaves (1 - t) / (1 + t) of all shingles unshared; one more covers rounding.
     allowed = total * ((1 - likeness.threshold) / (1 + likeness.threshold)) + 1
+    whole = [f"map.{word}" for word in _PARITY]
+    close = (_differing_bits(_FOLDS) < allowed) & (_differing_bits(whole) < allowed)
     in_turn = F.expr("other_root = largest OR root < other_root")
     first_bucket = F.col("bucket") <= F.array_min(F.array_intersect("buckets", "other_buckets"))
     pairs = seekers.join(partners, ["bucket", "part"])
-    pairs = pairs.where(in_turn & (unshared < allowed) & first_bucket)
+    pairs = pairs.where(in_turn & close & first_bucket)
     return pairs.select("id", F.col("other_id").alias("other"))
 
 
+def _differing_bits(words: Iterable[str]) -> Column:
+    return reduce(add, (F.expr(f"bit_count({word} ^ other_{word})") for word in words))
+
+
 def _parity_maps(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Count each line's distinct ``shingles``, and let each of them flip one bit of `_PARITY`."""
     flips = (f"bit_xor(bit) FILTER (WHERE word = {at})" for at in range(len(_PARITY)))
     words = (F.expr(f"coalesce({flip}, 0) AS {name}") for flip, name in zip(flips, _PARITY))
+    # No set is empty, but an inner explode would build each one again to make sure of that.
     return (
-        texts.withColumn("shingle", F.explode(F.array_distinct(_shingles("line", likeness))))
-        .withColumn("place", F.pmod(F.hash("shingle"), F.lit(64 * len(_PARITY))))
+        texts.select("id", F.array_distinct(_shingles("line", likeness)).alias("set"))
+        .select("id", F.explode_outer("set").alias("shingle"))
+        .withColumn("place", F.pmod("shingle", F.lit(64 * len(_PARITY))))
         .selectExpr("id", "place div 64 AS word", "shiftleft(1L, place % 64) AS bit")
         .groupBy("id")
         .agg(F.count("*").alias("shingles"), *words)

@@ -1,14 +1,17 @@
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 from random import Random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from musterroll.llm import queries
+from musterroll.llm import line_dedup, queries
 from musterroll.llm.line_dedup import Likeness, dedup_lines, drop_repeated_lines
 from musterroll.sources.scratch import Scratch
 from tests.llm.corpus import components, corpus_sql, prose
-from tests.support import bag, planned
+from tests.support import bag, planned, settings
 
 
 def shingles(line):
@@ -89,3 +92,60 @@ def test_the_query_leaves_no_line_twice_and_runs_no_python(spark, sample, monkey
 
 def test_an_empty_table_gives_no_rows(docs_of):
     assert dedup_lines(docs_of()).isEmpty()
+
+
+def test_no_generated_method_is_too_large_for_the_jvm_to_compile(spark, docs_of, monkeypatch):
+    sizes, write = [], Scratch.save
+
+    def spy(scratch, rows):
+        with redirect_stdout(StringIO()) as code:
+            rows.explain("codegen")
+        sizes.extend(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue())))
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", spy)
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, fixed):
+        dedup_lines(docs_of((1, prose(Random(0), 20))))
+
+    assert 0 < max(sizes) <= 8000
+
+
+def test_a_pair_found_unlike_is_not_examined_again(docs_of, monkeypatch):
+    mapped, build = [], line_dedup._parity_maps
+
+    def spy(texts, likeness):
+        mapped.append(texts.count())
+        return build(texts, likeness)
+
+    monkeypatch.setattr(line_dedup, "_parity_maps", spy)
+    line = prose(Random(0), 40)[:107]
+    result = dedup_lines(docs_of((1, f"{line}\n{line[:86]}")), Likeness(bands=20, band_rows=2))
+
+    assert result.first().removed_lines == [] and mapped == [0]
+
+
+@pytest.mark.parametrize("count", [1, 40, 70])
+def test_each_bin_gets_the_smallest_of_its_hashes(frame, count):
+    lines = [prose(Random(size), 200)[:size] for size in (*range(1, 18), 60, 600)]
+    rows = [(number, 1, line) for number, line in enumerate(lines)]
+    bins = [f"bin_{number}" for number in range(count)]
+
+    def minima(line):
+        hashes = [xxhash.xxh64_intdigest(part.encode("utf-16-be"), 42) for part in shingles(line)]
+        for number in range(count):
+            own = (value ^ 1 << 63 for value in hashes if (value >> 1) % count == number)
+            yield min((value >> count.bit_length() + 1 for value in own), default=None)
+
+    result = line_dedup._minima(frame("id long, copies long, line string", *rows), bins, Likeness())
+
+    assert bag(result) == bag((number, 1, *minima(line)) for number, _, line in rows)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_crowded_and_small_buckets_keep_all_their_mates(spark):
+    bands = "-1L AS band_0", "if(id < 100, id div 2, id) AS band_1"
+    signed = spark.range(1000).selectExpr("id", "1L AS copies", *bands)
+    expected = [(line, -1) for line in range(1000)] + [(line, line // 2) for line in range(100)]
+    with Scratch(spark, "mates") as scratch:
+        assert bag(line_dedup._bucket_mates(signed, scratch).drop("lines")) == bag(expected)
