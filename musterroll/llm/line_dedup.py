@@ -36,9 +36,13 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _PARITY = [f"parity_{word}" for word in range(32)]
 _FOLDS = {f"fold_{word}": " ^ ".join(_PARITY[word::4]) for word in range(4)}
 _LENDERS = 8
+# A power of two, so that OR can add a shingle's offset without ANSI's costly check for overflow.
 _SHINGLES_PER_ROW = 4
 _CENSUS_STEP = 64
 _CROWDED_LINES = 256
+_SIEVE_WORDS = 1 << 20
+_IDS_PER_WORD = 8
+_MOST_IDS_PER_WORD = 24
 
 
 @dataclass(frozen=True)
@@ -82,7 +86,7 @@ def drop_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
 
 
 def _rewritten(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    with Scratch(docs.sparkSession, "line-dedup") as scratch:
+    with Scratch(docs.sparkSession, "line-dedup", dictionaries=False) as scratch:
         removals = save_result(_removals(docs, likeness, scratch), "removed-lines")
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed_lines")
     rest = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
@@ -107,27 +111,25 @@ def _removals(docs: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFram
     )
     distinct = lines.groupBy("id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
     signed = save(_signed(distinct, likeness), scratch).rows
-    mates = _bucket_mates(signed, scratch)
+    suspects = save(_suspects(signed, _bucket_mates(signed, scratch)), scratch)
+    places = save(_places(lines, suspects), scratch).rows
 
-    repeated = signed.where("copies > 1").select("id", F.lit(False).alias("has_mates"))
-    suspects = repeated.union(mates.select("id", F.lit(True))).groupBy("id")
-    suspects = save(suspects.agg(F.bool_or("has_mates").alias("has_mates")), scratch)
-    places = attach(lines, suspects, ["id"], "inner")
-    places = places.withColumn("line", F.when(F.col("has_mates"), F.col("line")))
-    places = save(places, scratch).rows
-    texts = save(places.where("has_mates").select("id", "line").dropDuplicates(["id"]), scratch)
+    # The fields of `place` are in order of precedence.
+    place = F.struct(F.isnull("doc_id").alias("no_id"), *ROW_KEY, "line_no")
+    firsts = places.groupBy("id").agg(F.min(place).alias("place"), F.first("line").alias("line"))
+    firsts = save(firsts, scratch)
+    texts = replace(firsts, rows=firsts.rows.select("id", "line").where("line IS NOT NULL"))
+    mated = replace(suspects, rows=suspects.rows.where("centrality > 0"))
 
-    tried = save(_central_mates(mates, scratch), scratch)
+    tried = save(_central_mates(mated.rows, scratch), scratch)
     roots = find_roots(_verified(tried.rows, texts, likeness), scratch)
-    unsettled = _open_pairs(_open_buckets(mates, roots, tried, scratch), texts, likeness, scratch)
-    links = save(_verified(save(unsettled, scratch).rows, texts, likeness), scratch).rows
+    members = save(_open_buckets(mated.rows, roots, tried, scratch), scratch)
+    unsettled = _open_pairs(members, mated, texts, likeness, scratch)
+    links = _verified(save(unsettled, scratch).rows, texts, likeness)
     roots = find_roots(links, scratch, roots)
 
-    # The fields of `place` are in order of precedence.
-    place = F.struct(F.isnull("doc_id").alias("no_id"), *ROW_KEY, "line_no")
-    firsts = places.groupBy("id").agg(F.min(place).alias("place"))
-    firsts = follow(save(firsts, scratch).rows, roots, "id").groupBy("id")
-    staying = firsts.agg(F.min("place").alias("place")).select("place.*")
+    components = follow(firsts.rows.drop("line"), roots, "id").groupBy("id")
+    staying = components.agg(F.min("place").alias("place")).select("place.*")
     removed = F.array_except(F.collect_set("line_no"), F.collect_set("stays"))
     return (
         places.unionByName(staying.withColumnRenamed("line_no", "stays"), allowMissingColumns=True)
@@ -145,21 +147,29 @@ def _signed(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     """
     random, rows = Random(0), likeness.band_rows
     bins = [f"bin_{number}" for number in range(likeness.bands * rows)]
-    # With array_compact, Spark splits this projection into methods that the JVM will compile.
-    loans = (F.array_compact(F.array(*random.choices(bins, k=_LENDERS), "least")) for _ in bins)
-    values = [F.coalesce(own, loan[0]) for own, loan in zip(bins, loans)]
+    last_resort = _unfused(F.col("least"))
+    values = [F.coalesce(own, *random.choices(bins, k=_LENDERS), last_resort) for own in bins]
     buckets = {
         f"band_{band}": F.xxhash64(F.lit(band), *values[band * rows : (band + 1) * rows])
         for band in range(likeness.bands)
     }
     return (
         _minima(distinct, bins, likeness)
-        .withColumn("least", F.least(*bins, F.lit(None)))
+        .withColumn("least", _unfused(F.least(*bins, F.lit(None))))
         .withColumns(buckets)
         .select("id", "copies", *buckets)
     )
 
 
+def _unfused(value: Column) -> Column:
+    """The same non-null value, in a form that keeps its projection out of whole-stage code.
+
+    Spark then splits the projection into small methods. Fused into one, the checks for null on
+    dozens of columns are more than the JVM optimises.
+    """
+    return F.array_compact(F.array(value))[0]
+
+
 def _minima(distinct: DataFrame, bins: list[str], likeness: Likeness) -> DataFrame:
     """For each line and bin, the leading bits of the smallest hash in it, or null if it is empty.
 
@@ -173,10 +183,10 @@ def _minima(distinct: DataFrame, bins: list[str], likeness: Likeness) -> DataFra
     starts = F.sequence(F.lit(1), "last_start", F.lit(2 * _SHINGLES_PER_ROW))
     hashes, keys = {}, {}
     for at in range(_SHINGLES_PER_ROW):
-        start = f"least(start + {2 * at}, last_start)"
+        start = f"least(start | {2 * at}, last_start)"
         hashes[f"hash_{at}"] = F.expr(f"xxhash64(substring(units, {start}, {width}))")
         number = f"coalesce(shiftrightunsigned(hash_{at}, 1) % {len(bins)}, 0)"
-        leading = f"shiftright(hash_{at}, {64 - bits}) + {1 << bits - 1}L"
+        leading = f"shiftrightunsigned(hash_{at}, {64 - bits}) ^ {1 << bits - 1}L"
         keys[f"key_{at}"] = F.expr(f"shiftleft({number}, {bits}) | ({leading})")
     touched = " | ".join(f"shiftleft(1L, int(shiftright({key}, {bits})))" for key in keys)
 
@@ -184,11 +194,15 @@ def _minima(distinct: DataFrame, bins: list[str], likeness: Likeness) -> DataFra
         own_first = ", ".join(f"{key} ^ {number << bits}L" for key in keys)
         found = f"min(least({own_first})) FILTER (WHERE touched & shiftleft(1L, {number}) != 0)"
         # Bins that are 64 apart share a bit of `touched`, so an empty one may find another's key.
-        return F.expr(f"if({found} < {1 << bits}L, {found}, NULL) AS {bins[number]}")
+        if len(bins) > 64:
+            found = f"if({found} < {1 << bits}L, {found}, NULL)"
+        return F.expr(f"{found} AS {bins[number]}")
 
     copies = F.expr("max(copies) FILTER (WHERE start = 1) AS copies")
+    # A column that cannot be null spares every shingle the checks for it.
+    units = F.coalesce(F.encode("line", "UTF-16BE"), F.lit(b""))
     return (
-        distinct.select("id", "copies", F.encode("line", "UTF-16BE").alias("units"))
+        distinct.select("id", "copies", units.alias("units"))
         .withColumn("last_start", F.greatest(F.octet_length("units") - width + 1, F.lit(1)))
         .withColumn("start", F.explode(starts))
         .withColumns(hashes)
@@ -213,25 +227,66 @@ def _bucket_mates(signed: DataFrame, scratch: Scratch) -> DataFrame:
     cell = F.when(F.isnull("crowd"), F.col("bucket")).otherwise(F.xxhash64("bucket", "id"))
     lines = F.coalesce("crowd", F.count("*").over(Window.partitionBy(cell)))
     counted = attach(entries, crowds, ["bucket"]).select("id", "bucket", lines.alias("lines"))
-    return save(counted.where("lines > 1"), scratch).rows
+    return counted.where("lines > 1")
+
+
+def _suspects(signed: DataFrame, mates: DataFrame) -> DataFrame:
+    """Each ``id`` with copies or mates, its shared ``buckets``, and their size, ``centrality``."""
+    repeated = signed.where("copies > 1").select("id", F.lit(0).alias("lines"))
+    # A line's few rows come from different tasks, so there is little to combine before the shuffle.
+    return (
+        mates.unionByName(repeated, allowMissingColumns=True)
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("lines").alias("centrality"))
+    )
+
+
+def _places(lines: DataFrame, suspects: Saved) -> DataFrame:
+    """Every occurrence of the ``suspects``, with its ``line`` if it has mates.
+
+    A Bloom filter of at most `_SIEVE_WORDS` words finds them without shuffling the corpus. Other
+    lines that it lets through do no harm: each is the first of its own component, and stays.
+    Suspects that would clog the filter are joined instead.
+    """
+    has_mates = F.col("centrality") > 0
+    if suspects.count > _SIEVE_WORDS * _MOST_IDS_PER_WORD:
+        found = attach(lines, suspects, ["id"], "inner")
+    else:
+        words = min(suspects.count // _IDS_PER_WORD + 1, _SIEVE_WORDS)
+        word = F.shiftrightunsigned("id", 18) % words
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(id, {at}) & 63))" for at in (0, 6, 12))
+        bits = F.expr(bits)
+        sieve = suspects.rows.groupBy(word.alias("word")).agg(
+            F.bit_or(bits).alias("suspect"), F.bit_or(F.when(has_mates, bits)).alias("mated")
+        )
+        found = lines.withColumn("word", word).join(F.broadcast(sieve), "word")
+        found = found.where(F.col("suspect").bitwiseAND(bits) == bits)
+        has_mates = F.col("mated").bitwiseAND(bits) == bits
+    return found.withColumn("line", F.when(has_mates, F.col("line"))).select(*lines.columns)
 
 
-def _central_mates(mates: DataFrame, scratch: Scratch) -> DataFrame:
+def _central_mates(mated: DataFrame, scratch: Scratch) -> DataFrame:
     """Pair each line with the mate that has the most mates itself, as an original does.
 
     Mates in only one bucket have mostly met by chance, and are left to the bound.
     """
-    centrality = mates.groupBy("id").agg(F.sum("lines").alias("centrality")).where("centrality > 2")
-    mates = save(attach(mates, save(centrality, scratch), ["id"], "inner"), scratch).rows
-    leaders = mates.groupBy("bucket").agg(F.max(F.struct("centrality", "id")).alias("leader"))
+    # The id breaks ties. One number, unlike a struct, is aggregated without sorting.
+    rank = F.col("centrality") + F.col("id") / 2.0**64
+    mates = mated.where("centrality > 2").withColumn("rank", rank)
+    mates = mates.select("id", "rank", F.explode("buckets").alias("bucket"))
+    leaders = mates.groupBy("bucket").agg(
+        F.max_by("id", "rank").alias("leader"), F.max("rank").alias("rank")
+    )
     return (
-        attach(mates, save(leaders, scratch), ["bucket"], "inner")
-        .where("id != leader.id")
-        .groupBy("id", "leader")
+        attach(mates.drop("rank"), save(leaders, scratch), ["bucket"], "inner")
+        .where("id != leader")
+        .repartition("id")
+        .groupBy("id", "leader", "rank")
         .count()
         .where("count > 1")
         .groupBy("id")
-        .agg(F.max("leader")["id"].alias("other"))
+        .agg(F.max_by("leader", "rank").alias("other"))
     )
 
 
@@ -265,12 +320,13 @@ def _verified(pairs: DataFrame, texts: Saved, likeness: Likeness) -> DataFrame:
     return reusable(sizes).where(similarity >= likeness.threshold).select("id", "other")
 
 
-def _open_buckets(mates: DataFrame, roots: Saved, tried: Saved, scratch: Scratch) -> DataFrame:
+def _open_buckets(mated: DataFrame, roots: Saved, tried: Saved, scratch: Scratch) -> DataFrame:
     """The members of the buckets that span components, unless they are just a ``tried`` pair.
 
     Each has its ``root``, and its bucket's ``largest`` component and number of ``lines``.
     """
-    members = follow(mates.select("id", "bucket", F.col("id").alias("root")), roots, "root")
+    rooted = follow(mated.withColumn("root", F.col("id")), roots, "root")
+    members = rooted.select("id", "root", F.explode("buckets").alias("bucket"))
     divided = (
         members.groupBy("bucket", "root")
         .agg(F.count("*").alias("count"), F.min("id").alias("id"))
@@ -285,12 +341,11 @@ def _open_buckets(mates: DataFrame, roots: Saved, tried: Saved, scratch: Scratch
     )
     pairs = tried.rows.selectExpr("least(id, other) low", "greatest(id, other) high", "2L lines")
     untried = attach(divided, replace(tried, rows=pairs), pairs.columns, "left_anti")
-    members = attach(members, save(untried.drop("low", "high"), scratch), ["bucket"], "inner")
-    return save(members, scratch).rows
+    return attach(members, save(untried.drop("low", "high"), scratch), ["bucket"], "inner")
 
 
 def _open_pairs(
-    members: DataFrame, texts: Saved, likeness: Likeness, scratch: Scratch
+    members: Saved, mated: Saved, texts: Saved, likeness: Likeness, scratch: Scratch
 ) -> DataFrame:
     """The bucket mates in different components that may reach the threshold.
 
@@ -298,47 +353,63 @@ def _open_pairs(
     first of its buckets. Two parity maps differ in no more bits than there are shingles that only
     one of the lines has. The same holds for the maps folded to a few words, which are tried first.
     """
-    members = members.withColumn("parts", F.ceil(F.col("lines") / likeness.part_rows))
-    wanted = save(members.groupBy("id").agg(F.collect_list("bucket").alias("buckets")), scratch)
-    maps = _parity_maps(attach(texts.rows, wanted, ["id"], "left_semi"), likeness)
-    members = attach(members, save(attach(maps, wanted, ["id"]), scratch), ["id"], "inner")
+    maps = _parity_maps(attach(texts.rows, members, ["id"], "left_semi"), likeness)
+    maps = save(attach(maps, mated, ["id"]).drop("centrality"), scratch)
     # Without checks for null, the join's code is small enough for the JVM to compile. It reads
     # plain columns for every pair, but the fields of a struct only once a condition needs them.
-    members = members.fillna(0, _PARITY).withColumn("map", F.struct(*_PARITY))
-    members = members.withColumns({name: F.expr(words) for name, words in _FOLDS.items()})
+    folds = (F.expr(words).alias(name) for name, words in _FOLDS.items())
+    detail = F.struct(*_PARITY, "buckets").alias("map")
+    packed = maps.rows.fillna(0, _PARITY).select("id", "shingles", detail, *folds)
+    members = attach(members.rows, replace(maps, rows=packed), ["id"], "inner")
+    members = members.withColumn("parts", F.ceil(F.col("lines") / likeness.part_rows))
 
-    line = ["id", "root", "buckets", "shingles", "map", *_FOLDS]
+    line = ["id", "root", "shingles", "map", *_FOLDS]
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     seekers = members.where("root != largest").select("bucket", every_part, *line)
     partners = members.select("bucket", F.pmod("id", "parts").alias("part"), "largest", *line)
     partners = partners.withColumnsRenamed({name: f"other_{name}" for name in line})
 
-    total = F.col("shingles") + F.col("other_shingles")
+    total = F.col("shingles").cast("double") + F.col("other_shingles")
     # A similarity of t leaves (1 - t) / (1 + t) of all shingles unshared; one more covers rounding.
     allowed = total * ((1 - likeness.threshold) / (1 + likeness.threshold)) + 1
-    whole = [f"map.{word}" for word in _PARITY]
-    close = (_differing_bits(_FOLDS) < allowed) & (_differing_bits(whole) < allowed)
+    folds_close = _differing_bits(_FOLDS) < allowed
+    maps_close = _differing_bits(f"map.{word}" for word in _PARITY) < allowed
     in_turn = F.expr("other_root = largest OR root < other_root")
-    first_bucket = F.col("bucket") <= F.array_min(F.array_intersect("buckets", "other_buckets"))
+    first_bucket = F.expr("bucket <= array_min(array_intersect(map.buckets, other_map.buckets))")
     pairs = seekers.join(partners, ["bucket", "part"])
-    pairs = pairs.where(in_turn & close & first_bucket)
+    pairs = pairs.where(folds_close & in_turn & maps_close & first_bucket)
     return pairs.select("id", F.col("other_id").alias("other"))
 
 
 def _differing_bits(words: Iterable[str]) -> Column:
-    return reduce(add, (F.expr(f"bit_count({word} ^ other_{word})") for word in words))
+    """Summed as doubles, which hold these counts exactly and are not checked for overflow."""
+    return reduce(add, (F.expr(f"double(bit_count({word} ^ other_{word}))") for word in words))
 
 
 def _parity_maps(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Count each line's distinct ``shingles``, and let each of them flip one bit of `_PARITY`."""
-    flips = (f"bit_xor(bit) FILTER (WHERE word = {at})" for at in range(len(_PARITY)))
-    words = (F.expr(f"coalesce({flip}, 0) AS {name}") for flip, name in zip(flips, _PARITY))
-    # No set is empty, but an inner explode would build each one again to make sure of that.
+    """Count each line's distinct ``shingles``, and let each of them flip one bit of `_PARITY`.
+
+    As in `_minima`, a row carries several shingles. Those past the end of the set have no word.
+    """
+    slots = range(_SHINGLES_PER_ROW)
+    shingles = {f"shingle_{at}": F.expr(f"get(set, start | {at})") for at in slots}
+    flips = {}
+    for at, shingle in enumerate(shingles):
+        word = f"shiftrightunsigned({shingle}, 6) % {len(_PARITY)}"
+        flips[f"word_{at}"] = F.expr(f"coalesce({word}, -1)")
+        flips[f"bit_{at}"] = F.expr(f"shiftleft(1L, int(coalesce({shingle}, 0) & 63))")
+
+    def parity(word: int) -> Column:
+        flipped = " ^ ".join(f"if(word_{at} = {word}, bit_{at}, 0)" for at in slots)
+        return F.expr(f"bit_xor({flipped}) AS {_PARITY[word]}")
+
+    starts = F.sequence(F.lit(0), F.col("shingles") - 1, F.lit(_SHINGLES_PER_ROW))
     return (
         texts.select("id", F.array_distinct(_shingles("line", likeness)).alias("set"))
-        .select("id", F.explode_outer("set").alias("shingle"))
-        .withColumn("place", F.pmod("shingle", F.lit(64 * len(_PARITY))))
-        .selectExpr("id", "place div 64 AS word", "shiftleft(1L, place % 64) AS bit")
+        .withColumn("shingles", F.array_size("set"))
+        .withColumn("start", F.explode(starts))
+        .withColumns(shingles)
+        .withColumns(flips)
         .groupBy("id")
-        .agg(F.count("*").alias("shingles"), *words)
+        .agg(F.max("shingles").alias("shingles"), *map(parity, range(len(_PARITY))))
     )

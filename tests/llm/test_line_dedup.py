@@ -1,8 +1,10 @@
 import re
+import struct
 from contextlib import redirect_stdout
 from io import StringIO
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -149,3 +151,54 @@ def test_crowded_and_small_buckets_keep_all_their_mates(spark):
     expected = [(line, -1) for line in range(1000)] + [(line, line // 2) for line in range(100)]
     with Scratch(spark, "mates") as scratch:
         assert bag(line_dedup._bucket_mates(signed, scratch).drop("lines")) == bag(expected)
+
+
+def test_lines_with_copies_or_mates_are_found_without_shuffling_texts(spark, sample, monkeypatch):
+    plans, write = [], Scratch.save
+
+    def spy(scratch, rows):
+        plans.append(planned(rows))
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", spy)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        queries.deduplicated_lines(spark, sample)
+
+    _, second_read = (plan for plan in plans if "documents.parquet" in plan)
+    assert not re.search("ShuffledHashJoin|SortMergeJoin", second_read)
+
+
+@pytest.mark.parametrize("most", [1000, 0], ids=["full filter", "joined"])
+def test_a_filter_that_is_too_small_changes_no_result(docs_of, monkeypatch, most):
+    monkeypatch.setattr(line_dedup, "_SIEVE_WORDS", 1)
+    monkeypatch.setattr(line_dedup, "_MOST_IDS_PER_WORD", most)
+    lines = [prose(Random(number), 30) for number in range(150)]
+    lines += [line + "!" for line in lines[:50]] + lines[25:75]
+    Random(0).shuffle(lines)
+    texts = ["\n".join(lines[at::20]) for at in range(20)]
+
+    result = dedup_lines(docs_of(*enumerate(texts)))
+
+    assert bag(result.select("doc_id", "text")) == bag(enumerate(plainly_deduplicated(texts)))
+
+
+def test_each_distinct_shingle_flips_one_bit_of_the_parity_map(frame):
+    lines = [prose(Random(size), 200)[:size] for size in (*range(8, 18), 600)] + ["ab" * 40]
+
+    def parity(line):
+        bits = 0
+        for part in shingles(line):
+            bits ^= 1 << xxhash.xxh64_intdigest(part.encode("utf-32-be"), 42) % 2048
+        return struct.unpack("<32q", bits.to_bytes(256, "little"))
+
+    result = line_dedup._parity_maps(frame("id long, line string", *enumerate(lines)), Likeness())
+
+    expected = ((at, len(shingles(line)), *parity(line)) for at, line in enumerate(lines))
+    assert bag(result) == bag(expected)
+
+
+@pytest.mark.parametrize("dictionaries", [True, False])
+def test_scratch_data_can_be_saved_without_dictionaries(spark, dictionaries):
+    with Scratch(spark, "hashes", dictionaries=dictionaries) as scratch:
+        (file,) = scratch.save(spark.range(0, 1000, 1, 1).selectExpr("id % 2 AS id")).inputFiles()
+        assert pq.read_metadata(file).row_group(0).column(0).has_dictionary_page == dictionaries
